@@ -6,6 +6,8 @@ in two steps: first it is checked and cut into the texts of its records, where n
 then each record is typed on its own, where a wrong value costs only its field.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -13,7 +15,6 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     IntegralType,
-    LongType,
     NumericType,
     StringType,
     StructField,
@@ -30,13 +31,13 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def is_json(body: Column) -> Column:
     """Whether the text is exactly one valid JSON value."""
-    return F.array_size(_read_whole(body)) == 1
+    return _read_whole(body, StringType(), lambda seal: F.get_json_object(seal, "$._seal")).isNotNull()
 
 
 def record_texts(body: Column, root_key: str) -> Column:
     """The elements of the list under ``root_key``, as texts; null if the JSON is invalid or has no such list."""
-    document_type = struct_of(**{root_key: ArrayType(StringType())})
-    return F.get(_read_whole(body, document=document_type), 0)["document"][root_key]
+    document_type = struct_of(**{root_key: ArrayType(StringType())}, _seal=StringType())
+    return _read_whole(body, document_type, lambda seal: seal["_seal"])[0][root_key]
 
 
 def as_object(text: Column) -> Column:
@@ -56,20 +57,26 @@ def typed_record(parsed: Column, declared: StructType) -> Column:
     return F.when(parsed.isNotNull(), F.struct(*fields))
 
 
-def _read_whole(body: Column, **wanted: DataType) -> Column:
-    """A list holding the parsed envelope of ``body``, or an empty list if anything was amiss.
+def _read_whole(body: Column, value_type: DataType, checksum_in: Callable[[Column], Column]) -> Column:
+    """Parse the list ``[body, seal]``, or give null if the body is anything but one value of ``value_type``.
 
-    The envelope ends in a checksum of the body. The parser gets that far without an error only
-    if the body is a single value with nothing after it.
+    The seal holds a checksum of the body, so the body cannot imitate it. The parser finds it in
+    second place, without an error on the way, only if nothing follows the body's first value.
     """
-    checksum = F.xxhash64(body)
-    envelope = F.concat(F.lit('{"document":'), body, F.lit(',"end":'), checksum.cast("string"), F.lit("}"))
+    checksum = F.xxhash64(body).cast("string")
+    envelope = F.concat(F.lit('{"values":['), body, F.lit(',{"_seal":"'), checksum, F.lit('"}]}'))
     parsed = F.from_json(
         envelope,
-        struct_of(**wanted, end=LongType(), error=StringType()),
+        struct_of(values=ArrayType(value_type), error=StringType()),
         {**STRICT_JSON, "columnNameOfCorruptRecord": "error"},
     )
-    return F.filter(F.array(parsed), lambda read: read["error"].isNull() & (read["end"] == checksum))
+
+    def is_sound(read: Column) -> Column:
+        values = read["values"]
+        return read["error"].isNull() & (F.array_size(values) == 2) & (checksum_in(F.get(values, 1)) == checksum)
+
+    # Going through a list of one gives the parsed value a name, so that the body is parsed only once.
+    return F.get(F.filter(F.array(parsed), is_sound), 0)["values"]
 
 
 def _loose_type(data_type: DataType) -> DataType:

@@ -25,7 +25,7 @@ def rebuild_junction(table: StoredTable, movies: DataFrame) -> None:
 
 def rebuild_languages(table: StoredTable, movies: DataFrame) -> None:
     """Overwrite the language lookup with the numbered languages of the flat ``movies``."""
-    table.overwrite(value_lookup(movies), clustered=True)
+    table.overwrite(value_lookup(movies))
     table.register()
 
 
@@ -57,5 +57,5 @@ def extend_languages(table: StoredTable, movies: DataFrame) -> DataFrame:
     stored = table.read()
     missing = equi_join(distinct_values(movies), stored.select("name"), ["name"], "left_anti", null_safe=True)
     added = number_rows(missing, "originallanguage_id", ["name"], greatest_number(stored, "originallanguage_id"))
-    table.append(added, clustered=True)
+    table.append(added)
     return added

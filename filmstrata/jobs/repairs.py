@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.records import is_blank
 from filmstrata.functions.rules import BUDGET, RUNTIME
-from filmstrata.operators.joins import JoinSide, measure
-from filmstrata.operators.nesting import explode_list
+from filmstrata.operators.joins import as_constant_map, measure
+from filmstrata.operators.nesting import explode_list, unnest
 from filmstrata.operators.quality import clean_and_repaired, repair
 from filmstrata.schema import KEY, RECORD
 from filmstrata.session import materialize
@@ -36,20 +36,23 @@ def repair_genre_names(bronze: DataFrame, target: StoredTable) -> DataFrame:
 
     Returns the blank entries that have an id, with their ``old_name`` and ``new_name``.
     """
-    entries = explode_list(bronze, f"{RECORD}.genres", "entry", keep=[KEY], position="genre_pos")
-    with_id = entries.select(KEY, "genre_pos", F.col("entry.id").alias("genre_id"), "entry.name").dropna(
-        subset=["genre_id"]
-    )
-    usual = measure(usual_names(with_id))
-    blanks = usual.join_onto(with_id.where(is_blank(F.col("name"))), ["genre_id"])
+    exploded = explode_list(bronze, f"{RECORD}.genres", "entry", keep=[KEY], position="genre_pos")
+    entries = unnest(exploded, "entry").withColumnRenamed("id", "genre_id").dropna(subset=["genre_id"])
+    usual = measure(usual_names(entries))
+    blanks = usual.join_onto(entries.where(is_blank(F.col("name"))), ["genre_id"])
     fixes = blanks.select(KEY, "genre_pos", "genre_id", F.col("name").alias("old_name"), "new_name")
 
+    names = as_constant_map(usual.rows)
+    if names is None:
+        needed = F.map_from_entries(F.collect_set(F.struct("genre_id", "new_name"))).alias("names")
+        bronze, names = bronze.join(fixes.groupBy(KEY).agg(needed), KEY, "left"), F.col("names")
+
     def filled(entry: Column) -> Column:
-        new_name = F.when(is_blank(entry["name"]), F.try_element_at("names", entry["id"]))
+        new_name = F.when(is_blank(entry["name"]), F.try_element_at(names, entry["id"]))
         return entry.withField("name", F.coalesce(new_name, entry["name"]))
 
     record = F.col(RECORD).withField("genres", F.transform(f"{RECORD}.genres", filled))
-    target.overwrite(_with_names(bronze, usual, fixes).withColumn(RECORD, record))
+    target.overwrite(bronze.withColumn(RECORD, record))
     return fixes
 
 
@@ -58,11 +61,3 @@ def usual_names(entries: DataFrame) -> DataFrame:
     counts = entries.where(~is_blank(F.col("name"))).groupBy("genre_id", "name").count()
     best = F.min(F.struct(-F.col("count"), "name"))
     return counts.groupBy("genre_id").agg(best["name"].alias("new_name"))
-
-
-def _with_names(bronze: DataFrame, usual: JoinSide, fixes: DataFrame) -> DataFrame:
-    """Add ``names``, a map from genre id to usual name: all of them if they are few, else those the row needs."""
-    names = F.map_from_entries(F.collect_set(F.struct("genre_id", "new_name"))).alias("names")
-    if usual.small:
-        return bronze.withColumn("names", usual.rows.agg(names).scalar())
-    return bronze.join(fixes.groupBy(KEY).agg(names).hint("merge"), KEY, "left")

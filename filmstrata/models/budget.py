@@ -3,7 +3,7 @@
 import math
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +43,7 @@ def estimate_budgets(bronze: DataFrame) -> DataFrame:
         return described.select("id", "split", "budget", F.lit(BUDGET.minimum).alias("estimated_budget"))
 
     features = _with_features(described, list(numbers))
-    regression = LinearRegression(solver="normal", regParam=_RIDGE)
+    regression = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE)
     model = regression.fit(features.where(teaches).select("features", F.log("budget").alias("label")))
     estimate = _clamp(F.exp("prediction"), BUDGET.minimum, greatest)
     return model.transform(features).select("id", "split", "budget", estimate.alias("estimated_budget"))

@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from filmstrata.schema import struct_of
 from filmstrata.session import materialize
 
 _WORD_BYTES = 8
 _HOT_KEY_SAMPLE = 0.01
+_MAX_MAP_ENTRIES = 500
 
 
 class JoinSide(NamedTuple):
@@ -83,6 +85,20 @@ def lookup_join(
     return measure(lookup).join_onto(rows, on, how, null_safe)
 
 
+def as_constant_map(lookup: DataFrame) -> Column | None:
+    """A lookup of two columns, unique non-null key and value, as a map constant; ``None`` if it is too long for one.
+
+    A map can be used inside a list without exploding it, but Spark searches it entry by entry.
+    """
+    key_type, value_type = (field.dataType for field in lookup.schema)
+    entry = F.to_json(F.struct(*(F.col(name).alias(part) for name, part in zip(lookup.columns, ("key", "value")))))
+    entries = [row[0] for row in lookup.select(entry).take(_MAX_MAP_ENTRIES + 1)]
+    text = f"[{','.join(entries)}]"
+    if len(entries) > _MAX_MAP_ENTRIES or len(text) > broadcast_limit(lookup.sparkSession):
+        return None
+    return F.map_from_entries(F.from_json(F.lit(text), ArrayType(struct_of(key=key_type, value=value_type))))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", null_safe: bool = False
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.operators.joins import lookup_join
+from filmstrata.operators.joins import as_constant_map, lookup_join
 from filmstrata.operators.nesting import explode_list, unnest
 from filmstrata.operators.numbering import number_rows
 
@@ -52,3 +52,18 @@ def with_language_key(movies: DataFrame, languages: DataFrame) -> DataFrame:
     """Add the ``originallanguage_id`` of each row's language, null matching null. Unknown languages get none."""
     lookup = languages.select(F.col("name").alias("originallanguage"), "originallanguage_id")
     return lookup_join(movies, lookup, ["originallanguage"], null_safe=True)
+
+
+def look_up_elements(rows: DataFrame, key: str, ids: str, lookup: DataFrame) -> DataFrame:
+    """Replace each element of the list column ``ids`` by its value in a two-column lookup, or by null.
+
+    A short lookup is applied in place. A long one is joined to the elements, which then return to
+    their rows by the unique ``key``.
+    """
+    values = as_constant_map(lookup)
+    if values is None:
+        elements = rows.select(key, F.explode(F.array_distinct(ids)).alias("_id"))
+        found = lookup_join(elements, lookup.toDF("_id", "_value"), ["_id"], "inner")
+        per_row = found.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("_id", "_value"))).alias("_values"))
+        rows, values = rows.join(per_row, key, "left"), F.col("_values")
+    return rows.withColumn(ids, F.transform(ids, lambda element: F.try_element_at(values, element))).drop("_values")

@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.operators.slicing import even_slices
 from filmstrata.session import materialize
 
 # monotonically_increasing_id() keeps a row's place within its partition in this many low bits.
@@ -34,7 +35,8 @@ def number_and_count(
     columns = rows.columns if keep is None else keep
     if order_by:
         # A range never splits equal keys, so the input partition breaks ties and spreads a flood of copies.
-        rows = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order_by, "_origin")
+        traced = rows.withColumn("_origin", F.spark_partition_id())
+        rows = even_slices(traced, [*order_by, "_origin"]).sortWithinPartitions(*order_by)
     # Range bounds are sampled anew on every execution; sizes and rows must come from the same one.
     placed = materialize(rows.select(*columns, F.monotonically_increasing_id().alias("_place")))
     slice_no = F.shiftright("_place", _PLACE_BITS).cast("int")

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmstrata.operators.slicing import even_slices
 from filmstrata.session import materialize
 
 
@@ -46,7 +47,7 @@ def _runs_within_slices(
     in_order = Window.partitionBy(key, "_slice").orderBy(*order_by)
     whole_piece = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = (
-        rows.repartitionByRange(key, *order_by)
+        even_slices(rows, [key, *order_by])
         .withColumn("_slice", F.spark_partition_id())
         .withColumns(
             {

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from filmstrata.functions.dates import utc_year
 from filmstrata.functions.records import genre_ids
 from filmstrata.functions.rules import BUDGET
-from filmstrata.operators.joins import lookup_join, measure
-from filmstrata.operators.lookups import with_language_key
+from filmstrata.operators.joins import measure
+from filmstrata.operators.lookups import look_up_elements, with_language_key
 from filmstrata.operators.nesting import explode_list, unnest
 from filmstrata.operators.quality import clean_and_repaired, repair
 from filmstrata.operators.ranking import current_movies, top_per_group
@@ -18,13 +18,18 @@ from filmstrata.session import materialize
 def readable_catalog(bronze: DataFrame, genres: DataFrame, languages: DataFrame) -> DataFrame:
     """The latest version of each movie, repaired, with its language key and genre names from the lookups."""
     movies = repair(current_movies(bronze, ["title", "releasedate", "runtime", "budget", "originallanguage", "genres"]))
-    keyed = with_language_key(movies, languages).withColumn("release_year", utc_year(F.col("releasedate")))
-    facts = ["id", "title", "release_year", "runtime", "budget", "originallanguage_id"]
-    entries = keyed.select(*facts, F.explode_outer(genre_ids(F.col("genres"))).alias("genre_id"))
-    named = lookup_join(entries, genres.select(F.col("id").alias("genre_id"), "name"), ["genre_id"])
-    return named.groupBy(*facts).agg(
-        F.array_join(F.sort_array(F.collect_set("name")), "|").alias("genre_names"),
-        F.count_if(F.col("genre_id").isNotNull() & F.col("name").isNull()).cast("int").alias("unknown_genres"),
+    names_by_id = genres.dropna(subset=["id"]).groupBy("id").agg(F.collect_set("name").alias("names"))
+    named = look_up_elements(movies.withColumn("genres", genre_ids(F.col("genres"))), "id", "genres", names_by_id)
+    found = F.array_compact("genres")
+    return with_language_key(named, languages).select(
+        "id",
+        "title",
+        utc_year(F.col("releasedate")).alias("release_year"),
+        "runtime",
+        "budget",
+        "originallanguage_id",
+        F.concat_ws("|", F.sort_array(F.array_distinct(F.flatten(found)))).alias("genre_names"),
+        F.coalesce(F.array_size("genres") - F.array_size(found), F.lit(0)).alias("unknown_genres"),
     )
 
 

@@ -26,7 +26,10 @@ def id_conflicts(bronze: DataFrame) -> DataFrame:
         values = F.count(name)
         return (F.min(name) != F.max(name)) | ((values > 0) & (values < F.count("*")))
 
-    records = unnest(record_groups(bronze.where(F.col(RECORD)["id"].isNotNull())))
+    # Most ids occur once. Finding the others reads one column and spares most records two shuffles.
+    rows = bronze.select(F.col(RECORD)["id"].alias("id"), RECORD)
+    recurring = rows.groupBy("id").count().where(F.col("count") > 1).select("id")
+    records = unnest(record_groups(lookup_join(rows, recurring, ["id"], "left_semi")))
     differing = F.concat_ws(",", *(F.when(varies(name), name) for name in FIELDS if name != "id"))
     ids = records.groupBy("id").agg(
         F.sum("copies").alias("row_count"), F.count("*").alias("record_count"), differing.alias("differing_fields")

@@ -25,7 +25,7 @@ def register_table(
     Dropping an external table leaves its files alone. Dropping a managed one would not, so a
     managed table of that name is refused.
     """
-    table = _identifier(name)
+    table = _table_identifier(spark, name)
     if spark.catalog.tableExists(table):
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
@@ -38,8 +38,14 @@ def register_table(
 
 def refresh_table(spark: SparkSession, name: str) -> None:
     """Let the session forget the files it has listed for a table, if that is registered."""
-    if spark.catalog.tableExists(_identifier(name)):
-        spark.catalog.refreshTable(_identifier(name))
+    table = _table_identifier(spark, name)
+    if spark.catalog.tableExists(table):
+        spark.catalog.refreshTable(table)
+
+
+def _table_identifier(spark: SparkSession, name: str) -> str:
+    """The name with its database, which keeps it from being taken for a temporary view."""
+    return _identifier(name if "." in name else f"{spark.catalog.currentDatabase()}.{name}")
 
 
 def _identifier(name: str) -> str:

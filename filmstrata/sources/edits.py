@@ -9,11 +9,12 @@ from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmstrata.operators.joins import JoinSide, broadcast_limit, equi_join, row_bytes
+from filmstrata.operators.joins import broadcast_limit, equi_join, measure, row_bytes
 from filmstrata.operators.merge import AMBIGUOUS_SOURCE, merge_update
+from filmstrata.operators.slicing import even_slices
 from filmstrata.session import materialize
 from filmstrata.sources.table import StoredTable
 
@@ -27,8 +28,7 @@ def update(
 ) -> None:
     """Set a column to an expression over the same row, to which ``widen`` may add columns. No row is shuffled."""
     stored = widen(table.read())
-    changing = stored.where(~F.col(column).eqNullSafe(value))
-    touched = [row[0] for row in changing.select(_partition(table)).distinct().collect()]
+    touched = _partitions_of(table, stored.where(~F.col(column).eqNullSafe(value)))
     if touched:
         _replace(table, _rows_in(table, stored, touched).withColumn(column, value), touched, clustered=True)
 
@@ -43,12 +43,18 @@ def update_by_key(
     stored = table.read()
     revised = revise(stored.withColumn("_old", F.struct(*columns))).withColumn("_new", F.struct(*columns))
     changing = revised.where(F.col("_new") != F.col("_old"))
-    changes, touched = _measure_changes(changing.select(key, "_new", _partition(table)))
-    if touched:
-        joined = _rows_in(table, stored, touched).join(changes.hinted(), key, "left")
-        new = F.col("_new")
-        rows = joined.withColumns({name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in columns})
-        _replace(table, rows, touched, clustered=changes.small)
+    changes = materialize(changing.select(key, "_new", _partition(table)))
+    sizes = dict(changes.groupBy("_partition").agg(F.sum(row_bytes(changes.schema))).collect())
+    if not sizes:
+        return
+    rows = _rows_in(table, stored, list(sizes))
+    if sum(sizes.values()) <= broadcast_limit(table.spark):
+        paired = rows.join(F.broadcast(changes), key, "left")
+    else:
+        paired = _pair_by_sorting(rows.select("*", _partition(table)), changes, key)
+    new = F.col("_new")
+    values = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in columns}
+    _replace(table, paired.withColumns(values), list(sizes), clustered=True)
 
 
 def merge_into(table: StoredTable, source: DataFrame, key: str, columns: Sequence[str]) -> None:
@@ -72,14 +78,12 @@ def upsert(table: StoredTable, rows: DataFrame, key: str) -> None:
     """
     rows = rows.select(*table.schema.names)
     stored = table.read()
-    places = stored.select(key, _partition(table)).distinct()
-    matched, touched = _measure_changes(places.join(rows.select(key).distinct(), key, "left_semi"))
+    keys = measure(rows.select(key).distinct())
+    touched = _partitions_of(table, keys.join_onto(stored, [key], "left_semi"))
     if touched:
-        kept = _rows_in(table, stored, touched).join(matched.hinted(), key, "left_anti")
-        if matched.small:
-            rows = table.cluster(rows)
-        _replace(table, kept.unionByName(rows), touched, clustered=matched.small)
-    elif not rows.isEmpty():
+        kept = keys.join_onto(_rows_in(table, stored, touched), [key], "left_anti")
+        _replace(table, kept.unionByName(table.cluster(rows) if keys.small else rows), touched, clustered=keys.small)
+    elif not keys.rows.isEmpty():
         table.append(rows)
 
 
@@ -88,12 +92,18 @@ def _partition(table: StoredTable) -> Column:
     return (F.col(table.partition_column) if table.partition_column else F.lit(True)).alias("_partition")
 
 
-def _measure_changes(changes: DataFrame) -> tuple[JoinSide, list[Any]]:
-    """Materialize changes and learn, in one pass, their size and the partitions that they touch."""
-    stored = materialize(changes)
-    payload = stored.drop("_partition")
-    sizes = dict(stored.groupBy("_partition").agg(F.sum(row_bytes(payload.schema))).collect())
-    return JoinSide(payload, sum(sizes.values()) <= broadcast_limit(changes.sparkSession)), list(sizes)
+def _partitions_of(table: StoredTable, rows: DataFrame) -> list[Any]:
+    return [row[0] for row in rows.select(_partition(table)).distinct().collect()]
+
+
+def _pair_by_sorting(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Bring each change to its row by sorting both together, by partition and key.
+
+    A join would scatter the partitions, and the write would need a second shuffle to gather them again.
+    """
+    both = rows.withColumn("_stored", F.lit(True)).unionByName(changes, allowMissingColumns=True)
+    change = F.lag("_new").over(Window.partitionBy("_partition", key).orderBy("_stored"))
+    return even_slices(both, ["_partition", key]).withColumn("_new", change).where("_stored")
 
 
 def _rows_in(table: StoredTable, stored: DataFrame, partitions: Sequence[Any]) -> DataFrame:

@@ -63,8 +63,13 @@ def declared_records(
 def read_raw(
     spark: SparkSession, raw_folder: str, declared: StructType = DECLARED_RECORD, root_key: str = RECORD
 ) -> DataFrame:
-    """Every record in a raw folder, whole, in one column. A bad file gives no record and stops nothing."""
-    return declared_records(read_documents(spark, raw_folder), (), declared, root_key).select(root_key)
+    """Every record in a raw folder, whole, in one column. A bad file gives no record and stops nothing.
+
+    The records are dealt out evenly, however they were spread over files. A sort that follows then
+    draws its sample from the shuffled records instead of parsing every file a second time.
+    """
+    records = declared_records(read_documents(spark, raw_folder), (), declared, root_key)
+    return records.select(root_key).hint("rebalance")
 
 
 def _as_documents(files: DataFrame) -> DataFrame:

@@ -116,7 +116,9 @@ class StoredTable:
         self._finish_pending()
         change = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
         folder = f"{self._changes}/{change}"
-        rows = rows.select(*self.schema.names).to(self.schema)
+        rows = rows.select(*self.schema.names)
+        if rows.schema.simpleString() != self.schema.simpleString():
+            rows = rows.to(self.schema)
         writer = (rows if clustered else self.cluster(rows)).write
         writer.save(f"{folder}/rows", self.file_format, partitionBy=self.partition_column)
         self._files.write_text(f"{folder}/note.json", json.dumps({"change": change, **plan}))

@@ -32,19 +32,17 @@ def add_marks(marks: StoredTable, arrived: DataFrame) -> None:
 
     A record has copies if it has two different keys, so a row that comes again is no copy of itself.
     """
-    fresh = arrived.withColumn("fresh", F.lit(True))
-    rows = marks.read().withColumn("fresh", F.lit(False)).unionByName(fresh, allowMissingColumns=True)
-    is_fresh, key = F.col("fresh"), F.col(KEY)
-    witnesses = rows.where(F.col("record").isNotNull() & (is_fresh | (key == F.col("first_key"))))
-    records = witnesses.groupBy("record").agg(
-        F.min(key).alias("least_key"),
-        ((F.min(key) != F.max(key)) | F.bool_or(~is_fresh & (F.col("status") == DUPLICATED))).alias("has_copies"),
-        F.bool_or(is_fresh).alias("arrived"),
+    key, first_key = F.col(KEY), F.col("first_key")
+    first_arrivals = arrived.groupBy("record").agg(F.min(key).alias("first_arrived"))
+    # Of the stored copies of a record, only the first matters, unless an arrived row comes before it.
+    affected = lookup_join(marks.read(), first_arrivals, ["record"], "inner").where(
+        (key == first_key) | (F.col("first_arrived") < first_key)
     )
-    matched = lookup_join(rows, records.where("arrived").drop("arrived"), ["record"])
-    status = F.when(F.col("has_copies"), DUPLICATED).when(~F.col("has_copies"), NON_DUPLICATED)
-    outdated = (status != F.col("status")) | (F.col("least_key") != F.col("first_key"))
-    changes = matched.where(is_fresh | outdated).withColumns(
-        {"status": F.coalesce(status, F.col("status")), "first_key": F.col("least_key")}
+    rows = materialize(affected.select(*MARKS.names).unionByName(arrived, allowMissingColumns=True))
+    had_copies = F.bool_or(first_key.isNotNull() & (F.col("status") == DUPLICATED))
+    records = rows.groupBy("record").agg(
+        F.min(key).alias("first_key"),
+        F.when(had_copies | (F.min(key) != F.max(key)), DUPLICATED).otherwise(NON_DUPLICATED).alias("mark"),
     )
-    upsert(marks, materialize(changes.select(*MARKS.names).distinct()), KEY)
+    marked = lookup_join(rows.drop("first_key"), records, ["record"]).withColumn("status", F.coalesce("mark", "status"))
+    upsert(marks, materialize(marked.select(*MARKS.names).distinct()), KEY)

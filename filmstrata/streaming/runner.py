@@ -1,12 +1,15 @@
 """Reading a folder as a stream and running a stream batch by batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from filmstrata.sources.raw import file_stream_options
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def stream_folder(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream. Files may be added there, but not replaced."""
@@ -26,9 +29,25 @@ def run_available(
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         store(rows, f"{stream_id}-{number}")
 
+    spark = stream.sparkSession
     writer = stream.writeStream.foreachBatch(store_batch).outputMode(output_mode)
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    # Spark looks up the files of a batch with one task for each. The stream keeps the setting it starts with.
+    with _setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Use a setting for a moment, unless the user has chosen a value for it."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
