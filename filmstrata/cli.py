@@ -1,189 +1,43 @@
-"""The command line: run a job or a report on a lake."""
+"""The command line: ``python -m filmstrata --root LAKE COMMAND ...``."""
 
 import argparse
-from collections.abc import Callable, Sequence
-from datetime import date, datetime
+import inspect
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from filmstrata.jobs import bronze, normalize, refresh, repairs, silver, status
+from filmstrata import commands
 from filmstrata.lake import Lake
-from filmstrata.models.budget import estimate_budgets
-from filmstrata.models.genre import predict_genres
-from filmstrata.operators.lookups import orphan_links
-from filmstrata.operators.nesting import explode_list, unnest
-from filmstrata.reports import audits, catalog, identity, quality, raw_files, sketches
-from filmstrata.schema import DELIVERIES, STATUS_REQUESTS, UPLOADS
 from filmstrata.session import build_session
-from filmstrata.sources.landing import land_folder, land_uploads
-from filmstrata.sources.raw import read_documents, read_raw, stream_documents
-from filmstrata.streaming.loads import load_arriving_files
 
-REPORTS: dict[str, Callable[[Lake], DataFrame]] = {
-    "stage-counts": quality.stage_counts,
-    "file-checks": lambda lake: raw_files.check_documents(read_documents(lake.spark, lake.raw_folder)).drop("body"),
-    "observed-schema": lambda lake: raw_files.observed_schema(read_documents(lake.spark, lake.raw_folder)),
-    "schema-drift": lambda lake: raw_files.schema_drift(read_documents(lake.spark, lake.raw_folder)),
-    "daily-quality": lambda lake: quality.daily_quality(lake.bronze.read()),
-    "field-profile": lambda lake: quality.profile_fields(lake.bronze.read()),
-    "repair-impact": lambda lake: quality.repair_impact(lake.bronze.read()),
-    "reconcile": lambda lake: audits.reconcile(lake.bronze.read(), lake.silver.read()),
-    "orphan-links": lambda lake: orphan_links(lake.junction.read(), lake.genres.read()),
-    "id-conflicts": lambda lake: identity.id_conflicts(lake.bronze.read()),
-    "version-history": lambda lake: identity.version_history(lake.bronze.read()),
-    "identity-clusters": lambda lake: identity.identity_clusters(lake.bronze.read()),
-    "catalog": lambda lake: catalog.readable_catalog(lake.bronze.read(), lake.genres.read(), lake.languages.read()),
-    "genre-finance": lambda lake: catalog.finance_by_genre_and_year(lake.bronze.read()),
-    "most-profitable": lambda lake: catalog.most_profitable_by_genre(lake.bronze.read()),
-    "genre-pairs": lambda lake: catalog.genre_affinity(lake.junction.read()),
-    "distinct-counts": lambda lake: sketches.distinct_counts_by_day(lake.bronze.read()),
-    "frequent-ids": lambda lake: sketches.frequent_ids(lake.bronze.read()),
-    "percentiles": lambda lake: sketches.percentiles_by_language(lake.bronze.read()),
-    "budget-estimates": lambda lake: estimate_budgets(lake.bronze.read()),
-    "genre-proposals": lambda lake: predict_genres(lake.bronze.read()),
+COMMANDS = {
+    name.replace("_", "-"): command
+    for name, command in vars(commands).items()
+    if inspect.isfunction(command) and command.__module__ == commands.__name__ and not name.startswith("_")
 }
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or in one with the recommended settings."""
-    options = _parser().parse_args(arguments)
-    lake = Lake(spark or build_session(), options.root, options.database)
+    options = vars(_parser().parse_args(arguments))
+    command = COMMANDS[options.pop("command")]
+    lake = Lake(spark or build_session(), options.pop("root"), options.pop("database"))
     lake.create_database()
-    options.run(lake, options)
-
-
-def _land(lake: Lake, options: argparse.Namespace) -> None:
-    """Copy uploads into the raw folder."""
-    if options.folder:
-        count = land_folder(lake.spark, options.folder, lake.raw_folder)
-    else:
-        count = land_uploads(lake.spark.read.schema(UPLOADS).parquet(options.uploads), lake.raw_folder)
-    print(f"landed {count} files in {lake.raw_folder}")
-
-
-def _refresh(lake: Lake, options: argparse.Namespace) -> None:
-    """Rebuild all tables from the raw folder."""
-    refresh.refresh_from_raw(lake, options.run_time)
-
-
-def _add_batch(lake: Lake, options: argparse.Namespace) -> None:
-    """Take one more batch of records through all tables."""
-    if options.folder:
-        records = read_raw(lake.spark, options.folder)
-    else:
-        records = explode_list(lake.spark.read.schema(DELIVERIES).parquet(options.deliveries))
-    batch = refresh.refresh_with_batch(lake, records, options.batch_id, options.run_time)
-    print(f"batch {options.batch_id} has keys {batch.first_key} to {batch.last_key} on {batch.day}")
-
-
-def _backfill(lake: Lake, options: argparse.Namespace) -> None:
-    """Fill an empty bronze from past deliveries, day by day."""
-    bronze.backfill_by_day(lake.bronze, lake.spark.read.schema(DELIVERIES).parquet(options.deliveries))
-
-
-def _ingest_new_files(lake: Lake, options: argparse.Namespace) -> None:
-    """Append to bronze the raw files that this command has not seen before."""
-    documents = stream_documents(lake.spark, lake.raw_folder, options.files_per_batch)
-    load_arriving_files(documents, lake.bronze, lake.folder("checkpoints/raw_files"))
-
-
-def _load_new(lake: Lake, _: argparse.Namespace) -> None:
-    """Load the bronze rows marked new into silver."""
-    silver.load_new_rows(lake.bronze, lake.silver).groupBy("action").count().show()
-
-
-def _release(lake: Lake, _: argparse.Namespace) -> None:
-    """Repair the quarantined bronze rows into silver."""
-    silver.release_quarantine(lake.bronze, lake.silver)
-
-
-def _rebuild_days(lake: Lake, options: argparse.Namespace) -> None:
-    """Load a range of silver days afresh from bronze."""
-    silver.rebuild_days(lake.bronze.read(), lake.silver, options.first_day, options.last_day)
-
-
-def _rebuild_lookups(lake: Lake, _: argparse.Namespace) -> None:
-    """Rebuild both lookups and the junction from bronze."""
-    normalize.rebuild_lookups(lake, unnest(lake.bronze.read()))
-
-
-def _mark_duplicates(lake: Lake, _: argparse.Namespace) -> None:
-    """Mark every bronze row duplicated or non_duplicated."""
-    status.store_duplicate_marks(lake.bronze)
-
-
-def _merge_statuses(lake: Lake, options: argparse.Namespace) -> None:
-    """Apply a table of status requests to bronze."""
-    requests = lake.spark.read.schema(STATUS_REQUESTS).parquet(options.requests)
-    status.merge_statuses(lake.bronze, status.winning_requests(requests))
-
-
-def _repair_budgets(lake: Lake, _: argparse.Namespace) -> None:
-    """Raise low budgets in silver to the minimum and remove rows without a budget."""
-    repairs.repair_budgets(lake.silver)
-
-
-def _remove_repeats(lake: Lake, _: argparse.Namespace) -> None:
-    """Repair the runtimes in silver and remove rows that were loaded twice."""
-    repairs.remove_repeats(lake.silver)
-
-
-def _report(lake: Lake, options: argparse.Namespace) -> None:
-    """Write a report to a new Parquet folder, or show its first rows."""
-    rows = REPORTS[options.name](lake)
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        rows.show(options.rows, truncate=60)
+    command(lake, **options)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="filmstrata", description="Run a job or a report on a lake.")
     parser.add_argument("--root", required=True, help="the folder that holds the raw files and the tables")
     parser.add_argument("--database", help="where to register the tables (default: the current database)")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, run: Callable[[Lake, argparse.Namespace], None]) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
-        return added
-
-    run_time = {"type": datetime.fromisoformat, "help": "the ingest time to stamp, in ISO 8601 (default: now)"}
-    json_folder = {"help": "a folder of JSON files"}
-    deliveries = {"help": "a Parquet table of delivery_id, sent_at and movie"}
-
-    source = command("land", _land).add_mutually_exclusive_group(required=True)
-    source.add_argument("--folder", **json_folder)
-    source.add_argument("--uploads", help="a Parquet table of file_id, uploaded_at and body")
-
-    command("refresh", _refresh).add_argument("--run-time", **run_time)
-
-    add_batch = command("add-batch", _add_batch)
-    add_batch.add_argument("--batch-id", required=True, help="a name for the batch; repeat it when retrying")
-    add_batch.add_argument("--run-time", **run_time)
-    source = add_batch.add_mutually_exclusive_group(required=True)
-    source.add_argument("--folder", **json_folder)
-    source.add_argument("--deliveries", **deliveries)
-
-    command("backfill", _backfill).add_argument("deliveries", **deliveries)
-    command("ingest-new-files", _ingest_new_files).add_argument("--files-per-batch", type=int, default=100_000)
-    command("load-new", _load_new)
-    command("release-quarantine", _release)
-
-    rebuild_days = command("rebuild-days", _rebuild_days)
-    rebuild_days.add_argument("first_day", type=date.fromisoformat)
-    rebuild_days.add_argument("last_day", type=date.fromisoformat)
-
-    command("rebuild-lookups", _rebuild_lookups)
-    command("mark-duplicates", _mark_duplicates)
-    command("merge-statuses", _merge_statuses).add_argument(
-        "requests", help="a Parquet table of update_id, surrogatekey, status and issued_at"
-    )
-    command("repair-budgets", _repair_budgets)
-    command("remove-repeats", _remove_repeats)
-
-    report = command("report", _report)
-    report.add_argument("name", choices=REPORTS)
-    report.add_argument("--output", help="a folder that does not exist yet")
-    report.add_argument("--rows", type=int, default=50, help="how many rows to show without --output")
+    subparsers = parser.add_subparsers(required=True, dest="command", metavar="command")
+    for name, command in COMMANDS.items():
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        _, *parameters = inspect.signature(command).parameters.values()
+        for parameter in parameters:
+            [details] = parameter.annotation.__metadata__
+            if parameter.default is parameter.empty:
+                subparser.add_argument(parameter.name, **details)
+            else:
+                subparser.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, **details)
     return parser

@@ -1,5 +1,7 @@
 """Days, years and timestamps in UTC, whatever the time zone of the session."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ _SECONDS = rf"{_MINUTES}:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
+def days_between(first_day: date, last_day: date) -> list[date]:
+    """Every day of a range, both ends included."""
+    return [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
+
+
 def utc_day(instant: Column) -> Column:
     """The UTC calendar day of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

@@ -10,18 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    IntegralType,
-    NumericType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, TimestampType
 
 from filmstrata.functions.dates import iso_timestamp
 from filmstrata.schema import struct_of
@@ -45,10 +34,9 @@ def as_object(text: Column) -> Column:
     return F.when(text.isNull() | text.startswith("{"), text).otherwise("{}")
 
 
-def parse_loosely(text: Column, declared: StructType) -> Column:
-    """Parse a record, leaving dates as text and nested values as variants for ``typed_record``."""
-    loose = StructType([StructField(field.name, _loose_type(field.dataType)) for field in declared])
-    return F.from_json(text, loose, STRICT_JSON)
+def parse_loosely(text: Column, declared: StructType | ArrayType) -> Column:
+    """Parse JSON, leaving dates and list elements as text for ``typed_record``."""
+    return F.from_json(text, _loose_type(declared), STRICT_JSON)
 
 
 def typed_record(parsed: Column, declared: StructType) -> Column:
@@ -80,36 +68,27 @@ def _read_whole(body: Column, value_type: DataType, checksum_in: Callable[[Colum
 
 
 def _loose_type(data_type: DataType) -> DataType:
-    if isinstance(data_type, TimestampType):
-        return StringType()
-    return VariantType() if isinstance(data_type, (ArrayType, StructType)) else data_type
+    """The type to parse with first. Lists are put off because one wrong element would cost the fields after it."""
+    if isinstance(data_type, StructType):
+        return StructType([StructField(field.name, _loose_type(field.dataType)) for field in data_type])
+    if isinstance(data_type, ArrayType):
+        return ArrayType(StringType())
+    return StringType() if isinstance(data_type, TimestampType) else data_type
 
 
 def _finish(value: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, TimestampType):
-        return iso_timestamp(value)
-    return _from_variant(value, data_type) if isinstance(data_type, (ArrayType, StructType)) else value
+    if isinstance(data_type, StructType):
+        return typed_record(value, data_type)
+    if isinstance(data_type, ArrayType):
+        element_type = data_type.elementType
+        parsed = F.transform(value, lambda text: _parse_element(text, element_type))
+        return F.transform(parsed, lambda element: _finish(element, element_type))
+    return iso_timestamp(value) if isinstance(data_type, TimestampType) else value
 
 
-def _from_variant(value: Column, data_type: DataType) -> Column:
-    """Convert a variant without crossing kinds: text never becomes a number, nor 1.5 an integer."""
-    if isinstance(data_type, ArrayType):
-        elements = value.try_cast("array<variant>")
-        return F.transform(elements, lambda element: _from_variant(element, data_type.elementType))
+def _parse_element(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
-        fields = [
-            _from_variant(F.try_variant_get(value, f"$['{field.name}']", "variant"), field.dataType).alias(field.name)
-            for field in data_type
-        ]
-        return F.when(value.try_cast(StructType()).isNotNull(), F.struct(*fields))
-    if isinstance(data_type, TimestampType):
-        return iso_timestamp(value.try_cast("string"))
-    kind = F.schema_of_variant(value)
-    converted = value.try_cast(data_type)
-    if isinstance(data_type, IntegralType):
-        return F.when(kind == "BIGINT", converted)
-    if isinstance(data_type, NumericType):
-        return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), converted)
-    if isinstance(data_type, BooleanType):
-        return F.when(kind == "BOOLEAN", converted)
-    return converted
+        return F.when(text.startswith("{"), parse_loosely(text, data_type))
+    if isinstance(data_type, ArrayType):
+        return F.when(text.startswith("["), parse_loosely(text, data_type))
+    return text.try_cast(_loose_type(data_type))

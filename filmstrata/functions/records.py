@@ -50,16 +50,36 @@ def flat_fields() -> list[Column]:
     return [*map(F.col, SCALAR_FIELDS), F.array_size("genres").alias("genre_count")]
 
 
+def list_fields(*fields: str, column: str = RECORD) -> Column:
+    """A list of records cut down to some of their fields, so that Parquet reads no others.
+
+    A null record becomes one whose fields are null.
+    """
+    return F.arrays_zip(*(F.col(column)[name].alias(name) for name in fields))
+
+
 def genre_ids(genres: Column) -> Column:
     """The distinct non-null ids in a genre list, in list order."""
     return F.array_except(genres["id"], F.array(F.lit(None).cast("bigint")))
 
 
+def main_genre(genres: Column) -> Column:
+    """The first non-null id in a genre list; null if there is none."""
+    return F.get(genre_ids(genres), 0)
+
+
 def is_blank(text: Column) -> Column:
     """Whether a text is null, empty or made of spaces only."""
     return text.isNull() | (F.trim(text) == "")
 
 
+def plain_text(text: Column) -> Column:
+    """A text without its case and its outer spaces, for comparing loosely; null if it is blank."""
+    # Going through both cases also unites letters that have two small or two capital forms.
+    # Without the trim between them, the optimizer would drop the first conversion.
+    return F.when(~is_blank(text), F.upper(F.trim(F.lower(text))))
+
+
 def _canonical(value: Column, data_type: DataType) -> Column:
     """Rewrite a value so that equal values, and only those, print as the same JSON."""
     if _prints_faithfully(data_type):

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from filmstrata.functions.dates import utc_day
+from filmstrata.lake import Lake
 from filmstrata.operators.lineage import run_instant, stamp
 from filmstrata.operators.nesting import explode_list
 from filmstrata.operators.numbering import greatest_number, number_and_count, number_rows
@@ -81,26 +82,22 @@ def backfill_by_day(bronze: StoredTable, deliveries: DataFrame, days_per_write:
 
 
 def load_tagged(
-    documents: DataFrame,
-    bronze_path: str,
-    table_name: str,
-    table_path: str,
-    source_tag: str,
-    run_time: datetime | None = None,
+    lake: Lake, documents: DataFrame, source_tag: str, run_time: datetime | None = None, table_name: str = "bronze"
 ) -> tuple[StoredTable, dict[str, str]]:
     """Load documents of unknown schema into a keyless bronze that keeps every field found.
 
-    The rows are appended to ``bronze_path`` and also replace the content of the named table.
-    Returns the bronze table and the column name under which each JSON key is stored.
+    The rows are appended to the lake's folder ``tagged_bronze``, and also replace the content of the
+    named table. Returns the former, and the column name under which each JSON key is stored.
     """
     texts = raw_records(documents)
     record_type = infer_record_type(texts)
     records = texts.select(inferred_record(F.col("text"), record_type).alias(RECORD))
     rows = stamp(materialize(records.hint("rebalance")), run_time, source_tag)
+    name = lake.catalog_name(table_name)
     bronze, _ = run_together(
-        documents.sparkSession,
-        lambda: save_table(rows, bronze_path, "append", partition_column=DAY, clustered=True),
-        lambda: save_table(rows, table_path, "overwrite", name=table_name, clustered=True),
+        lake.spark,
+        lambda: save_table(rows, lake.folder("tagged_bronze"), "append", partition_column=DAY, clustered=True),
+        lambda: save_table(rows, lake.folder(f"named_{table_name}"), "overwrite", name, clustered=True),
     )
     return bronze, stored_names(record_type)
 

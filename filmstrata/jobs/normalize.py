@@ -2,14 +2,19 @@
 
 from pyspark.sql import DataFrame
 
+from filmstrata.functions.records import list_fields
 from filmstrata.lake import Lake
 from filmstrata.operators.duplicates import fields_of_unrepeated
 from filmstrata.operators.joins import equi_join
 from filmstrata.operators.lookups import distinct_values, entry_lookup, junction, links, value_lookup
+from filmstrata.operators.nesting import explode_list, unnest
 from filmstrata.operators.numbering import greatest_number, number_rows
 from filmstrata.session import materialize, run_together
 from filmstrata.sources.table import StoredTable
 
+# All that the lookups and the junction need of a record.
+_NEEDED_FIELDS = ("id", "originallanguage", "genres")
+
 
 def rebuild_genres(table: StoredTable, movies: DataFrame) -> None:
     """Overwrite the genre lookup with the named genres of the flat ``movies``."""
@@ -41,7 +46,23 @@ def rebuild_lookups(lake: Lake, movies: DataFrame) -> None:
 
 def rebuild_lookups_from_unrepeated(lake: Lake, bronze: DataFrame) -> None:
     """``rebuild_lookups`` from the records that occur exactly once, whatever their stored status says."""
-    rebuild_lookups(lake, materialize(fields_of_unrepeated(bronze, ["id", "originallanguage", "genres"])))
+    rebuild_lookups(lake, materialize(fields_of_unrepeated(bronze, _NEEDED_FIELDS)))
+
+
+def delivered_movies(deliveries: DataFrame) -> DataFrame:
+    """The records of the deliveries as flat rows, with only the fields that the lookups and the junction need."""
+    return unnest(explode_list(deliveries, list_fields(*_NEEDED_FIELDS)))
+
+
+def extend_lookups(lake: Lake, deliveries: DataFrame, batch_id: str) -> None:
+    """Add what a batch of deliveries brings to both lookups and the junction, without reading bronze."""
+    movies = delivered_movies(deliveries)
+    run_together(
+        lake.spark,
+        lambda: extend_genres(lake.genres, movies),
+        lambda: extend_junction(lake.junction, movies, batch_id),
+        lambda: extend_languages(lake.languages, movies),
+    )
 
 
 def extend_genres(table: StoredTable, movies: DataFrame) -> DataFrame:
@@ -49,13 +70,29 @@ def extend_genres(table: StoredTable, movies: DataFrame) -> DataFrame:
     stored = table.read().select("id", "name")
     missing = materialize(equi_join(entry_lookup(movies), stored, ["id", "name"], "left_anti", null_safe=True))
     table.append(missing, clustered=True)
+    table.register()
     return missing
 
 
+def extend_junction(table: StoredTable, movies: DataFrame, batch_id: str) -> int:
+    """Append the links of a batch of flat ``movies``, and return the number after which theirs begin.
+
+    Unlike a rebuild, this sorts only the batch and changes no number that was handed out. A
+    ``batch_id`` that the junction has accepted before appends nothing and returns the same number.
+    """
+    receipt = table.receipt(batch_id)
+    if receipt is None:
+        receipt = {"after": greatest_number(table.read(), "moviegenre_id")}
+        table.append(junction(links(movies), after=receipt["after"]), batch_id, receipt, clustered=True)
+    table.register()
+    return receipt["after"]
+
+
 def extend_languages(table: StoredTable, movies: DataFrame) -> DataFrame:
     """Insert the languages that the lookup lacks, with ids after those handed out already, and return them."""
     stored = table.read()
     missing = equi_join(distinct_values(movies), stored.select("name"), ["name"], "left_anti", null_safe=True)
     added = number_rows(missing, "originallanguage_id", ["name"], greatest_number(stored, "originallanguage_id"))
     table.append(added)
+    table.register()
     return added

@@ -27,14 +27,17 @@ def refresh_from_raw(lake: Lake, run_time: datetime | None = None) -> None:
     """
     lake.create_database()
     rows = stamp(number_rows(read_raw(lake.spark, lake.raw_folder), KEY, [RECORD]), run_time)
-    lake.bronze.overwrite(mark_duplicates(rows), clustered=True)
-    bronze = lake.bronze.read()
+
+    def write_bronze_and_lookups() -> None:
+        lake.bronze.overwrite(mark_duplicates(rows), clustered=True)
+        lake.bronze.register()
+        rebuild_lookups(lake, unnest(lake.bronze.read()))
 
     def write_silver() -> None:
-        lake.silver.overwrite(silver_rows(bronze), clustered=True)
+        lake.silver.overwrite(silver_rows(rows), clustered=True)
         lake.silver.register()
 
-    run_together(lake.spark, lake.bronze.register, write_silver, lambda: rebuild_lookups(lake, unnest(bronze)))
+    run_together(lake.spark, write_bronze_and_lookups, write_silver)
 
 
 def refresh_with_batch(lake: Lake, records: DataFrame, batch_id: str, run_time: datetime | None = None) -> Batch:

@@ -8,7 +8,9 @@ from filmstrata.functions.rules import BUDGET, RUNTIME
 from filmstrata.operators.joins import as_constant_map, measure
 from filmstrata.operators.nesting import explode_list, unnest
 from filmstrata.operators.quality import clean_and_repaired, repair
-from filmstrata.schema import KEY, RECORD
+from filmstrata.operators.ranking import commonest
+from filmstrata.operators.slicing import is_clustered
+from filmstrata.schema import DAY, KEY, RECORD
 from filmstrata.session import materialize
 from filmstrata.sources.table import StoredTable
 
@@ -43,6 +45,7 @@ def repair_genre_names(bronze: DataFrame, target: StoredTable) -> DataFrame:
     fixes = blanks.select(KEY, "genre_pos", "genre_id", F.col("name").alias("old_name"), "new_name")
 
     names = as_constant_map(usual.rows)
+    clustered = names is not None and is_clustered(bronze, DAY)
     if names is None:
         needed = F.map_from_entries(F.collect_set(F.struct("genre_id", "new_name"))).alias("names")
         bronze, names = bronze.join(fixes.groupBy(KEY).agg(needed), KEY, "left"), F.col("names")
@@ -52,12 +55,11 @@ def repair_genre_names(bronze: DataFrame, target: StoredTable) -> DataFrame:
         return entry.withField("name", F.coalesce(new_name, entry["name"]))
 
     record = F.col(RECORD).withField("genres", F.transform(f"{RECORD}.genres", filled))
-    target.overwrite(bronze.withColumn(RECORD, record))
+    target.overwrite(bronze.withColumn(RECORD, record), clustered)
     return fixes
 
 
 def usual_names(entries: DataFrame) -> DataFrame:
     """Per ``genre_id``, its most frequent name that is not blank, as ``new_name``. Ties go to the first in order."""
     counts = entries.where(~is_blank(F.col("name"))).groupBy("genre_id", "name").count()
-    best = F.min(F.struct(-F.col("count"), "name"))
-    return counts.groupBy("genre_id").agg(best["name"].alias("new_name"))
+    return counts.groupBy("genre_id").agg(commonest("name", "count").alias("new_name"))

@@ -1,20 +1,24 @@
 """Loading silver from bronze: flat rows that pass the quality rules, if need be after repair."""
 
-from collections.abc import Mapping, Sequence
-from datetime import date, timedelta
+from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.functions.dates import days_between
 from filmstrata.functions.rules import RULES, RUNTIME, Rule, loadable
 from filmstrata.jobs.status import runtime_outcome, set_own_status
+from filmstrata.lake import Lake
 from filmstrata.operators.duplicates import record_groups
 from filmstrata.operators.joins import measure
 from filmstrata.operators.lineage import with_status
+from filmstrata.operators.lookups import language_keys, with_language_key
 from filmstrata.operators.nesting import unnest
 from filmstrata.operators.quality import repair, silver_rows, split, with_checks
-from filmstrata.schema import DAY, FIELDS, KEY, LOADED, NEW, QUARANTINED
+from filmstrata.operators.slicing import is_clustered
+from filmstrata.schema import DAY, FIELDS, KEY, LOADED, NEW, QUARANTINED, SILVER
 from filmstrata.session import materialize, run_together
 from filmstrata.sources.edits import upsert
 from filmstrata.sources.table import StoredTable, save_table
@@ -27,14 +31,20 @@ def load_all(bronze: StoredTable, silver: StoredTable, batch_id: str) -> None:
 
 
 def load_strictly(
-    bronze: DataFrame, silver: StoredTable, quarantines: Mapping[Rule, StoredTable], batch_id: str
-) -> None:
-    """Append to silver only the rows that pass every rule, and each rule's failures, repaired, to its quarantine."""
+    lake: Lake, bronze: DataFrame, batch_id: str, rules: Sequence[Rule] = RULES
+) -> dict[str, StoredTable]:
+    """Append the rows that pass every rule to a silver of its own, and each rule's failures, repaired, to a quarantine.
+
+    Returns these tables by destination: ``silver``, which is registered under that name, and ``<field>_quarantine``.
+    """
     rows = unnest(bronze)
-    loads = [(silver, split(rows, list(quarantines)).clean)]
-    loads += [(table, repair(split(rows, [rule]).quarantined, [rule])) for rule, table in quarantines.items()]
-    run_together(silver.spark, *(partial(table.append, part, batch_id, clustered=True) for table, part in loads))
-    silver.register()
+    parts = {f"{rule.field}_quarantine": repair(split(rows, [rule]).quarantined, [rule]) for rule in rules}
+    tables = {destination: lake.table(destination, SILVER) for destination in parts}
+    parts["silver"] = split(rows, rules).clean
+    tables["silver"] = lake.table("strict_silver", SILVER, name="silver")
+    run_together(lake.spark, *(partial(tables[name].append, parts[name], batch_id, clustered=True) for name in parts))
+    tables["silver"].register()
+    return tables
 
 
 def load_new_rows(bronze: StoredTable, silver: StoredTable) -> DataFrame:
@@ -72,8 +82,8 @@ def release_quarantine(bronze: StoredTable, silver: StoredTable) -> None:
 
 def rebuild_days(bronze: DataFrame, silver: StoredTable, first_day: date, last_day: date) -> None:
     """Replace the silver days from ``first_day`` to ``last_day`` by a fresh load. Other days are not touched."""
-    days = [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
-    silver.replace(silver_rows(bronze.where(F.col(DAY).between(first_day, last_day))), days)
+    rows = bronze.where(F.col(DAY).between(first_day, last_day))
+    silver.replace(silver_rows(rows), days_between(first_day, last_day), is_clustered(rows, DAY))
     silver.register()
 
 
@@ -85,6 +95,13 @@ def store_distinct_records(bronze: DataFrame, path: str) -> StoredTable:
     return save_table(rows, path, "overwrite", partition_column=DAY)
 
 
+def store_with_language_keys(silver: DataFrame, languages: DataFrame, path: str) -> StoredTable:
+    """Write silver with the id that the lookup has for each row's language, or with none if it lacks the language."""
+    keys = language_keys(languages)
+    clustered = keys.small and is_clustered(silver, DAY)
+    return save_table(with_language_key(silver, keys), path, "overwrite", partition_column=DAY, clustered=clustered)
+
+
 def store_by_verdict(bronze: DataFrame, path: str, rules: Sequence[Rule] = RULES) -> StoredTable:
     """Write every bronze row, flat and unrepaired, to the folder of its verdict, in one pass without a shuffle."""
     rows = with_checks(unnest(bronze).select(KEY, *FIELDS), rules)

@@ -1,12 +1,16 @@
 """Changing the status of stored bronze rows. No other column changes, and no row comes or goes."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.functions.records import record_digest
 from filmstrata.functions.rules import RUNTIME
 from filmstrata.operators.duplicates import mark_duplicates
+from filmstrata.operators.joins import measure
 from filmstrata.operators.nesting import unnest
-from filmstrata.schema import KEY, LATER_STATUSES, LOADED, QUARANTINED
+from filmstrata.schema import DAY, KEY, LATER_STATUSES, LOADED, QUARANTINED
 from filmstrata.sources.edits import merge_into, update, update_by_key
 from filmstrata.sources.table import StoredTable
 
@@ -27,6 +31,11 @@ def merge_statuses(bronze: StoredTable, source: DataFrame) -> None:
     merge_into(bronze, source, KEY, ["status"])
 
 
+def merge_statuses_by_record(bronze: StoredTable, source: DataFrame) -> None:
+    """Take over the status of the source row with an equal record. A matched record may come only once."""
+    merge_into(bronze, source, KEY, ["status"], match=record_digest())
+
+
 def set_own_status(bronze: StoredTable, status: Column) -> None:
     """Give each key the status computed from its own row and record fields; a null leaves it as it is.
 
@@ -40,6 +49,24 @@ def store_duplicate_marks(bronze: StoredTable) -> None:
     update_by_key(bronze, KEY, ["status"], mark_duplicates)
 
 
+def store_recent_duplicate_marks(bronze: StoredTable, first_day: date) -> None:
+    """Mark the rows, of whatever age, of the movie ids that came in on or after ``first_day``. Null is an id too.
+
+    Equal records have equal ids, so these are all the marks that the recent rows can have made
+    wrong. If the ids are few enough to broadcast, no other record is hashed or shuffled.
+    """
+
+    def marked(stored: DataFrame) -> DataFrame:
+        rows = unnest(stored)
+        ids = measure(rows.where(F.col(DAY) >= first_day).select("id").distinct())
+        if ids.small:
+            return mark_duplicates(ids.join_onto(rows, ["id"], "left_semi", null_safe=True))
+        keys = ids.join_onto(rows.select(KEY, "id"), ["id"], "left_semi", null_safe=True)
+        return mark_duplicates(stored).join(keys, KEY, "left_semi")
+
+    update_by_key(bronze, KEY, ["status"], marked)
+
+
 def winning_requests(requests: DataFrame) -> DataFrame:
     """Per key, the valid request that successive merges would apply last, in a table or a stream.
 

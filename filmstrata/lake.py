@@ -1,11 +1,12 @@
 """Where the layers of one movie catalog lie and what they are called in the catalog."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from filmstrata.schema import BRONZE, DAY, GENRE_LOOKUP, JUNCTION, LANGUAGE_LOOKUP, SILVER
 from filmstrata.sources.catalog import create_database
 from filmstrata.sources.filesystem import FileSystem
+from filmstrata.sources.raw import read_documents
 from filmstrata.sources.table import StoredTable
 
 
@@ -27,9 +28,15 @@ class Lake:
         self.languages = self.table("languages", LANGUAGE_LOOKUP, name="languageLookup")
 
     def folder(self, name: str) -> str:
+        """The path of a folder in this lake."""
         return f"{self.root}/{name}"
 
+    def checkpoint(self, stream: str) -> str:
+        """The folder in which a stream notes how far it has come."""
+        return self.folder(f"checkpoints/{stream}")
+
     def catalog_name(self, name: str) -> str:
+        """The name under which a table of this lake is registered."""
         return f"{self.database}.{name}" if self.database else name
 
     def table(
@@ -39,7 +46,12 @@ class Lake:
         catalog_name = self.catalog_name(name) if name else None
         return StoredTable(self.spark, self.folder(folder), schema, partition_column, catalog_name)
 
+    def documents(self) -> DataFrame:
+        """The files in the raw folder, one row each."""
+        return read_documents(self.spark, self.raw_folder)
+
     def count_raw_files(self) -> int:
+        """How many files the raw folder holds, empty ones included."""
         return FileSystem(self.spark, self.root).count_files(self.raw_folder)
 
     def create_database(self) -> None:

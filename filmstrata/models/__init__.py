@@ -1 +1 @@
-"""Learned repairs: Spark ML models that propose a value where a rule can only reject one."""
+"""Learned repairs: models that propose a value where a rule can only reject one."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.dates import utc_year
-from filmstrata.functions.records import genre_ids
+from filmstrata.functions.records import main_genre
 from filmstrata.functions.rules import BUDGET, RUNTIME
 from filmstrata.models.holdout import TRAIN, split_by_id
 from filmstrata.operators.ranking import current_movies
@@ -33,7 +33,7 @@ def estimate_budgets(bronze: DataFrame) -> DataFrame:
             split_by_id(BUDGET.passes()).alias("split"),
             "budget",
             "originallanguage",
-            F.get(genre_ids(F.col("genres")), 0).cast("string").alias("main_genre"),
+            main_genre(F.col("genres")).cast("string").alias("main_genre"),
             *(value.alias(name) for name, value in numbers.items()),
         )
     )
@@ -67,7 +67,8 @@ def _number_features() -> dict[str, Column]:
 
 def _with_features(described: DataFrame, numbers: list[str]) -> DataFrame:
     for name, buckets in _HASH_BUCKETS.items():
-        described = FeatureHasher(numFeatures=buckets, inputCols=[name], outputCol=f"{name}_bucket").transform(described)
+        hasher = FeatureHasher(numFeatures=buckets, inputCols=[name], outputCol=f"{name}_bucket")
+        described = hasher.transform(described)
     inputs = [*numbers, *(f"{name}_bucket" for name in _HASH_BUCKETS)]
     return VectorAssembler(inputCols=inputs, outputCol="features").transform(described)
 

@@ -1,14 +1,19 @@
-"""Proposing a main genre from a movie's texts, by naive Bayes over hashed words."""
+"""Proposing a main genre from a movie's texts, by naive Bayes over hashed words.
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+Training is one aggregation, and hashing fixes the size of its result however many words there are.
+A genre's word frequencies are mixed with those of all movies (Jelinek-Mercer smoothing). Adding a
+constant to every count instead, as Spark ML does, would drown the small genres in unused buckets.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmstrata.functions.records import genre_ids
+from filmstrata.functions.records import main_genre
 from filmstrata.models.holdout import TRAIN, split_by_id
-from filmstrata.operators.joins import JoinSide, fits_broadcast
-from filmstrata.operators.numbering import number_and_count
 from filmstrata.operators.ranking import current_movies
 from filmstrata.session import materialize
 
@@ -16,9 +21,18 @@ TEXT_FIELDS = ("title", "tagline", "overview")
 
 # The model has one weight per genre and word bucket. With many genres, it gets fewer buckets.
 _MAX_WEIGHTS = 2**22
-_MAX_BUCKETS = 2**14
+_MAX_BUCKETS = 2**15
+
+# The share of a text that is taken to be typical of its genre, the rest being common to all movies.
+_TYPICAL_SHARE = 0.3
+
 
-_SMOOTHING = 0.3
+class GenreModel(NamedTuple):
+    """A genre's score is its ``prior`` plus its ``weights`` at the buckets of a movie's words."""
+
+    genre_ids: np.ndarray
+    prior: np.ndarray
+    weights: np.ndarray
 
 
 def predict_genres(bronze: DataFrame) -> DataFrame:
@@ -26,29 +40,60 @@ def predict_genres(bronze: DataFrame) -> DataFrame:
 
     The prediction is the main genre of some train movie, and null only if there are none.
     """
-    main_genre = F.get(genre_ids(F.col("genres")), 0)
-    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", *TEXT_FIELDS)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    label = main_genre(F.col("genres"))
     movies = materialize(
         current_movies(bronze, [*TEXT_FIELDS, "genres"]).select(
             "id",
-            split_by_id(main_genre.isNotNull()).alias("split"),
-            main_genre.alias("main_genre_id"),
-            F.array_distinct(words).alias("words"),
+            split_by_id(label.isNotNull()).alias("split"),
+            label.alias("main_genre_id"),
+            _word_hashes(F.concat_ws(" ", *TEXT_FIELDS)).alias("words"),
         )
     )
-    train = movies.where(F.col("split") == TRAIN)
-    labels, genre_count = number_and_count(train.select("main_genre_id").distinct(), "label", ["main_genre_id"], -1)
-    if genre_count == 0:
-        return movies.drop("words").withColumn("predicted_genre_id", F.lit(None).cast("bigint"))
-    if genre_count > _MAX_WEIGHTS:
-        raise ValueError(f"{genre_count} main genres are too many to tell apart by their words")
-
-    small = fits_broadcast(labels)
-    buckets = min(_MAX_BUCKETS, _MAX_WEIGHTS // genre_count)
-    hashing = HashingTF(numFeatures=buckets, binary=True, inputCol="words", outputCol="features")
-    labelled = JoinSide(labels, small).join_onto(train, ["main_genre_id"])
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(hashing.transform(labelled))
-    predicted = model.setProbabilityCol("").setRawPredictionCol("").transform(hashing.transform(movies))
-    answers = predicted.select("id", "split", "main_genre_id", F.col("prediction").cast("bigint").alias("label"))
-    named = JoinSide(labels.toDF("label", "predicted_genre_id"), small).join_onto(answers, ["label"])
-    return named.select("id", "split", "main_genre_id", "predicted_genre_id")
+    model = _fit(movies.where(F.col("split") == TRAIN))
+    predicted = _best_genre(bronze.sparkSession, model, F.col("words")) if model else F.lit(None).cast("bigint")
+    return movies.select("id", "split", "main_genre_id", predicted.alias("predicted_genre_id"))
+
+
+def _word_hashes(text: Column) -> Column:
+    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.array_distinct(F.transform(words, lambda word: F.hash(F.lower(word))))
+
+
+def _fit(train: DataFrame) -> GenreModel | None:
+    """Count movies per genre and words per genre and bucket. Without a movie there is no model."""
+    genres = train.groupBy("main_genre_id").count().limit(_MAX_WEIGHTS + 1).toArrow().sort_by("main_genre_id")
+    if len(genres) > _MAX_WEIGHTS:
+        raise ValueError(f"more than {_MAX_WEIGHTS} main genres are too many to tell apart by their words")
+    if len(genres) == 0:
+        return None
+    genre_ids, movie_counts = (column.to_numpy() for column in genres.columns)
+    buckets = min(_MAX_BUCKETS, _MAX_WEIGHTS // len(genres))
+
+    words = train.select("main_genre_id", F.explode("words").alias("word"))
+    cells = words.groupBy("main_genre_id", F.pmod("word", F.lit(buckets))).count().toArrow()
+    genre_id, bucket, count = (column.to_numpy() for column in cells.columns)
+    genre = np.searchsorted(genre_ids, genre_id)
+    in_genre = count / np.bincount(genre, count)[genre]
+    in_all = np.bincount(bucket, count)[bucket] / count.sum()
+
+    weights = np.zeros((len(genres), buckets), np.float32)
+    weights[genre, bucket] = np.log1p(_TYPICAL_SHARE * in_genre / ((1 - _TYPICAL_SHARE) * in_all))
+    return GenreModel(genre_ids, np.log(movie_counts), weights)
+
+
+def _best_genre(spark: SparkSession, model: GenreModel, words: Column) -> Column:
+    """The genre with the highest score for a list of word hashes. Ties go to the smaller id."""
+    shared = spark.sparkContext.broadcast(tuple(model))
+
+    @F.arrow_udf("bigint")
+    def best(lists: pa.Array) -> pa.Array:
+        genre_ids, priors, weights = shared.value
+        rows, buckets = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy() % weights.shape[1]
+        best_ids, best_scores = np.zeros(len(lists), np.int64), np.full(len(lists), -np.inf)
+        for genre_id, prior, genre_weights in zip(genre_ids, priors, weights):
+            scores = prior + np.bincount(rows, genre_weights[buckets], len(lists))
+            best_ids[scores > best_scores] = genre_id
+            best_scores = np.maximum(scores, best_scores)
+        return pa.array(best_ids)
+
+    return best(words)

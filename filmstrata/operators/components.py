@@ -7,7 +7,8 @@ of edges never grows, and long chains shrink geometrically, so a few passes suff
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.operators.joins import equi_join, fits_broadcast, salted_join
+from filmstrata.operators.joins import JoinSide
+from filmstrata.operators.sizing import fits_broadcast
 from filmstrata.session import materialize, scratch_folder
 
 
@@ -42,7 +43,7 @@ def _small_star(edges: DataFrame, small: bool) -> DataFrame:
 
 def _with_least_neighbour(edges: DataFrame, end: str, small: bool) -> DataFrame:
     least = edges.groupBy("high").agg(F.min("low")).toDF(end, "least")
-    return equi_join(edges, F.broadcast(least), [end]) if small else salted_join(edges, least, [end])
+    return JoinSide(least, small).join_onto(edges, [end])
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -1,24 +1,29 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
 import math
-import re
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType
 
+from filmstrata.operators.sizing import broadcast_limit, fits_broadcast, shuffle_partitions
 from filmstrata.schema import struct_of
 from filmstrata.session import materialize
 
-_WORD_BYTES = 8
 _HOT_KEY_SAMPLE = 0.01
+
+# Hot keys are cut so finely that this many pieces make up a task's fair share of the rows.
+_PIECES_PER_TASK = 4
+
 _MAX_MAP_ENTRIES = 500
 
 
-class JoinSide(NamedTuple):
-    """Materialized rows, and whether they were measured to be small enough to broadcast."""
+@dataclass(frozen=True)
+class JoinSide:
+    """Rows that are cheap to read again, and whether they are known to be small enough to broadcast."""
 
     rows: DataFrame
     small: bool
@@ -27,10 +32,20 @@ class JoinSide(NamedTuple):
         """The rows, marked for a broadcast join if they are small and for a shuffle join otherwise."""
         return self.rows.hint("broadcast" if self.small else "merge")
 
+    def renamed(self, *columns: str) -> "JoinSide":
+        """The same rows under other column names."""
+        return replace(self, rows=self.rows.toDF(*columns))
+
+    def where(self, condition: Column) -> "JoinSide":
+        """Some of the rows, which may be small although all of them are not."""
+        rows = self.rows.where(condition)
+        return JoinSide(rows, self.small or fits_broadcast(rows))
+
     def join_onto(self, rows: DataFrame, on: Sequence[str], how: str = "left", null_safe: bool = False) -> DataFrame:
         """``lookup_join`` with this side as the lookup."""
-        join = equi_join if self.small else salted_join
-        return join(rows, self.hinted(), on, how, null_safe)
+        if self.small:
+            return equi_join(rows, self.hinted(), on, how, null_safe)
+        return salted_join(rows, self.rows, on, how, null_safe)
 
 
 def measure(rows: DataFrame) -> JoinSide:
@@ -39,30 +54,6 @@ def measure(rows: DataFrame) -> JoinSide:
     return JoinSide(stored, fits_broadcast(stored))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, uncompressed, stay within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = broadcast_limit(rows.sparkSession)
-    return limit >= 0 and (rows.agg(F.sum(row_bytes(rows.schema))).first()[0] or 0) <= limit
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasting is switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", setting).groups()
-    return int(amount) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
-
-
-def row_bytes(schema: StructType) -> Column:
-    """About how many bytes a row takes in memory."""
-    size = F.lit(_WORD_BYTES * (len(schema) + 1)).cast("bigint")
-    for field in schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
-            size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-    return size
-
-
 def equi_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left", null_safe: bool = False
 ) -> DataFrame:
@@ -85,47 +76,49 @@ def lookup_join(
     return measure(lookup).join_onto(rows, on, how, null_safe)
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", null_safe: bool = False
+) -> DataFrame:
+    """A shuffle join that cuts each hot key of ``rows`` into pieces and gives every piece its lookup rows."""
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    hot_keys = _pieces_per_hot_key(rows, key_hash)
+    if not hot_keys:
+        return equi_join(rows, lookup.hint("merge"), on, how, null_safe)
+    hot = rows.sparkSession.createDataFrame(pa.table({"_hash": list(hot_keys), "_pieces": list(hot_keys.values())}))
+    pieces = F.coalesce("_pieces", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.join(F.broadcast(hot), key_hash == F.col("_hash"), "left")
+        return counted.withColumn("_salt", salt).drop(*hot.columns)
+
+    # A row stays in its partition when a task is retried, so this salt, unlike a random one, is repeatable.
+    salted = with_salt(rows, F.pmod(F.spark_partition_id(), pieces))
+    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return equi_join(salted, copied.hint("merge"), [*on, "_salt"], how, null_safe).drop("_salt")
+
+
 def as_constant_map(lookup: DataFrame) -> Column | None:
     """A lookup of two columns, unique non-null key and value, as a map constant; ``None`` if it is too long for one.
 
     A map can be used inside a list without exploding it, but Spark searches it entry by entry.
     """
     key_type, value_type = (field.dataType for field in lookup.schema)
-    entry = F.to_json(F.struct(*(F.col(name).alias(part) for name, part in zip(lookup.columns, ("key", "value")))))
-    entries = [row[0] for row in lookup.select(entry).take(_MAX_MAP_ENTRIES + 1)]
+    as_json = lookup.toDF("key", "value").select(F.to_json(F.struct("key", "value")))
+    entries = [row[0] for row in as_json.take(_MAX_MAP_ENTRIES + 1)]
     text = f"[{','.join(entries)}]"
     if len(entries) > _MAX_MAP_ENTRIES or len(text) > broadcast_limit(lookup.sparkSession):
         return None
     return F.map_from_entries(F.from_json(F.lit(text), ArrayType(struct_of(key=key_type, value=value_type))))
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", null_safe: bool = False
-) -> DataFrame:
-    """A shuffle join that cuts each hot key of ``rows`` into pieces and gives every piece its lookup rows."""
-    key_hash = F.xxhash64(*on)
-    hot_keys = _pieces_per_hot_key(rows, key_hash)
-    if not hot_keys:
-        return equi_join(rows, lookup, on, how, null_safe)
-    by_hash = F.create_map(*(F.lit(number).cast("bigint") for pair in hot_keys.items() for number in pair))
-
-    def pieces(hashed: Column) -> Column:
-        return F.coalesce(F.try_element_at(by_hash, hashed), F.lit(1))
-
-    # A row stays in its partition when a task is retried, so this salt, unlike a random one, is repeatable.
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), pieces(key_hash)))
-    lookup_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces(lookup_hash) - 1)))
-    return equi_join(salted, copied, [*on, "_salt"], how, null_safe).drop("_salt")
-
-
 def _pieces_per_hot_key(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """Into how many pieces to cut each key so that none is over a quarter of a task's fair share.
+    """Into how many pieces to cut each hot key, by its hash.
 
-    The sample only steers the balance of the join, never its result.
+    Fewer than ``shares`` keys can each hold more than one share, however many rows there are. The
+    sample only steers the balance of the join, never its result.
     """
-    shares = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(key_hash.alias("key_hash")).sample(_HOT_KEY_SAMPLE, seed=0)
-    counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(shares + 1).collect())
-    total = counts.pop(None, 0)
-    return {hashed: math.ceil(count * shares / total) for hashed, count in counts.items() if count * shares > total}
+    shares = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    counts = materialize(rows.select(key_hash.alias("hash")).sample(_HOT_KEY_SAMPLE, seed=0).groupBy("hash").count())
+    held = F.col("count") * shares / counts.agg(F.sum("count")).scalar()
+    hot = counts.select("hash", held.alias("shares")).where(F.col("shares") > 1)
+    return {row["hash"]: math.ceil(row["shares"]) for row in hot.collect()}

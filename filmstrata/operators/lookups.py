@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.operators.joins import as_constant_map, lookup_join
+from filmstrata.operators.joins import JoinSide, as_constant_map, lookup_join, measure
 from filmstrata.operators.nesting import explode_list, unnest
 from filmstrata.operators.numbering import number_rows
 
@@ -37,9 +37,9 @@ def links(
     return exploded.select(*names)
 
 
-def junction(pairs: DataFrame, number: str = "moviegenre_id") -> DataFrame:
-    """Number the result of ``links`` by both ids, so that the same input always gives the same table."""
-    return number_rows(pairs, number, pairs.columns)
+def junction(pairs: DataFrame, number: str = "moviegenre_id", after: int = 0) -> DataFrame:
+    """Number the result of ``links`` from ``after + 1`` by both ids, so that equal inputs give equal tables."""
+    return number_rows(pairs, number, pairs.columns, after)
 
 
 def orphan_links(pairs: DataFrame, lookup: DataFrame, entry_id: str = "genre_id") -> DataFrame:
@@ -48,10 +48,14 @@ def orphan_links(pairs: DataFrame, lookup: DataFrame, entry_id: str = "genre_id"
     return lookup_join(pairs, known, [entry_id], "left_anti").select(*pairs.columns)
 
 
-def with_language_key(movies: DataFrame, languages: DataFrame) -> DataFrame:
+def language_keys(languages: DataFrame) -> JoinSide:
+    """The language lookup, measured for ``with_language_key``."""
+    return measure(languages.select(F.col("name").alias("originallanguage"), "originallanguage_id"))
+
+
+def with_language_key(movies: DataFrame, keys: JoinSide) -> DataFrame:
     """Add the ``originallanguage_id`` of each row's language, null matching null. Unknown languages get none."""
-    lookup = languages.select(F.col("name").alias("originallanguage"), "originallanguage_id")
-    return lookup_join(movies, lookup, ["originallanguage"], null_safe=True)
+    return keys.join_onto(movies, ["originallanguage"], null_safe=True)
 
 
 def look_up_elements(rows: DataFrame, key: str, ids: str, lookup: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@
 task numbers its own slice, and only the slice sizes are gathered to shift the slices into line.
 """
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -42,7 +43,7 @@ def number_and_count(
     slice_no = F.shiftright("_place", _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(slice_no).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
-    first_of_slice = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")[slice_no]
+    first_of_slice = F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>")[slice_no]
     number = first_of_slice + F.col("_place").bitwiseAND(2**_PLACE_BITS - 1)
     return placed.select(number.alias(name), *columns), sum(sizes.values())
 

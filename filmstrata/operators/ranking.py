@@ -27,6 +27,11 @@ def current_movies(
     return last_per_key(unnest(records), "id", ["updateddate", *tie_break], fields)
 
 
+def commonest(value: str, count: str) -> Column:
+    """An aggregate over counted values: the one with the greatest count. Ties go to the first in order."""
+    return F.min(F.struct(-F.col(count), value))[value]
+
+
 def top_per_group(rows: DataFrame, group: str, order_by: Sequence[str | Column], count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``place`` from 1.
 

@@ -9,23 +9,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmstrata.operators.slicing import even_slices
+from filmstrata.operators.slicing import even_slices, slice_count
 from filmstrata.session import materialize
 
 
-def collapse_runs(rows: DataFrame, key: str, order_by: Sequence[str], value: str, carry: Sequence[str]) -> DataFrame:
+def collapse_runs(
+    rows: DataFrame, key: str, order_by: Sequence[str], value: str, carry: Sequence[str], slices: int | None = None
+) -> DataFrame:
     """One row per run of equal ``value`` among the rows of a non-null ``key``, sorted by ``order_by``.
 
     Returns the key; ``run_no``, from 1; ``row_count``; ``head``, a struct of the ``carry`` columns of
     the run's first row; and ``next_head``, that of the following run, null for the last one.
-    ``order_by`` must leave no ties within a key.
+    ``order_by`` must leave no ties within a key. ``slices`` defaults to what the size of the rows calls for.
     """
-    local = materialize(_runs_within_slices(rows.where(F.col(key).isNotNull()), key, order_by, value, carry))
+    sliced = _with_slice(rows.where(F.col(key).isNotNull()), [key, *order_by], slices or slice_count(rows))
+    local = materialize(_runs_within_slices(sliced, key, order_by, value, carry))
     # A key that is cut is the first key of a slice, so there are no more of them than slices.
-    cut_keys = [row[1] for row in local.groupBy("_slice").agg(F.min(key)).collect()]
-    at_cut = F.col(key).isin(cut_keys) & ((F.col("run_no") == 1) | F.col("next_head").isNull())
+    first_keys = F.broadcast(local.groupBy("_slice").agg(F.min(key).alias(key)))
+    outermost = (F.col("run_no") == 1) | F.col("next_head").isNull()
+    edges = materialize(_renumber_across_slices(local.where(outermost).join(first_keys, key, "left_semi"), key, value))
 
-    edges = _renumber_across_slices(local.where(at_cut), key, value)
     sewn = edges.groupBy(key, "run_no").agg(
         F.sum("row_count").alias("row_count"),
         F.min_by("head", "_slice").alias("head"),
@@ -34,28 +37,30 @@ def collapse_runs(rows: DataFrame, key: str, order_by: Sequence[str], value: str
     # One row per cut key and slice that it reaches: fewer than twice the number of slices.
     shifts = F.broadcast(edges.select(key, "_slice", "_shift").distinct())
     inner = (
-        local.where(~at_cut)
-        .join(shifts, [key, "_slice"], "left")
+        local.join(shifts, [key, "_slice"], "left")
+        .where(F.col("_shift").isNull() | ~outermost)
         .withColumn("run_no", F.col("run_no") + F.coalesce("_shift", F.lit(0)))
     )
     return inner.select(*sewn.columns).unionByName(sewn)
 
 
+def _with_slice(rows: DataFrame, order_by: Sequence[str], slices: int) -> DataFrame:
+    """The rows with the number of their ``_slice``, partitioned by it so that a window over a slice moves no row."""
+    numbered = even_slices(rows, order_by, slices).withColumn("_slice", F.spark_partition_id())
+    return numbered.repartitionById(slices, F.col("_slice"))
+
+
 def _runs_within_slices(
     rows: DataFrame, key: str, order_by: Sequence[str], value: str, carry: Sequence[str]
 ) -> DataFrame:
     in_order = Window.partitionBy(key, "_slice").orderBy(*order_by)
     whole_piece = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = (
-        even_slices(rows, [key, *order_by])
-        .withColumn("_slice", F.spark_partition_id())
-        .withColumns(
-            {
-                "_place": F.row_number().over(in_order),
-                "_rows": F.count("*").over(whole_piece),
-                "_before": F.lag(value).over(in_order),
-            }
-        )
+    placed = rows.withColumns(
+        {
+            "_place": F.row_number().over(in_order),
+            "_rows": F.count("*").over(whole_piece),
+            "_before": F.lag(value).over(in_order),
+        }
     )
     starts = placed.where((F.col("_place") == 1) | ~F.col(value).eqNullSafe(F.col("_before")))
     next_start = F.coalesce(F.lead("_place").over(in_order), F.col("_rows") + 1)

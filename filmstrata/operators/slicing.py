@@ -1,27 +1,48 @@
-"""Cutting rows into sorted slices that hold equally many of them."""
+"""How rows are spread over tasks: cutting them into even, sorted slices, and telling when they need no shuffle."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-# Bounds on a slice, in bytes as stored: several times as much in memory.
-_SMALLEST_SLICE = 256 * 1024
+from filmstrata.operators.sizing import estimated_bytes, shuffle_partitions
+
+# Bounds on the work of one task, in bytes as stored: several times as much in memory.
+_SMALLEST_SLICE = 2 * 1024 * 1024
 _LARGEST_SLICE = 32 * 1024 * 1024
 
+# The size estimate knows nothing of exploded lists, so even rows that look few get this many slices.
+_FEWEST_SLICES = 8
+
+# A write may make this many times the fewest files possible before a shuffle is worth its cost.
+_FILE_ALLOWANCE = 4
 
-def even_slices(rows: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
+
+def even_slices(rows: DataFrame, order_by: Sequence[str | Column], count: int | None = None) -> DataFrame:
     """Range-partition the rows: everything in one partition sorts before everything in the next.
 
     The number of slices is fixed beforehand. Left open, Spark would merge slices by their compressed
     size, and so pour the many copies of a hot record, which compress to nearly nothing, into one task.
     """
-    return rows.repartitionByRange(_slice_count(rows), *order_by)
+    return rows.repartitionByRange(count or slice_count(rows), *order_by)
 
 
-def _slice_count(rows: DataFrame) -> int:
-    """Enough slices for the estimated size and for all cores, up to ``spark.sql.shuffle.partitions``."""
+def slice_count(rows: DataFrame) -> int:
+    """Enough slices for the estimated size and for all cores, up to the session's number of shuffle partitions."""
     spark = rows.sparkSession
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = estimated_bytes(rows)
     for_all_cores = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_SLICE)
-    wanted = max(1, for_all_cores, size // _LARGEST_SLICE)
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(max(_FEWEST_SLICES, for_all_cores, size // _LARGEST_SLICE), shuffle_partitions(spark))
+
+
+def is_clustered(scan: DataFrame, column: str) -> bool:
+    """Whether rows can be written by ``column`` as they lie: by many tasks, each of which holds few of its values.
+
+    Finding out reads that one column, so ``scan`` should be a table as read, not the result of a join.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(scan) < cores * _SMALLEST_SLICE:
+        return False
+    pieces = scan.select(F.spark_partition_id().alias("_task"), column).distinct()
+    files, tasks, values = pieces.agg(F.count("*"), F.count_distinct("_task"), F.count_distinct(column)).first()
+    return 2 * tasks >= cores and files <= _FILE_ALLOWANCE * (tasks + values)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, NumericType, StringType
 
 from filmstrata.plans.snapshot import read_table
-from filmstrata.plans.sql_parts import DELIVERED_RECORDS, LOADABLE, floored, utc
+from filmstrata.plans.sql_parts import DELIVERED_RECORDS, LOADABLE, floored, plain_text, utc
 from filmstrata.reports.audits import compare_deliveries, reconcile
-from filmstrata.reports.identity import id_conflicts
+from filmstrata.reports.identity import id_conflicts, near_copies
 from filmstrata.reports.quality import daily_quality, profile_fields, repair_impact
-from filmstrata.schema import FIELD_TYPES, FIELDS
+from filmstrata.schema import FIELD_TYPES, FIELDS, SCALAR_FIELDS
 
 
 def bronze_silver_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +113,25 @@ HAVING record_count > 1
 """
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of bronze records that differ only in case, outer spaces, genre order or null against empty."""
+    return near_copies(read_table(spark, data_dir, "bronze_movies"))
+
+
+_PLAIN_FIELDS = ", ".join(
+    plain_text(f"movie.{name}") if isinstance(FIELD_TYPES[name], StringType) else f"movie.{name}"
+    for name in SCALAR_FIELDS
+)
+
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+SELECT min(surrogatekey) AS first_key, movie.id, count(DISTINCT movie) AS record_count, count(*) AS row_count
+FROM bronze_movies
+WHERE movie IS NOT NULL
+GROUP BY {_PLAIN_FIELDS}, coalesce(list_sort(movie.genres), [])
+HAVING record_count > 1
+"""
+
+
 def repair_impact_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the two repairs change, by language and release decade with subtotals."""
     return repair_impact(read_table(spark, data_dir, "bronze_movies"))

@@ -20,7 +20,7 @@ from filmstrata.plans.sql_parts import (
     utc,
 )
 from filmstrata.schema import DAY, KEY, NEW, RECORD
-from filmstrata.sources.raw import read_documents, read_raw
+from filmstrata.sources.raw import read_raw
 
 _LINEAGE = ("ingesttime", "status", DAY)
 
@@ -45,10 +45,7 @@ def raw_to_bronze_tagged(
 ) -> DataFrame:
     """Load the uploads with whatever fields they have, tagged with their source, and show three of those fields."""
     lake = lake_with_uploads(spark, data_dir)
-    documents = read_documents(spark, lake.raw_folder)
-    bronze, names = load_tagged(
-        documents, lake.folder("tagged_bronze"), "bronze", lake.folder("named_bronze"), source_tag, run_time
-    )
+    bronze, names = load_tagged(lake, lake.documents(), source_tag, run_time)
 
     def text_under(key: str) -> Column:
         return (F.col(RECORD)[names[key]] if key in names else F.lit(None)).cast("string")

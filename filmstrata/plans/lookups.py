@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.jobs.normalize import (
+    delivered_movies,
     extend_genres,
+    extend_junction,
     extend_languages,
     rebuild_genres,
     rebuild_junction,
@@ -14,9 +16,10 @@ from filmstrata.jobs.normalize import (
 from filmstrata.jobs.repairs import repair_genre_names
 from filmstrata.operators.joins import equi_join, lookup_join
 from filmstrata.operators.lookups import entry_lookup, links, orphan_links
-from filmstrata.operators.nesting import explode_list, unnest
+from filmstrata.operators.nesting import unnest
 from filmstrata.plans.snapshot import empty_lake, read_table
-from filmstrata.plans.sql_parts import GENRE_ENTRIES
+from filmstrata.plans.sql_parts import GENRE_ENTRIES, plain_text
+from filmstrata.reports.lookups import ambiguous_genres, misspelt_languages
 
 
 def genre_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +65,7 @@ def genre_lookup_extend(spark: SparkSession, data_dir: str) -> DataFrame:
     table = empty_lake(spark).genres
     known = read_table(spark, data_dir, "known_genres")
     table.overwrite(known.withColumn("entry", F.struct("id", "name")), clustered=True)
-    added = extend_genres(table, explode_list(read_table(spark, data_dir, "movie_deliveries"), "movie.genres", "genres"))
+    added = extend_genres(table, delivered_movies(read_table(spark, data_dir, "movie_deliveries")))
     return _flag_added(table.read(), added, ["id", "name"]).select("id", "name", "is_new")
 
 
@@ -75,6 +78,24 @@ FROM (SELECT entry.id, entry.name FROM entries WHERE entry.name <> '' EXCEPT SEL
 """
 
 
+def movie_genre_junction_extend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the junction from bronze, number on the links of the deliveries, and show it with the new rows flagged."""
+    table = empty_lake(spark).junction
+    rebuild_junction(table, _bronze_movies(spark, data_dir))
+    after = extend_junction(table, delivered_movies(read_table(spark, data_dir, "movie_deliveries")), "deliveries")
+    return table.read().withColumn("is_new", F.col("moviegenre_id") > after)
+
+
+MOVIE_GENRE_JUNCTION_EXTEND_SQL = """
+WITH records AS (
+    SELECT movie, false AS is_new FROM bronze_movies UNION ALL SELECT unnest(movie), true FROM movie_deliveries
+)
+SELECT row_number() OVER (ORDER BY is_new, movie_id NULLS FIRST, entry.id NULLS FIRST) AS moviegenre_id,
+       movie_id, entry.id AS genre_id, is_new
+FROM (SELECT movie.id AS movie_id, unnest(movie.genres) AS entry, is_new FROM records)
+"""
+
+
 def language_lookup_extend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number on the languages of bronze that the stored lookup lacks, and show it with the new rows flagged."""
     table = empty_lake(spark).languages
@@ -148,6 +169,35 @@ WHERE blank
 """
 
 
+def genre_lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genres that share an id or a name, and so would multiply or lump together the rows joined to them."""
+    return ambiguous_genres(_bronze_movies(spark, data_dir))
+
+
+GENRE_LOOKUP_CONFLICTS_SQL = f"""
+WITH {GENRE_ENTRIES}
+SELECT *, greatest(count(id) OVER (PARTITION BY id), 1) AS names_of_id, count(*) OVER (PARTITION BY name) AS ids_of_name
+FROM (SELECT entry.id, entry.name, count(*) AS entry_count FROM entries WHERE entry.name <> '' GROUP BY ALL)
+QUALIFY names_of_id > 1 OR ids_of_name > 1
+"""
+
+
+def language_lookup_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The languages that get an id of their own only because of their case or spaces, with their usual spelling."""
+    return misspelt_languages(_bronze_movies(spark, data_dir))
+
+
+LANGUAGE_LOOKUP_VARIANTS_SQL = f"""
+SELECT name, row_count, first_value(name) OVER (PARTITION BY code ORDER BY row_count DESC, name) AS usual_name
+FROM (
+    SELECT movie.originallanguage AS name, {plain_text("movie.originallanguage")} AS code, count(*) AS row_count
+    FROM bronze_movies GROUP BY ALL
+)
+WHERE code IS NOT NULL
+QUALIFY name <> usual_name
+"""
+
+
 def _bronze_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return unnest(read_table(spark, data_dir, "bronze_movies"))
 

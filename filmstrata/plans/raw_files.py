@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.jobs.uploads import FILE_QUARANTINE, quarantine_bad_files
 from filmstrata.plans.snapshot import empty_lake, lake_with_uploads, read_table
-from filmstrata.plans.sql_parts import RAW_ELEMENTS, RAW_LISTS, RAW_RECORDS, utc
+from filmstrata.plans.sql_parts import RAW_ELEMENTS, RAW_RECORDS, utc
 from filmstrata.reports.raw_files import observed_schema, raw_inventory, schema_drift
 from filmstrata.schema import DECLARED_RECORD
 from filmstrata.sources.raw import upload_documents

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.jobs.refresh import refresh_from_raw, refresh_with_batch
-from filmstrata.operators.lookups import with_language_key
+from filmstrata.operators.lookups import language_keys, with_language_key
 from filmstrata.operators.nesting import explode_list, unnest
 from filmstrata.plans.snapshot import DEFAULT_RUN_TIME, lake_with_copy, lake_with_uploads, read_table
 from filmstrata.plans.sql_parts import DUPLICATE_MARK, LOADABLE, RAW_RECORDS, RECORD_ORDER, floored
@@ -20,7 +20,8 @@ def full_refresh(spark: SparkSession, data_dir: str, run_time: datetime = DEFAUL
     refresh_from_raw(lake, run_time)
     bronze = unnest(lake.bronze.read()).select(KEY, "id", "title", "originallanguage", "status")
     silver = lake.silver.read().select(KEY, F.lit(True).alias("in_silver"), "runtime", "budget")
-    rows = with_language_key(bronze, lake.languages.read()).join(silver, KEY, "left").fillna({"in_silver": False})
+    keyed = with_language_key(bronze, language_keys(lake.languages.read()))
+    rows = keyed.join(silver, KEY, "left").fillna({"in_silver": False})
     return rows.select(KEY, "id", "title", "in_silver", "runtime", "budget", "originallanguage_id", "status")
 
 

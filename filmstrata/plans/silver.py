@@ -17,13 +17,12 @@ from filmstrata.jobs.silver import (
     release_quarantine,
     store_by_verdict,
     store_distinct_records,
+    store_with_language_keys,
 )
 from filmstrata.operators.lineage import with_status
-from filmstrata.operators.lookups import with_language_key
 from filmstrata.plans.snapshot import empty_lake, lake_with_copy, read_table
 from filmstrata.plans.sql_parts import LOADABLE, flat_columns, floored
-from filmstrata.schema import DAY, KEY, LOADED, QUARANTINED, SILVER
-from filmstrata.sources.table import save_table
+from filmstrata.schema import DAY, KEY, LOADED, QUARANTINED
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +43,7 @@ WHERE movie.runtime IS NOT NULL
 
 def bronze_to_silver_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only rows that pass both rules, quarantine the others per rule, and show where each row went."""
-    lake = empty_lake(spark)
-    silver = lake.table("strict_silver", SILVER, name="silver")
-    quarantines = {rule: lake.table(f"{rule.field}_quarantine", SILVER) for rule in RULES}
-    load_strictly(read_table(spark, data_dir, "bronze_movies"), silver, quarantines, "all_of_bronze")
-    tables = {"silver": silver, **{f"{rule.field}_quarantine": table for rule, table in quarantines.items()}}
+    tables = load_strictly(empty_lake(spark), read_table(spark, data_dir, "bronze_movies"), "all_of_bronze")
     parts = (table.read().withColumn("destination", F.lit(name)) for name, table in tables.items())
     return reduce(DataFrame.unionByName, parts).select(KEY, "destination", "id", "title", "runtime", "budget", DAY)
 
@@ -195,9 +190,8 @@ QUALIFY row_number() OVER (PARTITION BY movie ORDER BY ingesttime, surrogatekey)
 
 def silver_language_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver with the key that the stored lookup has for each row's language, and show the keys."""
-    silver = read_table(spark, data_dir, "silver_movies")
-    keyed = with_language_key(silver, read_table(spark, data_dir, "known_languages"))
-    table = save_table(keyed, empty_lake(spark).folder("keyed_silver"), "overwrite", partition_column=DAY)
+    silver, languages = (read_table(spark, data_dir, name) for name in ("silver_movies", "known_languages"))
+    table = store_with_language_keys(silver, languages, empty_lake(spark).folder("keyed_silver"))
     return table.read().select(KEY, "id", "originallanguage", "originallanguage_id")
 
 

@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.lake import Lake
-from filmstrata.schema import BRONZE, DELIVERIES, GENRE_ENTRY, LANGUAGE_LOOKUP, SILVER, STATUS_REQUESTS, UPLOADS
+from filmstrata.operators.slicing import is_clustered
+from filmstrata.schema import BRONZE, DAY, DELIVERIES, GENRE_ENTRY, LANGUAGE_LOOKUP, SILVER, STATUS_REQUESTS, UPLOADS
 from filmstrata.session import run_together, scratch_folder
 from filmstrata.sources.filesystem import FileSystem
 from filmstrata.sources.landing import land_uploads
@@ -52,7 +53,12 @@ def lake_with_copy(spark: SparkSession, data_dir: str, *names: str) -> Lake:
     """A new lake that holds a copy of ``bronze_movies``, ``silver_movies`` or both."""
     lake = empty_lake(spark)
     tables = {"bronze_movies": lake.bronze, "silver_movies": lake.silver}
-    run_together(spark, *(partial(tables[name].overwrite, read_table(spark, data_dir, name)) for name in names))
+
+    def copy(name: str) -> None:
+        rows = read_table(spark, data_dir, name)
+        tables[name].overwrite(rows, clustered=is_clustered(rows, DAY))
+
+    run_together(spark, *(partial(copy, name) for name in names))
     return lake
 
 

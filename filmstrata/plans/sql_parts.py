@@ -24,6 +24,11 @@ def floored(budget: str = "movie.budget") -> str:
     return f"CASE WHEN {budget} < 1000000 THEN 1000000 ELSE {budget} END"
 
 
+def plain_text(text: str) -> str:
+    """A text without its case and outer spaces, or null if it is blank. DuckDB leaves the sharp s a single letter."""
+    return f"nullif(replace(upper(trim({text}, ' ')), 'ẞ', 'SS'), '')"
+
+
 def json_field(owner: str, key: str, data_type: DataType) -> str:
     """The value under a key of a JSON object if it fits the type, else null."""
     text, kind = f"({owner} ->> '{key}')", f"json_type({owner} -> '{key}')"

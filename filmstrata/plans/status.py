@@ -1,16 +1,25 @@
 """Merging statuses into bronze, and finding duplicates."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.functions.records import flat_fields, has_record
-from filmstrata.jobs.status import merge_statuses, runtime_outcomes, store_duplicate_marks, winning_requests
+from filmstrata.jobs.status import (
+    merge_statuses,
+    merge_statuses_by_record,
+    runtime_outcomes,
+    store_duplicate_marks,
+    store_recent_duplicate_marks,
+    winning_requests,
+)
 from filmstrata.operators.duplicates import record_groups, split_groups
-from filmstrata.operators.nesting import unnest
+from filmstrata.operators.nesting import explode_list, unnest
 from filmstrata.plans.snapshot import lake_with_copy, read_table
 from filmstrata.plans.sql_parts import DUPLICATE_MARK, VALID_STATUSES, WINNING_REQUESTS, flat_columns, utc
 from filmstrata.reports.audits import check_requests
-from filmstrata.schema import DAY, KEY
+from filmstrata.schema import DAY, DUPLICATED, KEY
 
 
 def bronze_quality_status_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +53,22 @@ FROM bronze_movies b LEFT JOIN winners w USING (surrogatekey)
 """
 
 
+def status_merge_by_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge ``duplicated`` into every bronze row whose whole record was delivered again, and show both statuses."""
+    bronze = lake_with_copy(spark, data_dir, "bronze_movies").bronze
+    delivered = explode_list(read_table(spark, data_dir, "movie_deliveries")).distinct()
+    merge_statuses_by_record(bronze, delivered.withColumn("status", F.lit(DUPLICATED)))
+    return unnest(bronze.read()).join(_old_statuses(spark, data_dir), KEY).select(KEY, "id", "old_status", "status")
+
+
+STATUS_MERGE_BY_RECORD_SQL = """
+WITH delivered AS (SELECT DISTINCT unnest(movie) AS record FROM movie_deliveries)
+SELECT surrogatekey, movie.id, status AS old_status,
+       CASE WHEN record IS NULL THEN status ELSE 'duplicated' END AS status
+FROM bronze_movies LEFT JOIN delivered ON movie IS NOT DISTINCT FROM record
+"""
+
+
 def status_merge_source_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status requests that match no bronze row, carry a bad status or would match one row twice."""
     return check_requests(read_table(spark, data_dir, "status_updates"), read_table(spark, data_dir, "bronze_movies"))
@@ -79,6 +104,22 @@ FROM bronze_movies
 """
 
 
+def bronze_mark_recent_duplicates(spark: SparkSession, data_dir: str, days: int = 1) -> DataFrame:
+    """Bring up to date the duplicate marks that the last ingest days bear on, and show all of bronze."""
+    bronze = lake_with_copy(spark, data_dir, "bronze_movies").bronze
+    last_days = sorted(bronze.partitions_of(bronze.read()))[-days:]
+    store_recent_duplicate_marks(bronze, min(last_days, default=date.max))
+    return unnest(bronze.read()).select(KEY, "id", DAY, "status")
+
+
+BRONZE_MARK_RECENT_DUPLICATES_SQL = f"""
+SELECT surrogatekey, movie.id, p_ingestdate,
+       CASE WHEN movie IS NULL OR max(p_ingestdate) OVER (PARTITION BY movie.id) < max(p_ingestdate) OVER () THEN status
+            ELSE {DUPLICATE_MARK} END AS status
+FROM bronze_movies
+"""
+
+
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that bronze holds more than once, each with its first key and its number of copies."""
     return split_groups(_flat_groups(spark, data_dir))[0]

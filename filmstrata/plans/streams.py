@@ -35,7 +35,7 @@ def stream_raw_to_bronze(spark: SparkSession, data_dir: str, batches: int = DEFA
     lake = lake_with_uploads(spark, data_dir)
     bronze = lake.table("traced_bronze", TRACED_BRONZE, DAY, "movie_bronze")
     documents = stream_documents(spark, lake.raw_folder, share_of(lake.count_raw_files(), batches))
-    load_arriving_files(documents, bronze, lake.folder("checkpoint"))
+    load_arriving_files(documents, bronze, lake.checkpoint("raw_files"))
     fields = ("id", "title", "runtime", "budget")
     return unnest(bronze.read()).select(
         "file_id", "record_pos", KEY, has_record().alias("has_record"), *fields, "status", "ingesttime", DAY
@@ -57,7 +57,7 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str, batches: int = D
     silver = lake.table("traced_silver", TRACED_SILVER, DAY, "silver_runtime_clean_table")
     quarantine = lake.table("rejected", BRONZE)
     arriving = replay_table(lake, data_dir, "bronze_movies", batches)
-    load_arriving_rows(arriving, silver, quarantine, lake.folder("checkpoint"))
+    load_arriving_rows(arriving, silver, quarantine, lake.checkpoint("silver"))
     columns = (KEY, DAY, "destination", "id", "title", "runtime", "budget", "repaired")
     loaded = silver.read().withColumn("destination", F.lit("silver"))
     rejected = unnest(quarantine.read()).withColumns({"destination": F.lit("rejected"), "repaired": F.lit(False)})
@@ -78,7 +78,8 @@ def stream_mark_duplicates(spark: SparkSession, data_dir: str, batches: int = DE
     """Keep duplicate marks up to date while the bronze rows arrive, and show the final marks."""
     lake = empty_lake(spark)
     marks = lake.table("duplicate_marks", MARKS, DAY)
-    mark_arriving_rows(replay_table(lake, data_dir, "bronze_movies", batches), marks, lake.folder("checkpoint"))
+    arriving = replay_table(lake, data_dir, "bronze_movies", batches)
+    mark_arriving_rows(arriving, marks, lake.checkpoint("duplicate_marks"))
     return marks.read().select(KEY, "status", "first_key")
 
 
@@ -94,7 +95,7 @@ def stream_status_merge(spark: SparkSession, data_dir: str, batches: int = DEFAU
     lake = lake_with_copy(spark, data_dir, "bronze_movies")
     log = lake.table("status_log", STATUS_LOG)
     requests = replay_table(lake, data_dir, "status_updates", batches)
-    merge_arriving_requests(requests, lake.bronze, log, lake.folder("checkpoint"))
+    merge_arriving_requests(requests, lake.bronze, log, lake.checkpoint("statuses"))
     issued = log.read().groupBy(KEY).agg(F.max("issued_at").alias("issued_at"))
     return lake.bronze.read().select(KEY, "status").join(issued, KEY, "left")
 
@@ -110,7 +111,7 @@ def stream_genre_lookup(spark: SparkSession, data_dir: str, batches: int = DEFAU
     """Maintain the genre lookup, with usage counts, from arriving deliveries, and show it at the end."""
     lake = empty_lake(spark)
     usage = genre_usage(replay_table(lake, data_dir, "movie_deliveries", batches))
-    return keep_totals(usage, lake.folder("genre_usage"), lake.folder("checkpoint")).read()
+    return keep_totals(usage, lake.folder("genre_usage"), lake.checkpoint("genre_usage")).read()
 
 
 STREAM_GENRE_LOOKUP_SQL = f"""
@@ -126,7 +127,7 @@ def stream_quality_windows(spark: SparkSession, data_dir: str, batches: int = DE
     """Count arriving deliveries, records and rule failures per six hours of sending time."""
     lake = empty_lake(spark)
     periods = quality_per_period(replay_table(lake, data_dir, "movie_deliveries", batches))
-    return keep_totals(periods, lake.folder("quality_periods"), lake.folder("checkpoint")).read()
+    return keep_totals(periods, lake.folder("quality_periods"), lake.checkpoint("quality_periods")).read()
 
 
 STREAM_QUALITY_WINDOWS_SQL = f"""

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.dates import utc_year
-from filmstrata.functions.records import genre_ids
+from filmstrata.functions.records import genre_ids, list_fields
 from filmstrata.functions.rules import BUDGET
 from filmstrata.operators.joins import measure
-from filmstrata.operators.lookups import look_up_elements, with_language_key
+from filmstrata.operators.lookups import language_keys, look_up_elements, with_language_key
 from filmstrata.operators.nesting import explode_list, unnest
 from filmstrata.operators.quality import clean_and_repaired, repair
 from filmstrata.operators.ranking import current_movies, top_per_group
@@ -21,7 +21,7 @@ def readable_catalog(bronze: DataFrame, genres: DataFrame, languages: DataFrame)
     names_by_id = genres.dropna(subset=["id"]).groupBy("id").agg(F.collect_set("name").alias("names"))
     named = look_up_elements(movies.withColumn("genres", genre_ids(F.col("genres"))), "id", "genres", names_by_id)
     found = F.array_compact("genres")
-    return with_language_key(named, languages).select(
+    return with_language_key(named, language_keys(languages)).select(
         "id",
         "title",
         utc_year(F.col("releasedate")).alias("release_year"),
@@ -76,8 +76,7 @@ def genre_affinity(pairs: DataFrame) -> DataFrame:
     )
     totals = measure(members.groupBy("genre_a").agg(F.sum("movies").cast("double")))
     for side in ("a", "b"):
-        renamed = totals._replace(rows=totals.rows.toDF(f"genre_{side}", f"movies_{side}"))
-        together = renamed.join_onto(together, [f"genre_{side}"])
+        together = totals.renamed(f"genre_{side}", f"movies_{side}").join_onto(together, [f"genre_{side}"])
     all_movies = combinations.agg(F.sum("movies").cast("double")).scalar()
     lift = F.col("movie_count") * all_movies / (F.col("movies_a") * F.col("movies_b"))
     return together.select("genre_a", "genre_b", "movie_count", lift.alias("lift"))
@@ -85,7 +84,7 @@ def genre_affinity(pairs: DataFrame) -> DataFrame:
 
 def delivered_genre_entries(deliveries: DataFrame) -> DataFrame:
     """One flat row per genre entry of each delivered record, with its place in both lists."""
-    needed = F.arrays_zip(*(F.col(RECORD)[name].alias(name) for name in ("id", "title", "genres")))
+    needed = list_fields("id", "title", "genres")
     once = deliveries.select("delivery_id", "sent_at", needed.alias(RECORD)).dropDuplicates(["delivery_id"])
     records = unnest(explode_list(once, keep=["delivery_id", "sent_at"], position="record_pos"))
     origin = ["delivery_id", "record_pos", "sent_at", "id", "title"]

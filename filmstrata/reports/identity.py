@@ -1,9 +1,10 @@
-"""Which rows are the same movie: conflicting records, versions, and ids that name one film."""
+"""Which rows are the same movie: near copies, conflicting records, versions, and ids that name one film."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from filmstrata.functions.records import digest, is_blank
+from filmstrata.functions.records import digest, is_blank, plain_text, record_digest
 from filmstrata.operators.components import connected_components
 from filmstrata.operators.duplicates import record_groups
 from filmstrata.operators.joins import lookup_join
@@ -19,6 +20,26 @@ EDIT_FIELDS = ("updatedby", "updateddate")
 LINK_FIELDS = ("imdburl", "tmdburl")
 
 
+def near_copies(bronze: DataFrame) -> DataFrame:
+    """The groups of records that duplicate marking keeps apart although they differ only in form.
+
+    Form is the case and the outer spaces of texts, the order of the genres, and null against empty.
+    Records are grouped by what is left without it, so no two of them are ever compared.
+    """
+    texts = {name: plain_text(F.col(name)) for name in FIELDS if isinstance(FIELD_TYPES[name], StringType)}
+    genres = F.when(F.array_size("genres") > 0, F.sort_array("genres"))
+    substance = digest({name: F.col(name) for name in FIELDS} | texts | {"genres": genres}, FIELD_TYPES)
+    records = (
+        unnest(bronze.where(F.col(RECORD).isNotNull()))
+        .groupBy("id", substance.alias("substance"), record_digest())
+        .agg(F.min(KEY).alias("first_key"), F.count("*").alias("copies"))
+    )
+    groups = records.groupBy("id", "substance").agg(
+        F.min("first_key").alias("first_key"), F.count("*").alias("record_count"), F.sum("copies").alias("row_count")
+    )
+    return groups.where(F.col("record_count") > 1).select("first_key", "id", "record_count", "row_count")
+
+
 def id_conflicts(bronze: DataFrame) -> DataFrame:
     """The movie ids with several different records, and the fields in which those differ."""
 
@@ -80,7 +101,8 @@ def identity_clusters(bronze: DataFrame) -> DataFrame:
     link shared by many ids gives as many edges and not their square.
     """
     movies = unnest(bronze).where(F.col("id").isNotNull())
-    links = movies.select("id", F.posexplode(F.array(*LINK_FIELDS)).alias("field", "url")).where(~is_blank(F.col("url")))
+    urls = movies.select("id", F.posexplode(F.array(*LINK_FIELDS)).alias("field", "url"))
+    links = urls.where(~is_blank(F.col("url")))
     spans = links.groupBy("field", "url").agg(F.min("id").alias("least"), F.max("id").alias("greatest"))
     shared = spans.where(F.col("least") != F.col("greatest")).drop("greatest")
     edges = lookup_join(links, shared, ["field", "url"], "inner").select("id", "least")

@@ -78,7 +78,8 @@ def observed_schema(documents: DataFrame, declared: StructType = DECLARED_RECORD
         .otherwise("string")
     )
     is_declared = F.col("field_name").isin(declared.names)
-    return key_types(raw_records(documents)).select("field_name", kind.alias("data_type"), is_declared.alias("declared"))
+    keys = key_types(raw_records(documents))
+    return keys.select("field_name", kind.alias("data_type"), is_declared.alias("declared"))
 
 
 def schema_drift(documents: DataFrame, declared: StructType = DECLARED_RECORD) -> DataFrame:

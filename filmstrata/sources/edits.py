@@ -6,15 +6,15 @@ changes are too many to broadcast.
 """
 
 from collections.abc import Callable, Sequence
-from typing import Any
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmstrata.operators.joins import broadcast_limit, equi_join, measure, row_bytes
+from filmstrata.operators.joins import equi_join, measure
 from filmstrata.operators.merge import AMBIGUOUS_SOURCE, merge_update
-from filmstrata.operators.slicing import even_slices
+from filmstrata.operators.sizing import broadcast_limit, row_bytes
+from filmstrata.operators.slicing import even_slices, slice_count
 from filmstrata.session import materialize
 from filmstrata.sources.table import StoredTable
 
@@ -28,9 +28,9 @@ def update(
 ) -> None:
     """Set a column to an expression over the same row, to which ``widen`` may add columns. No row is shuffled."""
     stored = widen(table.read())
-    touched = _partitions_of(table, stored.where(~F.col(column).eqNullSafe(value)))
+    touched = table.partitions_of(stored.where(~F.col(column).eqNullSafe(value)))
     if touched:
-        _replace(table, _rows_in(table, stored, touched).withColumn(column, value), touched, clustered=True)
+        table.replace(stored.where(table.within(touched)).withColumn(column, value), touched, clustered=True)
 
 
 def update_by_key(
@@ -38,33 +38,42 @@ def update_by_key(
 ) -> None:
     """Store the values that ``revise``, a function of the whole table, gives to ``columns``.
 
-    ``key`` must be unique in the table, and ``revise`` must hand every column of its input on.
+    ``key`` must be unique in the table. ``revise`` must hand every column on; rows it leaves out stay as they are.
     """
-    stored = table.read()
+    stored = table.read().withColumn("_partition", table.partition())
     revised = revise(stored.withColumn("_old", F.struct(*columns))).withColumn("_new", F.struct(*columns))
-    changing = revised.where(F.col("_new") != F.col("_old"))
-    changes = materialize(changing.select(key, "_new", _partition(table)))
+    changes = materialize(revised.where(F.col("_new") != F.col("_old")).select("_partition", key, "_new"))
     sizes = dict(changes.groupBy("_partition").agg(F.sum(row_bytes(changes.schema))).collect())
     if not sizes:
         return
-    rows = _rows_in(table, stored, list(sizes))
+    touched = list(sizes)
+    rows = stored.where(table.within(touched))
     if sum(sizes.values()) <= broadcast_limit(table.spark):
-        paired = rows.join(F.broadcast(changes), key, "left")
+        paired = rows.join(F.broadcast(changes.drop("_partition")), key, "left")
     else:
-        paired = _pair_by_sorting(rows.select("*", _partition(table)), changes, key)
+        paired = _pair_by_sorting(rows, changes, key)
     new = F.col("_new")
     values = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in columns}
-    _replace(table, paired.withColumns(values), list(sizes), clustered=True)
+    table.replace(paired.withColumns(values), touched, clustered=True)
 
 
-def merge_into(table: StoredTable, source: DataFrame, key: str, columns: Sequence[str]) -> None:
+def merge_into(
+    table: StoredTable, source: DataFrame, key: str, columns: Sequence[str], match: Column | None = None
+) -> None:
     """Copy ``columns`` from the source to the stored rows with the same unique ``key``.
 
+    With ``match``, rows are paired by that expression instead, and a source row may update many.
     Nothing is inserted or deleted. Raises ``AmbiguousMergeError``, before anything is written, if
-    the source holds a matched key twice.
+    two source rows match the same stored row.
     """
+
+    def merged(rows: DataFrame) -> DataFrame:
+        if match is None:
+            return merge_update(rows, source, [key], columns, join=equi_join)
+        return merge_update(rows.withColumn("_match", match), source.withColumn("_match", match), ["_match"], columns)
+
     try:
-        update_by_key(table, key, columns, lambda rows: merge_update(rows, source, [key], columns, join=equi_join))
+        update_by_key(table, key, columns, merged)
     except SparkRuntimeException as error:
         if AMBIGUOUS_SOURCE in str(error):
             raise AmbiguousMergeError(error.getMessageParameters()["errorMessage"]) from error
@@ -79,23 +88,14 @@ def upsert(table: StoredTable, rows: DataFrame, key: str) -> None:
     rows = rows.select(*table.schema.names)
     stored = table.read()
     keys = measure(rows.select(key).distinct())
-    touched = _partitions_of(table, keys.join_onto(stored, [key], "left_semi"))
+    touched = table.partitions_of(keys.join_onto(stored, [key], "left_semi"))
     if touched:
-        kept = keys.join_onto(_rows_in(table, stored, touched), [key], "left_anti")
-        _replace(table, kept.unionByName(table.cluster(rows) if keys.small else rows), touched, clustered=keys.small)
+        kept = keys.join_onto(stored.where(table.within(touched)), [key], "left_anti")
+        table.replace(kept.unionByName(table.cluster(rows) if keys.small else rows), touched, clustered=keys.small)
     elif not keys.rows.isEmpty():
         table.append(rows)
 
 
-def _partition(table: StoredTable) -> Column:
-    """The partition of a row. A table without partitions counts as a single one."""
-    return (F.col(table.partition_column) if table.partition_column else F.lit(True)).alias("_partition")
-
-
-def _partitions_of(table: StoredTable, rows: DataFrame) -> list[Any]:
-    return [row[0] for row in rows.select(_partition(table)).distinct().collect()]
-
-
 def _pair_by_sorting(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Bring each change to its row by sorting both together, by partition and key.
 
@@ -103,16 +103,4 @@ def _pair_by_sorting(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame
     """
     both = rows.withColumn("_stored", F.lit(True)).unionByName(changes, allowMissingColumns=True)
     change = F.lag("_new").over(Window.partitionBy("_partition", key).orderBy("_stored"))
-    return even_slices(both, ["_partition", key]).withColumn("_new", change).where("_stored")
-
-
-def _rows_in(table: StoredTable, stored: DataFrame, partitions: Sequence[Any]) -> DataFrame:
-    if table.partition_column is None:
-        return stored
-    column = F.col(table.partition_column)
-    chosen = column.isin([value for value in partitions if value is not None])
-    return stored.where(chosen | column.isNull() if None in partitions else chosen)
-
-
-def _replace(table: StoredTable, rows: DataFrame, partitions: Sequence[Any], clustered: bool) -> None:
-    table.replace(rows, partitions if table.partition_column else None, clustered)
+    return even_slices(both, ["_partition", key], slice_count(rows)).withColumn("_new", change).where("_stored")

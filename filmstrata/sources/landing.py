@@ -22,6 +22,11 @@ def raw_file_id(file_name: Column) -> Column:
     return F.regexp_extract(file_name, r"^movie_(-?\d+)\.json$", 1).try_cast("bigint")
 
 
+def file_name_of(path: Column) -> Column:
+    """The last part of a path. Unlike ``_metadata.file_name``, it is not percent-encoded."""
+    return F.substring_index(path, "/", -1)
+
+
 def land_uploads(uploads: DataFrame, raw_folder: str) -> int:
     """Land a table of uploads (``file_id``, ``body``) and return how many there were."""
     name = raw_file_name(F.col("file_id")).alias("file_name")
@@ -31,7 +36,7 @@ def land_uploads(uploads: DataFrame, raw_folder: str) -> int:
 def land_folder(spark: SparkSession, upload_folder: str, raw_folder: str) -> int:
     """Copy the files of a folder under their own names. Spark does not see empty files, so they stay behind."""
     files = spark.read.format("binaryFile").load(upload_folder)
-    return land_files(files.select("_metadata.file_name", "content"), raw_folder)
+    return land_files(files.select(file_name_of(F.col("path")).alias("file_name"), "content"), raw_folder)
 
 
 def land_files(files: DataFrame, raw_folder: str) -> int:

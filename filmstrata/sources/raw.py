@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from filmstrata.functions.documents import as_object, parse_loosely, record_texts, typed_record
 from filmstrata.operators.nesting import explode_list
 from filmstrata.schema import DECLARED_RECORD, RECORD
-from filmstrata.sources.landing import raw_file_id, raw_file_name
+from filmstrata.sources.landing import file_name_of, raw_file_id, raw_file_name
 
 _WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -73,7 +73,7 @@ def read_raw(
 
 
 def _as_documents(files: DataFrame) -> DataFrame:
-    name = F.substring_index("path", "/", -1)
+    name = file_name_of(F.col("path"))
     return files.select(
         raw_file_id(name).alias("file_id"),
         name.alias("file_name"),

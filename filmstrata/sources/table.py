@@ -10,14 +10,14 @@ replaced. Nothing is ever deleted. One job at a time may work on a table.
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import cached_property
 from typing import Any
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -72,17 +72,31 @@ class StoredTable:
         self._finish_pending()
         self._change(rows, clustered, start_anew=self._files.exists(self.path))
 
-    def replace(self, rows: DataFrame, partitions: Iterable[Any] | None = None, clustered: bool = False) -> None:
+    def replace(self, rows: DataFrame, partitions: Sequence[Any] | None = None, clustered: bool = False) -> None:
         """Take out the given partitions, or all rows, and put ``rows`` in, as one change.
 
         ``rows`` may be computed from this table. Those of other partitions are added to them.
         """
         self._finish_pending()
-        outgoing = self._files.names_in(self.path)
-        if partitions is not None:
-            chosen = {f"{self.partition_column}={_NULL_PARTITION if value is None else value}" for value in partitions}
-            outgoing = [name for name in outgoing if unquote(name) in chosen]
-        self._change(rows, clustered, outgoing=outgoing)
+        self._change(rows, clustered, outgoing=self._names_of(partitions))
+
+    def compact(self, partitions: Sequence[Any] | None = None) -> None:
+        """Merge the small files that many appends have left in the given partitions, or in all."""
+        rows = self.read()
+        self.replace(rows if partitions is None else rows.where(self.within(partitions)), partitions)
+
+    def partition(self) -> Column:
+        """The partition of a row. A table without a partition column counts as a single partition, null."""
+        return F.col(self.partition_column) if self.partition_column else F.lit(None).cast("string")
+
+    def partitions_of(self, rows: DataFrame) -> list[Any]:
+        """The partitions that the rows belong to."""
+        return [row[0] for row in rows.select(self.partition()).distinct().collect()]
+
+    def within(self, partitions: Sequence[Any]) -> Column:
+        """Whether a row lies in one of the partitions. As a filter, this reads no other."""
+        chosen = self.partition().isin([value for value in partitions if value is not None])
+        return chosen | self.partition().isNull() if None in partitions else chosen
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Bring the rows of each partition together, splitting a partition that is too large for one task."""
@@ -112,6 +126,14 @@ class StoredTable:
     def _receipt_path(self, batch_id: str) -> str:
         return f"{self.path}/.batches/{quote(batch_id, safe='')}.json"
 
+    def _names_of(self, partitions: Sequence[Any] | None) -> list[str]:
+        """The entries of the table's folder that hold these partitions, or all rows."""
+        names = self._files.names_in(self.path)
+        if partitions is None or (partitions and not self.partition_column):
+            return names
+        chosen = {f"{self.partition_column}={_NULL_PARTITION if value is None else value}" for value in partitions}
+        return [name for name in names if unquote(name) in chosen]
+
     def _change(self, rows: DataFrame, clustered: bool, **plan: Any) -> None:
         self._finish_pending()
         change = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"

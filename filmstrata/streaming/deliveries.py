@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.functions.records import list_fields
 from filmstrata.functions.rules import BUDGET, RUNTIME
 from filmstrata.operators.lookups import is_named
 from filmstrata.operators.nesting import explode_list
@@ -21,16 +22,15 @@ def genre_usage(deliveries: DataFrame) -> DataFrame:
     """Per named genre, how many entries were delivered, and when first and last. Takes a table or a stream."""
     entries = F.filter(F.flatten(F.array_compact(F.col(RECORD)["genres"])), is_named)
     once = deliveries.select("delivery_id", "sent_at", entries.alias("entries")).dropDuplicates(["delivery_id"])
-    return (
-        explode_list(once, "entries", "entry", keep=["sent_at"])
-        .groupBy("entry.id", "entry.name")
-        .agg(F.count("*").alias("entry_count"), F.min("sent_at").alias("first_seen"), F.max("sent_at").alias("last_seen"))
+    genres = explode_list(once, "entries", "entry", keep=["sent_at"]).groupBy("entry.id", "entry.name")
+    return genres.agg(
+        F.count("*").alias("entry_count"), F.min("sent_at").alias("first_seen"), F.max("sent_at").alias("last_seen")
     )
 
 
 def quality_per_period(deliveries: DataFrame, period: str = "6 hours") -> DataFrame:
     """Deliveries, records and rule failures per period of sending time. Takes a table or a stream."""
-    records = F.arrays_zip(*(F.col(RECORD)[name].alias(name) for name in ("runtime", "budget")))
+    records = list_fields("runtime", "budget")
 
     def count(condition: Callable[[Column], Column]) -> Column:
         return F.array_size(F.filter(records, condition))

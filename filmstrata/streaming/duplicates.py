@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, LongType, StringType
 
 from filmstrata.functions.records import record_digest
-from filmstrata.operators.joins import lookup_join
+from filmstrata.operators.joins import JoinSide, measure
 from filmstrata.schema import DAY, DUPLICATED, KEY, NON_DUPLICATED, struct_of
-from filmstrata.session import materialize
-from filmstrata.sources.edits import upsert
 from filmstrata.sources.table import StoredTable
 from filmstrata.streaming.runner import run_available
 
@@ -24,25 +22,42 @@ MARKS = struct_of(
 def mark_arriving_rows(bronze: DataFrame, marks: StoredTable, checkpoint: str) -> None:
     """Mark every arriving row, and mark earlier rows again when a copy of their record comes."""
     digests = bronze.select(KEY, record_digest().alias("record"), "status", DAY)
-    run_available(digests, checkpoint, lambda batch, _: add_marks(marks, materialize(batch)))
+    run_available(digests, checkpoint, lambda batch, _: add_marks(marks, batch))
 
 
-def add_marks(marks: StoredTable, arrived: DataFrame) -> None:
-    """Store the marks of the arrived rows, and rewrite those that they make wrong.
+def add_marks(marks: StoredTable, batch: DataFrame) -> None:
+    """Store the marks of a batch of rows, and rewrite those that it makes wrong, as one change.
 
     A record has copies if it has two different keys, so a row that comes again is no copy of itself.
     """
+    arrived = measure(batch.distinct())
+    stored = marks.read()
+    related = arrived.join_onto(stored, ["record"], "left_semi", null_safe=True) if arrived.small else stored
+    records = measure(_arrived_records(arrived.rows, related))
+    unseen = arrived.rows.join(related.select(KEY), KEY, "left_anti").withColumn("first_key", F.lit(None))
+
+    outdated = records.where(F.col("outdated"))
+    touched = marks.partitions_of(outdated.join_onto(stored, ["record"], "left_semi"))
+    corrected = _with_marks(stored.where(marks.within(touched)), outdated)
+    marks.replace(corrected.unionByName(_with_marks(unseen, records)), touched)
+
+
+def _arrived_records(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per record in the batch: its smallest key, its mark, and whether its stored rows say otherwise."""
     key, first_key = F.col(KEY), F.col("first_key")
-    first_arrivals = arrived.groupBy("record").agg(F.min(key).alias("first_arrived"))
-    # Of the stored copies of a record, only the first matters, unless an arrived row comes before it.
-    affected = lookup_join(marks.read(), first_arrivals, ["record"], "inner").where(
-        (key == first_key) | (F.col("first_arrived") < first_key)
-    )
-    rows = materialize(affected.select(*MARKS.names).unionByName(arrived, allowMissingColumns=True))
+    sightings = stored.where(key == first_key).unionByName(arrived.dropna(subset=["record"]), allowMissingColumns=True)
     had_copies = F.bool_or(first_key.isNotNull() & (F.col("status") == DUPLICATED))
-    records = rows.groupBy("record").agg(
-        F.min(key).alias("first_key"),
-        F.when(had_copies | (F.min(key) != F.max(key)), DUPLICATED).otherwise(NON_DUPLICATED).alias("mark"),
+    has_copies = had_copies | (F.min(key) != F.max(key))
+    differs = (F.min(key) != F.min(first_key)) | (has_copies != had_copies)
+    records = sightings.groupBy("record").agg(
+        F.min(key).alias("smallest_key"),
+        F.when(has_copies, DUPLICATED).otherwise(NON_DUPLICATED).alias("mark"),
+        ((F.count(first_key) > 0) & differs).alias("outdated"),
+        F.bool_or(first_key.isNull()).alias("in_batch"),
     )
-    marked = lookup_join(rows.drop("first_key"), records, ["record"]).withColumn("status", F.coalesce("mark", "status"))
-    upsert(marks, materialize(marked.select(*MARKS.names).distinct()), KEY)
+    return records.where("in_batch").drop("in_batch")
+
+
+def _with_marks(rows: DataFrame, records: JoinSide) -> DataFrame:
+    values = {"status": F.coalesce("mark", "status"), "first_key": F.coalesce("smallest_key", "first_key")}
+    return records.join_onto(rows, ["record"]).withColumns(values).select(*MARKS.names)

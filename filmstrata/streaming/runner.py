@@ -1,6 +1,6 @@
 """Reading a folder as a stream and running a stream batch by batch."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,15 @@ from pyspark.sql.types import StructType
 
 from filmstrata.sources.raw import file_stream_options
 
+# No row is ever too late, so state only grows. It must lie on the executors' disks, not in their memory.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Left alone, Spark looks up the files of a batch with one task for each.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -31,23 +40,22 @@ def run_available(
 
     spark = stream.sparkSession
     writer = stream.writeStream.foreachBatch(store_batch).outputMode(output_mode)
-    # Spark looks up the files of a batch with one task for each. The stream keeps the setting it starts with.
-    with _setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+    with _defaults(spark, {**_STATE_ON_DISK, _LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
-    """Use a setting for a moment, unless the user has chosen a value for it."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use settings for a while, except those for which the user has chosen a value."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        for name in unset:
+            spark.conf.unset(name)

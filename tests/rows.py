@@ -19,7 +19,8 @@ def at(day: int, hour: int = 0, microsecond: int = 0) -> datetime:
 
 def movie(movie_id: int | None = 1, **fields) -> dict:
     """A record that passes both rules unless ``fields`` says otherwise."""
-    return {**dict.fromkeys(FIELDS), "id": movie_id, "title": f"Film {movie_id}", "runtime": 90, "budget": 2e6, **fields}
+    passing = {"id": movie_id, "title": f"Film {movie_id}", "runtime": 90, "budget": 2e6}
+    return dict.fromkeys(FIELDS) | passing | fields
 
 
 def genres(*entries: tuple | None) -> list:
@@ -27,7 +28,8 @@ def genres(*entries: tuple | None) -> list:
 
 
 def bronze_row(key: int, record: dict | None, status: str = "new", day: int = 1) -> dict:
-    return {"surrogatekey": key, "movie": record, "ingesttime": at(day), "status": status, "p_ingestdate": at(day).date()}
+    lineage = {"ingesttime": at(day), "status": status, "p_ingestdate": at(day).date()}
+    return {"surrogatekey": key, "movie": record, **lineage}
 
 
 def silver_row(key: int, record: dict, day: int = 1) -> dict:

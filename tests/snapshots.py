@@ -28,6 +28,9 @@ RECORDS = [
     movie(2, title="é", genres=None),
     movie(3, tagline="", title=None),
     movie(3, tagline=None, title=""),
+    movie(3, title="Große Οδός"),
+    movie(3, title="GROẞE ΟΔΌΣ "),
+    movie(3, title="GROSSE ΟΔΌΣ"),
     movie(4, price=0.0),
     movie(4, price=-0.0),
     movie(5, budget=math.nan, revenue=1.0, genres=genres((1, "Drama"))),
@@ -118,7 +121,12 @@ def write_odd_snapshot(folder: Path) -> str:
     loaded = [row for row in bronze[::2] if row["movie"] and row["movie"]["runtime"] is not None]
     silver = [silver_row(row["surrogatekey"], row["movie"], row["p_ingestdate"].day) for row in loaded]
     silver += [*silver[:3], {**silver[4], "price": 9.0}, silver_row(6, movie(1), day=3), silver_row(BIG + 1, movie(99))]
-    edits = [movie(14, price=5.0, updateddate=at(3)), movie(1, price=6.0, updateddate=at(1)), movie(30), movie(30, price=1.0)]
+    edits = [
+        movie(14, price=5.0, updateddate=at(3)),
+        movie(1, price=6.0, updateddate=at(1)),
+        movie(30),
+        movie(30, price=1.0),
+    ]
     deliveries = [
         delivery(1, at(20, 5, 3_599_999_999), RECORDS[:12]),
         delivery(2, at(21, 6), edits),

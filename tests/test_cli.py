@@ -1,37 +1,77 @@
+import shutil
+from pathlib import Path
+
 import pytest
 
-from filmstrata.cli import REPORTS, main
+from filmstrata.cli import COMMANDS, main
+from filmstrata.commands import REPORTS
 from filmstrata.lake import Lake
-from tests.compare import rows_of
+from filmstrata.plans.__main__ import main as run_plan
+from filmstrata.plans.lookups import LANGUAGE_LOOKUP_SQL
+from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.rows import document
 
 
 def run(lake, *arguments):
-    main(["--root", lake.root, "--database", lake.database, *arguments], lake.spark)
+    main(["--root", lake.root, "--database", lake.database, *map(str, arguments)], lake.spark)
+
+
+def rows_in(lake, folder):
+    return lake.spark.read.parquet(lake.folder(folder)).count()
 
 
 @pytest.fixture(scope="module")
-def refreshed(spark, small_snapshot, tmp_path_factory):
+def refreshed(spark, medium_snapshot, tmp_path_factory):
     lake = Lake(spark, str(tmp_path_factory.mktemp("lake")), "command_line")
-    run(lake, "land", "--uploads", f"{small_snapshot}/movie_files.parquet")
-    run(lake, "refresh", "--run-time", "2024-03-19T06:00")
-    run(lake, "add-batch", "--batch-id", "a", "--deliveries", f"{small_snapshot}/movie_deliveries.parquet")
+    run(lake, "land-uploads", f"{medium_snapshot}/movie_files.parquet")
+    run(lake, "rebuild", "--run-time", "2024-03-19T06:00")
+    run(lake, "add-deliveries", f"{medium_snapshot}/movie_deliveries.parquet", "monday")
     return lake
 
 
+@pytest.mark.parametrize("name", COMMANDS)
+def test_every_command_explains_itself(capsys, name):
+    with pytest.raises(SystemExit, match="0"):
+        main(["--root", "unused", name, "--help"])
+
+    assert COMMANDS[name].__doc__.split()[0] in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_runs_on_a_refreshed_lake(spark, refreshed, tmp_path, name):
-    run(refreshed, "report", name, "--output", str(tmp_path / "report"))
+    run(refreshed, "report", name, "--output", tmp_path / "report")
 
     assert spark.read.parquet(str(tmp_path / "report")).isEmpty() == (name == "reconcile")
 
 
-def test_step_by_step_commands_leave_bronze_and_silver_in_agreement(lake, small_snapshot):
+@pytest.mark.parametrize(
+    ("command", "folder"),
+    [
+        ("quarantine-files", "file_quarantine"),
+        ("load-tagged export", "tagged_bronze"),
+        ("load-strictly monday", "budget_quarantine"),
+        ("split-by-verdict", "by_verdict"),
+        ("store-distinct", "distinct_silver"),
+        ("store-language-keys", "keyed_silver"),
+        ("rebuild-current", "current_movies"),
+        ("repair-genre-names", "bronze_with_genre_names"),
+    ],
+)
+def test_further_tables_are_written_beside_the_five(refreshed, command, folder):
+    run(refreshed, *command.split())
+
+    assert rows_in(refreshed, folder) > 0
+
+
+@pytest.mark.parametrize("load", ["load-new", "load-all monday"])
+def test_step_by_step_commands_leave_bronze_and_silver_in_agreement(lake, small_snapshot, load):
     run(lake, "backfill", f"{small_snapshot}/movie_deliveries.parquet")
-    for command in ("load-new", "release-quarantine", "repair-budgets", "remove-repeats", "mark-duplicates"):
-        run(lake, command)
+    for command in (load, "release-quarantine", "repair-budgets", "remove-repeats", "mark-duplicates"):
+        run(lake, *command.split())
     run(lake, "merge-statuses", f"{small_snapshot}/status_updates.parquet")
+    run(lake, "mark-duplicates", "--since", "2024-03-17")
     run(lake, "rebuild-days", "2024-03-12", "2024-03-14")
+    run(lake, "compact", "2024-03-12", "2024-03-18")
     run(lake, "rebuild-lookups")
 
     assert not lake.silver.read().isEmpty()
@@ -39,14 +79,58 @@ def test_step_by_step_commands_leave_bronze_and_silver_in_agreement(lake, small_
     assert REPORTS["reconcile"](lake).isEmpty()
 
 
+def test_deliveries_reach_the_lookups_and_the_current_movies_without_a_bronze(lake, small_snapshot):
+    run(lake, "rebuild-lookups", "--without-duplicates")
+    run(lake, "extend-lookups", f"{small_snapshot}/movie_deliveries.parquet", "monday")
+    run(lake, "update-current", f"{small_snapshot}/movie_deliveries.parquet")
+
+    assert all(rows_in(lake, folder) for folder in ("genres", "movie_genres", "languages", "current_movies"))
+
+
 def test_files_from_a_folder_are_ingested_once(lake, tmp_path, capsys):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "export.json").write_text(document({"Id": 7}))
 
     for _ in range(2):
-        run(lake, "land", "--folder", str(tmp_path / "in"))
-        run(lake, "ingest-new-files")
+        run(lake, "land-folder", tmp_path / "in")
+        run(lake, "follow-files")
     run(lake, "report", "file-checks")
 
     assert rows_of(lake.bronze.read().select("surrogatekey", "movie.id")) == [(1, 7)]
     assert "export.json" in capsys.readouterr().out
+
+
+def test_a_folder_added_under_two_batch_ids_gives_two_copies(lake, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "export.json").write_text(document({"Id": 7}))
+
+    for batch_id in ("monday", "tuesday"):
+        run(lake, "add-folder", tmp_path / "in", batch_id)
+
+    assert rows_of(lake.bronze.read().select("surrogatekey", "status")) == [(1, "duplicated"), (2, "duplicated")]
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "folders"),
+    [
+        ("follow-bronze", "bronze_movies", ["silver", "rejected", "duplicate_marks"]),
+        ("follow-statuses", "status_updates", ["status_log"]),
+        ("follow-deliveries", "movie_deliveries", ["genre_usage", "quality_periods"]),
+    ],
+)
+def test_following_a_folder_again_finds_nothing_new(lake, small_snapshot, tmp_path, command, table, folders):
+    (tmp_path / "in").mkdir()
+    shutil.copy(Path(small_snapshot, f"{table}.parquet"), tmp_path / "in")
+
+    run(lake, command, tmp_path / "in")
+    counts = [rows_in(lake, folder) for folder in folders]
+    run(lake, command, tmp_path / "in")
+
+    assert all(counts)
+    assert [rows_in(lake, folder) for folder in folders] == counts
+
+
+def test_a_plan_can_be_run_by_name(spark, small_snapshot, tmp_path):
+    run_plan(["language_lookup", small_snapshot, "--output", str(tmp_path / "result")], spark)
+
+    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), run_sql(LANGUAGE_LOOKUP_SQL, small_snapshot))

@@ -107,7 +107,8 @@ def test_every_movie_gets_the_genre_of_a_train_movie(spark, data_dir):
 
 
 def with_held_out_field(bronze, name, value):
-    return bronze.withColumn("movie", F.col("movie").withField(name, F.expr(f"if(movie.id % 5 = 0, {value}, movie.{name})")))
+    altered = F.expr(f"if(movie.id % 5 = 0, {value}, movie.{name})")
+    return bronze.withColumn("movie", F.col("movie").withField(name, altered))
 
 
 def test_budgets_beat_the_median_without_seeing_held_out_budgets(spark, medium_snapshot):

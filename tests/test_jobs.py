@@ -9,6 +9,7 @@ import pytest
 from filmstrata.jobs import bronze, current, normalize, refresh, repairs, silver, status
 from filmstrata.operators.nesting import explode_list, unnest
 from filmstrata.schema import BRONZE, DELIVERIES, MOVIE, SILVER, STATUS_REQUESTS, UPLOADS
+from filmstrata.sources.edits import AmbiguousMergeError
 from filmstrata.sources.landing import land_uploads
 from filmstrata.sources.table import StoredTable
 from tests.compare import assert_same_rows, rows_of
@@ -85,7 +86,9 @@ JOBS = {
     "repair_budgets": lambda lake: repairs.repair_budgets(lake.silver),
     "remove_repeats": lambda lake: repairs.remove_repeats(lake.silver),
     "store_duplicate_marks": lambda lake: status.store_duplicate_marks(lake.bronze),
+    "store_recent_duplicate_marks": lambda lake: status.store_recent_duplicate_marks(lake.bronze, date(2024, 2, 2)),
     "merge_statuses": merge_requests,
+    "extend_lookups": lambda lake: normalize.extend_lookups(lake, frame(lake.spark, DELIVERED, DELIVERIES), "monday"),
 }
 
 
@@ -181,6 +184,33 @@ def test_rebuilding_days_empties_a_day_that_bronze_lacks_and_rewrites_no_other(u
     assert first_day < data_files(lake.silver.path)
 
 
+def test_a_recent_copy_marks_its_old_original_and_no_unrelated_day_is_rewritten(spark, lake, either_join):
+    rows = [
+        bronze_row(1, DRAMA, "non_duplicated"),
+        bronze_row(2, movie(2), "loaded", day=2),
+        bronze_row(3, DRAMA, day=3),
+        bronze_row(4, movie(3), day=3),
+    ]
+    lake.bronze.overwrite(frame(spark, rows, BRONZE))
+    second_day = {name for name in data_files(lake.bronze.path) if "2024-02-02" in name}
+
+    status.store_recent_duplicate_marks(lake.bronze, date(2024, 2, 3))
+
+    marks = [(1, "duplicated"), (2, "loaded"), (3, "duplicated"), (4, "non_duplicated")]
+    assert rows_of(lake.bronze.read().select("surrogatekey", "status")) == marks
+    assert second_day < data_files(lake.bronze.path)
+
+
+def test_a_merge_by_record_refuses_a_matched_record_that_comes_twice(spark, used_lake):
+    lake = used_lake()
+    source = frame(spark, [bronze_row(0, DRAMA, "loaded"), bronze_row(0, DRAMA, "duplicated")], BRONZE)
+
+    with pytest.raises(AmbiguousMergeError):
+        status.merge_statuses_by_record(lake.bronze, source)
+
+    assert_same_rows(lake.bronze.read(), frame(spark, BRONZE_ROWS, BRONZE))
+
+
 def test_each_verdict_has_a_folder_with_all_fields(spark, lake):
     table = silver.store_by_verdict(frame(spark, BRONZE_ROWS, BRONZE), lake.folder("split"))
 
@@ -208,7 +238,8 @@ def test_extending_the_lookups_again_adds_nothing(spark, lake):
 
 
 def test_lookups_from_unrepeated_records_know_nothing_of_the_copies(spark, lake):
-    rows = [bronze_row(1, DRAMA), bronze_row(2, DRAMA), bronze_row(3, None), bronze_row(4, movie(2, originallanguage="fr"))]
+    records = [DRAMA, DRAMA, None, movie(2, originallanguage="fr")]
+    rows = [bronze_row(key, record) for key, record in enumerate(records, 1)]
 
     normalize.rebuild_lookups_from_unrepeated(lake, frame(spark, rows, BRONZE))
 

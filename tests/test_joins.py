@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from filmstrata.operators.joins import as_constant_map, broadcast_limit, lookup_join, measure, salted_join
+from filmstrata.operators.joins import as_constant_map, lookup_join, measure, salted_join
 from filmstrata.operators.lookups import look_up_elements
+from filmstrata.operators.sizing import broadcast_limit
 from tests.compare import physical_plan, rows_of
 from tests.rows import frame
 

@@ -35,7 +35,8 @@ def test_many_slices_give_the_numbers_of_one_global_sort(spark):
 
 def test_copies_of_a_hot_value_are_spread_over_tasks(spark):
     total = 600_000
-    rows = spark.range(0, total, 1, 32).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.xxhash64("id")).alias("value"))
+    value = F.when(F.col("id") % 2 == 0, 0).otherwise(F.xxhash64("id"))
+    rows = spark.range(0, total, 1, 32).select(value.alias("value"))
 
     numbered = number_rows(rows, "n", ["value"])
 

@@ -2,14 +2,12 @@
 
 import pytest
 
-from filmstrata.plans import audits, bronze, catalog, lookups, raw_files, refresh, silver, status, streams
+from filmstrata.plans import streams
+from filmstrata.plans.index import PLANS, definition_of
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 DEFINED_PLANS = [
-    pytest.param(plan, getattr(module, f"{name.upper()}_SQL"), id=name)
-    for module in (audits, bronze, catalog, lookups, raw_files, refresh, silver, status, streams)
-    for name, plan in vars(module).items()
-    if callable(plan) and hasattr(module, f"{name.upper()}_SQL")
+    pytest.param(plan, definition_of(plan), id=name) for name, plan in PLANS.items() if definition_of(plan)
 ]
 
 
@@ -19,7 +17,8 @@ def test_plan_on_sample_tables(spark, medium_snapshot, plan, sql):
 
 
 @pytest.mark.parametrize(("plan", "sql"), DEFINED_PLANS)
-def test_plan_on_odd_rows_without_broadcasts_in_another_time_zone(spark, odd_snapshot, no_broadcast, setting, plan, sql):
+@pytest.mark.usefixtures("no_broadcast")
+def test_plan_on_odd_rows_without_broadcasts_in_another_time_zone(spark, odd_snapshot, setting, plan, sql):
     with setting("spark.sql.session.timeZone", "America/Los_Angeles"):
         assert_same_rows(plan(spark, odd_snapshot), run_sql(sql, odd_snapshot))
 

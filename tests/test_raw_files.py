@@ -1,5 +1,6 @@
 """Landing, strict parsing and schema inference. The broken JSON here is made up for the tests."""
 
+import json
 from datetime import datetime
 from pathlib import Path
 
@@ -60,7 +61,8 @@ def test_a_file_name_cannot_lead_out_of_the_raw_folder(spark, tmp_path):
 
 
 def test_files_that_give_nothing_are_quarantined_whole(spark, lake):
-    broken = [*BROKEN_BODIES, '{"movie": [{"Budget": NaN}]}', '{"movie": [{"Id": 1},]}', '{"movie": []}], "x": [1', "1, 2"]
+    nearly_json = ['{"movie": [{"Budget": NaN}]}', '{"movie": [{"Id": 1},]}', '{"movie": []}], "x": [1', "1, 2"]
+    broken = [*BROKEN_BODIES, *nearly_json]
     quarantine = lake.table("bad_files", FILE_QUARANTINE)
     documents = documents_of(spark, *broken, *LISTLESS_BODIES)
 
@@ -95,13 +97,23 @@ def test_of_a_repeated_key_the_last_value_counts(spark):
 
 def test_another_schema_and_root_key_can_be_declared(spark):
     declared = DataType.fromDDL("Name string, Cast struct<Size: int, Fee: double, Local: boolean, Since: timestamp>")
-    body = '{"shows": [{"Name": "a", "Cast": {"Size": 3, "Fee": 2, "Local": true, "Since": "2020-01-02"}}, {"Cast": 1}]}'
+    cast = {"Size": 3, "Fee": 2, "Local": True, "Since": "2020-01-02"}
+    body = json.dumps({"shows": [{"Name": "a", "Cast": cast}, {"Cast": 1}]})
 
     records = declared_records(documents_of(spark, body), declared=declared, root_key="shows")
 
     assert rows_of(records) == [(1, ("a", (3, 2.0, True, datetime(2020, 1, 2)))), (2, (None, None))]
 
 
+def test_a_wrong_element_of_a_declared_list_costs_only_itself(spark):
+    declared = DataType.fromDDL("Years array<int>, Seats array<array<int>>, Shown array<timestamp>, Name string")
+    body = document({"Years": [1999, {}, 2001], "Seats": [[1], 2, []], "Shown": ["2020-01-02", "soon"], "Name": "a"})
+
+    records = declared_records(documents_of(spark, body), declared=declared)
+
+    assert rows_of(records) == [(1, ((1999, None, 2001), ((1,), None, ()), (datetime(2020, 1, 2), None), "a"))]
+
+
 def test_dates_are_utc_unless_they_say_otherwise(spark, setting):
     expected = {
         "2024-03-10T02:30:00.9999999": datetime(2024, 3, 10, 2, 30, 0, 999_999),
@@ -120,12 +132,12 @@ def test_dates_are_utc_unless_they_say_otherwise(spark, setting):
 
 
 def test_a_load_without_a_schema_keeps_every_key(spark, lake):
-    first = document({"Id": 1, "id": "x", "id_2": True, "Rating": 7, "Day": "2024-02-01", "a.b": {}, "Empty": None}, None)
+    record = {"Id": 1, "id": "x", "id_2": True, "Rating": 7, "Day": "2024-02-01", "a.b": {}, "Empty": None}
+    first = document(record, None)
     second = document({"Rating": 6.5, "id": 3, "Studio": {"name": "a", "Name": "b", "OBJECT<": [1, 2.5]}, "Tags": []})
-    paths = (lake.folder("tagged"), lake.catalog_name("named"), lake.folder("named"))
 
     for _ in range(2):
-        bronze, names = load_tagged(documents_of(spark, first, second), *paths, "export", at(1))
+        bronze, names = load_tagged(lake, documents_of(spark, first, second), "export", at(1), "named")
 
     named = spark.table(lake.catalog_name("named"))
     assert list(names.values()) == ["Day", "Empty", "Id", "Rating", "Studio", "Tags", "a.b", "id_3", "id_2"]

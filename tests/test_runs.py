@@ -3,7 +3,6 @@ from itertools import groupby
 
 import pytest
 
-from filmstrata.operators import slicing
 from filmstrata.operators.runs import collapse_runs
 from tests.compare import rows_of
 from tests.rows import frame
@@ -19,8 +18,7 @@ def runs_by_hand(rows):
 
 @pytest.mark.parametrize("slices", [1, 5, 40])
 @pytest.mark.parametrize("chance_of_change", [0.0, 0.02, 0.5, 1.0])
-def test_runs_are_the_same_however_a_hot_key_is_cut(spark, monkeypatch, slices, chance_of_change):
-    monkeypatch.setattr(slicing, "_slice_count", lambda _: slices)
+def test_runs_are_the_same_however_a_hot_key_is_cut(spark, slices, chance_of_change):
     rng = random.Random(slices)
     rows, value = [], "a"
     for place in range(400):
@@ -28,6 +26,7 @@ def test_runs_are_the_same_however_a_hot_key_is_cut(spark, monkeypatch, slices,
             value = rng.choice(["a", "b", None])
         rows.append((rng.choice([5, 5, 5, 6, None, rng.randrange(20)]), place, value))
 
-    runs = collapse_runs(frame(spark, rows, "key int, place int, value string"), "key", ["place"], "value", ["place"])
+    table = frame(spark, rows, "key int, place int, value string")
+    runs = collapse_runs(table, "key", ["place"], "value", carry=["place"], slices=slices)
 
     assert rows_of(runs) == list(runs_by_hand(rows))

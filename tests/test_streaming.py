@@ -133,7 +133,8 @@ def test_a_late_request_does_not_undo_a_newer_one(spark, lake, checkpoint):
     feed.add(request(4, 1, "duplicated", day=4), request(5, 2, "duplicated", day=5), request(6, 3, "Loaded"))
     merge_arriving_requests(feed.stream, lake.bronze, log, checkpoint)
 
-    assert rows_of(lake.bronze.read().select("surrogatekey", "status")) == [(1, "quarantined"), (2, "duplicated"), (3, "new")]
+    statuses = lake.bronze.read().select("surrogatekey", "status")
+    assert rows_of(statuses) == [(1, "quarantined"), (2, "duplicated"), (3, "new")]
 
 
 @pytest.mark.parametrize("totals", [genre_usage, quality_per_period])

@@ -1,5 +1,6 @@
 """Stored tables, edits on them, and the catalog."""
 
+from collections import Counter
 from itertools import count
 
 import pytest
@@ -145,6 +146,30 @@ def test_an_upsert_takes_a_key_out_of_every_partition(spark, table, either_join)
     assert rewritten_partitions(table, before) == {"part=a", "part=__HIVE_DEFAULT_PARTITION__"}
 
 
+def test_compacting_merges_the_files_of_the_chosen_partitions_only(spark, table):
+    for key in (5, 6):
+        table.append(frame(spark, [(key, "new", "a"), (-key, "new", "b:c")], SCHEMA), f"batch {key}")
+    rows = rows_of(table.read())
+
+    table.compact(["a"])
+
+    folders = Counter(name.split("/")[0] for name in data_files(table.path))
+    assert (folders["part=a"], folders["part=b%3Ac"]) == (1, 3)
+    assert rows_of(table.read()) == rows
+    assert table.receipt("batch 5") is not None
+
+
+def test_edits_work_on_a_table_without_partitions(spark, lake, either_join):
+    table = lake.table("flat", SCHEMA)
+    table.overwrite(frame(spark, ROWS, SCHEMA))
+
+    update(table, "status", F.when(F.col("key") == 1, "updated").otherwise(F.col("status")))
+    merge_into(table, frame(spark, [(2, "merged")], "key int, status string"), "key", ["status"])
+    upsert(table, frame(spark, [(3, "upserted", "d")], SCHEMA), "key")
+
+    assert rows_of(table.read()) == [(1, "updated", "a"), (2, "merged", "a"), (3, "upserted", "d"), ROWS[3]]
+
+
 def test_the_catalog_follows_changes(spark, table):
     table.register()
     assert rows_of(spark.table(table.name)) == ROWS
