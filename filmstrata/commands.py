@@ -31,6 +31,7 @@ REPORTS: dict[str, Callable[[Lake], DataFrame]] = {
     "file-checks": lambda lake: raw_files.check_documents(lake.documents()).drop("body"),
     "observed-schema": lambda lake: raw_files.observed_schema(lake.documents()),
     "schema-drift": lambda lake: raw_files.schema_drift(lake.documents()),
+    "status-counts": lambda lake: quality.status_counts(lake.bronze.read()),
     "daily-quality": lambda lake: quality.daily_quality(lake.bronze.read()),
     "field-profile": lambda lake: quality.profile_fields(lake.bronze.read()),
     "repair-impact": lambda lake: quality.repair_impact(lake.bronze.read()),

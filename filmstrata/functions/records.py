@@ -39,10 +39,11 @@ def record_digest(column: str = RECORD, record_type: StructType = MOVIE) -> Colu
 def has_record(column: str = RECORD, small_field: str = "id") -> Column:
     """Whether the record is not null.
 
-    Naming one field lets Parquet answer from that field alone rather than from all of them.
+    To answer that, Spark reads every field of the record unless the value of some field is used as well.
+    The comparison serves only this purpose. It works if selected before any join or aggregation.
     """
     record = F.col(column)
-    return record[small_field].isNotNull() | record.isNotNull()
+    return record.isNotNull() | record[small_field].cast("string").eqNullSafe("")
 
 
 def flat_fields() -> list[Column]:

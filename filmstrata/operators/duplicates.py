@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from filmstrata.functions.records import has_record, record_digest
 from filmstrata.schema import DUPLICATED, KEY, NON_DUPLICATED, RECORD
@@ -38,12 +39,10 @@ def mark_duplicates(rows: DataFrame, key: str = KEY, record: str = RECORD) -> Da
         .where(F.col("copies") == 1)
         .select(key, F.lit(True).alias("_alone"))
     )
-    status = (
-        F.when(~has_record(record, record_type.names[0]), F.col("status"))
-        .when(F.col("_alone"), NON_DUPLICATED)
-        .otherwise(DUPLICATED)
-    )
-    return rows.join(alone, key, "left").withColumn("status", status).select(*rows.columns)
+    small_field = min(record_type, key=lambda field: not isinstance(field.dataType, NumericType)).name
+    flagged = rows.withColumn("_filled", has_record(record, small_field)).join(alone, key, "left")
+    status = F.when(~F.col("_filled"), F.col("status")).when(F.col("_alone"), NON_DUPLICATED).otherwise(DUPLICATED)
+    return flagged.withColumn("status", status).select(*rows.columns)
 
 
 def fields_of_unrepeated(rows: DataFrame, fields: Sequence[str], record: str = RECORD) -> DataFrame:

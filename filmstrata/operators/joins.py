@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from filmstrata.operators.sizing import broadcast_limit, fits_broadcast, shuffle_partitions
+from filmstrata.operators.slicing import slice_count
 from filmstrata.schema import struct_of
 from filmstrata.session import materialize
 
@@ -97,6 +99,29 @@ def salted_join(
     return equi_join(salted, copied.hint("merge"), [*on, "_salt"], how, null_safe).drop("_salt")
 
 
+def clustered_join(rows: DataFrame, others: DataFrame, key: str, partition: str) -> DataFrame:
+    """Left-join on a unique ``key`` so that each task ends up with few values of ``partition``, which both sides have.
+
+    An ordinary join scatters the partitions, and writing them would take a second shuffle. Here each
+    partition gets a run of tasks in proportion to its rows, and the key picks one of those tasks.
+    """
+    tasks = slice_count(rows)
+    sizes = rows.groupBy(partition).agg(F.count("*").alias("_size")).toArrow()
+    # One row per partition of a table, however many rows those hold.
+    spans = rows.sparkSession.createDataFrame(sizes.append_column("_end", pc.cumulative_sum(sizes["_size"])))
+    place = F.col("_end") - 1 - F.pmod(F.xxhash64(key), F.col("_size"))
+    task = (place / pc.sum(sizes["_size"]).as_py() * tasks).cast("int")
+    null_safe = sizes[partition].null_count > 0
+
+    def spread(side: DataFrame) -> DataFrame:
+        placed = equi_join(side, F.broadcast(spans), [partition], "inner", null_safe)
+        return placed.select(*side.columns, task.alias("_task")).repartitionById(tasks, F.col("_task"))
+
+    # The join sorts by its keys. With the partition first, a write need not sort again.
+    on = [partition, key, "_task"]
+    return equi_join(spread(rows), spread(others).hint("merge"), on, "left", null_safe).drop("_task")
+
+
 def as_constant_map(lookup: DataFrame) -> Column | None:
     """A lookup of two columns, unique non-null key and value, as a map constant; ``None`` if it is too long for one.
 

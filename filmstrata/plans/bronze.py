@@ -19,6 +19,7 @@ from filmstrata.plans.sql_parts import (
     flat_columns,
     utc,
 )
+from filmstrata.reports.quality import status_counts
 from filmstrata.schema import DAY, KEY, NEW, RECORD
 from filmstrata.sources.raw import read_raw
 
@@ -122,12 +123,7 @@ def registered_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame
     lake.bronze.register()
     lake.bronze.append(with_status(rows, NEW))
     lake.bronze.register()
-    return spark.table(lake.bronze.name).groupBy(DAY, "status").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(~has_record()).alias("null_records"),
-        F.min(KEY).alias("first_key"),
-        F.max(KEY).alias("last_key"),
-    )
+    return status_counts(spark.table(lake.bronze.name))
 
 
 REGISTERED_PARTITION_COUNTS_SQL = """

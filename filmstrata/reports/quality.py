@@ -12,7 +12,7 @@ from filmstrata.functions.rules import BUDGET, RUNTIME, loadable, passes_all
 from filmstrata.lake import Lake
 from filmstrata.operators.duplicates import count_repeated
 from filmstrata.operators.nesting import unnest
-from filmstrata.schema import DAY, FIELD_TYPES, FIELDS, NEW, NON_DUPLICATED, RECORD
+from filmstrata.schema import DAY, FIELD_TYPES, FIELDS, KEY, NEW, NON_DUPLICATED, RECORD
 
 _DIGEST_BYTES = 32
 
@@ -40,6 +40,17 @@ def stage_counts(lake: Lake) -> DataFrame:
     return reduce(DataFrame.unionByName, (row.unpivot([], row.columns, "stage", "row_count") for row in counts))
 
 
+def status_counts(bronze: DataFrame) -> DataFrame:
+    """Per ingest day and status: the number of rows, how many have no record, and their range of keys."""
+    rows = bronze.select(DAY, "status", KEY, has_record().alias("has_record"))
+    return rows.groupBy(DAY, "status").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(~F.col("has_record")).alias("null_records"),
+        F.min(KEY).alias("first_key"),
+        F.max(KEY).alias("last_key"),
+    )
+
+
 def daily_quality(bronze: DataFrame) -> DataFrame:
     """Per ingest day, how many rows wait, break each rule, repeat another row, or repeat an earlier day."""
     rule_counts = unnest(bronze).groupBy(DAY).agg(

@@ -1,8 +1,13 @@
 """Databases and external tables in the Spark catalog."""
 
+import threading
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+# Registering takes several statements, between which a job running alongside would find no table.
+_CATALOG_LOCK = threading.Lock()
+
 
 def create_database(spark: SparkSession, name: str, location: str | None = None, use: bool = False) -> None:
     """Create a database unless it exists. With ``use``, also make it the session's current one."""
@@ -26,21 +31,24 @@ def register_table(
     managed table of that name is refused.
     """
     table = _table_identifier(spark, name)
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table")
-        spark.sql(f"DROP TABLE {table}")
     partitioning = f"PARTITIONED BY ({_identifier(partition_column)})" if partition_column else ""
-    spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING {file_format} {partitioning} LOCATION {_text(location)}")
-    if partition_column:
-        spark.catalog.recoverPartitions(table)
+    definition = f"({schema.toDDL()}) USING {file_format} {partitioning} LOCATION {_text(location)}"
+    with _CATALOG_LOCK:
+        if spark.catalog.tableExists(table):
+            if spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{name} exists and is not an external table")
+            spark.sql(f"DROP TABLE {table}")
+        spark.sql(f"CREATE TABLE {table} {definition}")
+        if partition_column:
+            spark.catalog.recoverPartitions(table)
 
 
 def refresh_table(spark: SparkSession, name: str) -> None:
     """Let the session forget the files it has listed for a table, if that is registered."""
     table = _table_identifier(spark, name)
-    if spark.catalog.tableExists(table):
-        spark.catalog.refreshTable(table)
+    with _CATALOG_LOCK:
+        if spark.catalog.tableExists(table):
+            spark.catalog.refreshTable(table)
 
 
 def _table_identifier(spark: SparkSession, name: str) -> str:

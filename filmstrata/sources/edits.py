@@ -8,13 +8,12 @@ changes are too many to broadcast.
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.operators.joins import equi_join, measure
+from filmstrata.operators.joins import clustered_join, equi_join, measure
 from filmstrata.operators.merge import AMBIGUOUS_SOURCE, merge_update
 from filmstrata.operators.sizing import broadcast_limit, row_bytes
-from filmstrata.operators.slicing import even_slices, slice_count
 from filmstrata.session import materialize
 from filmstrata.sources.table import StoredTable
 
@@ -40,18 +39,21 @@ def update_by_key(
 
     ``key`` must be unique in the table. ``revise`` must hand every column on; rows it leaves out stay as they are.
     """
-    stored = table.read().withColumn("_partition", table.partition())
+    stored = table.read()
+    place = [table.partition_column, key] if table.partition_column else [key]
     revised = revise(stored.withColumn("_old", F.struct(*columns))).withColumn("_new", F.struct(*columns))
-    changes = materialize(revised.where(F.col("_new") != F.col("_old")).select("_partition", key, "_new"))
-    sizes = dict(changes.groupBy("_partition").agg(F.sum(row_bytes(changes.schema))).collect())
+    changes = materialize(revised.where(F.col("_new") != F.col("_old")).select(*place, "_new"))
+    sizes = dict(changes.groupBy(table.partition()).agg(F.sum(row_bytes(changes.schema))).collect())
     if not sizes:
         return
     touched = list(sizes)
     rows = stored.where(table.within(touched))
     if sum(sizes.values()) <= broadcast_limit(table.spark):
-        paired = rows.join(F.broadcast(changes.drop("_partition")), key, "left")
+        paired = rows.join(F.broadcast(changes.select(key, "_new")), key, "left")
+    elif table.partition_column:
+        paired = clustered_join(rows, changes, key, table.partition_column)
     else:
-        paired = _pair_by_sorting(rows, changes, key)
+        paired = rows.join(changes.hint("merge"), key, "left")
     new = F.col("_new")
     values = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in columns}
     table.replace(paired.withColumns(values), touched, clustered=True)
@@ -94,13 +96,3 @@ def upsert(table: StoredTable, rows: DataFrame, key: str) -> None:
         table.replace(kept.unionByName(table.cluster(rows) if keys.small else rows), touched, clustered=keys.small)
     elif not keys.rows.isEmpty():
         table.append(rows)
-
-
-def _pair_by_sorting(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Bring each change to its row by sorting both together, by partition and key.
-
-    A join would scatter the partitions, and the write would need a second shuffle to gather them again.
-    """
-    both = rows.withColumn("_stored", F.lit(True)).unionByName(changes, allowMissingColumns=True)
-    change = F.lag("_new").over(Window.partitionBy("_partition", key).orderBy("_stored"))
-    return even_slices(both, ["_partition", key], slice_count(rows)).withColumn("_new", change).where("_stored")

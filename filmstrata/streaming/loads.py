@@ -30,12 +30,11 @@ def load_arriving_files(documents: DataFrame, bronze: StoredTable, checkpoint: s
     def store(batch: DataFrame, batch_id: str) -> None:
         nonlocal last_key
         replayed = bronze.receipt(batch_id) is not None
-        records = declared_records(batch, keep=["file_id"]).hint("rebalance")
-        appended = append_batch(bronze, records, batch_id, in_record_order=False, last_key=last_key)
+        appended = append_batch(bronze, batch.hint("rebalance"), batch_id, in_record_order=False, last_key=last_key)
         # Other jobs may have handed out keys since a replayed batch was first stored.
         last_key = None if replayed else appended.last_key
 
-    run_available(documents, checkpoint, store)
+    run_available(declared_records(documents, keep=["file_id"]), checkpoint, store)
 
 
 def load_arriving_rows(bronze: DataFrame, silver: StoredTable, quarantine: StoredTable, checkpoint: str) -> None:

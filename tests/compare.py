@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB results and with each other, whatever the order of the rows."""
 
 import math
+import re
 from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from io import StringIO
@@ -42,6 +43,15 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def scanned_fields(rows: DataFrame) -> list[set[str]]:
+    """For each scan in the plan, the names of the columns and nested fields that it reads."""
+    return [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: (.*)", physical_plan(rows))]
+
+
+def shuffle_count(rows: DataFrame) -> int:
+    return len(re.findall(r"^\(\d+\) Exchange", physical_plan(rows), re.MULTILINE))
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))

@@ -1,10 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from filmstrata.operators.joins import as_constant_map, lookup_join, measure, salted_join
+from filmstrata.operators.joins import as_constant_map, clustered_join, lookup_join, measure, salted_join
 from filmstrata.operators.lookups import look_up_elements
 from filmstrata.operators.sizing import broadcast_limit
-from tests.compare import physical_plan, rows_of
+from tests.compare import assert_same_rows, physical_plan, rows_of
 from tests.rows import frame
 
 LOOKUP = [(0, "zero"), (1, "one"), (1, "uno"), (None, "none"), (99, "unused")]
@@ -42,6 +42,22 @@ def test_salting_spreads_a_key_that_holds_half_the_rows(spark, setting):
     assert max(sizes) < total / 6
 
 
+@pytest.mark.parametrize("hot_day", [0, None])
+def test_a_clustered_join_splits_a_hot_partition_and_keeps_the_others_together(spark, hot_day):
+    total, days = 90_000, 30
+    day = F.when(F.col("id") % 3 == 0, hot_day).otherwise(F.floor(F.col("id") * days / total))
+    rows = spark.range(total).withColumn("day", day)
+    others = rows.where("id % 2 = 0").withColumn("twice", F.col("id") * 2)
+
+    joined = clustered_join(rows, others, "id", "day")
+
+    placed = joined.withColumn("task", F.spark_partition_id())
+    sizes = [size for _, size in rows_of(placed.groupBy("task").count())]
+    assert_same_rows(joined.select("id", "day", "twice"), rows.join(others.drop("day"), "id", "left"))
+    assert max(sizes) < total / 6
+    assert placed.select("task", "day").distinct().count() <= len(sizes) + days
+
+
 def test_a_side_is_broadcast_only_if_it_measures_small(spark, setting):
     short, long = (spark.range(100).withColumn("text", F.repeat(F.lit("x"), length)) for length in (1, 1_000))
 

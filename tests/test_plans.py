@@ -1,34 +1,53 @@
 """Every plan with an exact result against its SQL definition."""
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from filmstrata.plans import streams
 from filmstrata.plans.index import PLANS, definition_of
+from filmstrata.sources.catalog import create_database
 from tests.compare import assert_same_rows, rows_of, run_sql
 
-DEFINED_PLANS = [
-    pytest.param(plan, definition_of(plan), id=name) for name, plan in PLANS.items() if definition_of(plan)
-]
+# The snapshot fixtures, each with the session settings under which the plans are run on it.
+SNAPSHOTS = {
+    "medium_snapshot": {},
+    "odd_snapshot": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/Los_Angeles"},
+    "empty_snapshot": {},
+}
+
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The results that the selected tests wait for. Small plans leave most cores idle, so several run at a time."""
 
-@pytest.mark.parametrize(("plan", "sql"), DEFINED_PLANS)
-def test_plan_on_sample_tables(spark, medium_snapshot, plan, sql):
-    assert_same_rows(plan(spark, medium_snapshot), run_sql(sql, medium_snapshot))
+    def run(name, data_dir, settings):
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting, value)
+        create_database(session, f"plan_{uuid.uuid4().hex}", use=True)
+        return PLANS[name](session, data_dir).toArrow()
 
+    selected = [test.callspec.params for test in request.session.items if "results" in test.fixturenames]
+    cases = [(case["name"], case["snapshot"]) for case in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (name, snapshot): pool.submit(run, name, request.getfixturevalue(snapshot), SNAPSHOTS[snapshot])
+            for name, snapshot in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize(("plan", "sql"), DEFINED_PLANS)
-@pytest.mark.usefixtures("no_broadcast")
-def test_plan_on_odd_rows_without_broadcasts_in_another_time_zone(spark, odd_snapshot, setting, plan, sql):
-    with setting("spark.sql.session.timeZone", "America/Los_Angeles"):
-        assert_same_rows(plan(spark, odd_snapshot), run_sql(sql, odd_snapshot))
 
+@pytest.mark.parametrize("name", [name for name, plan in PLANS.items() if definition_of(plan)])
+@pytest.mark.parametrize("snapshot", SNAPSHOTS)
+def test_plan_equals_its_definition(request, results, snapshot, name):
+    expected = run_sql(definition_of(PLANS[name]), request.getfixturevalue(snapshot))
 
-@pytest.mark.parametrize(("plan", "sql"), DEFINED_PLANS)
-def test_plan_on_empty_tables(spark, empty_snapshot, plan, sql):
-    assert_same_rows(plan(spark, empty_snapshot), run_sql(sql, empty_snapshot))
+    assert_same_rows(results[name, snapshot].result(), expected)
 
 
-@pytest.mark.parametrize("snapshot", ["medium_snapshot", "odd_snapshot", "empty_snapshot"])
+@pytest.mark.parametrize("snapshot", SNAPSHOTS)
 def test_streamed_files_give_every_record_once_with_gapless_keys(spark, request, snapshot):
     data_dir = request.getfixturevalue(snapshot)
     result = streams.stream_raw_to_bronze(spark, data_dir)
