@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,8 @@ COMMANDS = {
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or in one with the recommended settings."""
     options = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("filmstrata").setLevel(logging.INFO)
     command = COMMANDS[options.pop("command")]
     lake = Lake(spark or build_session(), options.pop("root"), options.pop("database"))
     lake.create_database()

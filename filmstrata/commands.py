@@ -7,6 +7,7 @@ a default being options, and its docstring is the help text.
 from collections.abc import Callable
 from datetime import date, datetime
 from typing import Annotated
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
@@ -68,6 +69,7 @@ ReportName = Annotated[str, {"choices": REPORTS}]
 Requests = Annotated[str, {"help": "a Parquet table of update_id, surrogatekey, status and issued_at"}]
 RunTime = Annotated[datetime | None, {"type": datetime.fromisoformat, "help": "the ingest time (default: now)"}]
 SourceTag = Annotated[str, {"help": "a name for where the files came from"}]
+StatePartitions = Annotated[int | None, {"type": int, "help": "fixed by the first run (default: shuffle partitions)"}]
 Uploads = Annotated[str, {"help": "a Parquet table of file_id, uploaded_at and body"}]
 
 
@@ -89,12 +91,13 @@ def quarantine_files(lake: Lake) -> None:
 
 
 def rebuild(lake: Lake, run_time: RunTime = None) -> None:
-    """Rebuild all five tables from the raw folder."""
+    """Rebuild all five tables from the raw folder alone. Records that came as deliveries are not in it."""
     refresh.refresh_from_raw(lake, run_time)
 
 
 def add_folder(lake: Lake, folder: JsonFolder, batch_id: BatchId, run_time: RunTime = None) -> None:
-    """Take the records in a folder of JSON files through all five tables, as one more batch."""
+    """Take a folder of JSON files through all five tables as one more batch, and keep them in the raw folder."""
+    landing.land_folder(lake.spark, folder, lake.raw_folder, prefix=f"batch_{quote(batch_id, safe='')}_")
     print(refresh.refresh_with_batch(lake, read_raw(lake.spark, folder), batch_id, run_time))
 
 
@@ -108,9 +111,9 @@ def backfill(lake: Lake, table: Deliveries) -> None:
     bronze.backfill_by_day(lake.bronze, _deliveries(lake, table))
 
 
-def load_tagged(lake: Lake, source_tag: SourceTag, run_time: RunTime = None) -> None:
+def load_tagged(lake: Lake, source_tag: SourceTag, batch_id: BatchId, run_time: RunTime = None) -> None:
     """Load the raw folder with whatever fields it has into a keyless bronze of its own."""
-    bronze.load_tagged(lake, lake.documents(), source_tag, run_time)
+    bronze.load_tagged(lake, lake.documents(), source_tag, batch_id, run_time)
 
 
 def load_all(lake: Lake, batch_id: BatchId) -> None:
@@ -213,9 +216,11 @@ def compact(lake: Lake, days: Days) -> None:
 
 
 def follow_files(lake: Lake, files_per_batch: Count = 100_000) -> None:
-    """Append to bronze the raw files that have arrived since the last run."""
-    documents = stream_documents(lake.spark, lake.raw_folder, files_per_batch)
-    load_arriving_files(documents, lake.bronze, lake.checkpoint("raw_files"))
+    """Append to bronze the raw files that have arrived since the last run, in place of rebuild and add-folder."""
+    checkpoint = lake.checkpoint("raw_files")
+    if lake.bronze.has_files() and not lake.has_folder(checkpoint):
+        raise SystemExit("bronze was filled in another way; a first run would load every raw file into it again")
+    load_arriving_files(stream_documents(lake.spark, lake.raw_folder, files_per_batch), lake.bronze, checkpoint)
 
 
 def follow_bronze(lake: Lake, folder: BronzeFolder, files_per_batch: Count = 1_000) -> None:
@@ -225,21 +230,28 @@ def follow_bronze(lake: Lake, folder: BronzeFolder, files_per_batch: Count = 1_0
     mark_arriving_rows(rows, lake.table("duplicate_marks", MARKS, DAY), lake.checkpoint("duplicate_marks"))
 
 
-def follow_statuses(lake: Lake, table: Requests, files_per_batch: Count = 1_000) -> None:
+def follow_statuses(
+    lake: Lake, table: Requests, files_per_batch: Count = 1_000, state_partitions: StatePartitions = None
+) -> None:
     """Merge into bronze the status requests that have arrived since the last run."""
     requests = stream_folder(lake.spark, table, STATUS_REQUESTS, files_per_batch)
-    merge_arriving_requests(requests, lake.bronze, lake.table("status_log", STATUS_LOG), lake.checkpoint("statuses"))
+    log = lake.table("status_log", STATUS_LOG)
+    merge_arriving_requests(requests, lake.bronze, log, lake.checkpoint("statuses"), state_partitions)
 
 
-def follow_deliveries(lake: Lake, table: Deliveries, files_per_batch: Count = 1_000) -> None:
+def follow_deliveries(
+    lake: Lake, table: Deliveries, files_per_batch: Count = 1_000, state_partitions: StatePartitions = None
+) -> None:
     """Count genres and rule failures in the deliveries that have arrived since the last run."""
     deliveries = stream_folder(lake.spark, table, DELIVERIES, files_per_batch)
     for name, totals in (("genre_usage", genre_usage), ("quality_periods", quality_per_period)):
-        keep_totals(totals(deliveries), lake.folder(name), lake.checkpoint(name))
+        keep_totals(totals(deliveries), lake.folder(name), lake.checkpoint(name), state_partitions)
 
 
 def report(lake: Lake, name: ReportName, output: NewFolder = None, rows: Count = 50) -> None:
     """Write a report to a new Parquet folder, or show its first rows."""
+    if not (lake.bronze.has_files() or lake.has_folder(lake.raw_folder)):
+        raise SystemExit(f"there is no lake at {lake.root}")
     result = REPORTS[name](lake)
     if output:
         result.write.parquet(output)

@@ -16,6 +16,8 @@ _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 def days_between(first_day: date, last_day: date) -> list[date]:
     """Every day of a range, both ends included."""
+    if last_day < first_day:
+        raise ValueError(f"the range from {first_day} to {last_day} ends before it begins")
     return [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
 
 

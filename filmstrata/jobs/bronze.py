@@ -13,9 +13,8 @@ from filmstrata.operators.lineage import run_instant, stamp
 from filmstrata.operators.nesting import explode_list
 from filmstrata.operators.numbering import greatest_number, number_and_count, number_rows
 from filmstrata.schema import DAY, KEY, NEW, RECORD
-from filmstrata.session import materialize, run_together
-from filmstrata.sources.inference import infer_record_type, inferred_record, stored_names
-from filmstrata.sources.raw import raw_records
+from filmstrata.session import materialize
+from filmstrata.sources.raw import inferred_records
 from filmstrata.sources.table import StoredTable, save_table
 
 
@@ -82,24 +81,25 @@ def backfill_by_day(bronze: StoredTable, deliveries: DataFrame, days_per_write:
 
 
 def load_tagged(
-    lake: Lake, documents: DataFrame, source_tag: str, run_time: datetime | None = None, table_name: str = "bronze"
+    lake: Lake,
+    documents: DataFrame,
+    source_tag: str,
+    batch_id: str,
+    run_time: datetime | None = None,
+    table_name: str = "bronze",
 ) -> tuple[StoredTable, dict[str, str]]:
     """Load documents of unknown schema into a keyless bronze that keeps every field found.
 
     The rows are appended to the lake's folder ``tagged_bronze``, and also replace the content of the
     named table. Returns the former, and the column name under which each JSON key is stored.
+    A batch whose fields differ from those of the earlier ones is refused.
     """
-    texts = raw_records(documents)
-    record_type = infer_record_type(texts)
-    records = texts.select(inferred_record(F.col("text"), record_type).alias(RECORD))
+    records, names = inferred_records(documents)
     rows = stamp(materialize(records.hint("rebalance")), run_time, source_tag)
-    name = lake.catalog_name(table_name)
-    bronze, _ = run_together(
-        lake.spark,
-        lambda: save_table(rows, lake.folder("tagged_bronze"), "append", partition_column=DAY, clustered=True),
-        lambda: save_table(rows, lake.folder(f"named_{table_name}"), "overwrite", name, clustered=True),
-    )
-    return bronze, stored_names(record_type)
+    path = lake.folder("tagged_bronze")
+    bronze = save_table(rows, path, "append", partition_column=DAY, clustered=True, batch_id=batch_id)
+    save_table(rows, lake.folder(f"named_{table_name}"), "overwrite", lake.catalog_name(table_name), clustered=True)
+    return bronze, names
 
 
 def renumbering(bronze: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from filmstrata.functions.records import record_digest
 from filmstrata.functions.rules import RUNTIME
 from filmstrata.operators.duplicates import mark_duplicates
 from filmstrata.operators.joins import measure
-from filmstrata.operators.nesting import unnest
-from filmstrata.schema import DAY, KEY, LATER_STATUSES, LOADED, QUARANTINED
+from filmstrata.operators.nesting import explode_list, unnest
+from filmstrata.schema import DAY, DUPLICATED, KEY, LATER_STATUSES, LOADED, QUARANTINED
 from filmstrata.sources.edits import merge_into, update, update_by_key
 from filmstrata.sources.table import StoredTable
 
@@ -36,6 +36,11 @@ def merge_statuses_by_record(bronze: StoredTable, source: DataFrame) -> None:
     merge_into(bronze, source, KEY, ["status"], match=record_digest())
 
 
+def mark_delivered_again(bronze: StoredTable, deliveries: DataFrame) -> None:
+    """Mark as ``duplicated`` every stored row whose whole record is among the deliveries."""
+    merge_statuses_by_record(bronze, explode_list(deliveries).distinct().withColumn("status", F.lit(DUPLICATED)))
+
+
 def set_own_status(bronze: StoredTable, status: Column) -> None:
     """Give each key the status computed from its own row and record fields; a null leaves it as it is.
 

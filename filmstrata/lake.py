@@ -31,6 +31,10 @@ class Lake:
         """The path of a folder in this lake."""
         return f"{self.root}/{name}"
 
+    def has_folder(self, path: str) -> bool:
+        """Whether a path in this lake exists."""
+        return FileSystem(self.spark, self.root).exists(path)
+
     def checkpoint(self, stream: str) -> str:
         """The folder in which a stream notes how far it has come."""
         return self.folder(f"checkpoints/{stream}")

@@ -4,8 +4,10 @@ Records are always counted by aggregation and never by a window, so each task fo
 record into one row before anything is shuffled, however many copies there are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -53,6 +55,24 @@ def fields_of_unrepeated(rows: DataFrame, fields: Sequence[str], record: str = R
     return groups.where(F.col("_copies") == 1).select(*fields)
 
 
+def once_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """One of the rows with each ``key``, from a table or from a stream, however far apart they come."""
+    return (drop_nearby_repeats(rows, key) if rows.isStreaming else rows).dropDuplicates([key])
+
+
+def drop_nearby_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Drop the repeats of a ``key`` that lie together in one task, without a shuffle.
+
+    Spark does so by itself when it deduplicates a table. On a stream it sends every copy to one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 def count_repeated(rows: DataFrame, record: str = RECORD) -> DataFrame:
     """One row per repeated record, holding only its number of ``copies``. Null records count as one record."""
     groups = rows.groupBy(record_digest(record, rows.schema[record].dataType)).agg(F.count("*").alias("copies"))

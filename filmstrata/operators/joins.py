@@ -111,15 +111,16 @@ def clustered_join(rows: DataFrame, others: DataFrame, key: str, partition: str)
     spans = rows.sparkSession.createDataFrame(sizes.append_column("_end", pc.cumulative_sum(sizes["_size"])))
     place = F.col("_end") - 1 - F.pmod(F.xxhash64(key), F.col("_size"))
     task = (place / pc.sum(sizes["_size"]).as_py() * tasks).cast("int")
-    null_safe = sizes[partition].null_count > 0
 
     def spread(side: DataFrame) -> DataFrame:
-        placed = equi_join(side, F.broadcast(spans), [partition], "inner", null_safe)
+        placed = equi_join(side, F.broadcast(spans), [partition], "inner", null_safe=True)
         return placed.select(*side.columns, task.alias("_task")).repartitionById(tasks, F.col("_task"))
 
-    # The join sorts by its keys. With the partition first, a write need not sort again.
-    on = [partition, key, "_task"]
-    return equi_join(spread(rows), spread(others).hint("merge"), on, "left", null_safe).drop("_task")
+    left, right = spread(rows), spread(others).hint("merge")
+    if sizes[partition].null_count:
+        return left.join(right.drop(partition), [key, "_task"], "left").drop("_task")
+    # The join sorts by its keys. With the partition first, which a null would not match, a write need not sort again.
+    return left.join(right, [partition, key, "_task"], "left").drop("_task")
 
 
 def as_constant_map(lookup: DataFrame) -> Column | None:

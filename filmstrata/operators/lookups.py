@@ -49,8 +49,9 @@ def orphan_links(pairs: DataFrame, lookup: DataFrame, entry_id: str = "genre_id"
 
 
 def language_keys(languages: DataFrame) -> JoinSide:
-    """The language lookup, measured for ``with_language_key``."""
-    return measure(languages.select(F.col("name").alias("originallanguage"), "originallanguage_id"))
+    """The language lookup, measured for ``with_language_key``. Should it hold a name twice, the first id counts."""
+    names = languages.groupBy(F.col("name").alias("originallanguage"))
+    return measure(names.agg(F.min("originallanguage_id").alias("originallanguage_id")))
 
 
 def with_language_key(movies: DataFrame, keys: JoinSide) -> DataFrame:

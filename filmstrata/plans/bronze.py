@@ -46,7 +46,7 @@ def raw_to_bronze_tagged(
 ) -> DataFrame:
     """Load the uploads with whatever fields they have, tagged with their source, and show three of those fields."""
     lake = lake_with_uploads(spark, data_dir)
-    bronze, names = load_tagged(lake, lake.documents(), source_tag, run_time)
+    bronze, names = load_tagged(lake, lake.documents(), source_tag, "uploads", run_time)
 
     def text_under(key: str) -> Column:
         return (F.col(RECORD)[names[key]] if key in names else F.lit(None)).cast("string")

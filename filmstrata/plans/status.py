@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.records import flat_fields, has_record
 from filmstrata.jobs.status import (
+    mark_delivered_again,
     merge_statuses,
-    merge_statuses_by_record,
     runtime_outcomes,
     store_duplicate_marks,
     store_recent_duplicate_marks,
     winning_requests,
 )
 from filmstrata.operators.duplicates import record_groups, split_groups
-from filmstrata.operators.nesting import explode_list, unnest
+from filmstrata.operators.nesting import unnest
 from filmstrata.plans.snapshot import lake_with_copy, read_table
 from filmstrata.plans.sql_parts import DUPLICATE_MARK, VALID_STATUSES, WINNING_REQUESTS, flat_columns, utc
 from filmstrata.reports.audits import check_requests
-from filmstrata.schema import DAY, DUPLICATED, KEY
+from filmstrata.schema import DAY, KEY
 
 
 def bronze_quality_status_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +56,7 @@ FROM bronze_movies b LEFT JOIN winners w USING (surrogatekey)
 def status_merge_by_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge ``duplicated`` into every bronze row whose whole record was delivered again, and show both statuses."""
     bronze = lake_with_copy(spark, data_dir, "bronze_movies").bronze
-    delivered = explode_list(read_table(spark, data_dir, "movie_deliveries")).distinct()
-    merge_statuses_by_record(bronze, delivered.withColumn("status", F.lit(DUPLICATED)))
+    mark_delivered_again(bronze, read_table(spark, data_dir, "movie_deliveries"))
     return unnest(bronze.read()).join(_old_statuses(spark, data_dir), KEY).select(KEY, "id", "old_status", "status")
 
 

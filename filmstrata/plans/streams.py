@@ -1,15 +1,19 @@
 """The streaming jobs, fed with a snapshot's rows in several batches."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.functions.records import has_record
 from filmstrata.operators.nesting import unnest
+from filmstrata.operators.slicing import slice_count
 from filmstrata.plans.snapshot import (
     DEFAULT_BATCHES,
     empty_lake,
     lake_with_copy,
     lake_with_uploads,
+    read_table,
     replay_table,
     share_of,
 )
@@ -95,7 +99,8 @@ def stream_status_merge(spark: SparkSession, data_dir: str, batches: int = DEFAU
     lake = lake_with_copy(spark, data_dir, "bronze_movies")
     log = lake.table("status_log", STATUS_LOG)
     requests = replay_table(lake, data_dir, "status_updates", batches)
-    merge_arriving_requests(requests, lake.bronze, log, lake.checkpoint("statuses"))
+    state_partitions = slice_count(read_table(spark, data_dir, "status_updates"))
+    merge_arriving_requests(requests, lake.bronze, log, lake.checkpoint("statuses"), state_partitions)
     issued = log.read().groupBy(KEY).agg(F.max("issued_at").alias("issued_at"))
     return lake.bronze.read().select(KEY, "status").join(issued, KEY, "left")
 
@@ -109,9 +114,7 @@ FROM bronze_movies b LEFT JOIN winners w USING (surrogatekey)
 
 def stream_genre_lookup(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Maintain the genre lookup, with usage counts, from arriving deliveries, and show it at the end."""
-    lake = empty_lake(spark)
-    usage = genre_usage(replay_table(lake, data_dir, "movie_deliveries", batches))
-    return keep_totals(usage, lake.folder("genre_usage"), lake.checkpoint("genre_usage")).read()
+    return _final_totals(spark, data_dir, batches, genre_usage)
 
 
 STREAM_GENRE_LOOKUP_SQL = f"""
@@ -125,9 +128,7 @@ GROUP BY ALL
 
 def stream_quality_windows(spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Count arriving deliveries, records and rule failures per six hours of sending time."""
-    lake = empty_lake(spark)
-    periods = quality_per_period(replay_table(lake, data_dir, "movie_deliveries", batches))
-    return keep_totals(periods, lake.folder("quality_periods"), lake.checkpoint("quality_periods")).read()
+    return _final_totals(spark, data_dir, batches, quality_per_period)
 
 
 STREAM_QUALITY_WINDOWS_SQL = f"""
@@ -141,3 +142,12 @@ SELECT time_bucket(INTERVAL 6 HOUR, {utc("sent_at")}) AS window_start,
 FROM (SELECT delivery_id, sent_at FROM deliveries) LEFT JOIN delivered USING (delivery_id, sent_at)
 GROUP BY ALL
 """
+
+
+def _final_totals(
+    spark: SparkSession, data_dir: str, batches: int, totals_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    lake = empty_lake(spark)
+    totals = totals_of(replay_table(lake, data_dir, "movie_deliveries", batches))
+    state_partitions = slice_count(read_table(spark, data_dir, "movie_deliveries"))
+    return keep_totals(totals, lake.folder("totals"), lake.checkpoint("totals"), state_partitions).read()

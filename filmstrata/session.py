@@ -1,9 +1,10 @@
-"""The Spark session, the shared scratch folder and running independent jobs side by side."""
+"""The Spark session and its settings, the shared scratch folder and running independent jobs side by side."""
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,19 +12,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_START_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
+# No result depends on any of these.
 RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Raw files are small. At Spark's default a task would read only 32 of them.
+    "spark.sql.files.openCostInBytes": "256k",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Results do not depend on any of them."""
-    builder = SparkSession.builder.appName("filmstrata").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session with ``settings``, and with the recommended ones that neither these nor ``spark-submit`` have set."""
+    builder = SparkSession.builder.appName("filmstrata").config(map={**_START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in unchosen(spark, RECOMMENDED_SETTINGS).items():
+        spark.conf.set(name, value)
+    return spark
+
+
+def unchosen(spark: SparkSession, settings: Mapping[str, Any]) -> dict[str, Any]:
+    """Those of the settings for which the session has not been given a value."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    """Give settings of the session other values for a while."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,7 +78,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Naming the columns anew lets the result be joined with the rows it came from, which Spark may otherwise refuse.
+    return rows.checkpoint().toDF(*rows.columns)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

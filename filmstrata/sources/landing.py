@@ -33,10 +33,11 @@ def land_uploads(uploads: DataFrame, raw_folder: str) -> int:
     return land_files(uploads.select(name, F.col("body").cast("binary").alias("content")), raw_folder)
 
 
-def land_folder(spark: SparkSession, upload_folder: str, raw_folder: str) -> int:
-    """Copy the files of a folder under their own names. Spark does not see empty files, so they stay behind."""
+def land_folder(spark: SparkSession, upload_folder: str, raw_folder: str, prefix: str = "") -> int:
+    """Copy the files of a folder, with ``prefix`` before their names. Spark does not see empty ones, so they stay."""
     files = spark.read.format("binaryFile").load(upload_folder)
-    return land_files(files.select(file_name_of(F.col("path")).alias("file_name"), "content"), raw_folder)
+    name = F.concat(F.lit(prefix), file_name_of(F.col("path")))
+    return land_files(files.select(name.alias("file_name"), "content"), raw_folder)
 
 
 def land_files(files: DataFrame, raw_folder: str) -> int:
@@ -44,23 +45,32 @@ def land_files(files: DataFrame, raw_folder: str) -> int:
 
     Spark's writers can neither name a file nor leave out the line end, so the tasks write through
     Arrow. Each file is completed beside the raw folder and then renamed into it: whatever stops or
-    is retried, the raw folder holds only whole files, each of them once.
+    is retried, the raw folder holds only whole files, each of them once. A file of the same name
+    with other bytes is not lost, but kept in ``<raw_folder>.replaced``.
     """
     hadoop = FileSystem(files.sparkSession, raw_folder)
     location = hadoop.qualified(raw_folder)
-    hadoop.make_folder(location)
-    hadoop.make_folder(f"{location}.incoming")
+    for suffix in ("", ".incoming", ".replaced"):
+        hadoop.make_folder(location + suffix)
     storage, folder = pyarrow.fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
 
+    def land(name: str, content: bytes) -> None:
+        if not name or "/" in name or name.startswith((".", "_")):
+            raise ValueError(f"{name!r} cannot be the name of a raw file")
+        target, attempt = f"{folder}/{name}", uuid.uuid4().hex
+        if storage.get_file_info(target).is_file:
+            with storage.open_input_stream(target, compression=None) as stream:
+                if stream.read() == content:
+                    return
+            storage.move(target, f"{folder}.replaced/{name}.{attempt}")
+        with storage.open_output_stream(f"{folder}.incoming/{attempt}", compression=None) as stream:
+            stream.write(content)
+        storage.move(f"{folder}.incoming/{attempt}", target)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                if not name or "/" in name or name.startswith((".", "_")):
-                    raise ValueError(f"{name!r} cannot be the name of a raw file")
-                unfinished = f"{folder}.incoming/{uuid.uuid4().hex}"
-                with storage.open_output_stream(unfinished, compression=None) as stream:
-                    stream.write(content.as_py())
-                storage.move(unfinished, f"{folder}/{name}")
+            for name, content in zip(batch["file_name"], batch["content"]):
+                land(name.as_py(), content.as_py())
             yield pa.RecordBatch.from_pydict({"files": [batch.num_rows]})
 
     written = files.select("file_name", "content").mapInArrow(write, "files bigint")

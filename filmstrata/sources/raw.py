@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from filmstrata.functions.documents import as_object, parse_loosely, record_texts, typed_record
 from filmstrata.operators.nesting import explode_list
 from filmstrata.schema import DECLARED_RECORD, RECORD
+from filmstrata.sources.inference import infer_record_type, inferred_record, stored_names
 from filmstrata.sources.landing import file_name_of, raw_file_id, raw_file_name
 
 _WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -60,15 +61,29 @@ def declared_records(
     return with_typed_record(raw_records(documents, keep, root_key), declared, root_key).drop("text")
 
 
+def inferred_records(documents: DataFrame, root_key: str = RECORD) -> tuple[DataFrame, dict[str, str]]:
+    """Every record, named ``root_key``, with the fields that any record has; and the field name for each JSON key.
+
+    Finding the fields takes a pass over all documents.
+    """
+    texts = raw_records(documents, root_key=root_key)
+    record_type = infer_record_type(texts)
+    return texts.select(inferred_record(F.col("text"), record_type).alias(root_key)), stored_names(record_type)
+
+
 def read_raw(
-    spark: SparkSession, raw_folder: str, declared: StructType = DECLARED_RECORD, root_key: str = RECORD
+    spark: SparkSession, raw_folder: str, declared: StructType | None = DECLARED_RECORD, root_key: str = RECORD
 ) -> DataFrame:
     """Every record in a raw folder, whole, in one column. A bad file gives no record and stops nothing.
 
-    The records are dealt out evenly, however they were spread over files. A sort that follows then
-    draws its sample from the shuffled records instead of parsing every file a second time.
+    With ``declared=None`` the schema is inferred. The records are dealt out evenly, however they were
+    spread over files, so a sort that follows samples them without parsing every file a second time.
     """
-    records = declared_records(read_documents(spark, raw_folder), (), declared, root_key)
+    documents = read_documents(spark, raw_folder)
+    if declared is None:
+        records, _ = inferred_records(documents, root_key)
+    else:
+        records = declared_records(documents, (), declared, root_key)
     return records.select(root_key).hint("rebalance")
 
 

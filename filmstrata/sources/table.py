@@ -9,6 +9,7 @@ replaced. Nothing is ever deleted. One job at a time may work on a table.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ from pyspark.sql.types import StructType
 from filmstrata.sources.catalog import refresh_table, register_table
 from filmstrata.sources.filesystem import FileSystem
 
+_LOG = logging.getLogger(__name__)
+
 # The folder name that Spark gives to the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -50,6 +53,11 @@ class StoredTable:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
         return self.spark.read.load(self.path, self.file_format, self.schema).select(*self.schema.names)
 
+    def has_files(self) -> bool:
+        """Whether anything is stored in the folder."""
+        self._finish_pending()
+        return bool(self._files.names_in(self.path))
+
     def append(
         self,
         rows: DataFrame,
@@ -170,6 +178,7 @@ class StoredTable:
         else:
             files.make_folder(f"{self.path}/.batches")
             files.rename(self._pending, self._receipt_path(note["batch_id"]))
+        _LOG.info("%s: change %s is in place", self.path, note["change"])
         if self.name:
             refresh_table(self.spark, self.name)
 
@@ -196,14 +205,31 @@ def save_table(
     exclude: Iterable[str] = (),
     file_format: str = "parquet",
     clustered: bool = False,
+    batch_id: str | None = None,
 ) -> StoredTable:
-    """Store rows without the ``exclude`` columns, in mode ``append`` or ``overwrite``, and register them if named."""
+    """Store rows without the ``exclude`` columns, in mode ``append`` or ``overwrite``, and register them if named.
+
+    Appending is refused if the stored rows have other columns or types, as no reader could then read both.
+    """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"mode must be 'append' or 'overwrite', not {mode!r}")
     schema = rows.drop(*exclude).schema.toNullable()
     table = StoredTable(rows.sparkSession, path, schema, partition_column, name, file_format)
-    write = table.append if mode == "append" else table.overwrite
-    write(rows, clustered=clustered)
+    if mode == "append":
+        _check_stored_schema(table)
+        table.append(rows, batch_id, clustered=clustered)
+    else:
+        table.overwrite(rows, clustered)
     if name:
         table.register()
     return table
+
+
+def _check_stored_schema(table: StoredTable) -> None:
+    def in_files(schema: StructType) -> set[str]:
+        return {field.simpleString() for field in schema if field.name != table.partition_column}
+
+    if table.has_files():
+        stored = open_table(table.spark, table.path, file_format=table.file_format)
+        if differing := in_files(stored.schema) ^ in_files(table.schema):
+            raise ValueError(f"the rows do not fit the table at {table.path}: {', '.join(sorted(differing))}")

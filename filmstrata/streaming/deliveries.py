@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.records import list_fields
 from filmstrata.functions.rules import BUDGET, RUNTIME
+from filmstrata.operators.duplicates import once_per_key
 from filmstrata.operators.lookups import is_named
 from filmstrata.operators.nesting import explode_list
 from filmstrata.schema import RECORD
@@ -21,7 +22,7 @@ from filmstrata.streaming.runner import run_available
 def genre_usage(deliveries: DataFrame) -> DataFrame:
     """Per named genre, how many entries were delivered, and when first and last. Takes a table or a stream."""
     entries = F.filter(F.flatten(F.array_compact(F.col(RECORD)["genres"])), is_named)
-    once = deliveries.select("delivery_id", "sent_at", entries.alias("entries")).dropDuplicates(["delivery_id"])
+    once = once_per_key(deliveries.select("delivery_id", "sent_at", entries.alias("entries")), "delivery_id")
     genres = explode_list(once, "entries", "entry", keep=["sent_at"]).groupBy("entry.id", "entry.name")
     return genres.agg(
         F.count("*").alias("entry_count"), F.min("sent_at").alias("first_seen"), F.max("sent_at").alias("last_seen")
@@ -41,15 +42,19 @@ def quality_per_period(deliveries: DataFrame, period: str = "6 hours") -> DataFr
         "low_budgets": count(lambda record: record["budget"] < BUDGET.minimum),
         "unloadable_records": count(lambda record: record["runtime"].isNull() | record["budget"].isNull()),
     }
-    once = deliveries.withColumns(counts).select("delivery_id", "sent_at", *counts).dropDuplicates(["delivery_id"])
+    once = once_per_key(deliveries.withColumns(counts).select("delivery_id", "sent_at", *counts), "delivery_id")
     totals = once.groupBy(F.window("sent_at", period)).agg(
         F.count("*").alias("delivery_count"), *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts)
     )
     return totals.select(F.col("window.start").alias("window_start"), "delivery_count", *counts)
 
 
-def keep_totals(totals: DataFrame, path: str, checkpoint: str) -> StoredTable:
+def keep_totals(totals: DataFrame, path: str, checkpoint: str, state_partitions: int | None = None) -> StoredTable:
     """Keep a table at ``path`` equal to a streaming aggregate, bringing it up to date after every batch."""
     table = StoredTable(totals.sparkSession, path, totals.schema.toNullable())
-    run_available(totals, checkpoint, lambda rows, _: table.overwrite(rows, clustered=True), output_mode="complete")
+
+    def store(rows: DataFrame, _: str) -> None:
+        table.overwrite(rows, clustered=True)
+
+    run_available(totals, checkpoint, store, "complete", state_partitions)
     return table

@@ -1,13 +1,16 @@
 """Reading a folder as a stream and running a stream batch by batch."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from filmstrata.session import changed_settings, unchosen
 from filmstrata.sources.raw import file_stream_options
 
+_LOG = logging.getLogger(__name__)
+
 # No row is ever too late, so state only grows. It must lie on the executors' disks, not in their memory.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,36 +29,31 @@ def stream_folder(spark: SparkSession, folder: str, schema: StructType, files_pe
 
 
 def run_available(
-    stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, str], None], output_mode: str = "append"
+    stream: DataFrame,
+    checkpoint: str,
+    store: Callable[[DataFrame, str], None],
+    output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Call ``store(rows, batch_id)`` for every batch that has arrived, and return when all are stored.
 
     A batch that was cut short comes again with the same rows and the same id. The id names the
     checkpoint too, so that a stream begun anew is not mistaken for a replay of an older one.
+    The first run fixes ``state_partitions`` for good; the default is the session's number of shuffle partitions.
     """
 
     def store_batch(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         store(rows, f"{stream_id}-{number}")
+        _LOG.info("%s: batch %d is stored", checkpoint, number)
 
     spark = stream.sparkSession
     writer = stream.writeStream.foreachBatch(store_batch).outputMode(output_mode)
-    with _defaults(spark, {**_STATE_ON_DISK, _LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    defaults = {**_STATE_ON_DISK, _LISTING_TASKS: spark.sparkContext.defaultParallelism}
+    with changed_settings(spark, unchosen(spark, defaults)):
+        with changed_settings(spark, {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}):
+            query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Use settings for a while, except those for which the user has chosen a value."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

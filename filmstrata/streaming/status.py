@@ -12,7 +12,9 @@ from filmstrata.streaming.runner import run_available
 STATUS_LOG = struct_of(surrogatekey=LongType(), status=StringType(), issued_at=TimestampType())
 
 
-def merge_arriving_requests(requests: DataFrame, bronze: StoredTable, log: StoredTable, checkpoint: str) -> None:
+def merge_arriving_requests(
+    requests: DataFrame, bronze: StoredTable, log: StoredTable, checkpoint: str, state_partitions: int | None = None
+) -> None:
     """Keep each bronze row at the status of its latest request, and note the winning requests in ``log``.
 
     The stream's state holds the winner so far for each key. A batch merges that winner, not the
@@ -23,4 +25,4 @@ def merge_arriving_requests(requests: DataFrame, bronze: StoredTable, log: Store
         winners = materialize(batch)
         run_together(bronze.spark, lambda: merge_statuses(bronze, winners), lambda: log.append(winners, batch_id))
 
-    run_available(winning_requests(requests), checkpoint, store, output_mode="update")
+    run_available(winning_requests(requests), checkpoint, store, "update", state_partitions)

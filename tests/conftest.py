@@ -1,17 +1,18 @@
 import os
 import uuid
-from contextlib import contextmanager
 
 import pytest
 
 from filmstrata import Lake, build_session
+from filmstrata.session import changed_settings
 from tests.snapshots import write_empty_snapshot, write_odd_snapshot
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # Every task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -70,17 +71,7 @@ def lake(new_lake):
 @pytest.fixture
 def setting(spark):
     """A context in which a session setting has another value."""
-
-    @contextmanager
-    def changed(name, value):
-        before = spark.conf.get(name)
-        spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            spark.conf.set(name, before)
-
-    return changed
+    return lambda name, value: changed_settings(spark, {name: value})
 
 
 @pytest.fixture

@@ -48,7 +48,7 @@ def test_every_report_runs_on_a_refreshed_lake(spark, refreshed, tmp_path, name)
     ("command", "folder"),
     [
         ("quarantine-files", "file_quarantine"),
-        ("load-tagged export", "tagged_bronze"),
+        ("load-tagged export monday", "tagged_bronze"),
         ("load-strictly monday", "budget_quarantine"),
         ("split-by-verdict", "by_verdict"),
         ("store-distinct", "distinct_silver"),
@@ -100,14 +100,26 @@ def test_files_from_a_folder_are_ingested_once(lake, tmp_path, capsys):
     assert "export.json" in capsys.readouterr().out
 
 
-def test_a_folder_added_under_two_batch_ids_gives_two_copies(lake, tmp_path):
+def test_added_folders_outlast_a_rebuild_and_are_not_followed_as_well(lake, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "export.json").write_text(document({"Id": 7}))
 
     for batch_id in ("monday", "tuesday"):
         run(lake, "add-folder", tmp_path / "in", batch_id)
+    added = rows_of(lake.bronze.read().select("surrogatekey", "status"))
+    run(lake, "rebuild")
 
-    assert rows_of(lake.bronze.read().select("surrogatekey", "status")) == [(1, "duplicated"), (2, "duplicated")]
+    assert added == [(1, "duplicated"), (2, "duplicated")]
+    assert rows_of(lake.bronze.read().select("surrogatekey", "status")) == added
+    with pytest.raises(SystemExit, match="again"):
+        run(lake, "follow-files")
+
+
+def test_a_missing_lake_and_a_reversed_range_of_days_are_refused(lake):
+    with pytest.raises(SystemExit, match="no lake"):
+        run(lake, "report", "daily-quality")
+    with pytest.raises(ValueError, match="ends before"):
+        run(lake, "rebuild-days", "2024-02-02", "2024-02-01")
 
 
 @pytest.mark.parametrize(

@@ -14,6 +14,7 @@ from tests.compare import assert_same_rows, rows_of, run_sql
 SNAPSHOTS = {
     "medium_snapshot": {},
     "odd_snapshot": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/Los_Angeles"},
+    "small_snapshot": {"spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": "false"},
     "empty_snapshot": {},
 }
 

@@ -42,6 +42,7 @@ def test_landing_again_completes_the_folder_byte_for_byte(spark, tmp_path):
 
     assert land_uploads(uploads_of(spark, bodies).repartition(3), str(raw)) == len(bodies)
     assert files_in(raw) == {f"movie_{file_id}.json": body.encode() for file_id, body in enumerate(bodies)}
+    assert list(files_in(f"{raw}.replaced").values()) == [bodies[3][:10].encode()]
 
 
 def test_a_folder_lands_under_its_own_file_names(spark, tmp_path):
@@ -136,8 +137,10 @@ def test_a_load_without_a_schema_keeps_every_key(spark, lake):
     first = document(record, None)
     second = document({"Rating": 6.5, "id": 3, "Studio": {"name": "a", "Name": "b", "OBJECT<": [1, 2.5]}, "Tags": []})
 
-    for _ in range(2):
-        bronze, names = load_tagged(lake, documents_of(spark, first, second), "export", at(1), "named")
+    for batch_id in ("monday", "tuesday", "tuesday"):
+        bronze, names = load_tagged(lake, documents_of(spark, first, second), "export", batch_id, at(1), "named")
+    with pytest.raises(ValueError, match="do not fit"):
+        load_tagged(lake, documents_of(spark, first), "export", "wednesday", at(1), "named")
 
     named = spark.table(lake.catalog_name("named"))
     assert list(names.values()) == ["Day", "Empty", "Id", "Rating", "Studio", "Tags", "a.b", "id_3", "id_2"]
@@ -149,6 +152,16 @@ def test_a_load_without_a_schema_keeps_every_key(spark, lake):
     assert bronze.read().count() == 2 * named.count()
 
 
+def test_a_folder_can_be_read_without_a_schema(spark, tmp_path):
+    (tmp_path / "one.json").write_text(document({"Id": 1, "Seen": "2024-02-01"}))
+    (tmp_path / "other.json").write_text(document({"Id": 2.5, "Extra": [True]}))
+
+    records = read_raw(spark, str(tmp_path), declared=None)
+
+    assert records.dtypes == [("movie", "struct<Extra:array<boolean>,Id:double,Seen:string>")]
+    assert rows_of(records.select("movie.Id")) == [(1.0,), (2.5,)]
+
+
 def test_inference_refuses_more_keys_than_a_table_can_have(spark, monkeypatch):
     monkeypatch.setattr(inference, "MAX_FIELDS", 2)
 

@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from filmstrata.session import run_together, scratch_folder, shared_folder
+from filmstrata.session import build_session, run_together, scratch_folder, shared_folder
 
 
 def session_without_shared_folder(master):
@@ -13,6 +13,14 @@ def session_without_shared_folder(master):
     return SimpleNamespace(conf={}, sparkContext=context)
 
 
+def test_a_chosen_setting_wins_over_the_recommended_one(spark, setting):
+    codec = "spark.sql.parquet.compression.codec"
+
+    with setting(codec, "gzip"):
+        assert build_session().conf.get(codec) == "gzip"
+    assert spark.conf.get(codec) == "zstd"
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "work"), scratch_folder(spark, "work")
 

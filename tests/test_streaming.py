@@ -137,6 +137,16 @@ def test_a_late_request_does_not_undo_a_newer_one(spark, lake, checkpoint):
     assert rows_of(statuses) == [(1, "quarantined"), (2, "duplicated"), (3, "new")]
 
 
+def test_a_stream_has_the_state_partitions_asked_for_and_leaves_the_session_as_it_was(spark, lake, checkpoint):
+    feed, settings = Feed(lake, DELIVERIES), spark.conf.getAll
+    feed.add(delivery(1, at(20), [movie()]))
+
+    keep_totals(genre_usage(feed.stream), lake.folder("totals"), checkpoint, state_partitions=2)
+
+    assert sorted(path.name for path in Path(checkpoint, "state", "0").glob("[0-9]*")) == ["0", "1"]
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("totals", [genre_usage, quality_per_period])
 def test_running_totals_equal_those_of_all_deliveries_so_far(spark, lake, checkpoint, totals):
     drama = movie(1, runtime=-1, genres=genres((1, "Drama"), (1, "Drama"), (2, "")))
