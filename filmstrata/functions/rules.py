@@ -25,9 +25,11 @@ class Rule:
     fix: Callable[[Column], Column]
 
     def passes(self) -> Column:
+        """Whether the value reaches the minimum; null for a null."""
         return F.col(self.field) >= self.minimum
 
     def fails(self) -> Column:
+        """Whether the value is below the minimum; null for a null."""
         return F.col(self.field) < self.minimum
 
     def check(self) -> Column:
@@ -60,10 +62,12 @@ RULES = (RUNTIME, BUDGET)
 
 
 def passes_all(rules: Sequence[Rule] = RULES) -> Column:
+    """Whether the row is clean."""
     return reduce(and_, (rule.passes() for rule in rules))
 
 
 def fails_any(rules: Sequence[Rule] = RULES) -> Column:
+    """Whether the row needs a repair."""
     return reduce(or_, (rule.fails() for rule in rules))
 
 

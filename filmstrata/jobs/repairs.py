@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.records import is_blank
-from filmstrata.functions.rules import BUDGET, RUNTIME
+from filmstrata.functions.rules import BUDGET, RUNTIME, loadable
 from filmstrata.operators.joins import as_constant_map, measure
 from filmstrata.operators.nesting import explode_list, unnest
 from filmstrata.operators.quality import clean_and_repaired, repair
@@ -12,25 +12,33 @@ from filmstrata.operators.ranking import commonest
 from filmstrata.operators.slicing import is_clustered
 from filmstrata.schema import DAY, KEY, RECORD
 from filmstrata.session import materialize
+from filmstrata.sources.edits import rewrite_where
 from filmstrata.sources.table import StoredTable
 
 
 def repair_budgets(silver: StoredTable) -> None:
-    """Raise every low budget in silver to the minimum. Rows without a budget cannot be judged and are removed."""
-    silver.replace(clean_and_repaired(silver.read(), [BUDGET]), clustered=True)
+    """Raise every low budget in silver to the minimum. Rows without a budget cannot be judged and are removed.
+
+    Only the days that hold such a row are rewritten.
+    """
+    rewrite_where(silver, BUDGET.fails() | ~loadable([BUDGET]), lambda rows: clean_and_repaired(rows, [BUDGET]))
     silver.register()
 
 
 def remove_repeats(silver: StoredTable) -> DataFrame:
     """Repair the runtimes in silver, then keep rows that are equal in every column once.
 
-    Returns the rows kept, each with the number of ``copies`` it stands for.
+    Whole rows are compared, and rewritten, only on the days that have a key twice or a runtime to
+    repair. Returns all rows kept, each with the number of ``copies`` it stands for.
     """
-    rows = repair(silver.read(), [RUNTIME])
+    stored = silver.read()
+    keys = stored.groupBy(DAY, KEY).agg(((F.count("*") > 1) | F.bool_or(RUNTIME.fails())).alias("suspect"))
+    touched = silver.partitions_of(keys.where("suspect"))
+    rows = repair(stored.where(silver.within(touched)), [RUNTIME])
     counted = materialize(silver.cluster(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))))
-    silver.replace(counted, clustered=True)
+    silver.replace(counted, touched, clustered=True)
     silver.register()
-    return counted
+    return counted.unionByName(silver.read().where(~silver.within(touched)).withColumn("copies", F.lit(1)))
 
 
 def repair_genre_names(bronze: DataFrame, target: StoredTable) -> DataFrame:

@@ -11,7 +11,6 @@ from filmstrata.lake import Lake
 from filmstrata.operators.slicing import is_clustered
 from filmstrata.schema import BRONZE, DAY, DELIVERIES, GENRE_ENTRY, LANGUAGE_LOOKUP, SILVER, STATUS_REQUESTS, UPLOADS
 from filmstrata.session import run_together, scratch_folder
-from filmstrata.sources.filesystem import FileSystem
 from filmstrata.sources.landing import land_uploads
 from filmstrata.streaming.runner import stream_folder
 
@@ -34,7 +33,7 @@ DEFAULT_BATCHES = 3
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the snapshot."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(_table_path(data_dir, name))
 
 
 def empty_lake(spark: SparkSession, own_database: bool = False) -> Lake:
@@ -63,14 +62,23 @@ def lake_with_copy(spark: SparkSession, data_dir: str, *names: str) -> Lake:
 
 
 def replay_table(lake: Lake, data_dir: str, name: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """All rows of a snapshot table, unchanged, as a stream that delivers them in about ``batches`` parts."""
+    """All rows of a snapshot table, unchanged, as a stream that delivers them in about ``batches`` parts.
+
+    Batches are made of whole files, so a table with too few is first copied into more.
+    """
     rows = read_table(lake.spark, data_dir, name)
-    folder = lake.folder(f"arriving_{name}")
-    rows.write.option("maxRecordsPerFile", share_of(rows.count(), batches)).parquet(folder)
-    files = FileSystem(lake.spark, folder).names_in(folder)
-    return stream_folder(lake.spark, folder, TABLES[name], share_of(len(files), batches))
+    if len(rows.inputFiles()) < max(batches, 2):
+        data_dir = lake.folder("arriving")
+        rows.write.option("maxRecordsPerFile", share_of(rows.count(), batches)).parquet(_table_path(data_dir, name))
+        rows = read_table(lake.spark, data_dir, name)
+    files_per_batch = share_of(len(rows.inputFiles()), batches)
+    return stream_folder(lake.spark, _table_path(data_dir, name), TABLES[name], files_per_batch)
 
 
 def share_of(total: int, batches: int) -> int:
     """How many of ``total`` things go into each batch."""
     return max(1, math.ceil(total / batches))
+
+
+def _table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"

@@ -63,7 +63,8 @@ def genre_affinity(pairs: DataFrame) -> DataFrame:
     """For every two genres that share a movie in the (``movie_id``, ``genre_id``) links: how many, and the lift.
 
     Pairs are not formed per movie. Movies are first counted per combination of genres, of which
-    there are far fewer, and each combination adds its count to the pairs that it contains.
+    there are far fewer, and each combination adds its count to the pairs that it contains. However
+    many rows a movie has, its combination is no longer than the list of all genres.
     """
     per_movie = pairs.dropna().groupBy("movie_id").agg(F.sort_array(F.collect_set("genre_id")).alias("genres"))
     combinations = materialize(per_movie.groupBy("genres").agg(F.count("*").alias("movies")))

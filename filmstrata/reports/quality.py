@@ -14,7 +14,8 @@ from filmstrata.operators.duplicates import count_repeated
 from filmstrata.operators.nesting import unnest
 from filmstrata.schema import DAY, FIELD_TYPES, FIELDS, KEY, NEW, NON_DUPLICATED, RECORD
 
-_DIGEST_BYTES = 32
+# Up to this many bytes, a text costs less to shuffle than to hash.
+_SHORT_TEXT = 64
 
 
 def stage_counts(lake: Lake) -> DataFrame:
@@ -149,6 +150,6 @@ def _cell(place: int, value: Column, data_type: DataType) -> Column:
 
 
 def _shortened(text: Column) -> Column:
-    """The bytes of a text, or their SHA-256 where that is no longer."""
+    """The bytes of a short text, or the SHA-256 of all bytes of a long one."""
     content = text.cast("binary")
-    return F.when(F.octet_length(text) < _DIGEST_BYTES, content).otherwise(F.unhex(F.sha2(content, 256)))
+    return F.when(F.octet_length(text) <= _SHORT_TEXT, content).otherwise(F.unhex(F.sha2(content, 256)))

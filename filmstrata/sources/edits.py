@@ -6,6 +6,7 @@ changes are too many to broadcast.
 """
 
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame
@@ -17,24 +18,30 @@ from filmstrata.operators.sizing import broadcast_limit, row_bytes
 from filmstrata.session import materialize
 from filmstrata.sources.table import StoredTable
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class AmbiguousMergeError(ValueError):
     """Several source rows match one stored row, so the outcome would depend on chance."""
 
 
-def update(
-    table: StoredTable, column: str, value: Column, widen: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> None:
-    """Set a column to an expression over the same row, to which ``widen`` may add columns. No row is shuffled."""
+def rewrite_where(table: StoredTable, faulty: Column, mend: Step, widen: Step = lambda rows: rows) -> None:
+    """Replace the partitions that hold a ``faulty`` row by what ``mend`` makes of them, row by row.
+
+    ``widen`` may first add columns for the other two to use. No row is shuffled.
+    """
     stored = widen(table.read())
-    touched = table.partitions_of(stored.where(~F.col(column).eqNullSafe(value)))
+    touched = table.partitions_of(stored.where(faulty))
     if touched:
-        table.replace(stored.where(table.within(touched)).withColumn(column, value), touched, clustered=True)
+        table.replace(mend(stored.where(table.within(touched))), touched, clustered=True)
 
 
-def update_by_key(
-    table: StoredTable, key: str, columns: Sequence[str], revise: Callable[[DataFrame], DataFrame]
-) -> None:
+def update(table: StoredTable, column: str, value: Column, widen: Step = lambda rows: rows) -> None:
+    """Set a column to an expression over the same row, to which ``widen`` may add columns."""
+    rewrite_where(table, ~F.col(column).eqNullSafe(value), lambda rows: rows.withColumn(column, value), widen)
+
+
+def update_by_key(table: StoredTable, key: str, columns: Sequence[str], revise: Step) -> None:
     """Store the values that ``revise``, a function of the whole table, gives to ``columns``.
 
     ``key`` must be unique in the table. ``revise`` must hand every column on; rows it leaves out stay as they are.
@@ -93,6 +100,16 @@ def upsert(table: StoredTable, rows: DataFrame, key: str) -> None:
     touched = table.partitions_of(keys.join_onto(stored, [key], "left_semi"))
     if touched:
         kept = keys.join_onto(stored.where(table.within(touched)), [key], "left_anti")
-        table.replace(kept.unionByName(table.cluster(rows) if keys.small else rows), touched, clustered=keys.small)
+        replace_and_add(table, touched, kept, rows, clustered=keys.small)
     elif not keys.rows.isEmpty():
         table.append(rows)
+
+
+def replace_and_add(
+    table: StoredTable, partitions: Sequence[Any], rewritten: DataFrame, added: DataFrame, clustered: bool
+) -> None:
+    """Replace partitions by their ``rewritten`` rows and add further ones, as one change.
+
+    If the rewritten rows are still ``clustered`` as they were read, only the added ones are shuffled.
+    """
+    table.replace(rewritten.unionByName(table.cluster(added) if clustered else added), partitions, clustered)

@@ -16,6 +16,7 @@ class FileSystem:
         return self._hadoop.makeQualified(self._path(path)).toString()
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._hadoop.exists(self._path(path))
 
     def names_in(self, folder: str) -> list[str]:
@@ -30,6 +31,7 @@ class FileSystem:
         return self._hadoop.getContentSummary(self._path(folder)).getFileCount() if self.exists(folder) else 0
 
     def make_folder(self, folder: str) -> None:
+        """Create a folder and its parents, unless it exists."""
         if not self.exists(folder) and not self._hadoop.mkdirs(self._path(folder)):
             raise OSError(f"could not create {folder}")
 
@@ -39,6 +41,7 @@ class FileSystem:
             raise OSError(f"could not rename {source} to {target}")
 
     def write_text(self, path: str, text: str) -> None:
+        """Write a small new file. An existing one is not overwritten."""
         stream = self._hadoop.create(self._path(path), False)
         try:
             stream.write(text.encode())
@@ -46,6 +49,7 @@ class FileSystem:
             stream.close()
 
     def read_text(self, path: str) -> str:
+        """The content of a small file."""
         stream = self._hadoop.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -1,31 +1,24 @@
 """A table as a plain folder of files, with writes that are safe to stop and to repeat.
 
-Spark's own overwrite empties the folder first, so a job that reads the table it replaces, or that
-stops halfway, loses rows. Here Spark writes to a new folder beside the table, and only a complete
-write is renamed into place. A note says which renames are due, so that the next run can finish them.
-
-Beside a table at ``path``, ``path.changes/<change>/replaced`` keeps the files that a change
-replaced. Nothing is ever deleted. One job at a time may work on a table.
+One job at a time may work on a table.
 """
 
-import json
-import logging
-import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timezone
 from functools import cached_property
 from typing import Any
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StringType, StructType
 
 from filmstrata.sources.catalog import refresh_table, register_table
 from filmstrata.sources.filesystem import FileSystem
+from filmstrata.sources.staging import Change, StagingArea
 
-_LOG = logging.getLogger(__name__)
+# The types whose values Python spells as Spark does in the name of a partition's folder.
+_PARTITION_TYPES = (DateType, IntegralType, StringType)
 
 # The folder name that Spark gives to the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -46,6 +39,10 @@ class StoredTable:
     name: str | None = None
     file_format: str = "parquet"
 
+    def __post_init__(self) -> None:
+        if self.partition_column and not isinstance(self.schema[self.partition_column].dataType, _PARTITION_TYPES):
+            raise TypeError(f"{self.partition_column} must hold dates, whole numbers or texts to partition by")
+
     def read(self) -> DataFrame:
         """The rows as they are now; none if nothing was written yet. Read again after every change."""
         self._finish_pending()
@@ -67,18 +64,18 @@ class StoredTable:
     ) -> None:
         """Add rows. A ``batch_id`` is accepted once: appending it again does nothing."""
         if batch_id is None or self.receipt(batch_id) is None:
-            self._change(rows, clustered, batch_id=batch_id, receipt=dict(receipt or {}))
+            self._change(rows, clustered, Change(batch_id=batch_id, receipt=dict(receipt or {})))
 
-    def receipt(self, batch_id: str) -> dict[str, Any] | None:
+    def receipt(self, batch_id: str) -> Mapping[str, Any] | None:
         """What was noted when a batch was appended, or ``None`` if it has not been."""
         self._finish_pending()
-        path = self._receipt_path(batch_id)
-        return json.loads(self._files.read_text(path))["receipt"] if self._files.exists(path) else None
+        change = self._staging.change_of_batch(batch_id)
+        return change.receipt if change else None
 
     def overwrite(self, rows: DataFrame, clustered: bool = False) -> None:
         """Start the table anew with these rows, forgetting which batches it has accepted."""
         self._finish_pending()
-        self._change(rows, clustered, start_anew=self._files.exists(self.path))
+        self._change(rows, clustered, Change(whole_folder=self._files.exists(self.path)))
 
     def replace(self, rows: DataFrame, partitions: Sequence[Any] | None = None, clustered: bool = False) -> None:
         """Take out the given partitions, or all rows, and put ``rows`` in, as one change.
@@ -86,7 +83,7 @@ class StoredTable:
         ``rows`` may be computed from this table. Those of other partitions are added to them.
         """
         self._finish_pending()
-        self._change(rows, clustered, outgoing=self._names_of(partitions))
+        self._change(rows, clustered, Change(outgoing=self._names_of(partitions)))
 
     def compact(self, partitions: Sequence[Any] | None = None) -> None:
         """Merge the small files that many appends have left in the given partitions, or in all."""
@@ -102,9 +99,10 @@ class StoredTable:
         return [row[0] for row in rows.select(self.partition()).distinct().collect()]
 
     def within(self, partitions: Sequence[Any]) -> Column:
-        """Whether a row lies in one of the partitions. As a filter, this reads no other."""
-        chosen = self.partition().isin([value for value in partitions if value is not None])
-        return chosen | self.partition().isNull() if None in partitions else chosen
+        """Whether a row lies in one of the partitions; never null. As a filter, this reads no other."""
+        partition = self.partition()
+        chosen = partition.isin([value for value in partitions if value is not None])
+        return chosen | partition.isNull() if None in partitions else chosen & partition.isNotNull()
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Bring the rows of each partition together, splitting a partition that is too large for one task."""
@@ -123,16 +121,9 @@ class StoredTable:
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.path)
 
-    @property
-    def _changes(self) -> str:
-        return f"{self.path.rstrip('/')}.changes"
-
-    @property
-    def _pending(self) -> str:
-        return f"{self._changes}/pending.json"
-
-    def _receipt_path(self, batch_id: str) -> str:
-        return f"{self.path}/.batches/{quote(batch_id, safe='')}.json"
+    @cached_property
+    def _staging(self) -> StagingArea:
+        return StagingArea(self._files, self.path)
 
     def _names_of(self, partitions: Sequence[Any] | None) -> list[str]:
         """The entries of the table's folder that hold these partitions, or all rows."""
@@ -142,52 +133,20 @@ class StoredTable:
         chosen = {f"{self.partition_column}={_NULL_PARTITION if value is None else value}" for value in partitions}
         return [name for name in names if unquote(name) in chosen]
 
-    def _change(self, rows: DataFrame, clustered: bool, **plan: Any) -> None:
+    def _change(self, rows: DataFrame, clustered: bool, change: Change) -> None:
         self._finish_pending()
-        change = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
-        folder = f"{self._changes}/{change}"
         rows = rows.select(*self.schema.names)
         if rows.schema.simpleString() != self.schema.simpleString():
             rows = rows.to(self.schema)
         writer = (rows if clustered else self.cluster(rows)).write
-        writer.save(f"{folder}/rows", self.file_format, partitionBy=self.partition_column)
-        self._files.write_text(f"{folder}/note.json", json.dumps({"change": change, **plan}))
-        self._files.rename(f"{folder}/note.json", self._pending)
+        writer.save(self._staging.rows_folder(change), self.file_format, partitionBy=self.partition_column)
+        self._staging.mark_complete(change)
         self._finish_pending()
 
     def _finish_pending(self) -> None:
-        """Carry out the renames that are due. Each is skipped if an earlier attempt got to it."""
-        files = self._files
-        if not files.exists(self._pending):
-            return
-        note = json.loads(files.read_text(self._pending))
-        folder = f"{self._changes}/{note['change']}"
-        replaced = f"{folder}/replaced"
-        if note.get("start_anew") and not files.exists(replaced):
-            files.rename(self.path, replaced)
-        if note.get("outgoing"):
-            files.make_folder(replaced)
-            for name in sorted(set(note["outgoing"]) - set(files.names_in(replaced))):
-                files.rename(f"{self.path}/{name}", f"{replaced}/{name}")
-        if files.exists(self.path):
-            self._move_contents(f"{folder}/rows", self.path)
-        else:
-            files.rename(f"{folder}/rows", self.path)
-        if note.get("batch_id") is None:
-            files.rename(self._pending, f"{folder}/note.json")
-        else:
-            files.make_folder(f"{self.path}/.batches")
-            files.rename(self._pending, self._receipt_path(note["batch_id"]))
-        _LOG.info("%s: change %s is in place", self.path, note["change"])
-        if self.name:
+        if self._staging.finish_pending() and self.name:
             refresh_table(self.spark, self.name)
 
-    def _move_contents(self, source: str, target: str) -> None:
-        present = set(self._files.names_in(target))
-        for name in self._files.names_in(source):
-            move = self._move_contents if name in present else self._files.rename
-            move(f"{source}/{name}", f"{target}/{name}")
-
 
 def open_table(
     spark: SparkSession, path: str, partition_column: str | None = None, file_format: str = "parquet"

@@ -11,6 +11,7 @@ from pyspark.sql.types import BinaryType, DateType, LongType, StringType
 from filmstrata.functions.records import record_digest
 from filmstrata.operators.joins import JoinSide, measure
 from filmstrata.schema import DAY, DUPLICATED, KEY, NON_DUPLICATED, struct_of
+from filmstrata.sources.edits import replace_and_add
 from filmstrata.sources.table import StoredTable
 from filmstrata.streaming.runner import run_available
 
@@ -32,14 +33,18 @@ def add_marks(marks: StoredTable, batch: DataFrame) -> None:
     """
     arrived = measure(batch.distinct())
     stored = marks.read()
-    related = arrived.join_onto(stored, ["record"], "left_semi", null_safe=True) if arrived.small else stored
+    # A row that comes again has the record and the day that it had before, so either narrows the search for it.
+    if arrived.small:
+        related = candidates = arrived.join_onto(stored, ["record"], "left_semi", null_safe=True)
+    else:
+        related, candidates = stored, stored.where(marks.within(marks.partitions_of(arrived.rows)))
+    unseen = arrived.rows.join(candidates.select(KEY), KEY, "left_anti").withColumn("first_key", F.lit(None))
     records = measure(_arrived_records(arrived.rows, related))
-    unseen = arrived.rows.join(related.select(KEY), KEY, "left_anti").withColumn("first_key", F.lit(None))
 
     outdated = records.where(F.col("outdated"))
     touched = marks.partitions_of(outdated.join_onto(stored, ["record"], "left_semi"))
     corrected = _with_marks(stored.where(marks.within(touched)), outdated)
-    marks.replace(corrected.unionByName(_with_marks(unseen, records)), touched)
+    replace_and_add(marks, touched, corrected, _with_marks(unseen, records), clustered=outdated.small)
 
 
 def _arrived_records(arrived: DataFrame, stored: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from filmstrata.models.budget import estimate_budgets
 from filmstrata.models.genre import predict_genres
 from filmstrata.plans import estimates
 from filmstrata.plans.snapshot import read_table
-from filmstrata.plans.sql_parts import CURRENT_MOVIES
 from filmstrata.reports.sketches import frequent_ids
 from filmstrata.schema import BRONZE
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -25,12 +24,11 @@ def data_dir(request):
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    sql = """SELECT p_ingestdate, count(*) AS n, count(DISTINCT movie) AS records, count(DISTINCT movie.id) AS ids
-             FROM bronze_movies GROUP BY ROLLUP (p_ingestdate)"""
+    counted = rows_of(run_sql(estimates.EXACT_DISTINCT_COUNTS_SQL, data_dir))
 
     estimated = rows_of(estimates.approx_distinct_by_day(spark, data_dir))
 
-    for found, exact in zip(estimated, rows_of(run_sql(sql, data_dir)), strict=True):
+    for found, exact in zip(estimated, counted, strict=True):
         assert found[:2] == exact[:2]
         assert found[2:] == pytest.approx(exact[2:], rel=0.05)
 
@@ -45,7 +43,7 @@ def assert_frequent_ids(reported, ids):
 
 
 def test_frequent_ids_are_found(spark, data_dir):
-    ids = run_sql("SELECT movie.id FROM bronze_movies WHERE movie.id IS NOT NULL", data_dir)["id"].to_pylist()
+    ids = run_sql(estimates.MOVIE_IDS_SQL, data_dir)["id"].to_pylist()
 
     assert_frequent_ids(rows_of(estimates.approx_frequent_movies(spark, data_dir)), ids)
 
@@ -63,8 +61,7 @@ def test_percentiles_are_off_by_at_most_one_percent_of_the_ranks(spark, data_dir
         return (True, 0.0) if math.isnan(value) else (False, value)
 
     groups = defaultdict(list)
-    sql = "SELECT movie.originallanguage, movie.runtime, movie.budget FROM bronze_movies"
-    for language, *values in rows_of(run_sql(sql, data_dir)):
+    for language, *values in rows_of(run_sql(estimates.RULE_VALUES_SQL, data_dir)):
         for name, value in zip(("runtime", "budget"), values):
             if value is not None:
                 groups[language, name].append(ranked(value))
@@ -82,27 +79,17 @@ def test_percentiles_are_off_by_at_most_one_percent_of_the_ranks(spark, data_dir
 
 
 def test_every_movie_gets_a_budget_that_passes_the_rule(spark, data_dir):
-    sql = f"""WITH {CURRENT_MOVIES}
-              SELECT movie.id, CASE WHEN movie.budget IS NULL OR movie.budget < 1e6 THEN 'fill'
-                                    WHEN movie.id % 5 = 0 THEN 'test' ELSE 'train' END AS split, movie.budget
-              FROM movies"""
-
     result = estimates.budget_estimate_model(spark, data_dir).toArrow()
 
-    assert_same_rows(result.drop_columns("estimated_budget"), run_sql(sql, data_dir))
+    assert_same_rows(result.drop_columns("estimated_budget"), run_sql(estimates.BUDGET_SPLITS_SQL, data_dir))
     assert all(1e6 <= estimate < math.inf for estimate in result["estimated_budget"].to_pylist())
 
 
 def test_every_movie_gets_the_genre_of_a_train_movie(spark, data_dir):
-    sql = f"""WITH {CURRENT_MOVIES}
-              SELECT id, CASE WHEN main IS NULL THEN 'fill' WHEN id % 5 = 0 THEN 'test' ELSE 'train' END AS split,
-                     main AS main_genre_id
-              FROM (SELECT movie.id, list_filter(movie.genres, lambda g: g.id IS NOT NULL)[1].id AS main FROM movies)"""
-
     result = estimates.genre_fill_model(spark, data_dir).toArrow()
 
     rows = rows_of(result)
-    assert_same_rows(result.drop_columns("predicted_genre_id"), run_sql(sql, data_dir))
+    assert_same_rows(result.drop_columns("predicted_genre_id"), run_sql(estimates.MAIN_GENRE_SPLITS_SQL, data_dir))
     assert {predicted for *_, predicted in rows} <= {main for _, split, main, _ in rows if split == "train"}
 
 
@@ -136,6 +123,24 @@ def test_genres_beat_the_commonest_without_seeing_held_out_genres(spark, medium_
     assert [row[3] for row in altered] == [row[3] for row in rows]
 
 
+def test_models_find_a_planted_rule_among_odd_movies(spark):
+    # The only telling word comes at the very end of a long text, and in another case in the held-out movies.
+    kinds = [("dragon", 1, 2e6), ("sheriff", 2, 2e7), ("ΔΡΆΜΑ", 3, 2e8)]
+    records = [None, movie(None), movie(-1, title=None, budget=math.nan), movie(-2, budget=math.inf, runtime=-(2**63))]
+    for movie_id in range(90):
+        word, genre_id, budget = kinds[movie_id % 3]
+        overview = "and so on " * 500 + (word.swapcase() if movie_id % 5 == 0 else word)
+        records.append(movie(movie_id, overview=overview, genres=genres(None, (genre_id, "")), budget=budget))
+    bronze = frame(spark, [bronze_row(key, record) for key, record in enumerate(records)], BRONZE)
+
+    genre_rows = rows_of(predict_genres(bronze).where("split = 'test'"))
+    budget_rows = rows_of(estimate_budgets(bronze).where("split = 'test'"))
+
+    assert len(genre_rows) == len(budget_rows) == 18
+    assert all(predicted == main for *_, main, predicted in genre_rows)
+    assert all(estimate == pytest.approx(budget, rel=0.05) for *_, budget, estimate in budget_rows)
+
+
 @pytest.mark.parametrize("train_movies", [0, 1, 2])
 def test_models_cope_with_next_to_nothing_to_learn_from(spark, train_movies):
     records = [movie(5, budget=None), *(movie(1 + n, genres=genres((7, "Drama"))) for n in range(train_movies))]

@@ -211,6 +211,19 @@ def test_a_merge_by_record_refuses_a_matched_record_that_comes_twice(spark, used
     assert_same_rows(lake.bronze.read(), frame(spark, BRONZE_ROWS, BRONZE))
 
 
+@pytest.mark.parametrize(("job", "day"), [(repairs.remove_repeats, 1), (repairs.repair_budgets, 3)])
+def test_a_repair_rewrites_only_the_faulty_day_and_only_once(used_lake, job, day):
+    table = used_lake().silver
+    before = data_files(table.path)
+
+    job(table)
+    after = data_files(table.path)
+    job(table)
+
+    assert {name.split("/")[0] for name in before ^ after} == {f"p_ingestdate={at(day).date()}"}
+    assert data_files(table.path) == after
+
+
 def test_each_verdict_has_a_folder_with_all_fields(spark, lake):
     table = silver.store_by_verdict(frame(spark, BRONZE_ROWS, BRONZE), lake.folder("split"))
 

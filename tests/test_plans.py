@@ -7,6 +7,8 @@ import pytest
 
 from filmstrata.plans import streams
 from filmstrata.plans.index import PLANS, definition_of
+from filmstrata.plans.snapshot import read_table
+from filmstrata.schema import DAY
 from filmstrata.sources.catalog import create_database
 from tests.compare import assert_same_rows, rows_of, run_sql
 
@@ -48,6 +50,16 @@ def test_plan_equals_its_definition(request, results, snapshot, name):
     assert_same_rows(results[name, snapshot].result(), expected)
 
 
+@pytest.mark.parametrize("partition_column", [None, DAY])
+def test_a_table_of_many_files_can_be_streamed_as_it_lies(spark, odd_snapshot, tmp_path, partition_column):
+    rows = read_table(spark, odd_snapshot, "bronze_movies").repartition(5)
+    rows.write.parquet(str(tmp_path / "bronze_movies.parquet"), partitionBy=partition_column)
+
+    result = streams.stream_bronze_to_silver(spark, str(tmp_path))
+
+    assert_same_rows(result, run_sql(streams.STREAM_BRONZE_TO_SILVER_SQL, odd_snapshot))
+
+
 @pytest.mark.parametrize("snapshot", SNAPSHOTS)
 def test_streamed_files_give_every_record_once_with_gapless_keys(spark, request, snapshot):
     data_dir = request.getfixturevalue(snapshot)

@@ -204,6 +204,13 @@ def test_saving_under_a_name_with_a_mode_and_without_some_columns(spark, lake, f
         save_table(rows, lake.folder("saved"), "ignore")
 
 
+def test_a_column_whose_folders_could_not_be_found_again_is_no_partition_column(spark, lake):
+    rows = spark.range(2).withColumn("even", F.col("id") % 2 == 0)
+
+    with pytest.raises(TypeError, match="partition"):
+        save_table(rows, lake.folder("by_parity"), "overwrite", partition_column="even")
+
+
 def test_a_database_can_be_created_twice_and_made_current(spark, lake):
     before = spark.catalog.currentDatabase()
     try:
