@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -65,9 +66,10 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="filmstrata-")
-    if not context.getCheckpointDir():
+    folder = folder.rstrip("/")
+    if f"{urlparse(folder).path}/" not in f"{context.getCheckpointDir()}/":
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -13,6 +13,9 @@ from tests.rows import arrow_table, at, bronze_row, delivery, document, genres,
 
 BIG = 2**40
 
+# Enough rows of one key for a join to notice it and cut it into pieces.
+FLOOD = 1_500
+
 RECORDS = [
     None,
     None,
@@ -160,14 +163,36 @@ def write_odd_snapshot(folder: Path) -> str:
         "known_genres": [(1, "Drama"), (2, "Farce"), (2, "Broad Farce"), (5, "Farce"), (None, "Unsorted"), (8, "Old")],
         "known_languages": [(1, None), (4, "en"), (BIG, "EN"), (2, "xx")],
     }
-    return _write(folder, tables)
+    hot_rows = _hot_rows()
+    return _write(folder, {name: rows + hot_rows.get(name, []) for name, rows in tables.items()})
 
 
 def write_empty_snapshot(folder: Path) -> str:
     return _write(folder, {name: [] for name in TABLES})
 
 
+def _hot_rows() -> dict[str, list]:
+    """Floods of one record, one id, one outside link, one key, one delivery and one file."""
+    records = [
+        record
+        for n in range(FLOOD)
+        for record in (
+            RECORDS[4],
+            movie(14, price=float(n // 7 % 3), updateddate=at(4, microsecond=n // 2), genres=genres((1, ""))),
+            movie(1_000 + n // 10, imdburl="placeholder", genres=genres((6, ""), (1, "Drama"))),
+        )
+    ]
+    statuses = cycle(["new", "quarantined"])
+    return {
+        "movie_files": [upload(n, READABLE_BODIES[1], day=3) for n in range(FLOOD // 10)],
+        "movie_deliveries": [delivery(6, at(21), records[:3])] * FLOOD,
+        "bronze_movies": [bronze_row(key, record, next(statuses), day=8) for key, record in enumerate(records, 1_000)],
+        "silver_movies": [silver_row(1_001, movie(14, price=float(n % 2)), day=8) for n in range(FLOOD)],
+        "status_updates": [request(100 + n, 1_000, "loaded", day=1 + n % 3) for n in range(FLOOD)],
+    }
+
+
 def _write(folder: Path, tables: dict[str, list]) -> str:
     for name, rows in tables.items():
-        pq.write_table(arrow_table(rows, TABLES[name]), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(rows, TABLES[name]), folder / f"{name}.parquet", row_group_size=500)
     return str(folder)

@@ -15,7 +15,11 @@ from tests.compare import assert_same_rows, rows_of, run_sql
 # The snapshot fixtures, each with the session settings under which the plans are run on it.
 SNAPSHOTS = {
     "medium_snapshot": {},
-    "odd_snapshot": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/Los_Angeles"},
+    "odd_snapshot": {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    },
     "small_snapshot": {"spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": "false"},
     "empty_snapshot": {},
 }

@@ -33,6 +33,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(session_without_shared_folder("yarn"))
 
 
+def test_checkpoints_go_to_the_folder_that_the_cluster_names():
+    session = session_without_shared_folder("yarn")
+    session.conf["spark.checkpoint.dir"] = "hdfs://cluster/shared/"
+
+    assert shared_folder(session) == session.sparkContext.getCheckpointDir() == "hdfs://cluster/shared"
+
+
 def test_a_single_machine_gets_one_temporary_folder():
     session = session_without_shared_folder("local[2]")
 
