@@ -16,7 +16,7 @@ from filmstrata.operators.joins import measure
 from filmstrata.operators.lineage import with_status
 from filmstrata.operators.lookups import language_keys, with_language_key
 from filmstrata.operators.nesting import unnest
-from filmstrata.operators.quality import repair, silver_rows, split, with_checks
+from filmstrata.operators.quality import repair, route, silver_rows, with_checks
 from filmstrata.operators.slicing import is_clustered
 from filmstrata.schema import DAY, FIELDS, KEY, LOADED, NEW, QUARANTINED, SILVER
 from filmstrata.session import materialize, run_together
@@ -30,21 +30,17 @@ def load_all(bronze: StoredTable, silver: StoredTable, batch_id: str) -> None:
     run_together(bronze.spark, silver.register, lambda: set_own_status(bronze, runtime_outcome()))
 
 
-def load_strictly(
-    lake: Lake, bronze: DataFrame, batch_id: str, rules: Sequence[Rule] = RULES
-) -> dict[str, StoredTable]:
+def load_strictly(lake: Lake, bronze: DataFrame, batch_id: str, rules: Sequence[Rule] = RULES) -> StoredTable:
     """Append the rows that pass every rule to a silver of its own, and each rule's failures, repaired, to a quarantine.
 
-    Returns these tables by destination: ``silver``, which is registered under that name, and ``<field>_quarantine``.
+    One write fills a folder per ``destination``; that of the passing rows is registered as table
+    ``silver``. Returns the folders together, as one table.
     """
-    rows = unnest(bronze)
-    parts = {f"{rule.field}_quarantine": repair(split(rows, [rule]).quarantined, [rule]) for rule in rules}
-    tables = {destination: lake.table(destination, SILVER) for destination in parts}
-    parts["silver"] = split(rows, rules).clean
-    tables["silver"] = lake.table("strict_silver", SILVER, name="silver")
-    run_together(lake.spark, *(partial(tables[name].append, parts[name], batch_id, clustered=True) for name in parts))
-    tables["silver"].register()
-    return tables
+    rows = route(unnest(bronze).select(*SILVER.names), "silver", rules)
+    path = lake.folder("strict")
+    routed = save_table(rows, path, "append", partition_column="destination", clustered=True, batch_id=batch_id)
+    lake.table("strict/destination=silver", SILVER, name="silver").register()
+    return routed
 
 
 def load_new_rows(bronze: StoredTable, silver: StoredTable) -> DataFrame:

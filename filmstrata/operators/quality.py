@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from filmstrata.functions.rules import CLEAN, RULES, UNKNOWN, Rule, fails_any, loadable, passes_all, verdict
 from filmstrata.operators.nesting import unnest
@@ -40,6 +41,22 @@ def repair(rows: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     return rows.withColumns({rule.field: rule.repaired() for rule in rules})
 
 
+def route(rows: DataFrame, clean: str, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Each row once per ``destination`` that it reaches, in one pass.
+
+    A row that passes all rules goes to ``clean``. For each rule that it fails, it goes to
+    ``<field>_quarantine`` with that one field repaired. A null may leave it without any destination.
+    """
+    quarantines = {f"{rule.field}_quarantine": rule for rule in rules}
+    reaches = {clean: passes_all(rules)} | {name: rule.fails() for name, rule in quarantines.items()}
+    destinations = F.array(*(F.when(condition, name) for name, condition in reaches.items()))
+    repairs = {
+        rule.field: F.when(F.col("destination") == name, rule.repaired()).otherwise(F.col(rule.field))
+        for name, rule in quarantines.items()
+    }
+    return rows.withColumn("destination", F.explode(destinations)).dropna(subset=["destination"]).withColumns(repairs)
+
+
 def clean_and_repaired(rows: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The union of the clean rows and the repaired ones, from one scan. Rows with a null to judge are left out."""
     return repair(rows.where(loadable(rules)), rules)

@@ -1,7 +1,6 @@
 """Loading silver from bronze, and mending a stored silver table."""
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +42,8 @@ WHERE movie.runtime IS NOT NULL
 
 def bronze_to_silver_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only rows that pass both rules, quarantine the others per rule, and show where each row went."""
-    tables = load_strictly(empty_lake(spark), read_table(spark, data_dir, "bronze_movies"), "all_of_bronze")
-    parts = (table.read().withColumn("destination", F.lit(name)) for name, table in tables.items())
-    return reduce(DataFrame.unionByName, parts).select(KEY, "destination", "id", "title", "runtime", "budget", DAY)
+    routed = load_strictly(empty_lake(spark), read_table(spark, data_dir, "bronze_movies"), "all_of_bronze")
+    return routed.read().select(KEY, "destination", "id", "title", "runtime", "budget", DAY)
 
 
 BRONZE_TO_SILVER_STRICT_SQL = """

@@ -100,7 +100,7 @@ def upsert(table: StoredTable, rows: DataFrame, key: str) -> None:
     touched = table.partitions_of(keys.join_onto(stored, [key], "left_semi"))
     if touched:
         kept = keys.join_onto(stored.where(table.within(touched)), [key], "left_anti")
-        replace_and_add(table, touched, kept, rows, clustered=keys.small)
+        replace_and_add(table, touched, kept, rows, clustered=keys.small or not table.partition_column)
     elif not keys.rows.isEmpty():
         table.append(rows)
 

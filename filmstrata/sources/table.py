@@ -30,6 +30,7 @@ class StoredTable:
 
     Writes first regroup the rows into files of even size per partition. Pass ``clustered=True`` to
     skip that shuffle if each task holds only a few partitions, as after reading a table like this one.
+    ``file_format`` is one that keeps all rows in plain files, such as ``parquet`` or ``orc``.
     """
 
     spark: SparkSession

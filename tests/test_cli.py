@@ -49,7 +49,7 @@ def test_every_report_runs_on_a_refreshed_lake(spark, refreshed, tmp_path, name)
     [
         ("quarantine-files", "file_quarantine"),
         ("load-tagged export monday", "tagged_bronze"),
-        ("load-strictly monday", "budget_quarantine"),
+        ("load-strictly monday", "strict/destination=budget_quarantine"),
         ("split-by-verdict", "by_verdict"),
         ("store-distinct", "distinct_silver"),
         ("store-language-keys", "keyed_silver"),

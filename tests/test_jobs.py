@@ -224,6 +224,14 @@ def test_a_repair_rewrites_only_the_faulty_day_and_only_once(used_lake, job, day
     assert data_files(table.path) == after
 
 
+def test_a_strict_load_appends_only_passing_rows_to_the_named_table_and_only_once(spark, lake):
+    for batch_id in ("monday", "monday", "tuesday"):
+        silver.load_strictly(lake, frame(spark, BRONZE_ROWS, BRONZE), batch_id)
+
+    passing = [silver_row(1, DRAMA), silver_row(5, movie(4), day=2)]
+    assert_same_rows(spark.table(lake.catalog_name("silver")), frame(spark, passing * 2, SILVER))
+
+
 def test_each_verdict_has_a_folder_with_all_fields(spark, lake):
     table = silver.store_by_verdict(frame(spark, BRONZE_ROWS, BRONZE), lake.folder("split"))
 
