@@ -56,7 +56,11 @@ def delivered_movies(deliveries: DataFrame) -> DataFrame:
 
 def extend_lookups(lake: Lake, deliveries: DataFrame, batch_id: str) -> None:
     """Add what a batch of deliveries brings to both lookups and the junction, without reading bronze."""
-    movies = delivered_movies(deliveries)
+    add_to_lookups(lake, delivered_movies(deliveries), batch_id)
+
+
+def add_to_lookups(lake: Lake, movies: DataFrame, batch_id: str) -> None:
+    """Add what a batch of flat ``movies`` brings to both lookups and the junction, changing no id."""
     run_together(
         lake.spark,
         lambda: extend_genres(lake.genres, movies),

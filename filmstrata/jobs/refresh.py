@@ -1,12 +1,12 @@
-"""The two ways to bring a whole lake up to date: from scratch, or by one more batch."""
+"""The ways to bring a whole lake up to date: from scratch, or by one more batch."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from filmstrata.jobs.bronze import Batch, append_batch
-from filmstrata.jobs.normalize import rebuild_lookups
-from filmstrata.jobs.status import store_duplicate_marks
+from filmstrata.jobs.normalize import add_to_lookups, rebuild_lookups
+from filmstrata.jobs.status import store_duplicate_marks, store_related_duplicate_marks
 from filmstrata.lake import Lake
 from filmstrata.operators.duplicates import mark_duplicates
 from filmstrata.operators.lineage import stamp
@@ -49,11 +49,33 @@ def refresh_with_batch(lake: Lake, records: DataFrame, batch_id: str, run_time:
     lake.create_database()
     batch = append_batch(lake.bronze, records, batch_id, run_time)
     bronze = lake.bronze.read()
+    run_together(
+        lake.spark,
+        lambda: _append_to_silver(lake, bronze.where(batch.holds_row()), batch_id),
+        lambda: rebuild_lookups(lake, unnest(bronze)),
+    )
+    store_duplicate_marks(lake.bronze)
+    return batch
 
-    def append_silver() -> None:
-        lake.silver.append(silver_rows(bronze.where(batch.holds_row())), batch_id, clustered=True)
-        lake.silver.register()
 
-    run_together(lake.spark, append_silver, lambda: rebuild_lookups(lake, unnest(bronze)))
-    store_duplicate_marks(lake.bronze)
+def extend_with_batch(lake: Lake, records: DataFrame, batch_id: str, run_time: datetime | None = None) -> Batch:
+    """As ``refresh_with_batch``, but trusting what is stored, so that no table is rebuilt.
+
+    The lookups and the junction gain the batch's rows and keep their ids, and only movies that
+    are in the batch are marked again. Whatever was wrong or missing for other movies stays so.
+    """
+    lake.create_database()
+    batch = append_batch(lake.bronze, records, batch_id, run_time)
+    added = lake.bronze.read().where(batch.holds_row())
+    run_together(
+        lake.spark,
+        lambda: _append_to_silver(lake, added, batch_id),
+        lambda: add_to_lookups(lake, unnest(added), batch_id),
+    )
+    store_related_duplicate_marks(lake.bronze, batch.holds_row())
     return batch
+
+
+def _append_to_silver(lake: Lake, added: DataFrame, batch_id: str) -> None:
+    lake.silver.append(silver_rows(added), batch_id, clustered=True)
+    lake.silver.register()

@@ -50,8 +50,9 @@ def load_new_rows(bronze: StoredTable, silver: StoredTable) -> DataFrame:
     new row's key, the ``action`` taken and, if it was appended, its runtime and budget in silver.
     """
     pending = with_status(bronze.read(), NEW)
-    present = measure(pending.select(KEY).join(silver.read().select(KEY).distinct(), KEY, "left_semi"))
-    flagged = unnest(pending).join(present.hinted().withColumn("present", F.lit(True)), KEY, "left")
+    in_both = pending.select(KEY).join(silver.read().select(KEY).distinct(), KEY, "left_semi")
+    present = measure(in_both.withColumn("present", F.lit(True)), KEY)
+    flagged = present.join_onto(unnest(pending), [KEY])
     action = F.when(F.col("present"), "already_loaded").when(loadable(), "appended").otherwise("skipped")
     rows = repair(flagged).withColumn("action", action)
     appended = F.col("action") == "appended"

@@ -55,15 +55,20 @@ def store_duplicate_marks(bronze: StoredTable) -> None:
 
 
 def store_recent_duplicate_marks(bronze: StoredTable, first_day: date) -> None:
-    """Mark the rows, of whatever age, of the movie ids that came in on or after ``first_day``. Null is an id too.
+    """Bring up to date the marks that the rows ingested on or after ``first_day`` bear on."""
+    store_related_duplicate_marks(bronze, F.col(DAY) >= first_day)
 
-    Equal records have equal ids, so these are all the marks that the recent rows can have made
+
+def store_related_duplicate_marks(bronze: StoredTable, added: Column) -> None:
+    """Mark the rows, of whatever age, that share their movie id with an ``added`` row. Null is an id too.
+
+    Equal records have equal ids, so these are all the marks that the added rows can have made
     wrong. If the ids are few enough to broadcast, no other record is hashed or shuffled.
     """
 
     def marked(stored: DataFrame) -> DataFrame:
         rows = unnest(stored)
-        ids = measure(rows.where(F.col(DAY) >= first_day).select("id").distinct())
+        ids = measure(rows.where(added).select("id").distinct(), "id")
         if ids.small:
             return mark_duplicates(ids.join_onto(rows, ["id"], "left_semi", null_safe=True))
         keys = ids.join_onto(rows.select(KEY, "id"), ["id"], "left_semi", null_safe=True)

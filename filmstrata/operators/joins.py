@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from filmstrata.operators.bitmaps import bitmap_join, fits_as_bitmaps
 from filmstrata.operators.sizing import broadcast_limit, fits_broadcast, shuffle_partitions
 from filmstrata.operators.slicing import slice_count
 from filmstrata.schema import struct_of
@@ -25,14 +26,14 @@ _MAX_MAP_ENTRIES = 500
 
 @dataclass(frozen=True)
 class JoinSide:
-    """Rows that are cheap to read again, and whether they are known to be small enough to broadcast."""
+    """Rows that are cheap to read again, and whether they are known to be small enough to broadcast.
+
+    With ``as_bitmaps`` they are that small only as bitmaps of the key that they were measured by.
+    """
 
     rows: DataFrame
     small: bool
-
-    def hinted(self) -> DataFrame:
-        """The rows, marked for a broadcast join if they are small and for a shuffle join otherwise."""
-        return self.rows.hint("broadcast" if self.small else "merge")
+    as_bitmaps: bool = False
 
     def renamed(self, *columns: str) -> "JoinSide":
         """The same rows under other column names."""
@@ -41,19 +42,28 @@ class JoinSide:
     def where(self, condition: Column) -> "JoinSide":
         """Some of the rows, which may be small although all of them are not."""
         rows = self.rows.where(condition)
-        return JoinSide(rows, self.small or fits_broadcast(rows))
+        return replace(self, rows=rows, small=self.small or fits_broadcast(rows))
 
     def join_onto(self, rows: DataFrame, on: Sequence[str], how: str = "left", null_safe: bool = False) -> DataFrame:
         """``lookup_join`` with this side as the lookup."""
+        if self.as_bitmaps:
+            [key] = on
+            return bitmap_join(rows, self.rows, key, how, null_safe)
         if self.small:
-            return equi_join(rows, self.hinted(), on, how, null_safe)
+            return equi_join(rows, F.broadcast(self.rows), on, how, null_safe)
         return salted_join(rows, self.rows, on, how, null_safe)
 
 
-def measure(rows: DataFrame) -> JoinSide:
-    """Materialize the rows and find out whether they may be broadcast."""
+def measure(rows: DataFrame, unique_key: str | None = None) -> JoinSide:
+    """Materialize the rows and find out whether they may be broadcast.
+
+    Rows that will be joined on a ``unique_key`` alone get a second chance, as bitmaps of that key.
+    """
     stored = materialize(rows)
-    return JoinSide(stored, fits_broadcast(stored))
+    if fits_broadcast(stored):
+        return JoinSide(stored, small=True)
+    packs = unique_key is not None and fits_as_bitmaps(stored, unique_key)
+    return JoinSide(stored, small=packs, as_bitmaps=packs)
 
 
 def equi_join(

@@ -27,10 +27,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, measured uncompressed, stay within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(rows: DataFrame, extra_bytes: int = 0) -> bool:
+    """Whether the rows, uncompressed and each ``extra_bytes`` larger, stay within the broadcast limit."""
     limit = broadcast_limit(rows.sparkSession)
-    return limit >= 0 and (rows.agg(F.sum(row_bytes(rows.schema))).first()[0] or 0) <= limit
+    return limit >= 0 and (rows.agg(F.sum(row_bytes(rows.schema) + extra_bytes)).first()[0] or 0) <= limit
 
 
 def row_bytes(schema: StructType) -> Column:

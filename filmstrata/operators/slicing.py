@@ -17,6 +17,9 @@ _FEWEST_SLICES = 8
 # A write may make this many times the fewest files possible before a shuffle is worth its cost.
 _FILE_ALLOWANCE = 4
 
+# Spark lines files up by size, so tasks are uneven. With several for each core, the cores still end together.
+_TASKS_PER_CORE = 4
+
 
 def even_slices(rows: DataFrame, order_by: Sequence[str | Column], count: int | None = None) -> DataFrame:
     """Range-partition the rows: everything in one partition sorts before everything in the next.
@@ -35,6 +38,16 @@ def slice_count(rows: DataFrame) -> int:
     return min(max(_FEWEST_SLICES, for_all_cores, size // _LARGEST_SLICE), shuffle_partitions(spark))
 
 
+def pack_small_files(scan: DataFrame) -> DataFrame:
+    """Read files with a number of tasks that suits their bytes, without a shuffle.
+
+    By default Spark counts every file as 4 MB larger than it is, so a task gets at most 32. If they
+    hold a few records each, starting the task costs more than reading them.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.coalesce(max(_TASKS_PER_CORE * cores, estimated_bytes(scan) // _SMALLEST_SLICE))
+
+
 def is_clustered(scan: DataFrame, column: str) -> bool:
     """Whether rows can be written by ``column`` as they lie: by many tasks, each of which holds few of its values.
 

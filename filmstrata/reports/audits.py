@@ -58,7 +58,7 @@ def compare_deliveries(deliveries: DataFrame, bronze: DataFrame) -> DataFrame:
         lambda: materialize(
             elements.select("delivery_id", "record_pos", movie_id, record_digest().alias("record")).distinct()
         ),
-        lambda: measure(explode_list(deliveries, F.col(RECORD)["id"], "id").distinct()),
+        lambda: measure(explode_list(deliveries, F.col(RECORD)["id"], "id").distinct(), "id"),
     )
     stored = bronze.select(RECORD, movie_id).where(F.col(RECORD).isNotNull())
     if delivered_ids.small:

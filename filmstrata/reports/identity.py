@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType
 from filmstrata.functions.records import digest, is_blank, plain_text, record_digest
 from filmstrata.operators.components import connected_components
 from filmstrata.operators.duplicates import record_groups
-from filmstrata.operators.joins import lookup_join
+from filmstrata.operators.joins import lookup_join, measure
 from filmstrata.operators.nesting import unnest
 from filmstrata.operators.runs import collapse_runs
 from filmstrata.schema import FIELD_TYPES, FIELDS, KEY, RECORD
@@ -49,8 +49,8 @@ def id_conflicts(bronze: DataFrame) -> DataFrame:
 
     # Most ids occur once. Finding the others reads one column and spares most records two shuffles.
     rows = bronze.select(F.col(RECORD)["id"].alias("id"), RECORD)
-    recurring = rows.groupBy("id").count().where(F.col("count") > 1).select("id")
-    records = unnest(record_groups(lookup_join(rows, recurring, ["id"], "left_semi")))
+    recurring = measure(rows.groupBy("id").count().where(F.col("count") > 1).select("id"), "id")
+    records = unnest(record_groups(recurring.join_onto(rows, ["id"], "left_semi")))
     differing = F.concat_ws(",", *(F.when(varies(name), name) for name in FIELDS if name != "id"))
     ids = records.groupBy("id").agg(
         F.sum("copies").alias("row_count"), F.count("*").alias("record_count"), differing.alias("differing_fields")

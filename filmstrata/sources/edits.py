@@ -2,7 +2,7 @@
 
 Each first works out from a few columns which rows change, and then rewrites only the partitions
 that hold such a row. If nothing changes, nothing is written. Whole rows are shuffled only when the
-changes are too many to broadcast.
+changes are too many to broadcast, even as bitmaps of their keys.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +12,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.operators.bitmaps import bitmap_join, fits_as_bitmaps
 from filmstrata.operators.joins import clustered_join, equi_join, measure
 from filmstrata.operators.merge import AMBIGUOUS_SOURCE, merge_update
 from filmstrata.operators.sizing import broadcast_limit, row_bytes
@@ -54,9 +55,11 @@ def update_by_key(table: StoredTable, key: str, columns: Sequence[str], revise:
     if not sizes:
         return
     touched = list(sizes)
-    rows = stored.where(table.within(touched))
+    rows, by_key = stored.where(table.within(touched)), changes.select(key, "_new")
     if sum(sizes.values()) <= broadcast_limit(table.spark):
-        paired = rows.join(F.broadcast(changes.select(key, "_new")), key, "left")
+        paired = rows.join(F.broadcast(by_key), key, "left")
+    elif fits_as_bitmaps(by_key, key):
+        paired = bitmap_join(rows, by_key, key)
     elif table.partition_column:
         paired = clustered_join(rows, changes, key, table.partition_column)
     else:
@@ -96,7 +99,7 @@ def upsert(table: StoredTable, rows: DataFrame, key: str) -> None:
     """
     rows = rows.select(*table.schema.names)
     stored = table.read()
-    keys = measure(rows.select(key).distinct())
+    keys = measure(rows.select(key).distinct(), key)
     touched = table.partitions_of(keys.join_onto(stored, [key], "left_semi"))
     if touched:
         kept = keys.join_onto(stored.where(table.within(touched)), [key], "left_anti")

@@ -9,6 +9,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmstrata.operators.slicing import pack_small_files
 from filmstrata.sources.filesystem import FileSystem
 
 
@@ -27,6 +28,11 @@ def file_name_of(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per non-empty file of a folder: ``path``, ``modificationTime``, ``length`` and ``content``."""
+    return pack_small_files(spark.read.format("binaryFile").load(folder))
+
+
 def land_uploads(uploads: DataFrame, raw_folder: str) -> int:
     """Land a table of uploads (``file_id``, ``body``) and return how many there were."""
     name = raw_file_name(F.col("file_id")).alias("file_name")
@@ -35,7 +41,7 @@ def land_uploads(uploads: DataFrame, raw_folder: str) -> int:
 
 def land_folder(spark: SparkSession, upload_folder: str, raw_folder: str, prefix: str = "") -> int:
     """Copy the files of a folder, with ``prefix`` before their names. Spark does not see empty ones, so they stay."""
-    files = spark.read.format("binaryFile").load(upload_folder)
+    files = read_whole_files(spark, upload_folder)
     name = F.concat(F.lit(prefix), file_name_of(F.col("path")))
     return land_files(files.select(name.alias("file_name"), "content"), raw_folder)
 

@@ -10,14 +10,14 @@ from filmstrata.functions.documents import as_object, parse_loosely, record_text
 from filmstrata.operators.nesting import explode_list
 from filmstrata.schema import DECLARED_RECORD, RECORD
 from filmstrata.sources.inference import infer_record_type, inferred_record, stored_names
-from filmstrata.sources.landing import file_name_of, raw_file_id, raw_file_name
+from filmstrata.sources.landing import file_name_of, raw_file_id, raw_file_name, read_whole_files
 
 _WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_documents(spark: SparkSession, raw_folder: str) -> DataFrame:
     """One row per non-empty file: ``file_id``, ``file_name``, ``uploaded_at`` (its change time) and ``body``."""
-    return _as_documents(spark.read.format("binaryFile").load(raw_folder))
+    return _as_documents(read_whole_files(spark, raw_folder))
 
 
 def upload_documents(uploads: DataFrame) -> DataFrame:

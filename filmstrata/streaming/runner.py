@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from filmstrata.session import changed_settings, unchosen
+from filmstrata.session import SMALL_FILE_SETTINGS, changed_settings, unchosen
 from filmstrata.sources.raw import file_stream_options
 
 _LOG = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ def run_available(
 
     spark = stream.sparkSession
     writer = stream.writeStream.foreachBatch(store_batch).outputMode(output_mode)
-    defaults = {**_STATE_ON_DISK, _LISTING_TASKS: spark.sparkContext.defaultParallelism}
+    defaults = {**_STATE_ON_DISK, **SMALL_FILE_SETTINGS, _LISTING_TASKS: spark.sparkContext.defaultParallelism}
     with changed_settings(spark, unchosen(spark, defaults)):
         with changed_settings(spark, {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}):
             query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
