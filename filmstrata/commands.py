@@ -21,6 +21,7 @@ from filmstrata.reports import audits, catalog, identity, lookups, quality, raw_
 from filmstrata.schema import BRONZE, DAY, DELIVERIES, MOVIE, STATUS_REQUESTS, UPLOADS
 from filmstrata.sources import landing
 from filmstrata.sources.raw import read_raw, stream_documents
+from filmstrata.sources.salvage import salvaged_records
 from filmstrata.streaming.deliveries import genre_usage, keep_totals, quality_per_period
 from filmstrata.streaming.duplicates import MARKS, mark_arriving_rows
 from filmstrata.streaming.loads import load_arriving_files, load_arriving_rows
@@ -30,6 +31,7 @@ from filmstrata.streaming.status import STATUS_LOG, merge_arriving_requests
 REPORTS: dict[str, Callable[[Lake], DataFrame]] = {
     "stage-counts": quality.stage_counts,
     "file-checks": lambda lake: raw_files.check_documents(lake.documents()).drop("body"),
+    "salvaged-records": lambda lake: salvaged_records(lake.documents()),
     "observed-schema": lambda lake: raw_files.observed_schema(lake.documents()),
     "schema-drift": lambda lake: raw_files.schema_drift(lake.documents()),
     "status-counts": lambda lake: quality.status_counts(lake.bronze.read()),
@@ -62,6 +64,7 @@ Count = Annotated[int, {"type": int, "help": "default: %(default)s"}]
 Day = Annotated[date | None, {"type": date.fromisoformat, "help": "an ingest day, such as 2024-03-19"}]
 Days = Annotated[list[date], {"type": date.fromisoformat, "nargs": "+", "help": "ingest days, such as 2024-03-19"}]
 Deliveries = Annotated[str, {"help": "a Parquet table of delivery_id, sent_at and movie"}]
+Extend = Annotated[bool, {"action": "store_true", "help": "rebuild no lookup, and mark only the batch's movies"}]
 Flag = Annotated[bool, {"action": "store_true"}]
 JsonFolder = Annotated[str, {"help": "a folder of JSON files"}]
 NewFolder = Annotated[str | None, {"help": "a folder that does not exist yet"}]
@@ -95,15 +98,21 @@ def rebuild(lake: Lake, run_time: RunTime = None) -> None:
     refresh.refresh_from_raw(lake, run_time)
 
 
-def add_folder(lake: Lake, folder: JsonFolder, batch_id: BatchId, run_time: RunTime = None) -> None:
+def add_folder(
+    lake: Lake, folder: JsonFolder, batch_id: BatchId, run_time: RunTime = None, extend: Extend = False
+) -> None:
     """Take a folder of JSON files through all five tables as one more batch, and keep them in the raw folder."""
     landing.land_folder(lake.spark, folder, lake.raw_folder, prefix=f"batch_{quote(batch_id, safe='')}_")
-    print(refresh.refresh_with_batch(lake, read_raw(lake.spark, folder), batch_id, run_time))
+    add_batch = refresh.extend_with_batch if extend else refresh.refresh_with_batch
+    print(add_batch(lake, read_raw(lake.spark, folder), batch_id, run_time))
 
 
-def add_deliveries(lake: Lake, table: Deliveries, batch_id: BatchId, run_time: RunTime = None) -> None:
+def add_deliveries(
+    lake: Lake, table: Deliveries, batch_id: BatchId, run_time: RunTime = None, extend: Extend = False
+) -> None:
     """Take the records in a table of deliveries through all five tables, as one more batch."""
-    print(refresh.refresh_with_batch(lake, explode_list(_deliveries(lake, table)), batch_id, run_time))
+    add_batch = refresh.extend_with_batch if extend else refresh.refresh_with_batch
+    print(add_batch(lake, explode_list(_deliveries(lake, table)), batch_id, run_time))
 
 
 def backfill(lake: Lake, table: Deliveries) -> None:

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmstrata.functions.records import flat_fields
 from filmstrata.jobs.uploads import FILE_QUARANTINE, quarantine_bad_files
+from filmstrata.operators.nesting import unnest
 from filmstrata.plans.snapshot import empty_lake, lake_with_uploads, read_table
 from filmstrata.plans.sql_parts import RAW_ELEMENTS, RAW_RECORDS, utc
 from filmstrata.reports.raw_files import observed_schema, raw_inventory, schema_drift
 from filmstrata.schema import DECLARED_RECORD
 from filmstrata.sources.raw import upload_documents
+from filmstrata.sources.salvage import salvaged_records
 
 
 def land_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +46,11 @@ GROUP BY ALL
 """
 
 
+def raw_file_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete records in uploads that were cut off, which a load loses together with their file."""
+    return unnest(salvaged_records(_documents(spark, data_dir))).select("file_id", "record_pos", *flat_fields())
+
+
 def raw_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value kinds that the uploaded records really have, set against the declared schema."""
     return observed_schema(_documents(spark, data_dir))

@@ -1,11 +1,13 @@
 """Whole runs, from uploads or deliveries to all five tables."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmstrata.jobs.refresh import refresh_from_raw, refresh_with_batch
+from filmstrata.jobs.bronze import Batch
+from filmstrata.jobs.refresh import extend_with_batch, refresh_from_raw, refresh_with_batch
 from filmstrata.operators.lookups import language_keys, with_language_key
 from filmstrata.operators.nesting import explode_list, unnest
 from filmstrata.plans.snapshot import DEFAULT_RUN_TIME, lake_with_copy, lake_with_uploads, read_table
@@ -63,9 +65,48 @@ UNION ALL SELECT 'language', count(*) FROM (SELECT DISTINCT movie.originallangua
 
 def incremental_refresh(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Take the deliveries through the stored tables, and show each bronze row with what silver gained for it."""
+    return _after_deliveries(spark, data_dir, refresh_with_batch, run_time)
+
+
+_BRONZE_AFTER_DELIVERIES = f"""bronze AS (
+    SELECT surrogatekey, movie, status, false AS appended FROM bronze_movies
+    UNION ALL
+    SELECT (SELECT coalesce(max(surrogatekey), 0) FROM bronze_movies) + row_number() OVER (ORDER BY {RECORD_ORDER}),
+           movie, 'new', true
+    FROM (SELECT unnest(movie) AS movie FROM movie_deliveries)
+)"""
+
+_ADDED_TO_SILVER = f"""CASE WHEN appended AND {LOADABLE} THEN abs(movie.runtime) END AS silver_runtime,
+       CASE WHEN appended AND {LOADABLE} THEN {floored()} END AS silver_budget"""
+
+INCREMENTAL_REFRESH_SQL = f"""
+WITH {_BRONZE_AFTER_DELIVERIES}
+SELECT surrogatekey, movie.id, appended, {_ADDED_TO_SILVER},
+       CASE WHEN movie IS NULL THEN status ELSE {DUPLICATE_MARK} END AS status
+FROM bronze
+"""
+
+
+def incremental_extend(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Add the deliveries to all five tables without rebuilding any, marking only the movies delivered."""
+    return _after_deliveries(spark, data_dir, extend_with_batch, run_time)
+
+
+INCREMENTAL_EXTEND_SQL = f"""
+WITH {_BRONZE_AFTER_DELIVERIES}
+SELECT surrogatekey, movie.id, appended, {_ADDED_TO_SILVER},
+       CASE WHEN movie IS NOT NULL AND bool_or(appended) OVER (PARTITION BY movie.id) THEN {DUPLICATE_MARK}
+            ELSE status END AS status
+FROM bronze
+"""
+
+
+def _after_deliveries(
+    spark: SparkSession, data_dir: str, add_batch: Callable[..., Batch], run_time: datetime
+) -> DataFrame:
     lake = lake_with_copy(spark, data_dir, "bronze_movies", "silver_movies")
     records = explode_list(read_table(spark, data_dir, "movie_deliveries"))
-    batch = refresh_with_batch(lake, records, "deliveries", run_time)
+    batch = add_batch(lake, records, "deliveries", run_time)
 
     def with_batch_keys(silver: DataFrame) -> DataFrame:
         values = (F.col(name).alias(f"silver_{name}") for name in ("runtime", "budget"))
@@ -75,19 +116,3 @@ def incremental_refresh(spark: SparkSession, data_dir: str, run_time: datetime =
     added = with_batch_keys(lake.silver.read()).exceptAll(with_batch_keys(read_table(spark, data_dir, "silver_movies")))
     bronze = unnest(lake.bronze.read()).select(KEY, "id", batch.holds_row().alias("appended"), "status")
     return bronze.join(added, KEY, "left").select(KEY, "id", "appended", "silver_runtime", "silver_budget", "status")
-
-
-INCREMENTAL_REFRESH_SQL = f"""
-WITH bronze AS (
-    SELECT surrogatekey, movie, status, false AS appended FROM bronze_movies
-    UNION ALL
-    SELECT (SELECT coalesce(max(surrogatekey), 0) FROM bronze_movies) + row_number() OVER (ORDER BY {RECORD_ORDER}),
-           movie, 'new', true
-    FROM (SELECT unnest(movie) AS movie FROM movie_deliveries)
-)
-SELECT surrogatekey, movie.id, appended,
-       CASE WHEN appended AND {LOADABLE} THEN abs(movie.runtime) END AS silver_runtime,
-       CASE WHEN appended AND {LOADABLE} THEN {floored()} END AS silver_budget,
-       CASE WHEN movie IS NULL THEN status ELSE {DUPLICATE_MARK} END AS status
-FROM bronze
-"""

@@ -115,6 +115,13 @@ def test_added_folders_outlast_a_rebuild_and_are_not_followed_as_well(lake, tmp_
         run(lake, "follow-files")
 
 
+def test_an_empty_lake_can_be_extended(lake, small_snapshot):
+    run(lake, "add-deliveries", f"{small_snapshot}/movie_deliveries.parquet", "monday", "--extend")
+
+    assert all(rows_in(lake, folder) for folder in ("bronze", "silver", "genres", "movie_genres", "languages"))
+    assert REPORTS["reconcile"](lake).isEmpty()
+
+
 def test_a_missing_lake_and_a_reversed_range_of_days_are_refused(lake):
     with pytest.raises(SystemExit, match="no lake"):
         run(lake, "report", "daily-quality")

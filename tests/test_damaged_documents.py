@@ -9,6 +9,7 @@ from filmstrata.operators.nesting import unnest
 from filmstrata.reports.raw_files import check_documents
 from filmstrata.schema import UPLOADS
 from filmstrata.sources.raw import declared_records, upload_documents
+from filmstrata.sources.salvage import salvaged_records
 from tests.compare import rows_of
 from tests.rows import frame, upload
 
@@ -74,3 +75,28 @@ def test_what_can_still_be_read_is_read_right(documents):
         for file_id, body in enumerate(BODIES)
         for place, record in enumerate(read_by_hand(body)[1], 1)
     ]
+
+
+def salvaged(spark, bodies):
+    documents = upload_documents(frame(spark, [upload(*numbered) for numbered in enumerate(bodies)], UPLOADS))
+    records = unnest(salvaged_records(documents)).withColumn("genre_ids", F.col("genres.id"))
+    return rows_of(records.select("file_id", "record_pos", "id", "runtime", "budget", "title", "genre_ids"))
+
+
+@pytest.mark.parametrize("space", ["", " ", "\r\n\t"])
+def test_a_cut_at_any_place_leaves_exactly_the_records_that_end_before_it(spark, space):
+    body = SOUND.replace(" ", space)
+    texts = [json.dumps(record).replace(" ", space) for record in RECORDS]
+
+    assert salvaged(spark, [body[:cut] for cut in range(len(body))]) == [
+        (cut, place, *fields_by_hand(record))
+        for cut in range(len(body))
+        for place, (record, text) in enumerate(zip(RECORDS, texts), 1)
+        if record is not None and text in body[:cut]
+    ]
+
+
+def test_nothing_is_salvaged_from_a_sound_document_or_one_with_a_stray_bracket(spark):
+    strays = [SOUND[:place] + token + SOUND[place:] for place in range(len(SOUND) + 1) for token in "}]"]
+
+    assert salvaged(spark, [SOUND, "<html>", "[" * 100_000, *strays]) == []

@@ -1,5 +1,6 @@
 """What the batch jobs leave in storage, also when they are stopped and run again."""
 
+from collections import Counter
 from datetime import date
 from itertools import count
 from pathlib import Path
@@ -62,6 +63,10 @@ def add_batch(lake):
     return refresh.refresh_with_batch(lake, explode_list(frame(lake.spark, DELIVERED, DELIVERIES)), "monday", at(9))
 
 
+def extend_by_batch(lake):
+    return refresh.extend_with_batch(lake, explode_list(frame(lake.spark, DELIVERED, DELIVERIES)), "monday", at(9))
+
+
 def merge_requests(lake):
     requests = frame(lake.spark, [request(1, 4, "loaded", day=2), request(2, 4, "duplicated")], STATUS_REQUESTS)
     status.merge_statuses(lake.bronze, status.winning_requests(requests))
@@ -80,6 +85,7 @@ def used_lake(spark, new_lake):
 
 JOBS = {
     "refresh_with_batch": add_batch,
+    "extend_with_batch": extend_by_batch,
     "load_all": lambda lake: silver.load_all(lake.bronze, lake.silver, "monday"),
     "load_new_rows": lambda lake: silver.load_new_rows(lake.bronze, lake.silver),
     "release_quarantine": lambda lake: silver.release_quarantine(lake.bronze, lake.silver),
@@ -123,6 +129,23 @@ def test_a_batch_reaches_all_five_registered_tables_and_leaves_old_silver_files_
     assert silver_files < data_files(lake.silver.path)
 
 
+def test_extending_a_sound_lake_equals_refreshing_it_but_keeps_all_ids(spark, new_lake):
+    refreshed, extended = new_lake(), new_lake()
+    earlier = [bronze_row(1, DRAMA), bronze_row(2, movie(9, genres=genres((3, "Noir")), originallanguage="fr"))]
+    for lake in (refreshed, extended):
+        refresh.refresh_with_batch(lake, frame(spark, earlier, BRONZE).select("movie"), "sunday", at(8))
+    numbered_before = content_of(extended)[3:]
+
+    add_batch(refreshed)
+    extend_by_batch(extended)
+
+    actual, expected = content_of(extended), content_of(refreshed)
+    assert actual[:3] == expected[:3]
+    for before, after, rebuilt in zip(numbered_before, actual[3:], expected[3:], strict=True):
+        assert after[: len(before)] == before
+        assert Counter(row[1:] for row in after) == Counter(row[1:] for row in rebuilt)
+
+
 def test_appending_a_batch_rewrites_nothing_and_a_retry_keeps_its_first_day(spark, used_lake):
     lake = used_lake()
     files, records = data_files(lake.bronze.path), explode_list(frame(spark, DELIVERED, DELIVERIES))
