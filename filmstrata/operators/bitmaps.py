@@ -28,7 +28,8 @@ def bitmap_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left",
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Ask ``fits_as_bitmaps`` first.
     """
     bucket, position = F.bitmap_bucket_number(key), F.bitmap_bit_position(key)
-    ranges = lookup.groupBy(bucket.alias("_bucket"), *lookup.drop(key).columns)
+    # Without shuffling first, every task would send a nearly empty bitmap for every range. None can be hot.
+    ranges = lookup.withColumn("_bucket", bucket).repartition("_bucket").groupBy("_bucket", *lookup.drop(key).columns)
     bitmaps = ranges.agg(F.bitmap_construct_agg(position).alias("_bitmap"))
     same_range = bucket.eqNullSafe(F.col("_bucket")) if null_safe else bucket == F.col("_bucket")
     held = F.col(key).isNull() | _has_bit(F.col("_bitmap"), position.cast("int"))

@@ -17,10 +17,6 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Batches and passes repeat the same plans. Their code is compiled once only if it stays in the
-    # cache, and if the copy of the session that every stream makes has no class loader of its own.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
     # Noting the Python line of every column expression takes several calls into the JVM each time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -15,6 +15,7 @@ from filmstrata.operators.quality import silver_rows
 from filmstrata.plans.snapshot import lake_with_copy, read_table
 from filmstrata.reports import catalog, quality, sketches
 from filmstrata.schema import FIELDS
+from filmstrata.sources.raw import read_documents
 from filmstrata.streaming.deliveries import genre_usage, quality_per_period
 from tests.compare import physical_plan, scanned_fields, shuffle_count
 
@@ -96,6 +97,18 @@ def test_only_rows_in_order_count_as_clustered(spark, monkeypatch, day, tasks_pe
     assert slicing.is_clustered(rows.withColumn("day", F.expr(day)), "day") == clustered
 
 
+def test_small_files_do_not_get_a_task_each(spark, setting, tmp_path):
+    files = 40 * spark.sparkContext.defaultParallelism
+    for file_id in range(files):
+        (tmp_path / f"movie_{file_id}.json").write_text("{}")
+
+    with setting("spark.sql.files.openCostInBytes", "128m"):
+        tasks = read_documents(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()
+
+    assert sum(task["count"] for task in tasks) == files
+    assert 1 < len(tasks) <= files / 10
+
+
 def test_the_number_of_slices_grows_with_the_rows_up_to_the_limit_of_the_session(spark, setting):
     with setting("spark.sql.shuffle.partitions", "50000"):
         few, many, countless = (slicing.slice_count(spark.range(rows)) for rows in (10**3, 10**10, 10**15))
