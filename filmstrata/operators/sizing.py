@@ -30,7 +30,12 @@ def estimated_bytes(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame, extra_bytes: int = 0) -> bool:
     """Whether the rows, uncompressed and each ``extra_bytes`` larger, stay within the broadcast limit."""
     limit = broadcast_limit(rows.sparkSession)
-    return limit >= 0 and (rows.agg(F.sum(row_bytes(rows.schema) + extra_bytes)).first()[0] or 0) <= limit
+    return limit >= 0 and measured_bytes(rows, extra_bytes) <= limit
+
+
+def measured_bytes(rows: DataFrame, extra_bytes: int = 0) -> int:
+    """The size of all rows, uncompressed and each ``extra_bytes`` larger. Finding out reads them."""
+    return rows.agg(F.sum(row_bytes(rows.schema) + extra_bytes)).first()[0] or 0
 
 
 def row_bytes(schema: StructType) -> Column:

@@ -1,5 +1,8 @@
 """The few file operations that publishing a table needs, on whatever storage Spark is set up for."""
 
+from urllib.parse import quote
+
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +18,10 @@ class FileSystem:
         """The absolute form of a path, with its scheme."""
         return self._hadoop.makeQualified(self._path(path)).toString()
 
+    def for_tasks(self, path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+        """The same storage as Arrow reaches it, which Python tasks can use, and the path within it."""
+        return pyarrow.fs.FileSystem.from_uri(quote(self.qualified(path).replace("s3a://", "s3://", 1), safe=":/@"))
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
         return self._hadoop.exists(self._path(path))
@@ -41,10 +48,14 @@ class FileSystem:
             raise OSError(f"could not rename {source} to {target}")
 
     def write_text(self, path: str, text: str) -> None:
+        """Write a small new text file. An existing one is not overwritten."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Write a small new file. An existing one is not overwritten."""
         stream = self._hadoop.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

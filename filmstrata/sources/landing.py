@@ -2,10 +2,8 @@
 
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +56,7 @@ def land_files(files: DataFrame, raw_folder: str) -> int:
     location = hadoop.qualified(raw_folder)
     for suffix in ("", ".incoming", ".replaced"):
         hadoop.make_folder(location + suffix)
-    storage, folder = pyarrow.fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
+    storage, folder = hadoop.for_tasks(location)
 
     def land(name: str, content: bytes) -> None:
         if not name or "/" in name or name.startswith((".", "_")):
