@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 _SECONDS_PER_DAY = 86_400
 
-# The parts of an ISO 8601 date and time in extended form.
-_DATE = r"\d{4}-\d\d-\d\d"
-_MINUTES = rf"{_DATE}[T ]\d\d:\d\d"
-_SECONDS = rf"{_MINUTES}:\d\d(?:\.\d+)?"
-_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+# An ISO 8601 calendar date and time: as exports write it, and in any form, basic or extended, to any precision.
+_USUAL_FORM = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?\z"
+_ANY_TIME = r"(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(?:Z|([+-]\d\d(?::?\d\d)?))?"
+_ANY_FORM = rf"^(\d{{4}})(-?)(\d\d)\2(\d\d)(?:[T ]{_ANY_TIME})?\z"
 
 
 def days_between(first_day: date, last_day: date) -> list[date]:
@@ -32,12 +31,8 @@ def utc_year(instant: Column) -> Column:
 
 
 def iso_timestamp(text: Column) -> Column:
-    """Read ISO 8601 text, cut to microseconds. No zone means UTC; any other text gives null."""
-    with_zone = (
-        F.when(text.rlike(rf"^{_SECONDS}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"^{_SECONDS}{_ZONE}\z"), text)
-        .when(text.rlike(rf"^{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
-        .when(text.rlike(rf"^{_MINUTES}\z"), F.concat(text, F.lit(":00Z")))
-        .when(text.rlike(rf"^{_MINUTES}{_ZONE}\z"), F.regexp_replace(text, rf"^({_MINUTES})", "$1:00"))
-    )
-    return with_zone.try_cast("timestamp_ltz")
+    """Read an ISO 8601 calendar date and time, cut to microseconds. No zone means UTC; other text gives null."""
+    separated = F.regexp_replace(text, _ANY_FORM, "$1-$3-$4 $5:$6:$7.$80 UTC$9")
+    filled = F.regexp_replace(separated, "(?<=[ :])(?=[:.])", "00")
+    spelt_out = F.when(text.rlike(_USUAL_FORM), F.concat(text, F.lit("Z"))).when(text.rlike(_ANY_FORM), filled)
+    return spelt_out.try_cast("timestamp_ltz")
