@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, TimestampType
 
 from filmstrata.functions.dates import iso_timestamp
+from filmstrata.functions.kinds import ANY_JSON, holds_any_json, outline, parse_type, with_quotes
 from filmstrata.schema import struct_of
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The start of a text that begins as an object or a list does, be it with an escaped bracket.
+_LOOKALIKE = r'"(?:[{\[]|\\u00[57][bB])'
+
 
 def is_json(body: Column) -> Column:
     """Whether the text is exactly one valid JSON value."""
@@ -24,9 +28,13 @@ def is_json(body: Column) -> Column:
 
 
 def record_texts(body: Column, root_key: str) -> Column:
-    """The elements of the list under ``root_key``, as texts; null if the JSON is invalid or has no such list."""
-    document_type = struct_of(**{root_key: ArrayType(StringType())}, _seal=StringType())
-    return _read_whole(body, document_type, lambda seal: seal["_seal"])[0][root_key]
+    """The elements of the list under ``root_key``, as texts; null if the JSON is invalid or has no such list.
+
+    Only the text of an object starts with a brace.
+    """
+    document_type = struct_of(**{root_key: ArrayType(ANY_JSON)}, _seal=StringType())
+    document = _read_whole(body, parse_type(document_type), lambda seal: seal["_seal"])[0]
+    return _without_lookalikes(document, body, document_type)[root_key]
 
 
 def as_object(text: Column) -> Column:
@@ -36,7 +44,8 @@ def as_object(text: Column) -> Column:
 
 def parse_loosely(text: Column, declared: StructType | ArrayType) -> Column:
     """Parse JSON, leaving dates and list elements as text for ``typed_record``."""
-    return F.from_json(text, _loose_type(declared), STRICT_JSON)
+    loose = _loose_type(declared)
+    return _without_lookalikes(F.from_json(text, parse_type(loose), STRICT_JSON), text, loose)
 
 
 def typed_record(parsed: Column, declared: StructType) -> Column:
@@ -45,6 +54,14 @@ def typed_record(parsed: Column, declared: StructType) -> Column:
     return F.when(parsed.isNotNull(), F.struct(*fields))
 
 
+def _without_lookalikes(parsed: Column, text: Column, data_type: DataType) -> Column:
+    """Keep texts from passing for objects or lists. Only the rare JSON that has such a text is parsed again."""
+    if not holds_any_json(data_type):
+        return parsed
+    outlined = F.from_json(outline(text), parse_type(data_type), STRICT_JSON)
+    return F.when(text.rlike(_LOOKALIKE), with_quotes(parsed, outlined, data_type)).otherwise(parsed)
+
+
 def _read_whole(body: Column, value_type: DataType, checksum_in: Callable[[Column], Column]) -> Column:
     """Parse the list ``[body, seal]``, or give null if the body is anything but one value of ``value_type``.
 
@@ -72,7 +89,7 @@ def _loose_type(data_type: DataType) -> DataType:
     if isinstance(data_type, StructType):
         return StructType([StructField(field.name, _loose_type(field.dataType)) for field in data_type])
     if isinstance(data_type, ArrayType):
-        return ArrayType(StringType())
+        return ArrayType(ANY_JSON if isinstance(data_type.elementType, (StructType, ArrayType)) else StringType())
     return StringType() if isinstance(data_type, TimestampType) else data_type
 
 

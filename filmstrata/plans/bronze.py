@@ -1,9 +1,11 @@
 """Loading, numbering and registering bronze."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField
 
 from filmstrata.functions.records import flat_fields, has_record
 from filmstrata.jobs.bronze import append_batch, backfill_by_day, load_tagged, renumbering
@@ -17,10 +19,12 @@ from filmstrata.plans.sql_parts import (
     RECORD_ORDER,
     RUN_STAMP,
     flat_columns,
+    json_field,
     utc,
 )
 from filmstrata.reports.quality import status_counts
 from filmstrata.schema import DAY, KEY, NEW, RECORD
+from filmstrata.sources.inference import stored_number, stored_text
 from filmstrata.sources.raw import read_raw
 
 _LINEAGE = ("ingesttime", "status", DAY)
@@ -48,15 +52,15 @@ def raw_to_bronze_tagged(
     lake = lake_with_uploads(spark, data_dir)
     bronze, names = load_tagged(lake, lake.documents(), source_tag, "uploads", run_time)
 
-    def text_under(key: str) -> Column:
-        return (F.col(RECORD)[names[key]] if key in names else F.lit(None)).cast("string")
+    def under(key: str, read: Callable[[Column, StructField], Column]) -> Column:
+        return read(F.col(RECORD), bronze.schema[RECORD].dataType[names[key]]) if key in names else F.lit(None)
 
     return bronze.read().select(
         "resource",
         F.col(RECORD).isNotNull().alias("has_record"),
-        text_under("Title").alias("title"),
-        text_under("CreatedDate").alias("createddate"),
-        text_under("Rating").try_cast("double").alias("rating"),
+        under("Title", stored_text).cast("string").alias("title"),
+        under("CreatedDate", stored_text).cast("string").alias("createddate"),
+        under("Rating", stored_number).cast("double").alias("rating"),
         *_LINEAGE,
     )
 
@@ -64,7 +68,7 @@ def raw_to_bronze_tagged(
 RAW_TO_BRONZE_TAGGED_SQL = f"""
 WITH {RAW_ELEMENTS}
 SELECT 'movie_upload' AS resource, element IS NOT NULL AS has_record, element ->> 'Title' AS title,
-       element ->> 'CreatedDate' AS createddate, try_cast(element ->> 'Rating' AS DOUBLE) AS rating, {RUN_STAMP}
+       element ->> 'CreatedDate' AS createddate, {json_field("element", "Rating", DoubleType())} AS rating, {RUN_STAMP}
 FROM raw_elements
 """
 

@@ -9,7 +9,7 @@ from filmstrata.functions.documents import STRICT_JSON, as_object, is_json, reco
 from filmstrata.operators.joins import lookup_join
 from filmstrata.schema import DECLARED_RECORD, RECORD
 from filmstrata.session import materialize
-from filmstrata.sources.inference import key_types
+from filmstrata.sources.inference import key_kinds
 from filmstrata.sources.raw import raw_records, read_documents, upload_documents, with_typed_record
 
 CORRUPT = "corrupt"
@@ -69,16 +69,10 @@ def check_documents(documents: DataFrame) -> DataFrame:
 
 def observed_schema(documents: DataFrame, declared: StructType = DECLARED_RECORD) -> DataFrame:
     """Every key that a record has, the kind of its values, and whether the declared schema knows it."""
-    found = F.col("variant_type")
-    kind = (
-        F.when(found.isin("BIGINT", "BOOLEAN"), F.lower(found))
-        .when(found.rlike("^(DECIMAL|DOUBLE)"), "double")
-        .when(found.startswith("ARRAY<"), "array")
-        .when(found.startswith("OBJECT<"), "struct")
-        .otherwise("string")
-    )
+    kinds = F.col("kinds")
+    kind = F.when(F.size(kinds) == 1, kinds[0]).when(kinds == F.lit(["bigint", "double"]), "double").otherwise("string")
     is_declared = F.col("field_name").isin(declared.names)
-    keys = key_types(raw_records(documents))
+    keys = key_kinds(raw_records(documents))
     return keys.select("field_name", kind.alias("data_type"), is_declared.alias("declared"))
 
 

@@ -1,54 +1,109 @@
 """Finding the schema that raw records really have, and reading them with it.
 
 Spark's JSON reader refuses data in which two keys differ only in case, as ``Id`` and ``id`` do.
-Here the type of each key is found by an aggregation over all records, and such keys are stored
-under different names.
+Here such keys are stored under different names. The kinds of value are gathered one level of nesting
+at a time, as one row per key path and kind, so that no task holds more of the schema than its share.
 """
 
-import re
+from collections import defaultdict
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
-    DecimalType,
     DoubleType,
-    NullType,
+    LongType,
+    NumericType,
     StringType,
     StructField,
     StructType,
-    VariantType,
 )
 
 from filmstrata.functions.documents import STRICT_JSON
+from filmstrata.functions.kinds import ANY_JSON, holds_any_json, kind_of, outline, parse_type, with_quotes
+from filmstrata.session import materialize
 
-# More different keys than this are data, such as ids used as keys, and cannot be the columns of a table.
-MAX_FIELDS = 10_000
+_SCALAR_TYPES = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType(), "string": StringType()}
 
+# The metadata of a field whose values are of mixed kinds.
+_HOLDS_JSON = {"comment": "JSON"}
 
-def key_types(records: DataFrame) -> DataFrame:
-    """Per key in the JSON ``text`` of any record (``field_name``), the ``variant_type`` that fits all its values."""
-    members = F.explode(F.from_json("text", "map<string, variant>", STRICT_JSON))
-    values = records.select(members.alias("field_name", "value"))
-    return values.groupBy("field_name").agg(F.schema_of_variant_agg("value").alias("variant_type"))
+
+@dataclass
+class _Place:
+    """The kinds found at one key path, and the places below it: by key, or under ``None`` for list elements."""
+
+    kinds: set[str] = field(default_factory=set)
+    below: dict[str | None, "_Place"] = field(default_factory=lambda: defaultdict(_Place))
+
+    def data_type(self) -> DataType:
+        kinds = self.kinds - {"bigint"} if "double" in self.kinds else self.kinds
+        if len(kinds) > 1:
+            return ANY_JSON
+        [kind] = kinds or ["string"]
+        if kind == "struct":
+            # Parquet cannot store a struct without fields.
+            return self.struct_type() if self.below else ANY_JSON
+        return ArrayType(self.below[None].data_type()) if kind == "array" else _SCALAR_TYPES[kind]
+
+    def struct_type(self) -> StructType:
+        return StructType([StructField(key, self.below[key].data_type()) for key in sorted(self.below)])
+
+
+def key_kinds(records: DataFrame) -> DataFrame:
+    """Per key in the JSON ``text`` of any record (``field_name``), the ``kinds`` of its values other than null."""
+    members = records.select(F.explode(_members(outline(F.col("text")))).alias("field_name", "value"))
+    found = members.select("field_name", kind_of(F.col("value")).alias("kind")).distinct()
+    return found.groupBy("field_name").agg(F.sort_array(F.collect_list("kind")).alias("kinds"))
 
 
 def infer_record_type(records: DataFrame) -> StructType:
-    """A struct with a field for every key, sorted by name. Dates and values of mixed kinds are text."""
-    found = key_types(records).orderBy("field_name").limit(MAX_FIELDS + 1).collect()
-    if len(found) > MAX_FIELDS:
-        raise ValueError(f"the records have more than {MAX_FIELDS} different keys; read them with a declared schema")
-    types = {text: _storable(_parse_type(text)) for text in {row.variant_type for row in found}}
-    return StructType([StructField(row.field_name, types[row.variant_type]) for row in found])
+    """A struct with a field for every key, sorted by name. Dates are text, and mixed kinds ``ANY_JSON``."""
+    root = _Place()
+    level = records.select(F.array().cast("array<string>").alias("path"), outline(F.col("text")).alias("nested"))
+    while True:
+        level = materialize(_next_level(level))
+        found = level.select("path", "kind").distinct().collect()
+        for path, kind in found:
+            reduce(lambda place, key: place.below[key], path, root).kinds.update([kind] if kind else [])
+        if not any(kind in ("struct", "array") for _, kind in found):
+            return root.struct_type()
 
 
 def inferred_record(text: Column, record_type: StructType) -> Column:
-    """Parse a record with an inferred type, naming its fields as ``stored_names`` says."""
+    """Parse a record with an inferred type, naming its fields as ``stored_names`` says.
+
+    Values of mixed kinds are stored as their JSON, so a text keeps the quotes that tell it from a number.
+    """
     if not record_type.fields:
-        # Parquet cannot store a struct without fields.
         return F.when(text.isNotNull(), F.struct(F.lit(None).cast("string").alias("no_fields")))
-    return F.from_json(text, record_type, STRICT_JSON).cast(_renamed(record_type))
+    stored_type = _renamed(record_type)
+
+    def parsed(json: Column) -> Column:
+        return F.from_json(json, parse_type(record_type), STRICT_JSON).cast(parse_type(stored_type))
+
+    if holds_any_json(stored_type):
+        # Replacing a field drops its comment, which the cast brings back.
+        return with_quotes(parsed(text), parsed(outline(text)), stored_type).cast(parse_type(stored_type))
+    return parsed(text)
+
+
+def stored_text(record: Column, stored: StructField) -> Column:
+    """A field of an inferred record as text: a text as it was sent, and anything else as its JSON."""
+    value = record[stored.name]
+    if stored.metadata == _HOLDS_JSON:
+        return F.get(_elements(F.concat(F.lit("["), value, F.lit("]"))), 0)
+    return F.to_json(value) if isinstance(stored.dataType, (ArrayType, StructType)) else value.cast("string")
+
+
+def stored_number(record: Column, stored: StructField) -> Column:
+    """A field of an inferred record where a number was sent, and null where anything else was, digits in quotes too."""
+    may_be_number = stored.metadata == _HOLDS_JSON or isinstance(stored.dataType, NumericType)
+    return (record[stored.name] if may_be_number else F.lit(None)).try_cast("double")
 
 
 def stored_names(record_type: StructType) -> dict[str, str]:
@@ -66,25 +121,37 @@ def stored_names(record_type: StructType) -> dict[str, str]:
     return names
 
 
-def _parse_type(variant_type: str) -> DataType:
-    """Variant types are spelt like SQL types, but for OBJECT in place of STRUCT outside quoted names."""
-    return DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", variant_type))
+def _next_level(level: DataFrame) -> DataFrame:
+    """What the ``nested`` objects and lists hold: each ``path`` and ``kind``, with those that nest further."""
+    nested, value = F.col("nested"), F.col("value")
+    no_key = F.lit(None).cast("string").alias("key")
+    elements = F.transform(_elements(nested), lambda element: F.struct(no_key, element.alias("value")))
+    members = F.when(nested.startswith("{"), F.map_entries(_members(nested))).otherwise(elements)
+    inside = level.select("path", F.inline(members)).select(
+        F.concat("path", F.array("key")).alias("path"),
+        kind_of(value).alias("kind"),
+        F.when(value.startswith("{") | value.startswith("["), value).alias("nested"),
+    )
+    return inside.distinct()
 
 
-def _storable(data_type: DataType) -> DataType:
-    if isinstance(data_type, ArrayType):
-        return ArrayType(_storable(data_type.elementType))
-    if isinstance(data_type, StructType) and data_type.fields:
-        return StructType([StructField(field.name, _storable(field.dataType)) for field in data_type])
-    if isinstance(data_type, (StructType, NullType, VariantType)):
-        return StringType()
-    return DoubleType() if isinstance(data_type, DecimalType) else data_type
+def _members(json: Column) -> Column:
+    """Any value can be read as a string, so this fails on no object, even one that repeats a key."""
+    return F.from_json(json, "map<string, string>", STRICT_JSON)
+
+
+def _elements(json: Column) -> Column:
+    return F.from_json(json, "array<string>", STRICT_JSON)
 
 
 def _renamed(data_type: DataType) -> DataType:
     if isinstance(data_type, ArrayType):
         return ArrayType(_renamed(data_type.elementType))
-    if isinstance(data_type, StructType):
-        names = stored_names(data_type)
-        return StructType([StructField(names[field.name], _renamed(field.dataType)) for field in data_type])
-    return data_type
+    if not isinstance(data_type, StructType):
+        return data_type
+    names = stored_names(data_type)
+    return StructType([_stored_field(names[each.name], each.dataType) for each in data_type])
+
+
+def _stored_field(name: str, data_type: DataType) -> StructField:
+    return StructField(name, _renamed(data_type), metadata=_HOLDS_JSON if data_type == ANY_JSON else None)

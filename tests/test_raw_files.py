@@ -13,10 +13,10 @@ from filmstrata.functions.dates import iso_timestamp
 from filmstrata.jobs.bronze import load_tagged
 from filmstrata.jobs.uploads import FILE_QUARANTINE, quarantine_bad_files
 from filmstrata.operators.nesting import unnest
+from filmstrata.reports.raw_files import check_documents, observed_schema
 from filmstrata.schema import UPLOADS
-from filmstrata.sources import inference
 from filmstrata.sources.landing import land_files, land_folder, land_uploads
-from filmstrata.sources.raw import declared_records, raw_records, read_raw, upload_documents
+from filmstrata.sources.raw import declared_records, inferred_records, read_raw, upload_documents
 from tests.compare import rows_of
 from tests.rows import at, document, frame, upload
 from tests.snapshots import BROKEN_BODIES, LISTLESS_BODIES, READABLE_BODIES
@@ -124,6 +124,11 @@ def test_dates_are_utc_unless_they_say_otherwise(spark, setting):
         "2024-03-10T02:30Z": datetime(2024, 3, 10, 2, 30),
         "2024-03-10T02:30:00+0100": datetime(2024, 3, 10, 1, 30),
         "2024-03-10T02:30-01:00": datetime(2024, 3, 10, 3, 30),
+        "20210403T165130": datetime(2021, 4, 3, 16, 51, 30),
+        "20210403T1651+02": datetime(2021, 4, 3, 14, 51),
+        "2021-04-03T16": datetime(2021, 4, 3, 16),
+        "2021-04-03T16:51:30,5": datetime(2021, 4, 3, 16, 51, 30, 500_000),
+        "2021-04-03 16:51:30.25Z": datetime(2021, 4, 3, 16, 51, 30, 250_000),
         **dict.fromkeys(["soon", "now", "", "2024", "1700000000", "2024-02-30T00:00:00", "10:30:00", None]),
     }
 
@@ -147,7 +152,7 @@ def test_a_load_without_a_schema_keeps_every_key(spark, lake):
     assert rows_of(named.select("resource", "movie")) == [
         ("export", None),
         ("export", (None, None, None, 6.5, ("b", (1.0, 2.5), "a"), (), None, "3", None)),
-        ("export", ("2024-02-01", None, 1, 7.0, None, None, "{}", "x", True)),
+        ("export", ("2024-02-01", None, 1, 7.0, None, None, "{}", '"x"', True)),
     ]
     assert bronze.read().count() == 2 * named.count()
 
@@ -162,8 +167,45 @@ def test_a_folder_can_be_read_without_a_schema(spark, tmp_path):
     assert rows_of(records.select("movie.Id")) == [(1.0,), (2.5,)]
 
 
-def test_inference_refuses_more_keys_than_a_table_can_have(spark, monkeypatch):
-    monkeypatch.setattr(inference, "MAX_FIELDS", 2)
+def test_a_load_without_a_schema_stores_any_number_of_keys(spark, lake):
+    body = document({f"key{number}": number for number in range(10_001)})
 
-    with pytest.raises(ValueError, match="different keys"):
-        inference.infer_record_type(raw_records(documents_of(spark, document({"a": 1, "b": 2}, {"c": 3}))))
+    bronze, names = load_tagged(lake, documents_of(spark, body), "export", "monday", at(1))
+
+    assert len(names) == 10_001
+    assert rows_of(bronze.read().select("movie.key0", "movie.key10000")) == [(0, 10_000)]
+
+
+def test_a_key_repeated_in_a_nested_object_costs_no_other_key(spark):
+    body = '{"movie":[{"Title":"a","Rating":7,"Studio":{"n":1,"n":2}},{"Id":1}]}'
+
+    records, _ = inferred_records(documents_of(spark, body))
+
+    assert records.dtypes == [("movie", "struct<Id:bigint,Rating:bigint,Studio:struct<n:bigint>,Title:string>")]
+    assert rows_of(records) == [((None, 7, (2,), "a"),), ((1, None, None, None),)]
+    assert observed_schema(documents_of(spark, body)).count() == 4
+
+
+def test_values_of_mixed_kinds_keep_their_kind_at_any_depth(spark):
+    body = document({"a`.b": "7", "List": [1, "1", None, []], "Cast": [{"Fee": 'a "b": \\'}, {"Fee": 2}]}, {"a`.b": 7})
+
+    records, _ = inferred_records(documents_of(spark, body))
+
+    assert rows_of(records.select("movie.*")) == [
+        (None, None, "7"),
+        (((r'"a \"b\": \\"',), ("2",)), ("1", '"1"', None, "[]"), '"7"'),
+    ]
+
+
+def test_a_text_that_looks_like_an_object_is_not_read_as_one(spark):
+    record = {"Id": 6, "Title": '{"a": 1}', "genres": ['{"id": 2}', {"id": 3, "name": "{x"}]}
+    bodies = [document('{"Id": 5}', record), r'{"movie": ["\u007b\"Id\": 5}"]}']
+
+    records = unnest(declared_records(documents_of(spark, *bodies), keep=["file_id"]))
+
+    assert rows_of(records.select("file_id", "id", "title", "genres")) == [
+        (0, None, None, None),
+        (0, 6, '{"a": 1}', (None, (3, "{x"))),
+        (1, None, None, None),
+    ]
+    assert rows_of(check_documents(documents_of(spark, *bodies)).select("records_without_id")) == [(1,), (1,)]
