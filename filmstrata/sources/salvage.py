@@ -20,6 +20,8 @@ from filmstrata.sources.raw import with_typed_record
 # All that can be left where reading a cut-off file fails: part of a text, of a number or of a word like null.
 _UNFINISHED = re.compile(r'\s*+(?:"(?:[^"\\]|\\.)*+\\?|[\w.+\\-]*+)')
 
+_SPACE = re.compile(r"[ \t\r\n]*")
+
 
 def salvaged_records(documents: DataFrame, declared: StructType = DECLARED_RECORD, root_key: str = RECORD) -> DataFrame:
     """Each complete object in the list of a cut-off document: its file, ``record_pos`` and the typed record.
@@ -30,37 +32,38 @@ def salvaged_records(documents: DataFrame, declared: StructType = DECLARED_RECOR
     def elements_before_cut(body: str) -> list[str | None]:
         read, texts = json.JSONDecoder(parse_constant=int).raw_decode, []
 
+        def at(token: str, place: int) -> bool:
+            return body.startswith(token, _SPACE.match(body, place).end())
+
         def after(token: str, place: int) -> int:
-            if found := re.compile(rf"[ \t\r\n]*{re.escape(token)}[ \t\r\n]*").match(body, place):
-                return found.end()
-            raise json.JSONDecodeError(f"expected {token}", body, place)
+            place = _SPACE.match(body, place).end()
+            if not body.startswith(token, place):
+                raise json.JSONDecodeError(f"expected {token}", body, place)
+            return _SPACE.match(body, place + 1).end()
 
-        try:
-            key, end = read(body, after("{", 0))
-            while key != root_key:
-                _, end = read(body, after(":", end))
-                key, end = read(body, after(",", end))
-            start = after("[", after(":", end))
-            while True:
+        def read_list(place: int) -> int:
+            texts.clear()
+            end = after("[", place)
+            while not at("]", end):
+                start = after(",", end) if texts else end
                 element, end = read(body, start)
                 texts.append(body[start:end] if isinstance(element, dict) else None)
-                start = after(",", end)
-        except (ValueError, RecursionError):
-            return texts
+            return after("]", end)
 
-    def is_cut_off(body: str) -> bool:
         try:
-            json.JSONDecoder(parse_constant=int).raw_decode(body.lstrip())
+            place = after("{", 0)
+            while True:
+                key, end = read(body, place)
+                start = after(":", end)
+                place = after(",", read_list(start) if key == root_key and at("[", start) else read(body, start)[1])
         except json.JSONDecodeError as error:
-            return _UNFINISHED.fullmatch(error.doc, error.pos) is not None
+            return texts if _UNFINISHED.fullmatch(body, error.pos) else []
         except (ValueError, RecursionError):
-            pass
-        return False
+            return []
 
     @F.arrow_udf("array<string>")
     def recover(bodies: pa.Array) -> pa.Array:
-        lists = [elements_before_cut(body) if body and is_cut_off(body) else [] for body in bodies.to_pylist()]
-        return pa.array(lists, pa.list_(pa.string()))
+        return pa.array([elements_before_cut(body or "") for body in bodies.to_pylist()], pa.list_(pa.string()))
 
     corrupt = documents.where(~is_json(F.col("body")))
     texts = explode_list(corrupt, recover("body"), "text", ["file_id", "file_name"], position="record_pos")
