@@ -1,99 +1,74 @@
 """Proposing a main genre from a movie's texts, by naive Bayes over hashed words.
 
-Training is one aggregation, and hashing fixes the size of its result however many words there are.
-A genre's word frequencies are mixed with those of all movies (Jelinek-Mercer smoothing). Adding a
-constant to every count instead, as Spark ML does, would drown the small genres in unused buckets.
+The model is a sparse table with a weight for each genre and word bucket that occur together, so there
+may be any number of genres. A genre's word frequencies are mixed with those of all movies (Jelinek-Mercer
+smoothing). Adding a constant to every count instead, as Spark ML does, would drown the small genres in
+unused buckets.
 """
 
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.functions.records import main_genre
 from filmstrata.models.holdout import TRAIN, split_by_id
+from filmstrata.operators.joins import lookup_join
 from filmstrata.operators.ranking import current_movies
+from filmstrata.operators.slicing import slice_count
 from filmstrata.session import materialize
 
 TEXT_FIELDS = ("title", "tagline", "overview")
 
-# The model has one weight per genre and word bucket. With many genres, it gets fewer buckets.
-_MAX_WEIGHTS = 2**22
-_MAX_BUCKETS = 2**15
+WORD_BUCKETS = 2**15
 
 # The share of a text that is taken to be typical of its genre, the rest being common to all movies.
 _TYPICAL_SHARE = 0.3
 
 
-class GenreModel(NamedTuple):
-    """A genre's score is its ``prior`` plus its ``weights`` at the buckets of a movie's words."""
-
-    genre_ids: np.ndarray
-    prior: np.ndarray
-    weights: np.ndarray
-
-
 def predict_genres(bronze: DataFrame) -> DataFrame:
     """Per movie: its ``split``, its ``main_genre_id`` if it has one, and a ``predicted_genre_id``.
 
     The prediction is the main genre of some train movie, and null only if there are none.
     """
     label = main_genre(F.col("genres"))
+    current = current_movies(bronze, [*TEXT_FIELDS, "genres"]).repartition(slice_count(bronze), "id")
     movies = materialize(
-        current_movies(bronze, [*TEXT_FIELDS, "genres"]).select(
+        current.select(
             "id",
             split_by_id(label.isNotNull()).alias("split"),
             label.alias("main_genre_id"),
-            _word_hashes(F.concat_ws(" ", *TEXT_FIELDS)).alias("words"),
+            word_buckets(F.concat_ws(" ", *TEXT_FIELDS)).alias("words"),
         )
     )
-    model = _fit(movies.where(F.col("split") == TRAIN))
-    predicted = _best_genre(bronze.sparkSession, model, F.col("words")) if model else F.lit(None).cast("bigint")
-    return movies.select("id", "split", "main_genre_id", predicted.alias("predicted_genre_id"))
+    train = movies.where(F.col("split") == TRAIN).select(F.col("main_genre_id").alias("genre"), "words")
+    priors = train.groupBy("genre").agg(F.log(F.count("*")).alias("prior"))
+
+    words = movies.select("id", F.explode("words").alias("bucket"))
+    evidence = lookup_join(words, word_weights(train).join(priors, "genre"), ["bucket"], "inner")
+    scores = evidence.groupBy("id", "genre").agg((F.max("prior") + F.sum("weight")).alias("score"))
+    by_words = scores.groupBy("id").agg(_best(F.col("score")).alias("by_words"))
+    # A genre that shares no word with a movie scores its prior alone, so of those only the commonest can win.
+    best = F.least("by_words", priors.agg(_best(F.col("prior"))).scalar())
+    found = movies.join(by_words, "id", "left")
+    return found.select("id", "split", "main_genre_id", best["genre"].alias("predicted_genre_id"))
 
 
-def _word_hashes(text: Column) -> Column:
+def word_buckets(text: Column) -> Column:
+    """The distinct buckets of a text's words, whatever their case."""
     words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.array_distinct(F.transform(words, lambda word: F.hash(F.lower(word))))
-
-
-def _fit(train: DataFrame) -> GenreModel | None:
-    """Count movies per genre and words per genre and bucket. Without a movie there is no model."""
-    genres = train.groupBy("main_genre_id").count().limit(_MAX_WEIGHTS + 1).toArrow().sort_by("main_genre_id")
-    if len(genres) > _MAX_WEIGHTS:
-        raise ValueError(f"more than {_MAX_WEIGHTS} main genres are too many to tell apart by their words")
-    if len(genres) == 0:
-        return None
-    genre_ids, movie_counts = (column.to_numpy() for column in genres.columns)
-    buckets = min(_MAX_BUCKETS, _MAX_WEIGHTS // len(genres))
-
-    words = train.select("main_genre_id", F.explode("words").alias("word"))
-    cells = words.groupBy("main_genre_id", F.pmod("word", F.lit(buckets))).count().toArrow()
-    genre_id, bucket, count = (column.to_numpy() for column in cells.columns)
-    genre = np.searchsorted(genre_ids, genre_id)
-    in_genre = count / np.bincount(genre, count)[genre]
-    in_all = np.bincount(bucket, count)[bucket] / count.sum()
-
-    weights = np.zeros((len(genres), buckets), np.float32)
-    weights[genre, bucket] = np.log1p(_TYPICAL_SHARE * in_genre / ((1 - _TYPICAL_SHARE) * in_all))
-    return GenreModel(genre_ids, np.log(movie_counts), weights)
-
-
-def _best_genre(spark: SparkSession, model: GenreModel, words: Column) -> Column:
-    """The genre with the highest score for a list of word hashes. Ties go to the smaller id."""
-    shared = spark.sparkContext.broadcast(tuple(model))
-
-    @F.arrow_udf("bigint")
-    def best(lists: pa.Array) -> pa.Array:
-        genre_ids, priors, weights = shared.value
-        rows, buckets = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy() % weights.shape[1]
-        best_ids, best_scores = np.zeros(len(lists), np.int64), np.full(len(lists), -np.inf)
-        for genre_id, prior, genre_weights in zip(genre_ids, priors, weights):
-            scores = prior + np.bincount(rows, genre_weights[buckets], len(lists))
-            best_ids[scores > best_scores] = genre_id
-            best_scores = np.maximum(scores, best_scores)
-        return pa.array(best_ids)
-
-    return best(words)
+    return F.array_distinct(F.transform(words, lambda word: F.pmod(F.hash(F.lower(word)), F.lit(WORD_BUCKETS))))
+
+
+def word_weights(train: DataFrame) -> DataFrame:
+    """For movies given as ``genre`` and ``words``: how much each ``bucket`` speaks for each genre, as ``weight``."""
+    cells = train.select("genre", F.explode("words").alias("bucket")).groupBy("genre", "bucket").count()
+    # A genre has at most one row for each bucket, however many movies it has.
+    cells = materialize(cells.withColumn("in_genre", F.col("count") / F.sum("count").over(Window.partitionBy("genre"))))
+    total = cells.agg(F.sum("count")).first()[0]
+    overall = cells.groupBy("bucket").agg((F.sum("count") / total).alias("in_all"))
+    weight = F.log1p(_TYPICAL_SHARE * F.col("in_genre") / ((1 - _TYPICAL_SHARE) * F.col("in_all")))
+    return cells.join(overall, "bucket").select("genre", "bucket", weight.alias("weight"))
+
+
+def _best(score: Column) -> Column:
+    """An aggregate: the ``genre`` with the highest score, in a struct that is least for it. Ties go to the smaller."""
+    return F.min(F.struct((-score).alias("loss"), "genre"))

@@ -141,6 +141,19 @@ def test_models_find_a_planted_rule_among_odd_movies(spark):
     assert all(estimate == pytest.approx(budget, rel=0.05) for *_, budget, estimate in budget_rows)
 
 
+@pytest.mark.parametrize("genre_count", [3, 600])
+def test_hundreds_of_genres_are_told_apart_by_the_same_words_as_three(spark, either_join, genre_count):
+    def film(genre, version):
+        title = " ".join(f"word{genre}{letter}" for letter in "abc")
+        return bronze_row(5 * genre + version, movie(5 * genre + version, title=title, genres=genres((genre, "x"))))
+
+    rows = [film(genre, version) for genre in range(genre_count) for version in range(3)]
+
+    tested = predict_genres(frame(spark, rows, BRONZE)).where("split = 'test'")
+
+    assert rows_of(tested.select("id", "predicted_genre_id")) == [(5 * genre, genre) for genre in range(genre_count)]
+
+
 @pytest.mark.parametrize("train_movies", [0, 1, 2])
 def test_models_cope_with_next_to_nothing_to_learn_from(spark, train_movies):
     records = [movie(5, budget=None), *(movie(1 + n, genres=genres((7, "Drama"))) for n in range(train_movies))]
