@@ -1,7 +1,7 @@
 """Broadcasting whole-number keys as bits.
 
 Surrogate keys have few gaps, and a merge hands out only a few different statuses. One bitmap per
-range of keys and status is then some hundred times smaller than a row per key, so far larger
+range of keys and status is then about a hundred times smaller than a row per key, so far larger
 changes can be brought to the stored rows without shuffling those.
 """
 
@@ -11,15 +11,21 @@ from pyspark.sql.types import IntegralType
 
 from filmstrata.operators.sizing import fits_broadcast
 
-# The size of each of Spark's bitmaps, however few bits are set.
-_BITMAP_BYTES = 4096
+# A bitmap is eight 64-bit words: few enough that each task can send its own for every range that it has a key of.
+_WORD_SHIFT = 6
+_RANGE_SHIFT = 9
+_WORDS = 2 ** (_RANGE_SHIFT - _WORD_SHIFT)
+
+# A sieve lets one in this many other rows through, as long as that takes no more than 128 MB of bits.
+_SIEVE_BITS_PER_VALUE = 64
+_MOST_SIEVE_BITS = 2**30
 
 
 def fits_as_bitmaps(lookup: DataFrame, key: str) -> bool:
     """Whether ``bitmap_join`` stays within the broadcast limit. Finding out builds no bitmap."""
     if not isinstance(lookup.schema[key].dataType, IntegralType):
         return False
-    return fits_broadcast(lookup.withColumn(key, F.bitmap_bucket_number(key)).distinct(), _BITMAP_BYTES)
+    return fits_broadcast(lookup.withColumn(key, _range_of(key)).distinct(), 8 * _WORDS)
 
 
 def bitmap_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", null_safe: bool = False) -> DataFrame:
@@ -27,15 +33,27 @@ def bitmap_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left",
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Ask ``fits_as_bitmaps`` first.
     """
-    bucket, position = F.bitmap_bucket_number(key), F.bitmap_bit_position(key)
-    # Without shuffling first, every task would send a nearly empty bitmap for every range. None can be hot.
-    ranges = lookup.withColumn("_bucket", bucket).repartition("_bucket").groupBy("_bucket", *lookup.drop(key).columns)
-    bitmaps = ranges.agg(F.bitmap_construct_agg(position).alias("_bitmap"))
-    same_range = bucket.eqNullSafe(F.col("_bucket")) if null_safe else bucket == F.col("_bucket")
-    held = F.col(key).isNull() | _has_bit(F.col("_bitmap"), position.cast("int"))
-    return rows.join(F.broadcast(bitmaps), same_range & held, how).drop("_bucket", "_bitmap")
-
-
-def _has_bit(bitmap: Column, position: Column) -> Column:
-    byte = F.substring(bitmap, F.shiftright(position, 3) + 1, 1)
-    return F.bit_get(F.conv(F.hex(byte), 16, 10).cast("int"), position % 8) == 1
+    number = F.col(key).cast("bigint")
+    word = F.shiftright(number, _WORD_SHIFT).bitwiseAND(_WORDS - 1).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(2**_WORD_SHIFT - 1).cast("int"))
+    words = F.array(*(F.bit_or(F.when(word == place, bit).otherwise(0)) for place in range(_WORDS)))
+    bitmaps = lookup.groupBy(_range_of(key).alias("_bucket"), *lookup.drop(key).columns).agg(words.alias("_bitmap"))
+    bucket, bitmap = bitmaps["_bucket"], bitmaps["_bitmap"]
+    same_range = _range_of(key).eqNullSafe(bucket) if null_safe else _range_of(key) == bucket
+    held = number.isNull() | (bitmap[word].bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmaps), same_range & held, how).drop(bucket, bitmap)
+
+
+def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with a ``wanted`` row in all of its columns, and a few others, without moving any.
+
+    This is a Bloom filter with one hash, to go before an exact join. Its size is bounded however many rows
+    are wanted; beyond some millions it just lets more through. Equal rows share their fate.
+    """
+    bits = min(max(wanted.count(), 1) * _SIEVE_BITS_PER_VALUE, _MOST_SIEVE_BITS)
+    slot = F.pmod(F.xxhash64(*wanted.columns), F.lit(bits)).alias("_slot")
+    return bitmap_join(rows.select("*", slot), wanted.select(slot), "_slot", "left_semi").drop("_slot")
+
+
+def _range_of(key: str) -> Column:
+    return F.shiftright(F.col(key).cast("bigint"), _RANGE_SHIFT)
