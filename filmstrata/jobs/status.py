@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.records import record_digest
 from filmstrata.functions.rules import RUNTIME
+from filmstrata.operators.bitmaps import sieve
 from filmstrata.operators.duplicates import mark_duplicates
 from filmstrata.operators.joins import measure
 from filmstrata.operators.nesting import explode_list, unnest
@@ -33,12 +34,13 @@ def merge_statuses(bronze: StoredTable, source: DataFrame) -> None:
 
 def merge_statuses_by_record(bronze: StoredTable, source: DataFrame) -> None:
     """Take over the status of the source row with an equal record. A matched record may come only once."""
-    merge_into(bronze, source, KEY, ["status"], match=record_digest())
+    _merge_by_digest(bronze, source.select(record_digest().alias("match"), "status"))
 
 
 def mark_delivered_again(bronze: StoredTable, deliveries: DataFrame) -> None:
     """Mark as ``duplicated`` every stored row whose whole record is among the deliveries."""
-    merge_statuses_by_record(bronze, explode_list(deliveries).distinct().withColumn("status", F.lit(DUPLICATED)))
+    digests = explode_list(deliveries).select(record_digest().alias("match")).distinct()
+    _merge_by_digest(bronze, digests.withColumn("status", F.lit(DUPLICATED)))
 
 
 def set_own_status(bronze: StoredTable, status: Column) -> None:
@@ -63,7 +65,7 @@ def store_related_duplicate_marks(bronze: StoredTable, added: Column) -> None:
     """Mark the rows, of whatever age, that share their movie id with an ``added`` row. Null is an id too.
 
     Equal records have equal ids, so these are all the marks that the added rows can have made
-    wrong. If the ids are few enough to broadcast, no other record is hashed or shuffled.
+    wrong. Other records are not hashed or shuffled, but for a few where the ids are too many to broadcast.
     """
 
     def marked(stored: DataFrame) -> DataFrame:
@@ -71,8 +73,9 @@ def store_related_duplicate_marks(bronze: StoredTable, added: Column) -> None:
         ids = measure(rows.where(added).select("id").distinct(), "id")
         if ids.small:
             return mark_duplicates(ids.join_onto(rows, ["id"], "left_semi", null_safe=True))
-        keys = ids.join_onto(rows.select(KEY, "id"), ["id"], "left_semi", null_safe=True)
-        return mark_duplicates(stored).join(keys, KEY, "left_semi")
+        likely = sieve(rows, ids.rows)
+        keys = ids.join_onto(likely.select(KEY, "id"), ["id"], "left_semi", null_safe=True)
+        return mark_duplicates(likely).join(keys, KEY, "left_semi")
 
     update_by_key(bronze, KEY, ["status"], marked)
 
@@ -87,3 +90,7 @@ def winning_requests(requests: DataFrame) -> DataFrame:
     request = F.struct("issued_at", F.array_position(statuses, F.col("status")).cast("int").alias("step"))
     winners = valid.groupBy(KEY).agg(F.max(request).alias("last"))
     return winners.select(KEY, F.element_at(statuses, F.col("last.step")).alias("status"), "last.issued_at")
+
+
+def _merge_by_digest(bronze: StoredTable, source: DataFrame) -> None:
+    merge_into(bronze, source, KEY, ["status"], match=record_digest())

@@ -83,7 +83,8 @@ def stream_mark_duplicates(spark: SparkSession, data_dir: str, batches: int = DE
     lake = empty_lake(spark)
     marks = lake.table("duplicate_marks", MARKS, DAY)
     arriving = replay_table(lake, data_dir, "bronze_movies", batches)
-    mark_arriving_rows(arriving, marks, lake.checkpoint("duplicate_marks"))
+    state_partitions = slice_count(read_table(spark, data_dir, "bronze_movies"))
+    mark_arriving_rows(arriving, marks, lake.checkpoint("duplicate_marks"), state_partitions)
     return marks.read().select(KEY, "status", "first_key")
 
 

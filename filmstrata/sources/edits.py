@@ -1,23 +1,22 @@
-"""UPDATE, MERGE and upsert on a stored table.
+"""UPDATE, MERGE, DELETE and upsert on a stored table.
 
-Each first works out from a few columns which rows change, and then rewrites only the partitions
+Each first works out from a few columns which rows change, and then rewrites only the files
 that hold such a row. If nothing changes, nothing is written. Whole rows are shuffled only when the
 changes are too many to broadcast, even as bitmaps of their keys.
 """
 
 from collections.abc import Callable, Sequence
-from typing import Any
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.operators.bitmaps import bitmap_join, fits_as_bitmaps
-from filmstrata.operators.joins import clustered_join, equi_join, measure
+from filmstrata.operators.joins import JoinSide, clustered_join, equi_join, measure
 from filmstrata.operators.merge import AMBIGUOUS_SOURCE, merge_update
 from filmstrata.operators.sizing import broadcast_limit, row_bytes
 from filmstrata.session import materialize
-from filmstrata.sources.table import StoredTable
+from filmstrata.sources.table import FILE, StoredTable, files_of, in_files
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -27,14 +26,13 @@ class AmbiguousMergeError(ValueError):
 
 
 def rewrite_where(table: StoredTable, faulty: Column, mend: Step, widen: Step = lambda rows: rows) -> None:
-    """Replace the partitions that hold a ``faulty`` row by what ``mend`` makes of them, row by row.
+    """Replace the files that hold a ``faulty`` row by what ``mend`` makes of them, row by row.
 
     ``widen`` may first add columns for the other two to use. No row is shuffled.
     """
-    stored = widen(table.read())
-    touched = table.partitions_of(stored.where(faulty))
-    if touched:
-        table.replace(mend(stored.where(table.within(touched))), touched, clustered=True)
+    stored = widen(table.read_with_files())
+    if touched := files_of(stored.where(faulty)):
+        table.replace_files(mend(stored.where(in_files(touched))), touched, clustered=True)
 
 
 def update(table: StoredTable, column: str, value: Column, widen: Step = lambda rows: rows) -> None:
@@ -47,26 +45,27 @@ def update_by_key(table: StoredTable, key: str, columns: Sequence[str], revise:
 
     ``key`` must be unique in the table. ``revise`` must hand every column on; rows it leaves out stay as they are.
     """
-    stored = table.read()
+    stored = table.read_with_files()
     place = [table.partition_column, key] if table.partition_column else [key]
     revised = revise(stored.withColumn("_old", F.struct(*columns))).withColumn("_new", F.struct(*columns))
-    changes = materialize(revised.where(F.col("_new") != F.col("_old")).select(*place, "_new"))
-    sizes = dict(changes.groupBy(table.partition()).agg(F.sum(row_bytes(changes.schema))).collect())
+    changes = materialize(revised.where(F.col("_new") != F.col("_old")).select(FILE, *place, "_new"))
+    by_key = changes.select(key, "_new")
+    sizes = dict(changes.groupBy(FILE).agg(F.sum(row_bytes(by_key.schema))).collect())
     if not sizes:
         return
     touched = list(sizes)
-    rows, by_key = stored.where(table.within(touched)), changes.select(key, "_new")
+    rows = stored.where(in_files(touched)).drop(FILE)
     if sum(sizes.values()) <= broadcast_limit(table.spark):
         paired = rows.join(F.broadcast(by_key), key, "left")
     elif fits_as_bitmaps(by_key, key):
         paired = bitmap_join(rows, by_key, key)
     elif table.partition_column:
-        paired = clustered_join(rows, changes, key, table.partition_column)
+        paired = clustered_join(rows, changes.drop(FILE), key, table.partition_column)
     else:
-        paired = rows.join(changes.hint("merge"), key, "left")
+        paired = rows.join(by_key.hint("merge"), key, "left")
     new = F.col("_new")
     values = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in columns}
-    table.replace(paired.withColumns(values), touched, clustered=True)
+    table.replace_files(paired.withColumns(values), touched, clustered=True)
 
 
 def merge_into(
@@ -74,15 +73,17 @@ def merge_into(
 ) -> None:
     """Copy ``columns`` from the source to the stored rows with the same unique ``key``.
 
-    With ``match``, rows are paired by that expression instead, and a source row may update many.
-    Nothing is inserted or deleted. Raises ``AmbiguousMergeError``, before anything is written, if
+    Only the part of the table within the source's range of keys is searched. With ``match``, stored rows
+    are instead paired by that expression with the source's column ``match``, and a source row may update
+    many. Nothing is inserted or deleted. Raises ``AmbiguousMergeError``, before anything is written, if
     two source rows match the same stored row.
     """
 
     def merged(rows: DataFrame) -> DataFrame:
         if match is None:
-            return merge_update(rows, source, [key], columns, join=equi_join)
-        return merge_update(rows.withColumn("_match", match), source.withColumn("_match", match), ["_match"], columns)
+            return merge_update(rows.where(in_range_of(source, key)), source, [key], columns, join=equi_join)
+        requests = source.withColumnRenamed("match", "_match")
+        return merge_update(rows.withColumn("_match", match), requests, ["_match"], columns)
 
     try:
         update_by_key(table, key, columns, merged)
@@ -92,27 +93,36 @@ def merge_into(
         raise
 
 
+def in_range_of(rows: DataFrame, key: str) -> Column:
+    """Whether a ``key`` lies between the least and the greatest of the rows. A scan skips whatever lies outside."""
+    return F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+
+
+def delete_keys(table: StoredTable, keys: JoinSide, among: Column) -> None:
+    """Take out the stored rows with these keys, given as one column. All of them must be ``among`` some rows."""
+    touched, kept = _without_keys(table, keys, among)
+    if touched:
+        table.replace_files(kept, touched, clustered=keys.small)
+
+
 def upsert(table: StoredTable, rows: DataFrame, key: str) -> None:
     """Make ``rows`` the only stored rows with their keys, whichever partitions those were in before.
 
     ``rows`` is computed twice, first for its keys alone. Materialize it if that is costly.
     """
     rows = rows.select(*table.schema.names)
-    stored = table.read()
     keys = measure(rows.select(key).distinct(), key)
-    touched = table.partitions_of(keys.join_onto(stored, [key], "left_semi"))
+    touched, kept = _without_keys(table, keys, in_range_of(keys.rows, key))
     if touched:
-        kept = keys.join_onto(stored.where(table.within(touched)), [key], "left_anti")
-        replace_and_add(table, touched, kept, rows, clustered=keys.small or not table.partition_column)
+        # Where the kept rows still lie as they were read, only the new ones need a shuffle.
+        clustered = keys.small or not table.partition_column
+        table.replace_files(kept.unionByName(table.cluster(rows) if clustered else rows), touched, clustered)
     elif not keys.rows.isEmpty():
         table.append(rows)
 
 
-def replace_and_add(
-    table: StoredTable, partitions: Sequence[Any], rewritten: DataFrame, added: DataFrame, clustered: bool
-) -> None:
-    """Replace partitions by their ``rewritten`` rows and add further ones, as one change.
-
-    If the rewritten rows are still ``clustered`` as they were read, only the added ones are shuffled.
-    """
-    table.replace(rewritten.unionByName(table.cluster(added) if clustered else added), partitions, clustered)
+def _without_keys(table: StoredTable, keys: JoinSide, among: Column) -> tuple[list[str], DataFrame]:
+    """The files that hold one of the keys, and the other rows of those files."""
+    stored, on = table.read_with_files(), keys.rows.columns
+    touched = files_of(keys.join_onto(stored.where(among), on, "left_semi"))
+    return touched, keys.join_onto(stored.where(in_files(touched)).drop(FILE), on, "left_anti")

@@ -15,7 +15,8 @@ For a table at ``path``:
 import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
 from typing import Any
@@ -25,6 +26,10 @@ from filmstrata.sources.filesystem import FileSystem
 
 _LOG = logging.getLogger(__name__)
 
+# A rename mostly waits for the storage, so many run side by side.
+_RENAMES_PER_THREAD = 64
+_MOST_THREADS = 32
+
 
 def _new_name() -> str:
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
@@ -32,7 +37,7 @@ def _new_name() -> str:
 
 @dataclass(frozen=True)
 class Change:
-    """How a write enters its table: in place of the whole folder, of its ``outgoing`` entries, or of nothing."""
+    """How a write enters its table: in place of the whole folder, of ``outgoing`` paths in it, or of nothing."""
 
     whole_folder: bool = False
     outgoing: Sequence[str] = ()
@@ -65,7 +70,7 @@ class StagingArea:
         if change is None:
             return False
         self._make_way(change)
-        self._move_in(self.rows_folder(change), self._table)
+        self._rename_all(self._moves_in(self.rows_folder(change), self._table))
         if change.batch_id is None:
             self._files.rename(self._pending, self._path_of(change, "note.json"))
         else:
@@ -84,16 +89,26 @@ class StagingArea:
             self._files.rename(self._table, replaced)
         if change.outgoing:
             self._files.make_folder(replaced)
-            for name in sorted(set(change.outgoing) - set(self._files.names_in(replaced))):
-                self._files.rename(f"{self._table}/{name}", f"{replaced}/{name}")
+            gone = set(self._files.names_in(replaced))
+            aside = {path: path.replace("/", "+") for path in change.outgoing}
+            due = ((path, name) for path, name in aside.items() if name not in gone)
+            self._rename_all((f"{self._table}/{path}", f"{replaced}/{name}") for path, name in due)
 
-    def _move_in(self, source: str, target: str) -> None:
-        """Rename a file or folder as a whole or, if the target exists, entry by entry."""
+    def _moves_in(self, source: str, target: str) -> Iterator[tuple[str, str]]:
+        """The renames that move a folder: as a whole or, if the target exists, entry by entry."""
         if not self._files.exists(target):
-            self._files.rename(source, target)
+            yield source, target
             return
+        present = set(self._files.names_in(target))
         for name in self._files.names_in(source):
-            self._move_in(f"{source}/{name}", f"{target}/{name}")
+            entry = f"{source}/{name}", f"{target}/{name}"
+            yield from self._moves_in(*entry) if name in present else [entry]
+
+    def _rename_all(self, moves: Iterable[tuple[str, str]]) -> None:
+        moves = list(moves)
+        threads = min(len(moves) // _RENAMES_PER_THREAD, _MOST_THREADS)
+        with ThreadPoolExecutor(max(threads, 1)) as pool:
+            list((pool.map if threads > 1 else map)(lambda move: self._files.rename(*move), moves))
 
     def _read_note(self, path: str) -> Change | None:
         return Change(**json.loads(self._files.read_text(path))) if self._files.exists(path) else None

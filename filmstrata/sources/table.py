@@ -3,6 +3,7 @@
 One job at a time may work on a table.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -23,6 +24,9 @@ _PARTITION_TYPES = (DateType, IntegralType, StringType)
 # The folder name that Spark gives to the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The column in which ``read_with_files`` names the file of each row.
+FILE = "_file"
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -31,6 +35,7 @@ class StoredTable:
     Writes first regroup the rows into files of even size per partition. Pass ``clustered=True`` to
     skip that shuffle if each task holds only a few partitions, as after reading a table like this one.
     ``file_format`` is one that keeps all rows in plain files, such as ``parquet`` or ``orc``.
+    No file is written with more than ``rows_per_file``, unless that is 0.
     """
 
     spark: SparkSession
@@ -39,6 +44,7 @@ class StoredTable:
     partition_column: str | None = None
     name: str | None = None
     file_format: str = "parquet"
+    rows_per_file: int = 0
 
     def __post_init__(self) -> None:
         if self.partition_column and not isinstance(self.schema[self.partition_column].dataType, _PARTITION_TYPES):
@@ -51,6 +57,13 @@ class StoredTable:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
         return self.spark.read.load(self.path, self.file_format, self.schema).select(*self.schema.names)
 
+    def read_with_files(self) -> DataFrame:
+        """``read`` with the ``FILE`` of each row."""
+        if not self.has_files():
+            return self.read().withColumn(FILE, F.lit(None).cast("string"))
+        stored = self.spark.read.load(self.path, self.file_format, self.schema)
+        return stored.select(*self.schema.names, F.col("_metadata.file_path").alias(FILE))
+
     def has_files(self) -> bool:
         """Whether anything is stored in the folder."""
         self._finish_pending()
@@ -86,6 +99,11 @@ class StoredTable:
         self._finish_pending()
         self._change(rows, clustered, Change(outgoing=self._names_of(partitions)))
 
+    def replace_files(self, rows: DataFrame, files: Sequence[str], clustered: bool = False) -> None:
+        """As ``replace``, but taking out single files, named as ``read_with_files`` does."""
+        self._finish_pending()
+        self._change(rows, clustered, Change(outgoing=self._paths_of(files)))
+
     def compact(self, partitions: Sequence[Any] | None = None) -> None:
         """Merge the small files that many appends have left in the given partitions, or in all."""
         rows = self.read()
@@ -134,12 +152,28 @@ class StoredTable:
         chosen = {f"{self.partition_column}={_NULL_PARTITION if value is None else value}" for value in partitions}
         return [name for name in names if unquote(name) in chosen]
 
+    def _paths_of(self, files: Sequence[str]) -> list[str]:
+        """The files relative to the table's folder. A partition that loses all of them is named in their place."""
+        by_folder = defaultdict(set)
+        for file in files:
+            folder, name = map(unquote, file.split("/")[-2:])
+            by_folder[folder].add(name)
+        if not self.partition_column:
+            return sorted(name for names in by_folder.values() for name in names)
+        paths = []
+        for folder, names in sorted(by_folder.items()):
+            emptied = names.issuperset(self._files.names_in(f"{self.path}/{folder}"))
+            paths += [folder] if emptied else sorted(f"{folder}/{name}" for name in names)
+        return paths
+
     def _change(self, rows: DataFrame, clustered: bool, change: Change) -> None:
         self._finish_pending()
         rows = rows.select(*self.schema.names)
         if rows.schema.simpleString() != self.schema.simpleString():
             rows = rows.to(self.schema)
         writer = (rows if clustered else self.cluster(rows)).write
+        if self.rows_per_file:
+            writer = writer.option("maxRecordsPerFile", self.rows_per_file)
         writer.save(self._staging.rows_folder(change), self.file_format, partitionBy=self.partition_column)
         self._staging.mark_complete(change)
         self._finish_pending()
@@ -149,6 +183,16 @@ class StoredTable:
             refresh_table(self.spark, self.name)
 
 
+def files_of(rows: DataFrame) -> list[str]:
+    """The files in which rows of ``read_with_files`` lie."""
+    return [row[FILE] for row in rows.select(FILE).distinct().collect()]
+
+
+def in_files(files: Sequence[str]) -> Column:
+    """Whether a row of ``read_with_files`` lies in one of the files. As a filter, this opens no other."""
+    return F.col(FILE).isin(list(files))
+
+
 def open_table(
     spark: SparkSession, path: str, partition_column: str | None = None, file_format: str = "parquet"
 ) -> StoredTable:
@@ -186,10 +230,10 @@ def save_table(
 
 
 def _check_stored_schema(table: StoredTable) -> None:
-    def in_files(schema: StructType) -> set[str]:
+    def stored_fields(schema: StructType) -> set[str]:
         return {field.simpleString() for field in schema if field.name != table.partition_column}
 
     if table.has_files():
         stored = open_table(table.spark, table.path, file_format=table.file_format)
-        if differing := in_files(stored.schema) ^ in_files(table.schema):
+        if differing := stored_fields(stored.schema) ^ stored_fields(table.schema):
             raise ValueError(f"the rows do not fit the table at {table.path}: {', '.join(sorted(differing))}")

@@ -1,7 +1,8 @@
 """Keeping duplicate marks up to date while bronze rows arrive.
 
-The marks are a slim table of their own that holds a digest in place of each record. It is also all
-the memory the job needs: the row with the smallest key of a record says whether that has copies.
+The marks are a slim table of their own that holds a digest in place of each record. The stream's state
+holds the smallest and the greatest key of each digest, which is all that marking a row takes. The stored
+marks are searched only for the records that a batch has seen before.
 """
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, LongType, StringType
 
 from filmstrata.functions.records import record_digest
+from filmstrata.operators.bitmaps import sieve
 from filmstrata.operators.joins import JoinSide, measure
 from filmstrata.schema import DAY, DUPLICATED, KEY, NON_DUPLICATED, struct_of
-from filmstrata.sources.edits import replace_and_add
+from filmstrata.session import materialize
+from filmstrata.sources.edits import in_range_of, update_by_key
 from filmstrata.sources.table import StoredTable
 from filmstrata.streaming.runner import run_available
 
@@ -20,49 +23,66 @@ MARKS = struct_of(
 )
 
 
-def mark_arriving_rows(bronze: DataFrame, marks: StoredTable, checkpoint: str) -> None:
-    """Mark every arriving row, and mark earlier rows again when a copy of their record comes."""
-    digests = bronze.select(KEY, record_digest().alias("record"), "status", DAY)
-    run_available(digests, checkpoint, lambda batch, _: add_marks(marks, batch))
-
-
-def add_marks(marks: StoredTable, batch: DataFrame) -> None:
-    """Store the marks of a batch of rows, and rewrite those that it makes wrong, as one change.
+def mark_arriving_rows(
+    bronze: DataFrame, marks: StoredTable, checkpoint: str, state_partitions: int | None = None
+) -> None:
+    """Mark every arriving row, and mark earlier rows again when a copy of their record comes.
 
     A record has copies if it has two different keys, so a row that comes again is no copy of itself.
+    The table and the checkpoint belong together: begin both anew, or neither.
     """
-    arrived = measure(batch.distinct())
-    stored = marks.read()
-    # A row that comes again has the record and the day that it had before, so either narrows the search for it.
-    if arrived.small:
-        related = candidates = arrived.join_onto(stored, ["record"], "left_semi", null_safe=True)
-    else:
-        related, candidates = stored, stored.where(marks.within(marks.partitions_of(arrived.rows)))
-    unseen = arrived.rows.join(candidates.select(KEY), KEY, "left_anti").withColumn("first_key", F.lit(None))
-    records = measure(_arrived_records(arrived.rows, related))
-
-    outdated = records.where(F.col("outdated"))
-    touched = marks.partitions_of(outdated.join_onto(stored, ["record"], "left_semi"))
-    corrected = _with_marks(stored.where(marks.within(touched)), outdated)
-    replace_and_add(marks, touched, corrected, _with_marks(unseen, records), clustered=outdated.small)
-
-
-def _arrived_records(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per record in the batch: its smallest key, its mark, and whether its stored rows say otherwise."""
-    key, first_key = F.col(KEY), F.col("first_key")
-    sightings = stored.where(key == first_key).unionByName(arrived.dropna(subset=["record"]), allowMissingColumns=True)
-    had_copies = F.bool_or(first_key.isNotNull() & (F.col("status") == DUPLICATED))
-    has_copies = had_copies | (F.min(key) != F.max(key))
-    differs = (F.min(key) != F.min(first_key)) | (has_copies != had_copies)
-    records = sightings.groupBy("record").agg(
-        F.min(key).alias("smallest_key"),
-        F.when(has_copies, DUPLICATED).otherwise(NON_DUPLICATED).alias("mark"),
-        ((F.count(first_key) > 0) & differs).alias("outdated"),
-        F.bool_or(first_key.isNull()).alias("in_batch"),
+    rows = bronze.select(KEY, record_digest().alias("record"), "status", DAY)
+    states = rows.groupBy("record").agg(
+        F.min(KEY).alias("smallest_key"), F.max(KEY).alias("greatest_key"), F.count("*").alias("sightings")
+    )
+
+    def store(batch: DataFrame, batch_id: str) -> None:
+        both = materialize(batch)
+        records, arrived = measure(_records_of(both)), both.where(F.col(KEY).isNotNull()).select(*rows.columns)
+        if marks.has_files():
+            _correct_marks(marks, records)
+            stored_keys = marks.read().where(in_range_of(arrived, KEY)).select(KEY)
+            arrived = arrived.join(sieve(stored_keys, arrived.select(KEY)), KEY, "left_anti")
+        marks.append(_with_marks(arrived.dropDuplicates([KEY]), records, "left"), batch_id)
+
+    run_available(rows.unionByName(states, allowMissingColumns=True), checkpoint, store, "update", state_partitions)
+
+
+def _records_of(rows_and_states: DataFrame) -> DataFrame:
+    """Per record of a batch: its keys and ``mark`` so far, whether it was ``known``, and if its first row ``came``."""
+    smallest, greatest = F.min("smallest_key"), F.max("greatest_key")
+    return (
+        rows_and_states.where(F.col("record").isNotNull())
+        .groupBy("record")
+        .agg(
+            smallest.alias("smallest_key"),
+            greatest.alias("greatest_key"),
+            F.when(smallest < greatest, DUPLICATED).otherwise(NON_DUPLICATED).alias("mark"),
+            (F.max("sightings") > F.count(KEY)).alias("known"),
+            (F.min(KEY) == smallest).alias("came"),
+        )
     )
-    return records.where("in_batch").drop("in_batch")
 
 
-def _with_marks(rows: DataFrame, records: JoinSide) -> DataFrame:
-    values = {"status": F.coalesce("mark", "status"), "first_key": F.coalesce("smallest_key", "first_key")}
-    return records.join_onto(rows, ["record"]).withColumns(values).select(*MARKS.names)
+def _correct_marks(marks: StoredTable, records: JoinSide) -> None:
+    """Rewrite the stored marks that a batch has made wrong.
+
+    Those are the marks of rows that were alone until now, and all marks of a record whose first row came late.
+    The earlier copies of a frequent record are neither, so they are not shuffled with every batch.
+    """
+    repeated = records.rows.where(F.col("known") & (F.col("mark") == DUPLICATED))
+    least, greatest = repeated.agg(F.min("smallest_key"), F.max("greatest_key")).first()
+    if least is None:
+        return
+    outdated = F.when(F.col("came"), F.lit([NON_DUPLICATED, DUPLICATED])).otherwise(F.lit([NON_DUPLICATED]))
+    suspects = repeated.select("record", F.explode(outdated).alias("status"))
+
+    def marked_again(stored: DataFrame) -> DataFrame:
+        return _with_marks(sieve(stored.where(F.col(KEY).between(least, greatest)), suspects), records, "inner")
+
+    update_by_key(marks, KEY, ["status", "first_key"], marked_again)
+
+
+def _with_marks(rows: DataFrame, records: JoinSide, how: str) -> DataFrame:
+    values = {"status": F.coalesce("mark", "status"), "first_key": F.col("smallest_key")}
+    return records.join_onto(rows, ["record"], how).withColumns(values)

@@ -13,13 +13,26 @@ from filmstrata.schema import BRONZE, DAY, DELIVERIES, STATUS_REQUESTS, UPLOADS
 from filmstrata.sources.landing import land_uploads
 from filmstrata.sources.raw import stream_documents
 from filmstrata.sources.table import StoredTable
+from filmstrata.streaming import duplicates
 from filmstrata.streaming.deliveries import genre_usage, keep_totals, quality_per_period
 from filmstrata.streaming.duplicates import MARKS, mark_arriving_rows
 from filmstrata.streaming.loads import load_arriving_files, load_arriving_rows
 from filmstrata.streaming.runner import stream_folder
 from filmstrata.streaming.status import STATUS_LOG, merge_arriving_requests
 from tests.compare import assert_same_rows, rows_of
-from tests.rows import arrow_table, at, bronze_row, delivery, document, frame, genres, movie, request, upload
+from tests.rows import (
+    arrow_table,
+    at,
+    bronze_row,
+    data_files,
+    delivery,
+    document,
+    frame,
+    genres,
+    movie,
+    request,
+    upload,
+)
 from tests.stops import stop_before_call
 
 
@@ -123,6 +136,25 @@ def test_marks_are_right_after_every_batch(lake, checkpoint, either_join):
     ]
 
 
+def test_a_batch_takes_up_only_the_stored_marks_that_it_bears_on(lake, checkpoint, no_broadcast, monkeypatch):
+    feed, marks, sieve, passed = Feed(lake, BRONZE), lake.table("marks", MARKS, DAY), duplicates.sieve, []
+
+    def counting_sieve(rows, wanted):
+        passed.append(sieve(rows, wanted).count())
+        return sieve(rows, wanted)
+
+    feed.add(*(bronze_row(key, movie(min(key, 1_000)), day=1 + key % 4) for key in range(2_000)))
+    mark_arriving_rows(feed.stream, marks, checkpoint)
+    files = data_files(marks.path)
+    monkeypatch.setattr(duplicates, "sieve", counting_sieve)
+    feed.add(bronze_row(2_000, movie(7)), bronze_row(2_001, movie(1_000)), bronze_row(2_002, movie(-1)))
+    mark_arriving_rows(feed.stream, marks, checkpoint)
+
+    assert 0 < sum(passed) < 100
+    assert len(files - data_files(marks.path)) == 1
+    assert rows_of(marks.read().where("status = 'duplicated'").groupBy("first_key").count()) == [(7, 2), (1_000, 1_001)]
+
+
 def test_a_late_request_does_not_undo_a_newer_one(spark, lake, checkpoint):
     lake.bronze.overwrite(frame(spark, [bronze_row(key, movie(key), day=key) for key in (1, 2, 3)], BRONZE))
     feed, log = Feed(lake, STATUS_REQUESTS), lake.table("log", STATUS_LOG)

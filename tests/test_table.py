@@ -1,6 +1,7 @@
 """Stored tables, edits on them, and the catalog."""
 
 from collections import Counter
+from dataclasses import replace
 from itertools import count
 
 import pytest
@@ -126,6 +127,44 @@ def test_a_merge_rewrites_only_the_partitions_that_change(spark, table, either_j
     assert rewritten_partitions(table, before) == {"part=a"}
 
 
+@pytest.mark.parametrize(
+    "change",
+    [
+        pytest.param(lambda table, rows: merge_into(table, rows, "key", ["status"]), id="merge"),
+        pytest.param(lambda table, rows: upsert(table, rows, "key"), id="upsert"),
+        pytest.param(lambda table, _: update(table, "status", F.expr("if(key = 5, 'new', status)")), id="update"),
+    ],
+)
+def test_one_changed_key_in_a_partition_of_several_files_rewrites_one_file(spark, table, either_join, change):
+    for key in (5, 7):
+        table.append(frame(spark, [(key, "old", "b:c"), (key + 1, "old", "b:c")], SCHEMA))
+    before = data_files(table.path)
+
+    change(table, frame(spark, [(5, "new", "b:c")], SCHEMA))
+
+    assert len(before - data_files(table.path)) == 1
+    assert rows_of(table.read()) == [*ROWS, *((key, "new" if key == 5 else "old", "b:c") for key in range(5, 9))]
+
+
+@pytest.mark.parametrize("renames", range(1, 6))
+def test_a_stop_while_single_files_are_exchanged_is_finished_by_the_next_read(spark, table, renames):
+    table.append(frame(spark, [(5, "old", "a")], SCHEMA))
+
+    with pytest.raises(Stopped), stop_before_call(FileSystem, "rename", renames):
+        update(table, "status", F.expr("if(key IN (3, 5), 'new', status)"))
+
+    assert [status for _, status, _ in rows_of(table.read())] == ["old", "old", "new", "old", "new"]
+
+
+def test_hundreds_of_files_enter_a_partition_although_the_job_stops_among_them(spark, table):
+    rows = frame(spark, [(key, "new", "a") for key in range(5, 205)], SCHEMA)
+
+    with pytest.raises(Stopped), stop_before_call(FileSystem, "rename", 50):
+        replace(table, rows_per_file=1).append(rows, clustered=True)
+
+    assert [key for key, _, _ in rows_of(table.read())] == list(range(1, 205))
+
+
 @pytest.mark.parametrize("statuses", [("a", "b"), ("old", "old")])
 def test_a_merge_refuses_a_matched_key_that_comes_twice(spark, table, statuses):
     source = frame(spark, [(2, "new"), *((3, status) for status in statuses)], "key int, status string")
