@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from filmstrata.operators.slicing import pack_small_files
 from filmstrata.sources.filesystem import FileSystem
 
+# Each file takes three calls to the storage, one after another, so a task's time follows its number of files.
+_FEWEST_FILES_PER_TASK = 100
+_MOST_FILES_PER_TASK = 2_000
+
 
 def raw_file_name(file_id: Column) -> Column:
     """The name under which an upload lies in the raw folder."""
@@ -77,5 +81,14 @@ def land_files(files: DataFrame, raw_folder: str) -> int:
                 land(name.as_py(), content.as_py())
             yield pa.RecordBatch.from_pydict({"files": [batch.num_rows]})
 
-    written = files.select("file_name", "content").mapInArrow(write, "files bigint")
+    written = spread_files(files.select("file_name", "content")).mapInArrow(write, "files bigint")
     return written.agg(F.sum("files")).first()[0] or 0
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """Deal the files out by name if some task has far more than its share. Finding out reads no content."""
+    tasks = files.groupBy(F.spark_partition_id()).count()
+    total, most = (value or 0 for value in tasks.agg(F.sum("count"), F.max("count")).first())
+    per_core = total // files.sparkSession.sparkContext.defaultParallelism
+    share = min(max(per_core, _FEWEST_FILES_PER_TASK), _MOST_FILES_PER_TASK)
+    return files.repartition(total // share, "file_name") if most > 2 * share else files
