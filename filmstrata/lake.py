@@ -1,14 +1,21 @@
 """Where the layers of one movie catalog lie and what they are called in the catalog."""
 
+import json
+import uuid
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from filmstrata.schema import BRONZE, DAY, GENRE_LOOKUP, JUNCTION, LANGUAGE_LOOKUP, SILVER
+from filmstrata.schema import DAY, DECLARED_RECORD, GENRE_LOOKUP, JUNCTION, LANGUAGE_LOOKUP, SILVER, bronze_schema
 from filmstrata.sources.catalog import create_database
 from filmstrata.sources.filesystem import FileSystem
 from filmstrata.sources.raw import read_documents
 from filmstrata.sources.table import StoredTable
 
+# The folder with one small file for each record field that was declared later.
+_ADDED_FIELDS = "added_fields"
+
 
 class Lake:
     """The raw folder and the five tables under ``root``. Making a ``Lake`` reads and writes nothing.
@@ -21,12 +28,44 @@ class Lake:
         self.root = root.rstrip("/")
         self.database = database
         self.raw_folder = self.folder("raw")
-        self.bronze = self.table("bronze", BRONZE, DAY, "movie_bronze")
         self.silver = self.table("silver", SILVER, DAY, "silver_runtime_clean_table")
         self.genres = self.table("genres", GENRE_LOOKUP, name="genre")
         self.junction = self.table("movie_genres", JUNCTION, name="movieGenre")
         self.languages = self.table("languages", LANGUAGE_LOOKUP, name="languageLookup")
 
+    @property
+    def bronze(self) -> StoredTable:
+        """The records as received, with every field that has been declared."""
+        return self.table("bronze", bronze_schema(self.declared_record), DAY, "movie_bronze")
+
+    @property
+    def archive(self) -> StoredTable:
+        """The rows that have been moved out of bronze."""
+        return self.table("bronze_archive", bronze_schema(self.declared_record), DAY)
+
+    @cached_property
+    def declared_record(self) -> StructType:
+        """The JSON keys that this lake keeps: the usual ones, then those added by ``declare_fields``."""
+        files, folder = FileSystem(self.spark, self.root), self.folder(_ADDED_FIELDS)
+        notes = (json.loads(files.read_text(f"{folder}/{name}")) for name in files.names_in(folder))
+        return StructType([*DECLARED_RECORD, *map(StructField.fromJson, notes)])
+
+    def declare_fields(self, fields: StructType) -> None:
+        """Widen the record by further JSON keys, for good. No row is rewritten: older files read as null in them.
+
+        Declaring a key again does nothing, and is refused if its type or its case differs.
+        """
+        files, folder = FileSystem(self.spark, self.root), self.folder(_ADDED_FIELDS)
+        for field in fields.toNullable():
+            known = {each.name.lower(): each for each in self.declared_record}
+            if field.name.lower() not in known:
+                draft = f"{folder}/.{uuid.uuid4().hex}"
+                files.write_text(draft, field.json())
+                files.rename(draft, f"{folder}/{len(known):06d}.json")
+                del self.declared_record
+            elif known[field.name.lower()] != field:
+                raise ValueError(f"{field.simpleString()} clashes with {known[field.name.lower()].simpleString()}")
+
     def folder(self, name: str) -> str:
         """The path of a folder in this lake."""
         return f"{self.root}/{name}"

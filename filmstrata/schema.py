@@ -31,6 +31,19 @@ def struct_of(**fields: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 
 
+def stored_type(declared: DataType) -> DataType:
+    """A declared type as tables hold it: with the names of its fields in lower case."""
+    if isinstance(declared, StructType):
+        return struct_of(**{field.name.lower(): stored_type(field.dataType) for field in declared})
+    return ArrayType(stored_type(declared.elementType)) if isinstance(declared, ArrayType) else declared
+
+
+def bronze_schema(declared: StructType) -> StructType:
+    """The columns of a bronze table for such records."""
+    lineage = {"ingesttime": TimestampType(), "status": StringType(), DAY: DateType()}
+    return struct_of(surrogatekey=LongType(), movie=stored_type(declared), **lineage)
+
+
 GENRE_ENTRY = struct_of(id=LongType(), name=StringType())
 
 # The JSON keys of an exported movie and their types. Their order is the order records sort in.
@@ -62,13 +75,7 @@ SCALAR_FIELDS = tuple(name for name in FIELDS if name != "genres")
 
 MOVIE = struct_of(**FIELD_TYPES)
 
-BRONZE = struct_of(
-    surrogatekey=LongType(),
-    movie=MOVIE,
-    ingesttime=TimestampType(),
-    status=StringType(),
-    p_ingestdate=DateType(),
-)
+BRONZE = bronze_schema(DECLARED_RECORD)
 SILVER = struct_of(surrogatekey=LongType(), p_ingestdate=DateType(), **FIELD_TYPES)
 GENRE_LOOKUP = struct_of(entry=GENRE_ENTRY, id=LongType(), name=StringType())
 JUNCTION = struct_of(moviegenre_id=LongType(), movie_id=LongType(), genre_id=LongType())

@@ -9,7 +9,7 @@ from filmstrata.jobs.bronze import append_batch
 from filmstrata.operators.lineage import with_status
 from filmstrata.operators.nesting import unnest
 from filmstrata.operators.quality import clean_and_repaired
-from filmstrata.schema import BRONZE, NEW, SILVER, struct_of
+from filmstrata.schema import BRONZE, DECLARED_RECORD, NEW, SILVER, struct_of
 from filmstrata.session import run_together
 from filmstrata.sources.raw import declared_records
 from filmstrata.sources.table import StoredTable
@@ -20,7 +20,9 @@ TRACED_BRONZE = StructType([*BRONZE, *struct_of(file_id=LongType(), record_pos=I
 TRACED_SILVER = StructType([*SILVER, *struct_of(repaired=BooleanType())])
 
 
-def load_arriving_files(documents: DataFrame, bronze: StoredTable, checkpoint: str) -> None:
+def load_arriving_files(
+    documents: DataFrame, bronze: StoredTable, checkpoint: str, declared: StructType = DECLARED_RECORD
+) -> None:
     """Append the records of each arriving file to bronze exactly once, with keys that go on without gaps.
 
     Keys need not follow record order here, so a batch is numbered without being sorted.
@@ -34,7 +36,7 @@ def load_arriving_files(documents: DataFrame, bronze: StoredTable, checkpoint: s
         # Other jobs may have handed out keys since a replayed batch was first stored.
         last_key = None if replayed else appended.last_key
 
-    run_available(declared_records(documents, keep=["file_id"]), checkpoint, store)
+    run_available(declared_records(documents, ["file_id"], declared), checkpoint, store)
 
 
 def load_arriving_rows(bronze: DataFrame, silver: StoredTable, quarantine: StoredTable, checkpoint: str) -> None:
