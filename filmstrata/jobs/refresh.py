@@ -3,17 +3,16 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from filmstrata.jobs.bronze import Batch, append_batch
 from filmstrata.jobs.normalize import add_to_lookups, rebuild_lookups
 from filmstrata.jobs.status import store_duplicate_marks, store_related_duplicate_marks
 from filmstrata.lake import Lake
-from filmstrata.operators.duplicates import mark_duplicates
+from filmstrata.operators.duplicates import number_and_mark
 from filmstrata.operators.lineage import stamp
 from filmstrata.operators.nesting import unnest
-from filmstrata.operators.numbering import number_rows
 from filmstrata.operators.quality import silver_rows
-from filmstrata.schema import KEY, RECORD
 from filmstrata.session import run_together
 from filmstrata.sources.raw import read_raw
 
@@ -26,10 +25,10 @@ def refresh_from_raw(lake: Lake, run_time: datetime | None = None) -> None:
     either, so bronze is stored with its final statuses straight away.
     """
     lake.create_database()
-    rows = stamp(number_rows(read_raw(lake.spark, lake.raw_folder), KEY, [RECORD]), run_time)
+    rows = stamp(number_and_mark(read_raw(lake.spark, lake.raw_folder, lake.declared_record)), run_time)
 
     def write_bronze_and_lookups() -> None:
-        lake.bronze.overwrite(mark_duplicates(rows), clustered=True)
+        lake.bronze.overwrite(rows.withColumn("status", F.coalesce("mark", "status")), clustered=True)
         lake.bronze.register()
         rebuild_lookups(lake, unnest(lake.bronze.read()))
 

@@ -5,6 +5,7 @@ record into one row before anything is shuffled, however many copies there are.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import chain, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from filmstrata.functions.records import has_record, record_digest
+from filmstrata.operators.numbering import number_slices
 from filmstrata.schema import DUPLICATED, KEY, NON_DUPLICATED, RECORD
 
 
@@ -47,6 +49,33 @@ def mark_duplicates(rows: DataFrame, key: str = KEY, record: str = RECORD) -> Da
     return flagged.withColumn("status", status).select(*rows.columns)
 
 
+def number_and_mark(records: DataFrame, key: str = KEY, record: str = RECORD) -> DataFrame:
+    """Number the records in their own order, and add the ``mark`` of ``mark_duplicates``; a null record has none.
+
+    The sort makes copies neighbours, so marking shuffles nothing. Each task compares the digests of its own
+    slice, and the digests at both ends of every slice tell of the copies that a cut has parted.
+    """
+
+    @F.arrow_udf("boolean")
+    def equals_neighbour(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        before = nothing = pa.nulls(1, pa.binary())
+        filled = (batch.cast(pa.binary()) for batch in batches if len(batch))
+        for digests, following in pairwise(chain(filled, [nothing])):
+            padded = pa.concat_arrays([before, digests, following[:1]])
+            same = pc.equal(padded[:-1], padded[1:]).fill_null(False)
+            yield pc.or_(same[:-1], same[1:])
+            before = digests[-1:]
+
+    digest = record_digest(record, records.schema[record].dataType).alias("_digest")
+    rows, slices = number_slices(records, key, [record], keep=[*records.columns, digest], at_ends="_digest")
+    cuts = [later.first for earlier, later in pairwise(slices) if earlier.tail == later.head]
+    parted = F.col(key).isin([*cuts, *(first - 1 for first in cuts)])
+    # A row's answer depends on the rows around it, so no later filter may be moved before it.
+    has_copy = equals_neighbour.asNondeterministic()("_digest") | parted
+    mark = F.when(F.col("_digest").isNotNull(), F.when(has_copy, DUPLICATED).otherwise(NON_DUPLICATED))
+    return rows.withColumn("mark", mark).drop("_digest")
+
+
 def fields_of_unrepeated(rows: DataFrame, fields: Sequence[str], record: str = RECORD) -> DataFrame:
     """Chosen fields of the non-null records that occur exactly once. Only those fields are shuffled."""
     identity = record_digest(record, rows.schema[record].dataType)

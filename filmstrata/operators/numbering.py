@@ -7,17 +7,27 @@ task numbers its own slice, and only the slice sizes are gathered to shift the s
 import json
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.operators.slicing import even_slices
-from filmstrata.session import materialize
+from filmstrata.operators.slicing import even_slices, slice_count, smaller_sample
+from filmstrata.session import changed_settings, materialize, unchosen
 
 # monotonically_increasing_id() keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
 
+class Slice(NamedTuple):
+    """A partition of numbered rows: its first number, its number of rows, and a value of its first and last row."""
+
+    first: int
+    size: int
+    head: Any = None
+    tail: Any = None
+
+
 def number_rows(
     rows: DataFrame, name: str, order_by: Sequence[str | Column] = (), after: int = 0, keep: Sequence[str] | None = None
 ) -> DataFrame:
@@ -33,19 +43,39 @@ def number_and_count(
     rows: DataFrame, name: str, order_by: Sequence[str | Column] = (), after: int = 0, keep: Sequence[str] | None = None
 ) -> tuple[DataFrame, int]:
     """As ``number_rows``, together with the number of rows."""
+    numbered, slices = number_slices(rows, name, order_by, after, keep)
+    return numbered, sum(each.size for each in slices)
+
+
+def number_slices(
+    rows: DataFrame,
+    name: str,
+    order_by: Sequence[str | Column] = (),
+    after: int = 0,
+    keep: Sequence[str | Column] | None = None,
+    at_ends: str | None = None,
+) -> tuple[DataFrame, list[Slice]]:
+    """As ``number_rows``, together with its partitions that have rows, whose ends show the column ``at_ends``."""
     columns = rows.columns if keep is None else keep
+    settings = {}
     if order_by:
         # A range never splits equal keys, so the input partition breaks ties and spreads a flood of copies.
         traced = rows.withColumn("_origin", F.spark_partition_id())
-        rows = even_slices(traced, [*order_by, "_origin"]).sortWithinPartitions(*order_by)
+        count = slice_count(traced)
+        rows = even_slices(traced, [*order_by, "_origin"], count).sortWithinPartitions(*order_by)
+        settings = smaller_sample(count)
     # Range bounds are sampled anew on every execution; sizes and rows must come from the same one.
-    placed = materialize(rows.select(*columns, F.monotonically_increasing_id().alias("_place")))
+    with changed_settings(rows.sparkSession, unchosen(rows.sparkSession, settings)):
+        placed = materialize(rows.select(*columns, F.monotonically_increasing_id().alias("_place")))
     slice_no = F.shiftright("_place", _PLACE_BITS).cast("int")
-    sizes = dict(placed.groupBy(slice_no).count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
-    first_of_slice = F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>")[slice_no]
+    ends = [F.min_by(at_ends, "_place"), F.max_by(at_ends, "_place")] if at_ends else []
+    found = {row[0]: row[1:] for row in placed.groupBy(slice_no).agg(F.count("*"), *ends).collect()}
+    sizes = (found[index][0] if index in found else 0 for index in range(max(found, default=0)))
+    firsts = list(accumulate(sizes, initial=after + 1))
+    first_of_slice = F.from_json(F.lit(json.dumps(firsts)), "array<bigint>")[slice_no]
     number = first_of_slice + F.col("_place").bitwiseAND(2**_PLACE_BITS - 1)
-    return placed.select(number.alias(name), *columns), sum(sizes.values())
+    slices = [Slice(firsts[index], *found[index]) for index in sorted(found)]
+    return placed.select(number.alias(name), *placed.columns[:-1]), slices
 
 
 def greatest_number(rows: DataFrame, name: str) -> int:

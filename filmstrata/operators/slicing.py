@@ -20,6 +20,11 @@ _FILE_ALLOWANCE = 4
 # Spark lines files up by size, so tasks are uneven. With several for each core, the cores still end together.
 _TASKS_PER_CORE = 4
 
+# To find the bounds of slices, Spark gathers three times this many sort keys for each in one process.
+_SAMPLE_SETTING = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+_USUAL_SAMPLE, _SMALLEST_SAMPLE = 100, 5
+_WHOLE_SAMPLE = 100_000
+
 
 def even_slices(rows: DataFrame, order_by: Sequence[str | Column], count: int | None = None) -> DataFrame:
     """Range-partition the rows: everything in one partition sorts before everything in the next.
@@ -30,6 +35,12 @@ def even_slices(rows: DataFrame, order_by: Sequence[str | Column], count: int |
     return rows.repartitionByRange(count or slice_count(rows), *order_by)
 
 
+def smaller_sample(slices: int) -> dict[str, int]:
+    """The settings that keep the sample for very many slices small, as its keys may be whole records."""
+    per_slice = max(_WHOLE_SAMPLE // slices, _SMALLEST_SAMPLE)
+    return {_SAMPLE_SETTING: per_slice} if per_slice < _USUAL_SAMPLE else {}
+
+
 def slice_count(rows: DataFrame) -> int:
     """Enough slices for the estimated size and for all cores, up to the session's number of shuffle partitions."""
     spark = rows.sparkSession

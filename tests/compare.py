@@ -52,6 +52,11 @@ def shuffle_count(rows: DataFrame) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", physical_plan(rows), re.MULTILINE))
 
 
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", physical_plan(rows), re.MULTILINE)
+    return set(re.findall(r"(\w+)#\d+", "".join(inputs)))
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))

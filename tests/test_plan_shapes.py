@@ -5,19 +5,24 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from filmstrata.jobs import status
 from filmstrata.jobs.normalize import delivered_movies
 from filmstrata.operators import slicing
-from filmstrata.operators.duplicates import mark_duplicates
+from filmstrata.operators.duplicates import mark_duplicates, number_and_mark
 from filmstrata.operators.lineage import with_status
 from filmstrata.operators.lookups import distinct_values, entry_lookup, links
 from filmstrata.operators.nesting import unnest
 from filmstrata.operators.quality import silver_rows
 from filmstrata.plans.snapshot import lake_with_copy, read_table
 from filmstrata.reports import catalog, quality, sketches
-from filmstrata.schema import FIELDS
+from filmstrata.schema import BRONZE, FIELDS
+from filmstrata.sources import edits
+from filmstrata.sources.landing import spread_files
 from filmstrata.sources.raw import read_documents
+from filmstrata.sources.table import files_of, in_files
 from filmstrata.streaming.deliveries import genre_usage, quality_per_period
-from tests.compare import physical_plan, scanned_fields, shuffle_count
+from tests.compare import physical_plan, rows_of, scanned_fields, shuffle_count, shuffled_columns
+from tests.rows import bronze_row, frame, movie
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +30,14 @@ def bronze(spark, small_snapshot):
     return lake_with_copy(spark, small_snapshot, "bronze_movies").bronze
 
 
+@pytest.fixture
+def searches(monkeypatch):
+    """The queries by which edits look for the rows to change. They are made to find none."""
+    seen = []
+    monkeypatch.setattr(edits, "materialize", lambda changes: seen.append(changes) or changes.limit(0))
+    return seen
+
+
 def record_fields_read(rows):
     return set().union(*scanned_fields(rows)) & set(FIELDS)
 
@@ -66,6 +79,63 @@ def test_finding_duplicate_marks_reads_whole_records_once(bronze):
     assert sorted("overview" in fields for fields in scanned_fields(marks)) == [False, True]
 
 
+def test_a_refresh_marks_sorted_records_where_they_lie_even_across_slices(spark, setting, no_broadcast):
+    ids = [*[None] * 40, *range(1, 100), *[100] * 300, *range(101, 200), *range(101, 200)]
+    records = frame(spark, [bronze_row(0, each and movie(each)) for each in ids], BRONZE).repartition(16)
+
+    with setting("spark.sql.execution.arrow.maxRecordsPerBatch", "3"):
+        marked = number_and_mark(records.select("movie"))
+        rows = rows_of(marked.select("surrogatekey", "movie.id", "mark", F.spark_partition_id()))
+
+    assert shuffle_count(marked) == 0
+    assert [row[2] for row in rows] == [None] * 40 + ["non_duplicated"] * 99 + ["duplicated"] * 498
+    assert len({task for _, movie_id, _, task in rows if movie_id == 100}) > 2
+
+
+def test_a_merge_searches_only_the_range_of_its_keys(spark, bronze, searches):
+    status.merge_statuses(bronze, frame(spark, [(5, "loaded"), (9, "loaded")], "surrogatekey bigint, status string"))
+
+    assert "GreaterThanOrEqual(surrogatekey,5), LessThanOrEqual(surrogatekey,9)" in physical_plan(searches[0])
+    assert not record_fields_read(searches[0])
+
+
+def test_a_merge_by_record_shuffles_digests_and_no_records(spark, bronze, small_snapshot, monkeypatch):
+    sources = []
+    monkeypatch.setattr(status, "merge_into", lambda table, source, *_, **__: sources.append(source))
+
+    status.mark_delivered_again(bronze, read_table(spark, small_snapshot, "movie_deliveries"))
+
+    assert shuffled_columns(sources[0]) == {"match"}
+
+
+def test_recent_marks_are_sieved_before_they_are_shuffled(bronze, searches, no_broadcast):
+    status.store_recent_duplicate_marks(bronze, date(2024, 3, 11))
+
+    assert "BroadcastHashJoin LeftSemi" in physical_plan(searches[0])
+    assert "movie" not in shuffled_columns(searches[0])
+
+
+def test_choosing_files_reads_no_others(bronze, setting):
+    stored = bronze.read_with_files()
+
+    with setting("spark.sql.files.openCostInBytes", "128m"):
+        assert stored.where(in_files(files_of(stored)[:12])).rdd.getNumPartitions() == 12
+
+
+def test_landing_deals_out_files_only_if_a_task_has_too_many(spark):
+    def files(count, tasks):
+        return spark.range(0, count, 1, tasks).select(F.col("id").cast("string").alias("file_name"))
+
+    dealt = spread_files(files(100_000, 1)).groupBy(F.spark_partition_id()).count()
+
+    assert max(count for _, count in dealt.collect()) < 3_000
+    assert shuffle_count(spread_files(files(100_000, 100))) == 0
+
+
+def test_the_sample_of_a_sort_into_very_many_slices_stays_small():
+    assert [list(slicing.smaller_sample(slices).values()) for slices in (1_000, 5_000, 20_000)] == [[], [20], [5]]
+
+
 def test_silver_rows_come_from_one_filtered_scan_without_a_shuffle(bronze):
     rows = silver_rows(with_status(bronze.read(), "new"))
 
