@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.jobs.bronze import Batch
+from filmstrata.jobs.normalize import rebuild_lookups
 from filmstrata.jobs.refresh import extend_with_batch, refresh_from_raw, refresh_with_batch
+from filmstrata.lake import Lake
 from filmstrata.operators.lookups import language_keys, with_language_key
 from filmstrata.operators.nesting import explode_list, unnest
 from filmstrata.plans.snapshot import DEFAULT_RUN_TIME, lake_with_copy, lake_with_uploads, read_table
@@ -65,7 +67,8 @@ UNION ALL SELECT 'language', count(*) FROM (SELECT DISTINCT movie.originallangua
 
 def incremental_refresh(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Take the deliveries through the stored tables, and show each bronze row with what silver gained for it."""
-    return _after_deliveries(spark, data_dir, refresh_with_batch, run_time)
+    lake = lake_with_copy(spark, data_dir, "bronze_movies", "silver_movies")
+    return _after_deliveries(lake, data_dir, refresh_with_batch, run_time).drop("originallanguage")
 
 
 _BRONZE_AFTER_DELIVERIES = f"""bronze AS (
@@ -88,23 +91,33 @@ FROM bronze
 
 
 def incremental_extend(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """Add the deliveries to all five tables without rebuilding any, marking only the movies delivered."""
-    return _after_deliveries(spark, data_dir, extend_with_batch, run_time)
+    """Add the deliveries to all five tables without rebuilding any, marking only the movies delivered.
+
+    The lookups and the junction start as a rebuild from the snapshot's bronze leaves them. Each row shows the id
+    of its language: the one it had before or, for a new language, one after all those.
+    """
+    lake = lake_with_copy(spark, data_dir, "bronze_movies", "silver_movies")
+    rebuild_lookups(lake, unnest(read_table(spark, data_dir, "bronze_movies")))
+    rows = _after_deliveries(lake, data_dir, extend_with_batch, run_time)
+    return with_language_key(rows, language_keys(lake.languages.read())).drop("originallanguage")
 
 
 INCREMENTAL_EXTEND_SQL = f"""
-WITH {_BRONZE_AFTER_DELIVERIES}
+WITH {_BRONZE_AFTER_DELIVERIES},
+languages AS (
+    SELECT name, row_number() OVER (ORDER BY is_new, name NULLS FIRST) AS originallanguage_id
+    FROM (SELECT movie.originallanguage AS name, bool_and(appended) AS is_new FROM bronze GROUP BY ALL)
+)
 SELECT surrogatekey, movie.id, appended, {_ADDED_TO_SILVER},
        CASE WHEN movie IS NOT NULL AND bool_or(appended) OVER (PARTITION BY movie.id) THEN {DUPLICATE_MARK}
-            ELSE status END AS status
-FROM bronze
+            ELSE status END AS status,
+       originallanguage_id
+FROM bronze JOIN languages ON movie.originallanguage IS NOT DISTINCT FROM name
 """
 
 
-def _after_deliveries(
-    spark: SparkSession, data_dir: str, add_batch: Callable[..., Batch], run_time: datetime
-) -> DataFrame:
-    lake = lake_with_copy(spark, data_dir, "bronze_movies", "silver_movies")
+def _after_deliveries(lake: Lake, data_dir: str, add_batch: Callable[..., Batch], run_time: datetime) -> DataFrame:
+    spark = lake.spark
     records = explode_list(read_table(spark, data_dir, "movie_deliveries"))
     batch = add_batch(lake, records, "deliveries", run_time)
 
@@ -114,5 +127,5 @@ def _after_deliveries(
 
     # Silver may hold stray keys from before that bronze has handed out only now.
     added = with_batch_keys(lake.silver.read()).exceptAll(with_batch_keys(read_table(spark, data_dir, "silver_movies")))
-    bronze = unnest(lake.bronze.read()).select(KEY, "id", batch.holds_row().alias("appended"), "status")
-    return bronze.join(added, KEY, "left").select(KEY, "id", "appended", "silver_runtime", "silver_budget", "status")
+    rows = unnest(lake.bronze.read()).withColumn("appended", batch.holds_row()).join(added, KEY, "left")
+    return rows.select(KEY, "id", "appended", "silver_runtime", "silver_budget", "status", "originallanguage")
