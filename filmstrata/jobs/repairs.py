@@ -1,4 +1,4 @@
-"""Mending what is stored already: low budgets, rows loaded twice and blank genre names."""
+"""Mending what is stored already: low budgets, runtimes in seconds, rows loaded twice and blank genre names."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,15 @@ from filmstrata.operators.ranking import commonest
 from filmstrata.operators.slicing import is_clustered
 from filmstrata.schema import DAY, KEY, RECORD
 from filmstrata.session import materialize
-from filmstrata.sources.edits import rewrite_where
+from filmstrata.sources.edits import rewrite_where, update
 from filmstrata.sources.table import StoredTable
 
+LONGEST_RUNTIME = 600
+
+KEPT = "kept"
+CONVERTED = "converted"
+IMPLAUSIBLE = "implausible"
+
 
 def repair_budgets(silver: StoredTable) -> None:
     """Raise every low budget in silver to the minimum. Rows without a budget cannot be judged and are removed.
@@ -25,6 +31,27 @@ def repair_budgets(silver: StoredTable) -> None:
     silver.register()
 
 
+def convert_seconds(silver: StoredTable, longest: int = LONGEST_RUNTIME) -> None:
+    """Turn the runtimes in silver that were given in seconds into minutes. Those are believable, so they stay so."""
+    update(silver, "runtime", runtime_in_minutes(longest))
+    silver.register()
+
+
+def runtime_unit(longest: int) -> Column:
+    """``kept`` if the runtime is believable in minutes, ``converted`` if only in seconds, else ``implausible``."""
+
+    def within(limit: int) -> Column:
+        return F.col("runtime").between(-limit, limit)
+
+    return F.when(within(longest), KEPT).when(within(60 * longest), CONVERTED).otherwise(IMPLAUSIBLE)
+
+
+def runtime_in_minutes(longest: int) -> Column:
+    """The runtime, divided by 60 and rounded half away from zero where it is to be converted."""
+    minutes = F.round(F.col("runtime") / 60).cast("bigint")
+    return F.when(runtime_unit(longest) == CONVERTED, minutes).otherwise(F.col("runtime"))
+
+
 def remove_repeats(silver: StoredTable) -> DataFrame:
     """Repair the runtimes in silver, then keep rows that are equal in every column once.
 

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, NumericType, StringType
 
-from filmstrata.plans.snapshot import read_table
-from filmstrata.plans.sql_parts import DELIVERED_RECORDS, LOADABLE, floored, plain_text, utc
+from filmstrata.plans.snapshot import read_table, register_in_place
+from filmstrata.plans.sql_parts import DELIVERED_RECORDS, LOADABLE, VALID_STATUSES, floored, plain_text, utc
 from filmstrata.reports.audits import compare_deliveries, reconcile
+from filmstrata.reports.backlog import preview_load, status_backlog
 from filmstrata.reports.identity import id_conflicts, near_copies
 from filmstrata.reports.quality import daily_quality, profile_fields, repair_impact
 from filmstrata.schema import FIELD_TYPES, FIELDS, SCALAR_FIELDS
+from filmstrata.sources.catalog import create_database
 
 
 def bronze_silver_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,3 +151,73 @@ FROM (
 )
 GROUP BY ROLLUP (originallanguage, release_decade)
 """
+
+
+def pending_load_preview(spark: SparkSession, data_dir: str, database: str = "movie_lake") -> DataFrame:
+    """Switch to a database, and forecast from its tables, by name, what loading the new bronze rows would add."""
+    names = {
+        "bronze_movies": "movie_bronze",
+        "silver_movies": "silver_runtime_clean_table",
+        "known_genres": "genre",
+        "known_languages": "languageLookup",
+    }
+    create_database(spark, database, use=True)
+    for table, name in names.items():
+        register_in_place(spark, data_dir, table, name)
+    return preview_load(*map(spark.table, names.values()))
+
+
+PENDING_LOAD_PREVIEW_SQL = f"""
+WITH pending AS (
+    SELECT movie,
+           CASE WHEN surrogatekey IN (SELECT surrogatekey FROM silver_movies) THEN 'already_loaded'
+                WHEN {LOADABLE} THEN 'to_append' ELSE 'unloadable' END AS fate
+    FROM bronze_movies WHERE status = 'new'
+),
+appended AS (SELECT movie FROM pending WHERE fate = 'to_append'),
+entries AS (SELECT unnest(movie.genres) AS entry FROM pending)
+SELECT 'pending' AS measure, count(*) AS item_count FROM pending
+UNION ALL SELECT 'already_loaded', count(*) FROM pending WHERE fate = 'already_loaded'
+UNION ALL SELECT 'unloadable', count(*) FROM pending WHERE fate = 'unloadable'
+UNION ALL SELECT 'to_append', count(*) FROM appended
+UNION ALL SELECT 'runtime_repairs', count(*) FROM appended WHERE movie.runtime < 0
+UNION ALL SELECT 'budget_repairs', count(*) FROM appended WHERE movie.budget < 1000000
+UNION ALL SELECT 'new_movies', count(id) FROM (SELECT movie.id FROM appended EXCEPT SELECT id FROM silver_movies)
+UNION ALL SELECT 'new_genres', count(*)
+FROM (SELECT entry.id, entry.name FROM entries WHERE entry.name <> '' EXCEPT SELECT id, name FROM known_genres)
+UNION ALL SELECT 'new_languages', count(*)
+FROM (SELECT movie.originallanguage FROM pending EXCEPT SELECT name FROM known_languages)
+"""
+
+
+def status_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day and status, how many bronze rows stood in it, entered it and left it, going by the requests."""
+    return status_backlog(read_table(spark, data_dir, "bronze_movies"), read_table(spark, data_dir, "status_updates"))
+
+
+STATUS_BACKLOG_BY_DAY_SQL = f"""
+WITH requests AS (
+    SELECT *, {utc("issued_at")}::DATE AS issued_on FROM status_updates SEMI JOIN bronze_movies USING (surrogatekey)
+    WHERE status IN {VALID_STATUSES}
+),
+days AS (
+    SELECT unnest(generate_series(
+        min(p_ingestdate), greatest(max(p_ingestdate), (SELECT max(issued_on) FROM requests)), INTERVAL 1 DAY
+    ))::DATE AS status_day
+    FROM bronze_movies
+),
+closings AS (
+    SELECT status_day, b.surrogatekey, coalesce(r.status, 'new') AS closing
+    FROM days JOIN bronze_movies b ON p_ingestdate <= status_day
+    LEFT JOIN requests r ON r.surrogatekey = b.surrogatekey AND issued_on <= status_day
+    QUALIFY row_number() OVER (
+        PARTITION BY status_day, b.surrogatekey ORDER BY issued_at DESC, list_position({VALID_STATUSES}, r.status) DESC
+    ) = 1
+),
+moves AS (SELECT *, lag(closing) OVER (PARTITION BY surrogatekey ORDER BY status_day) AS earlier FROM closings)
+SELECT status_day, status, count(*) FILTER (closing = status) AS row_count,
+       count(*) FILTER (closing = status AND earlier IS DISTINCT FROM status) AS entered_rows,
+       count(*) FILTER (earlier = status AND closing <> status) AS left_rows
+FROM (SELECT status_day, unnest(['new'] || {VALID_STATUSES}) AS status FROM days) JOIN moves USING (status_day)
+GROUP BY ALL
+"""

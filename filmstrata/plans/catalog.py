@@ -1,8 +1,11 @@
 """One row per movie: the current version, its history, its identity, and figures per genre."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, StringType
 
+from filmstrata.functions.records import flat_fields
 from filmstrata.jobs.current import rebuild_current, upsert_deliveries
+from filmstrata.jobs.masters import FILM_IDS, MASTERS, rebuild_masters
 from filmstrata.operators.lookups import links
 from filmstrata.operators.nesting import unnest
 from filmstrata.plans.snapshot import empty_lake, read_table
@@ -12,6 +15,7 @@ from filmstrata.plans.sql_parts import (
     DELIVERED_RECORDS,
     GENRE_ENTRIES,
     LOADABLE,
+    flat_columns,
     floored,
     utc,
 )
@@ -23,7 +27,7 @@ from filmstrata.reports.catalog import (
     readable_catalog,
 )
 from filmstrata.reports.identity import identity_clusters, version_history
-from filmstrata.schema import MOVIE
+from filmstrata.schema import FIELD_TYPES, MOVIE
 
 
 def current_movies_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +107,36 @@ SELECT id, min(other) AS cluster_id, count(*) AS cluster_size FROM reached GROUP
 """
 
 
+def film_master_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all ids and versions of each film into one stored master record, and show those flat."""
+    lake = empty_lake(spark)
+    masters = lake.table("film_masters", MASTERS)
+    rebuild_masters(read_table(spark, data_dir, "bronze_movies"), masters, lake.table("film_ids", FILM_IDS))
+    return masters.read().select("id_count", "row_count", *flat_fields())
+
+
+_IS_KNOWN = {StringType: "trim({}, ' ') <> ''", ArrayType: "len({}) > 0"}
+
+_NEWEST_KNOWN = ", ".join(
+    f"arg_max({name}, recency) FILTER ({_IS_KNOWN.get(type(kind), '{} IS NOT NULL').format(name)}) AS {name}"
+    for name, kind in FIELD_TYPES.items()
+    if name != "id"
+)
+
+FILM_MASTER_MERGE_SQL = f"""
+WITH clusters AS ({MOVIE_IDENTITY_CLUSTERS_SQL}),
+versions AS (
+    SELECT movie.*, row_number() OVER (ORDER BY movie.updateddate NULLS FIRST, surrogatekey) AS recency
+    FROM bronze_movies
+),
+films AS (
+    SELECT cluster_id AS id, count(DISTINCT id) AS id_count, count(*) AS row_count, {_NEWEST_KNOWN}
+    FROM versions JOIN clusters USING (id) GROUP BY cluster_id
+)
+SELECT id_count, row_count, {flat_columns("")} FROM films
+"""
+
+
 def movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One repaired, readable row per movie, with language key and genre names from the stored lookups."""
     bronze, genres, languages = (

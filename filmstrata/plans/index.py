@@ -5,13 +5,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmstrata.plans import audits, bronze, catalog, estimates, lookups, raw_files, refresh, silver, status, streams
+from filmstrata.plans import (
+    audits,
+    bronze,
+    catalog,
+    estimates,
+    lookups,
+    raw_files,
+    refresh,
+    silver,
+    status,
+    streams,
+    upkeep,
+)
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
 PLANS: dict[str, Plan] = {
     name: plan
-    for module in (refresh, raw_files, bronze, status, silver, lookups, audits, catalog, estimates, streams)
+    for module in (refresh, raw_files, bronze, upkeep, status, silver, lookups, audits, catalog, estimates, streams)
     for name, plan in vars(module).items()
     if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
 }

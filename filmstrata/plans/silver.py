@@ -2,12 +2,20 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.functions.records import flat_fields
 from filmstrata.functions.rules import RULES
-from filmstrata.jobs.repairs import remove_repeats, repair_budgets
+from filmstrata.jobs.repairs import (
+    CONVERTED,
+    LONGEST_RUNTIME,
+    convert_seconds,
+    remove_repeats,
+    repair_budgets,
+    runtime_in_minutes,
+    runtime_unit,
+)
 from filmstrata.jobs.silver import (
     load_all,
     load_new_rows,
@@ -158,6 +166,31 @@ WHERE s.budget IS NOT NULL
 """
 
 
+def silver_runtime_unit_repair(spark: SparkSession, data_dir: str, longest: int = LONGEST_RUNTIME) -> DataFrame:
+    """Convert the runtimes in silver that can only be seconds to minutes, and show each row before and after."""
+    silver = lake_with_copy(spark, data_dir, "silver_movies").silver
+    convert_seconds(silver, longest)
+    shown = [KEY, DAY, "id", "title", "budget"]
+
+    def judged(rows: DataFrame, runtime: Column) -> DataFrame:
+        old, outcome = F.col("runtime").alias("old_runtime"), runtime_unit(longest).alias("outcome")
+        return rows.select(*shown, old, runtime.alias("runtime"), outcome)
+
+    # Silver has no key by which to pair its rows, so the stored rows are set against the converted ones as a bag.
+    before = judged(read_table(spark, data_dir, "silver_movies"), runtime_in_minutes(longest))
+    converted = before.where(F.col("outcome") == CONVERTED)
+    others = silver.read().select(*shown, "runtime").exceptAll(converted.select(*shown, "runtime"))
+    return converted.union(judged(others, F.col("runtime")))
+
+
+SILVER_RUNTIME_UNIT_REPAIR_SQL = """
+SELECT surrogatekey, p_ingestdate, id, title, budget, runtime AS old_runtime,
+       CASE WHEN size BETWEEN 601 AND 36000 THEN sign(runtime) * ((size + 30) // 60) ELSE runtime END::INT8 AS runtime,
+       CASE WHEN size <= 600 THEN 'kept' WHEN size <= 36000 THEN 'converted' ELSE 'implausible' END AS outcome
+FROM (SELECT *, abs(runtime::HUGEINT) AS size FROM silver_movies)
+"""
+
+
 def silver_remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rid the stored silver of negative runtimes and of rows loaded twice, and show how many each row stands for."""
     kept = remove_repeats(lake_with_copy(spark, data_dir, "silver_movies").silver)

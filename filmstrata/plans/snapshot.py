@@ -11,6 +11,8 @@ from filmstrata.lake import Lake
 from filmstrata.operators.slicing import is_clustered
 from filmstrata.schema import BRONZE, DAY, DELIVERIES, GENRE_ENTRY, LANGUAGE_LOOKUP, SILVER, STATUS_REQUESTS, UPLOADS
 from filmstrata.session import run_together, scratch_folder
+from filmstrata.sources.catalog import register_table
+from filmstrata.sources.filesystem import FileSystem
 from filmstrata.sources.landing import land_uploads
 from filmstrata.streaming.runner import stream_folder
 
@@ -36,6 +38,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(_table_path(data_dir, name))
 
 
+def register_in_place(spark: SparkSession, data_dir: str, table: str, name: str) -> None:
+    """Make a table of the snapshot readable under a name, without copying it."""
+    location = FileSystem(spark, data_dir).qualified(_table_path(data_dir, table))
+    register_table(spark, name, location, TABLES[table])
+
+
 def empty_lake(spark: SparkSession, own_database: bool = False) -> Lake:
     """A new lake in the shared folder. It registers its tables in the current database unless it gets its own."""
     return Lake(spark, scratch_folder(spark, "lake"), f"movies_{uuid.uuid4().hex}" if own_database else None)
