@@ -10,14 +10,27 @@ from typing import Annotated
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
-
-from filmstrata.jobs import bronze, current, normalize, refresh, repairs, silver, status, uploads
+from pyspark.sql.types import DataType
+
+from filmstrata.jobs import (
+    bronze,
+    current,
+    export,
+    masters,
+    normalize,
+    refresh,
+    repairs,
+    silver,
+    status,
+    upkeep,
+    uploads,
+)
 from filmstrata.lake import Lake
 from filmstrata.models.budget import estimate_budgets
 from filmstrata.models.genre import predict_genres
 from filmstrata.operators.lookups import orphan_links
 from filmstrata.operators.nesting import explode_list, unnest
-from filmstrata.reports import audits, catalog, identity, lookups, quality, raw_files, sketches
+from filmstrata.reports import audits, backlog, catalog, identity, lookups, quality, raw_files, sketches
 from filmstrata.schema import BRONZE, DAY, DELIVERIES, MOVIE, STATUS_REQUESTS, UPLOADS
 from filmstrata.sources import landing
 from filmstrata.sources.raw import read_raw, stream_documents
@@ -28,6 +41,8 @@ from filmstrata.streaming.loads import load_arriving_files, load_arriving_rows
 from filmstrata.streaming.runner import stream_folder
 from filmstrata.streaming.status import STATUS_LOG, merge_arriving_requests
 
+_RAW_STREAM = "raw_files"
+
 REPORTS: dict[str, Callable[[Lake], DataFrame]] = {
     "stage-counts": quality.stage_counts,
     "file-checks": lambda lake: raw_files.check_documents(lake.documents()).drop("body"),
@@ -39,6 +54,9 @@ REPORTS: dict[str, Callable[[Lake], DataFrame]] = {
     "field-profile": lambda lake: quality.profile_fields(lake.bronze.read()),
     "repair-impact": lambda lake: quality.repair_impact(lake.bronze.read()),
     "reconcile": lambda lake: audits.reconcile(lake.bronze.read(), lake.silver.read()),
+    "pending-load": lambda lake: backlog.preview_load(
+        lake.bronze.read(), lake.silver.read(), lake.genres.read(), lake.languages.read()
+    ),
     "orphan-links": lambda lake: orphan_links(lake.junction.read(), lake.genres.read()),
     "ambiguous-genres": lambda lake: lookups.ambiguous_genres(unnest(lake.bronze.read())),
     "misspelt-languages": lambda lake: lookups.misspelt_languages(unnest(lake.bronze.read())),
@@ -65,6 +83,7 @@ Day = Annotated[date | None, {"type": date.fromisoformat, "help": "an ingest day
 Days = Annotated[list[date], {"type": date.fromisoformat, "nargs": "+", "help": "ingest days, such as 2024-03-19"}]
 Deliveries = Annotated[str, {"help": "a Parquet table of delivery_id, sent_at and movie"}]
 Extend = Annotated[bool, {"action": "store_true", "help": "rebuild no lookup, and mark only the batch's movies"}]
+Fields = Annotated[str, {"help": "JSON keys and their types, such as 'Rating double, Restored boolean'"}]
 Flag = Annotated[bool, {"action": "store_true"}]
 JsonFolder = Annotated[str, {"help": "a folder of JSON files"}]
 NewFolder = Annotated[str | None, {"help": "a folder that does not exist yet"}]
@@ -95,6 +114,7 @@ def quarantine_files(lake: Lake) -> None:
 
 def rebuild(lake: Lake, run_time: RunTime = None) -> None:
     """Rebuild all five tables from the raw folder alone. Records that came as deliveries are not in it."""
+    _refuse_if_followed(lake)
     refresh.refresh_from_raw(lake, run_time)
 
 
@@ -102,9 +122,10 @@ def add_folder(
     lake: Lake, folder: JsonFolder, batch_id: BatchId, run_time: RunTime = None, extend: Extend = False
 ) -> None:
     """Take a folder of JSON files through all five tables as one more batch, and keep them in the raw folder."""
+    _refuse_if_followed(lake)
     landing.land_folder(lake.spark, folder, lake.raw_folder, prefix=f"batch_{quote(batch_id, safe='')}_")
     add_batch = refresh.extend_with_batch if extend else refresh.refresh_with_batch
-    print(add_batch(lake, read_raw(lake.spark, folder), batch_id, run_time))
+    print(add_batch(lake, read_raw(lake.spark, folder, lake.declared_record), batch_id, run_time))
 
 
 def add_deliveries(
@@ -189,6 +210,12 @@ def update_current(lake: Lake, table: Deliveries) -> None:
     actions.groupBy("action").count().show()
 
 
+def rebuild_masters(lake: Lake) -> None:
+    """Rebuild the master record of every film, and the map from ids to films."""
+    tables = lake.table("film_masters", masters.MASTERS), lake.table("film_ids", masters.FILM_IDS)
+    masters.rebuild_masters(lake.bronze.read(), *tables)
+
+
 def mark_duplicates(lake: Lake, since: Day = None) -> None:
     """Mark bronze rows duplicated or non_duplicated: all, or those of the movies ingested since a day."""
     if since:
@@ -203,6 +230,17 @@ def merge_statuses(lake: Lake, table: Requests) -> None:
     status.merge_statuses(lake.bronze, status.winning_requests(requests))
 
 
+def status_backlog(lake: Lake, table: Requests, rows: Count = 50) -> None:
+    """Show, latest day first, how many bronze rows a table of status requests has in each status."""
+    requests = lake.spark.read.schema(STATUS_REQUESTS).parquet(table)
+    backlog.status_backlog(lake.bronze.read(), requests).orderBy("status_day", "status", ascending=False).show(rows)
+
+
+def convert_seconds(lake: Lake, longest: Count = repairs.LONGEST_RUNTIME) -> None:
+    """Convert to minutes the runtimes in silver that exceed the longest believable one unless they are seconds."""
+    repairs.convert_seconds(lake.silver, longest)
+
+
 def repair_budgets(lake: Lake) -> None:
     """Raise low budgets in silver to the minimum and remove rows without a budget."""
     repairs.repair_budgets(lake.silver)
@@ -215,7 +253,7 @@ def remove_repeats(lake: Lake) -> None:
 
 def repair_genre_names(lake: Lake) -> None:
     """Write a copy of bronze in which blank genre names are filled in."""
-    repairs.repair_genre_names(lake.bronze.read(), lake.table("bronze_with_genre_names", BRONZE, DAY))
+    repairs.repair_genre_names(lake.bronze.read(), lake.table("bronze_with_genre_names", lake.bronze.schema, DAY))
 
 
 def compact(lake: Lake, days: Days) -> None:
@@ -224,19 +262,46 @@ def compact(lake: Lake, days: Days) -> None:
         table.compact(days)
 
 
+def compact_by_key(lake: Lake, rows_per_file: Count = 1_000_000) -> None:
+    """Rewrite the days of bronze whose files are too small, too large or overlap in their keys."""
+    print(f"rewrote {len(upkeep.compact_by_key(lake.bronze, rows_per_file))} days")
+
+
+def archive(lake: Lake, cutoff: Day) -> None:
+    """Move the bronze rows from before a day that are processed and in silver to the archive."""
+    upkeep.archive_old_rows(lake.bronze, lake.silver, lake.archive, cutoff)
+
+
+def declare_fields(lake: Lake, fields: Fields) -> None:
+    """Keep further keys of the records in bronze from now on. Older rows read as null in them."""
+    lake.declare_fields(DataType.fromDDL(fields))
+    lake.bronze.register()
+
+
+def restore_raw(lake: Lake, records_per_file: Count = 1_000) -> None:
+    """Write the records of bronze and its archive as JSON files in place of a lost raw folder."""
+    _refuse_if_followed(lake)
+    records = lake.bronze.read().union(lake.archive.read())
+    export.export_raw(records, lake.raw_folder, records_per_file, lake.declared_record)
+
+
 def follow_files(lake: Lake, files_per_batch: Count = 100_000) -> None:
     """Append to bronze the raw files that have arrived since the last run, in place of rebuild and add-folder."""
-    checkpoint = lake.checkpoint("raw_files")
+    checkpoint = lake.checkpoint(_RAW_STREAM)
     if lake.bronze.has_files() and not lake.has_folder(checkpoint):
         raise SystemExit("bronze was filled in another way; a first run would load every raw file into it again")
-    load_arriving_files(stream_documents(lake.spark, lake.raw_folder, files_per_batch), lake.bronze, checkpoint)
+    documents = stream_documents(lake.spark, lake.raw_folder, files_per_batch)
+    load_arriving_files(documents, lake.bronze, checkpoint, lake.declared_record)
 
 
-def follow_bronze(lake: Lake, folder: BronzeFolder, files_per_batch: Count = 1_000) -> None:
+def follow_bronze(
+    lake: Lake, folder: BronzeFolder, files_per_batch: Count = 1_000, state_partitions: StatePartitions = None
+) -> None:
     """Load into silver, and mark for duplicates, the bronze rows that have arrived since the last run."""
     rows = stream_folder(lake.spark, folder, BRONZE, files_per_batch)
     load_arriving_rows(rows, lake.silver, lake.table("rejected", BRONZE), lake.checkpoint("silver"))
-    mark_arriving_rows(rows, lake.table("duplicate_marks", MARKS, DAY), lake.checkpoint("duplicate_marks"))
+    marks = lake.table("duplicate_marks", MARKS, DAY)
+    mark_arriving_rows(rows, marks, lake.checkpoint("duplicate_marks"), state_partitions)
 
 
 def follow_statuses(
@@ -268,5 +333,10 @@ def report(lake: Lake, name: ReportName, output: NewFolder = None, rows: Count =
         result.show(rows, truncate=60)
 
 
+def _refuse_if_followed(lake: Lake) -> None:
+    if lake.has_folder(lake.checkpoint(_RAW_STREAM)):
+        raise SystemExit("follow-files loads this lake and would load the same files again; land them and run that")
+
+
 def _deliveries(lake: Lake, path: str) -> DataFrame:
     return lake.spark.read.schema(DELIVERIES).parquet(path)

@@ -115,6 +115,40 @@ def test_added_folders_outlast_a_rebuild_and_are_not_followed_as_well(lake, tmp_
         run(lake, "follow-files")
 
 
+def test_a_followed_lake_takes_raw_files_in_no_other_way(lake, tmp_path):
+    for movie_id in (1, 2):
+        (tmp_path / f"in{movie_id}").mkdir()
+        (tmp_path / f"in{movie_id}" / f"{movie_id}.json").write_text(document({"Id": movie_id}))
+    run(lake, "land-folder", tmp_path / "in1")
+    run(lake, "follow-files")
+
+    with pytest.raises(SystemExit, match="again"):
+        run(lake, "add-folder", tmp_path / "in2", "monday")
+    run(lake, "land-folder", tmp_path / "in2")
+    with pytest.raises(SystemExit, match="again"):
+        run(lake, "rebuild")
+    run(lake, "follow-files")
+
+    assert rows_of(lake.bronze.read().select("movie.id")) == [(1,), (2,)]
+
+
+def test_a_field_declared_later_outlasts_marking_archiving_and_a_restored_raw_folder(lake, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "export.json").write_text(document({"Id": 7, "RunTime": 5400, "Budget": 1, "Rating": 6.5}))
+
+    run(lake, "add-folder", tmp_path / "in", "monday")
+    run(lake, "declare-fields", "Rating double")
+    for batch_id in ("tuesday", "wednesday"):
+        run(lake, "add-folder", tmp_path / "in", batch_id)
+    for command in (["convert-seconds"], ["compact-by-key"], ["archive", "2999-01-01"], ["restore-raw"]):
+        run(lake, *command)
+    assert (rows_in(lake, "bronze_archive"), rows_of(lake.silver.read().select("runtime"))) == (2, [(90,)] * 3)
+    run(lake, "rebuild")
+
+    stored = lake.spark.table(lake.bronze.name).select("surrogatekey", "movie.rating", "status")
+    assert rows_of(stored) == [(1, None, "non_duplicated"), (2, 6.5, "duplicated"), (3, 6.5, "duplicated")]
+
+
 def test_an_empty_lake_can_be_extended(lake, small_snapshot):
     run(lake, "add-deliveries", f"{small_snapshot}/movie_deliveries.parquet", "monday", "--extend")
 
