@@ -5,7 +5,7 @@ import pytest
 
 from filmstrata import Lake, build_session
 from filmstrata.session import changed_settings
-from tests.snapshots import write_empty_snapshot, write_odd_snapshot
+from tests.snapshots import write_odd_snapshot, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -46,7 +46,7 @@ def odd_snapshot(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_snapshot(tmp_path_factory):
-    return write_empty_snapshot(tmp_path_factory.mktemp("empty"))
+    return write_snapshot(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture

@@ -167,8 +167,9 @@ def write_odd_snapshot(folder: Path) -> str:
     return _write(folder, {name: rows + hot_rows.get(name, []) for name, rows in tables.items()})
 
 
-def write_empty_snapshot(folder: Path) -> str:
-    return _write(folder, {name: [] for name in TABLES})
+def write_snapshot(folder: Path, **tables: list) -> str:
+    """A snapshot of the given rows, whose other tables are empty."""
+    return _write(folder, {name: tables.get(name, []) for name in TABLES})
 
 
 def _hot_rows() -> dict[str, list]:
