@@ -69,15 +69,12 @@ def _join_tiles(members: DataFrame, join: RegionJoin) -> DataFrame:
     def tile(row: Column, column: Column, home: Column, guest: Column) -> Column:
         return F.struct(row.alias("row"), column.alias("column"), home.alias("home"), guest.alias("guest"))
 
-    def every(parts: str) -> Column:
-        return F.sequence(F.lit(0), F.col(parts) - 1)
-
     def links_of(cell: pa.Table) -> pa.Table:
         return _as_table(join.links_within(cell.select(_MEMBER)))
 
     home, guest, no, first = F.col("home"), F.col("guest"), F.lit(False), F.lit(0).cast("bigint")
-    as_home = F.transform(every("guest_parts"), lambda column: tile(_part_of("home_parts"), column, home, no))
-    as_guest = F.transform(every("home_parts"), lambda row: tile(row, _part_of("guest_parts"), no, guest))
+    as_home = F.transform(_every("guest_parts"), lambda column: tile(_part_of("home_parts"), column, home, no))
+    as_guest = F.transform(_every("home_parts"), lambda row: tile(row, _part_of("guest_parts"), no, guest))
     tiles = F.when(F.col("parts") == 1, F.array(tile(first, first, home, guest))).otherwise(F.concat(as_home, as_guest))
     placed = members.select("cell", "doc_id", "shingles", "typicality", F.inline(tiles)).where(home | guest)
     return placed.groupBy("cell", "row", "column").applyInArrow(links_of, _LINKS)
@@ -96,10 +93,14 @@ def _divide(members: DataFrame, join: RegionJoin) -> DataFrame:
     # The most typical home of each lane: found by aggregation, spread over the cell, and central where it is.
     lane = F.pmod(F.xxhash64("cell", "doc_id"), F.lit(PIVOTS)).alias("lane")
     best = F.max_by(F.struct("doc_id", "shingles"), F.struct("typicality", "doc_id")).alias("best")
-    pivots = members.where("home").groupBy("cell", "parts", lane).agg(best)
-    copies = pivots.select("cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "lane", "best.*")
-    parts = members.withColumn("part", _part_of("parts"))
-    return parts.groupBy("cell", "part").cogroup(copies.groupBy("cell", "part")).applyInArrow(divide_part, _DIVIDED)
+    pivots = members.where("home").groupBy(F.col("cell").alias("of_cell"), "parts", lane).agg(best)
+    copies = pivots.select("of_cell", F.explode(_every("parts")).alias("part"), "lane", "best.*")
+    parts = members.withColumn("part", _part_of("parts")).groupBy("cell", "part")
+    return parts.cogroup(copies.groupBy("of_cell", "part")).applyInArrow(divide_part, _DIVIDED)
+
+
+def _every(parts: str) -> Column:
+    return F.sequence(F.lit(0), F.col(parts) - 1)
 
 
 def _part_of(parts: str) -> Column:

@@ -14,6 +14,9 @@ import pyarrow.compute as pc
 
 PIVOTS = 16
 
+# The order is total, so a task that is run again picks the same pivots and gives the same links.
+_PIVOTS_FIRST = [("home", "descending"), ("typicality", "descending"), ("doc_id", "ascending")]
+
 # Documents further than this from every site form one outer region instead of lying on all boundaries.
 _REACH = 0.6
 
@@ -23,7 +26,7 @@ _SLACK = 1e-9
 
 @dataclass(frozen=True)
 class RegionJoin:
-    """Finds the links of a ``threshold`` or more: all, or if ``spanning`` just enough to connect the same sets."""
+    """Finds the pairs of a ``threshold`` or more or, if ``spanning``, fewer links that give the same components."""
 
     threshold: Fraction
     spanning: bool
@@ -32,7 +35,7 @@ class RegionJoin:
         """Join a cell that fits in memory. Links are rows of two ids."""
         links, waiting = [np.empty((0, 2), np.int64)], [cell] if _has_pairs(cell) else []
         while waiting:
-            cell = _fewer_at_home(waiting.pop()).sort_by([("home", "descending"), ("typicality", "descending")])
+            cell = _fewer_at_home(waiting.pop()).sort_by(_PIVOTS_FIRST)
             count = min(PIVOTS, _flags(cell, "home").sum())
             found, regions = self.divide(cell[count:], cell[:count])
             links.append(found)
