@@ -8,8 +8,6 @@ fixes the one stretch that has to be compared, word for word.
 """
 
 from fractions import Fraction
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,10 +54,7 @@ def benchmark_overlap(
     known = _join_side(shingles.select("shingle").distinct(), broadcast_bytes)
     frequencies = known.join_onto(positions.select("shingle"), ["shingle"], "left_semi").groupBy("shingle").count()
     prefixes = _join_side(_prefixes(shingles, frequencies), broadcast_bytes)
-    occurrences = _candidates(texts, positions, prefixes).select(
-        "doc_id", F.size("words").cast("bigint").alias("n_words"), _verified(window_words).alias("found")
-    )
-    return _per_document(occurrences, Fraction(str(contaminated_share)))
+    return _per_document(_verified(_candidates(texts, positions, prefixes)), Fraction(str(contaminated_share)))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -112,18 +107,25 @@ def _candidates(texts: DataFrame, positions: DataFrame, prefixes: JoinSide) -> D
     return texts.join(prefixes.join_onto(positions.drop("words"), ["shingle"]).where(wanted).hint("merge"), "doc_id")
 
 
-def _verified(window_words: int) -> Column:
-    """The ``span`` and ``item_ids`` of a candidate whose stretch lies within the text and contains the window."""
-    start, length, width = F.col("position") - F.col("offset"), F.size("window"), F.col("width")
+def _verified(candidates: DataFrame) -> DataFrame:
+    """Where a candidate's stretch lies within the text and contains the window, ``found`` has its span and items."""
+    start, length = F.col("position") - F.col("offset"), F.size("window")
+    within = (start >= 0) & (start + length <= F.size("words"))
+    needed_of_text = F.struct(
+        F.size("words").cast("bigint").alias("n_words"),
+        F.when(within, F.slice("words", start + 1, length)).alias("stretch"),
+    )
+    # A generator ends the compiled loop over all positions, so that neither the comparison enters it nor the
+    # document's words leave it.
+    stretches = candidates.select("*", F.inline(F.array(needed_of_text)))
 
-    def in_place(offset: int) -> Column:
-        same = F.slice("words", start + offset + 1, width) == F.slice("window", offset + 1, width)
-        return ((offset + width <= length) & same).cast("int")
+    def in_place(first: Column) -> Column:
+        return F.slice("stretch", first, "width") == F.slice("window", first, "width")
 
-    within = (start >= 0) & (start + length <= F.size("words"))
-    contained = reduce(add, map(in_place, range(max(window_words - SHINGLE_WORDS, 0) + 1))) >= F.col("needed")
+    contained = F.size(F.filter(F.sequence(F.lit(1), length - F.col("width") + 1), in_place)) >= F.col("needed")
     span = F.struct(start.alias("start"), (start + length).alias("end"))
-    return F.when(within, F.when(contained, F.struct(span.alias("span"), "item_ids")))
+    found = F.when(contained, F.struct(span.alias("span"), "item_ids"))
+    return stretches.select("doc_id", "n_words", found.alias("found"))
 
 
 def _per_document(occurrences: DataFrame, share: Fraction) -> DataFrame:
