@@ -5,14 +5,17 @@ All but the last return the columns they were given. The operators of ``filmstra
 of nulls, repeated ids and empty tables; further columns, whatever their names, are carried along.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filmstrata.llm.corpus import read_table
 from filmstrata.llm.decontamination import decontaminate
 from filmstrata.llm.jaccard import drop_near_duplicates
 from filmstrata.llm.quality_rules import keep_good_documents
 from filmstrata.llm.queries import standard_mix, write_and_check_tokens
-from filmstrata.session import scratch_folder
+from filmstrata.session import build_session, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         result.write.parquet(f"{out_dir}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{out_dir}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and show how much it has written."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out_dir", help="a new folder for the result of each stage and the token files")
+    options = parser.parse_args()
+    written = run(build_session(), options.data_dir, options.out_dir)
+    written.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()

@@ -40,6 +40,19 @@ class Mix:
         taken = self.pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
         return self.sizes.join(taken, "doc_id", "left").fillna(0, "taken")
 
+    def blocks(self, separator: str = "\n\n") -> DataFrame:
+        """The mix as it is to be read: per ``slot``, the ``n_words`` and the ``text`` of its block.
+
+        Words are joined by single spaces, and the pieces of different documents by the ``separator``.
+        """
+        wanted = F.collect_list(F.struct("slot", "place", "first_word", "n_words")).alias("wanted")
+        holders = attach(self.docs.select("doc_id", "text"), self.pieces.groupBy("doc_id").agg(wanted), how="inner")
+        pieces = holders.select(words_of(F.col("text")).alias("words"), "wanted").select("words", F.inline("wanted"))
+        text = F.array_join(F.slice("words", F.col("first_word") + 1, "n_words"), " ")
+        in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
+        slots = pieces.select("slot", "place", "n_words", text.alias("text")).repartition("slot").groupBy("slot")
+        return slots.agg(F.sum("n_words").alias("n_words"), F.array_join(in_order, separator).alias("text"))
+
     def whole_documents(self) -> DataFrame:
         """The documents with all their columns, each once for every epoch that takes at least half of it.
 

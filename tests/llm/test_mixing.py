@@ -60,6 +60,16 @@ def test_every_run_of_slots_keeps_to_the_weights_and_blocks_are_equal(spark):
         assert all(abs(seen[name] - share * seen.total()) < 4 for name, share in zip("abc", (0.5, 0.3, 0.2)))
 
 
+def test_the_blocks_of_one_epoch_hold_every_word_once_and_in_order(spark):
+    texts = [prose(1, 25), prose(2, 3).replace(" ", "\n"), prose(3, 14)]
+
+    blocks = rows_of(mix_sources(documents(spark, texts), cycled_weights(1), block_words=10).blocks())
+
+    read = " ".join(word for _, _, text in blocks for word in words(text))
+    assert [(size, len(words(text))) for _, size, text in blocks] == [(10, 10)] * 4 + [(2, 2)]
+    assert all(" ".join(words(text)) in read for text in texts)
+
+
 def test_the_mix_depends_on_the_seed_and_not_on_the_partitions(spark, setting):
     def pieces(docs, seed=0):
         return rows_of(mix_sources(docs, cycled_weights(3, 1), 0.7, block_words=50, seed=seed).pieces)
