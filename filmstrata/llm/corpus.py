@@ -42,12 +42,12 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
 
 def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is among ``ids``."""
-    return measure(ids.select("doc_id"), "doc_id").join_onto(docs, ["doc_id"], "left_semi", null_safe=True)
+    return _filtered(docs, ids, "left_semi")
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not among ``ids``."""
-    return measure(ids.select("doc_id"), "doc_id").join_onto(docs, ["doc_id"], "left_anti", null_safe=True)
+    return _filtered(docs, ids, "left_anti")
 
 
 def attach(rows: DataFrame, notes: DataFrame, key: str = "doc_id", how: str = "left") -> DataFrame:
@@ -65,3 +65,11 @@ def attach(rows: DataFrame, notes: DataFrame, key: str = "doc_id", how: str = "l
     if how == "inner":
         return noted
     return noted.unionByName(bitmap_join(rows, keys, key, "left_anti"), allowMissingColumns=True)
+
+
+def _filtered(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    side = measure(ids.select("doc_id"), "doc_id")
+    packed, on = docs.select("doc_id", F.struct("*").alias("row")), ["doc_id"]
+    # No id is hot, so ids too many to broadcast need no salt.
+    found = side.join_onto(packed, on, how) if side.small else packed.join(side.rows.hint("merge"), on, how)
+    return found.select("row.*")

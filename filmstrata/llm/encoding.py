@@ -19,6 +19,7 @@ from filmstrata.llm.words import offsets_of, split_batch
 
 # About 70 MB in each Python worker. Frequent words turn up early, so the first ones seen are the ones kept.
 _REMEMBERED_WORDS = 500_000
+_LONGEST_REMEMBERED = 40
 
 _WORDS_PER_CALL = 256
 
@@ -103,7 +104,8 @@ class WordEncoder(Encoder):
         content = ids.tobytes()
         new = [content[space + ids.itemsize : end] for space, end in zip([-ids.itemsize, *ends], ends)]
         packed[is_new] = np.fromiter(new, object, len(new))
-        self._known.update(islice(zip(words[is_new], new), _REMEMBERED_WORDS - len(self._known)))
+        short = (entry for entry in zip(words[is_new], new) if len(entry[0]) <= _LONGEST_REMEMBERED)
+        self._known.update(islice(short, _REMEMBERED_WORDS - len(self._known)))
         return packed
 
 

@@ -88,6 +88,25 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, awkward_corpus, tmp_path
     assert list((tmp_path / "tokens").glob("*.arrows"))
 
 
+@pytest.mark.parametrize(
+    ("name", "expected_ids"),
+    [
+        ("quality_rules", [None, 1, 1, 2, 5]),
+        ("near_duplicates", [1, 3, 4, 5]),
+        ("decontamination", [1, 2, 3, 4, 5]),
+        ("source_mix", [1, 1, 2, 2, 5]),
+        ("token_files", [None, 1, 1, 2, 3, 4, 5]),
+    ],
+)
+def test_each_stage_has_a_result_for_awkward_rows_and_for_none(spark, awkward_corpus, name, expected_ids):
+    rows = [(1, prose(7)), (1, prose(7)), (2, prose(7)), (3, None), (4, ""), (None, prose(8))]
+    docs = with_clashing_columns(documents(spark, [*rows, (5, prose(9, 60_000), None)])).replace("en", None, "lang")
+    stage = dict(corpus_pipeline.STAGES)[name]
+
+    assert rows_of(stage(spark, docs, awkward_corpus).select("doc_id")) == [(doc_id,) for doc_id in expected_ids]
+    assert stage(spark, docs.limit(0), awkward_corpus).isEmpty()
+
+
 def test_the_pipeline_runs_on_when_nothing_is_left(spark, tmp_path):
     data_dir = write_snapshot(spark, tmp_path, [(1, None), (1, None), (None, prose(1))])
 
