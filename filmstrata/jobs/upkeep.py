@@ -19,6 +19,9 @@ from filmstrata.sources.table import FILE, StoredTable
 
 PROCESSED_STATUSES = (LOADED, DUPLICATED, NON_DUPLICATED)
 
+# A rebuild hands out the keys anew, so an archived row is the same as a stored one only if it is as old.
+_IDENTITY = [KEY, "ingesttime"]
+
 # A cut between two tasks leaves a file partly empty. With this many files' worth in a task, they stay half full.
 _FILES_PER_TASK = 4
 
@@ -31,9 +34,10 @@ def archive_old_rows(bronze: StoredTable, silver: StoredTable, archive: StoredTa
     """
     stored, is_old = bronze.read(), F.col(DAY) < cutoff
     old = stored.where(is_old & F.col("status").isin(*PROCESSED_STATUSES) & (F.col(KEY) < greatest_number(stored, KEY)))
-    due = missing = measure(old.select(KEY).join(silver.read().select(KEY).distinct(), KEY, "left_semi"), KEY)
+    taken_in = old.select(*_IDENTITY).join(silver.read().select(KEY).distinct(), KEY, "left_semi")
+    due = missing = measure(taken_in.select(KEY), KEY)
     if archive.has_files():
-        missing = measure(due.rows.join(archive.read().where(is_old), KEY, "left_anti"), KEY)
+        missing = measure(taken_in.join(archive.read().where(is_old), _IDENTITY, "left_anti").select(KEY), KEY)
     if not missing.rows.isEmpty():
         archive.append(missing.join_onto(old, [KEY], "left_semi"), clustered=missing.small)
     delete_keys(bronze, due, among=is_old)
