@@ -11,7 +11,14 @@ from filmstrata.functions.records import flat_fields, has_record
 from filmstrata.jobs.bronze import append_batch, backfill_by_day, load_tagged, renumbering
 from filmstrata.operators.lineage import with_status
 from filmstrata.operators.nesting import explode_list, unnest
-from filmstrata.plans.snapshot import DEFAULT_RUN_TIME, empty_lake, lake_with_copy, lake_with_uploads, read_table
+from filmstrata.plans.snapshot import (
+    DEFAULT_RUN_TIME,
+    empty_lake,
+    lake_with_copy,
+    lake_with_uploads,
+    read_table,
+    register_in_place,
+)
 from filmstrata.plans.sql_parts import (
     DELIVERED_RECORDS,
     RAW_ELEMENTS,
@@ -139,8 +146,9 @@ GROUP BY ALL
 
 
 def bronze_pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze rows that still wait to be loaded, flat: what the next load will pick up."""
-    return _flat(with_status(read_table(spark, data_dir, "bronze_movies"), NEW))
+    """The bronze rows that still wait to be loaded, flat: what the next load will pick up by table name."""
+    register_in_place(spark, data_dir, "bronze_movies", "movie_bronze")
+    return _flat(with_status(spark.table("movie_bronze"), NEW))
 
 
 BRONZE_PENDING_ROWS_SQL = f"""
