@@ -6,6 +6,7 @@ has far fewer distinct words than words, so each is encoded once and its ids are
 
 import json
 import os
+import re
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import batched, chain, islice
@@ -13,15 +14,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
-from filmstrata.llm.words import offsets_of, split_batch
+from filmstrata.llm.words import BatchWords, offsets_of, split_batch
 
 # About 70 MB in each Python worker. Frequent words turn up early, so the first ones seen are the ones kept.
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 40
 
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 16
+
+# At the end of a word these are encoded apart from it, so that it is remembered once and not with each of them.
+_PUNCTUATION = "!#$%&*,.:;?"
 
 # Normalizers that neither look across white space nor remove it.
 _WORD_NORMALIZERS = (
@@ -29,9 +34,9 @@ _WORD_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
-# Pre-tokenizers that cut at all white space and drop it.
+# Pre-tokenizers that drop all white space, and cut there and between a letter and punctuation.
 _WORD_SPLITTERS = (
-    *({"type": name} for name in ("BertPreTokenizer", "Whitespace", "WhitespaceSplit")),
+    *({"type": name} for name in ("BertPreTokenizer", "Whitespace")),
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -89,11 +94,12 @@ class WordEncoder(Encoder):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many belong to each text."""
         words = split_batch(texts)
-        packed = self._packed_ids(words.vocabulary.to_numpy(zero_copy_only=False))
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // np.uint32().itemsize
-        by_word = pa.LargeListArray.from_arrays(offsets_of(lengths), np.frombuffer(b"".join(packed), np.uint32))
-        in_order = by_word.take(words.codes)
-        return in_order.flatten().to_numpy(), np.diff(in_order.offsets.to_numpy()[offsets_of(words.counts)])
+        parted = pc.replace_substring_regex(words.vocabulary, f"([A-Za-z])([{_PUNCTUATION}]+)$", r"\1 \2")
+        parts = split_batch(parted.view(pa.string()))
+        packed = self._packed_ids(parts.vocabulary.to_numpy(zero_copy_only=False))
+        ids = np.frombuffer(b"".join(packed), np.uint32)
+        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // ids.itemsize
+        return _spelt_out(words, *_spelt_out(parts, ids, lengths))
 
     def _packed_ids(self, words: np.ndarray) -> np.ndarray:
         """For each word, the bytes of its ids."""
@@ -109,6 +115,12 @@ class WordEncoder(Encoder):
         return packed
 
 
+def _spelt_out(words: BatchWords, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From the ids of the vocabulary and their number per word, the ids of the texts and their number per text."""
+    in_order = pa.LargeListArray.from_arrays(offsets_of(lengths), ids).take(words.codes)
+    return in_order.flatten().to_numpy(), np.diff(in_order.offsets.to_numpy()[offsets_of(words.counts)])
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
     # Spark gives each task one core.
@@ -125,6 +137,6 @@ def _works_word_by_word(settings: dict) -> bool:
         first in _WORD_SPLITTERS
         and all(step["type"] == "ByteLevel" for step in later)
         and all(step in _WORD_NORMALIZERS for step in steps(settings["normalizer"], "normalizers"))
-        and not any(character.isspace() for token in settings["added_tokens"] for character in token["content"])
+        and not any(re.search(rf"[\s{_PUNCTUATION}]", token["content"]) for token in settings["added_tokens"])
         and not settings["model"].get("dropout")
     )

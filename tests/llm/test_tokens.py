@@ -45,7 +45,7 @@ def encoded(encoder, texts):
     return [part.tolist() for part in np.split(ids, np.cumsum(counts))[:-1]]
 
 
-@given(st.lists(st.none() | st.text() | st.text(" \t\n\x0b\x1c\x85\xa0'sΣé́<|>1."), max_size=6))
+@given(st.lists(st.none() | st.text() | st.text(" \t\n\x0b\x1c\x85\xa0'sΣé́<|>1.,!A"), max_size=6))
 @settings(deadline=None, max_examples=300)
 def test_encoding_word_by_word_changes_no_id(tokenizer, ids_of, texts):
     assert isinstance(tokenizer.encoder(), WordEncoder)
