@@ -38,14 +38,14 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
 def land_uploads(uploads: DataFrame, raw_folder: str) -> int:
     """Land a table of uploads (``file_id``, ``body``) and return how many there were."""
     name = raw_file_name(F.col("file_id")).alias("file_name")
-    return land_files(uploads.select(name, F.col("body").cast("binary").alias("content")), raw_folder)
+    return land_files(spread_files(uploads.select(name, F.col("body").cast("binary").alias("content"))), raw_folder)
 
 
 def land_folder(spark: SparkSession, upload_folder: str, raw_folder: str, prefix: str = "") -> int:
     """Copy the files of a folder, with ``prefix`` before their names. Spark does not see empty ones, so they stay."""
     files = read_whole_files(spark, upload_folder)
     name = F.concat(F.lit(prefix), file_name_of(F.col("path")))
-    return land_files(files.select(name.alias("file_name"), "content"), raw_folder)
+    return land_files(spread_files(files.select(name.alias("file_name"), "content")), raw_folder)
 
 
 def land_files(files: DataFrame, raw_folder: str) -> int:
@@ -81,7 +81,7 @@ def land_files(files: DataFrame, raw_folder: str) -> int:
                 land(name.as_py(), content.as_py())
             yield pa.RecordBatch.from_pydict({"files": [batch.num_rows]})
 
-    written = spread_files(files.select("file_name", "content")).mapInArrow(write, "files bigint")
+    written = files.select("file_name", "content").mapInArrow(write, "files bigint")
     return written.agg(F.sum("files")).first()[0] or 0
 
 
