@@ -52,7 +52,9 @@ def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     bits = min(max(wanted.count(), 1) * _SIEVE_BITS_PER_VALUE, _MOST_SIEVE_BITS)
     slot = F.pmod(F.xxhash64(*wanted.columns), F.lit(bits)).alias("_slot")
-    return bitmap_join(rows.select("*", slot), wanted.select(slot), "_slot", "left_semi").drop("_slot")
+    # Equal numbers of different types have different hashes.
+    slots = wanted.select(*(F.col(name).try_cast(rows.schema[name].dataType) for name in wanted.columns)).select(slot)
+    return bitmap_join(rows.select("*", slot), slots, "_slot", "left_semi").drop("_slot")
 
 
 def _range_of(key: str) -> Column:

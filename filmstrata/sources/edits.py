@@ -11,7 +11,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.operators.bitmaps import bitmap_join, fits_as_bitmaps
+from filmstrata.operators.bitmaps import bitmap_join, fits_as_bitmaps, sieve
 from filmstrata.operators.joins import JoinSide, clustered_join, equi_join, measure
 from filmstrata.operators.merge import AMBIGUOUS_SOURCE, merge_update
 from filmstrata.operators.sizing import broadcast_limit, row_bytes
@@ -73,15 +73,17 @@ def merge_into(
 ) -> None:
     """Copy ``columns`` from the source to the stored rows with the same unique ``key``.
 
-    Only the part of the table within the source's range of keys is searched. With ``match``, stored rows
-    are instead paired by that expression with the source's column ``match``, and a source row may update
-    many. Nothing is inserted or deleted. Raises ``AmbiguousMergeError``, before anything is written, if
-    two source rows match the same stored row.
+    Only the part of the table within the source's range of keys is read, and of that hardly more than the
+    source's own keys are shuffled. With ``match``, stored rows are instead paired by that expression with
+    the source's column ``match``, and a source row may update many. Nothing is inserted or deleted. Raises
+    ``AmbiguousMergeError``, before anything is written, if two source rows match the same stored row.
     """
 
     def merged(rows: DataFrame) -> DataFrame:
         if match is None:
-            return merge_update(rows.where(in_range_of(source, key)), source, [key], columns, join=equi_join)
+            requests = materialize(source.select(key, *columns))
+            likely = sieve(rows.where(in_range_of(requests, key)), requests.select(key))
+            return merge_update(likely, requests, [key], columns, join=equi_join)
         requests = source.withColumnRenamed("match", "_match")
         return merge_update(rows.withColumn("_match", match), requests, ["_match"], columns)
 

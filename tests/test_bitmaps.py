@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from filmstrata.operators.bitmaps import bitmap_join, fits_as_bitmaps
+from filmstrata.operators.bitmaps import bitmap_join, fits_as_bitmaps, sieve
 from filmstrata.operators.joins import equi_join, measure
 from filmstrata.sources import edits
 from filmstrata.sources.table import save_table
@@ -58,6 +58,17 @@ def test_rows_stay_in_their_task(spark, room_for_few_bitmaps):
     assert rows_of(found.groupBy("moved").count()) == [(False, 30_000)]
 
 
+def test_a_sieve_passes_every_wanted_row_and_few_others(spark, no_broadcast):
+    rows = spark.range(100_000).selectExpr("nullif(id, 0) AS key")
+    wanted = spark.range(0, 100_000, 100).selectExpr("int(nullif(id, 0)) AS key")
+
+    passed = set(rows_of(sieve(rows, wanted)))
+
+    assert set(rows_of(wanted)) <= passed
+    assert len(passed) < 3_000
+    assert sieve(rows, wanted.limit(0)).isEmpty()
+
+
 def test_a_large_merge_and_upsert_need_no_shuffle_join(spark, room_for_few_bitmaps, tmp_path, monkeypatch):
     def rows(status):
         return spark.range(1, 40_000).selectExpr("id", f"{status} AS status", "id div 10000 AS day")

@@ -19,7 +19,7 @@ from filmstrata.schema import BRONZE, FIELDS
 from filmstrata.sources import edits
 from filmstrata.sources.landing import spread_files
 from filmstrata.sources.raw import read_documents
-from filmstrata.sources.table import files_of, in_files
+from filmstrata.sources.table import FILE, files_of, in_files
 from filmstrata.streaming.deliveries import genre_usage, quality_per_period
 from tests.compare import physical_plan, rows_of, scanned_fields, shuffle_count, shuffled_columns
 from tests.rows import bronze_row, frame, movie
@@ -34,7 +34,14 @@ def bronze(spark, small_snapshot):
 def searches(monkeypatch):
     """The queries by which edits look for the rows to change. They are made to find none."""
     seen = []
-    monkeypatch.setattr(edits, "materialize", lambda changes: seen.append(changes) or changes.limit(0))
+
+    def intercept(rows):
+        if FILE not in rows.columns:
+            return rows
+        seen.append(rows)
+        return rows.limit(0)
+
+    monkeypatch.setattr(edits, "materialize", intercept)
     return seen
 
 
@@ -96,6 +103,7 @@ def test_a_merge_searches_only_the_range_of_its_keys(spark, bronze, searches):
     status.merge_statuses(bronze, frame(spark, [(5, "loaded"), (9, "loaded")], "surrogatekey bigint, status string"))
 
     assert "GreaterThanOrEqual(surrogatekey,5), LessThanOrEqual(surrogatekey,9)" in physical_plan(searches[0])
+    assert "BroadcastHashJoin LeftSemi" in physical_plan(searches[0])
     assert not record_fields_read(searches[0])
 
 
