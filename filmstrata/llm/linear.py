@@ -12,9 +12,12 @@ from filmstrata.llm.words import offsets_of
 WIDTH = 2**13
 
 _ENTRY = np.dtype([("feature", "<u2"), ("value", "<f2")])
-_NEWTON_STEPS = 8
+_NEWTON_STEPS = 12
 _SOLVER_STEPS = 8
 
+# The fit ends once a step promises to lower the loss of all examples together by less than this.
+_LEAST_GAIN = 0.05
+
 
 def pack_rows(lengths: np.ndarray, features: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
     """One binary value for each row, of which ``lengths`` tells the number of entries."""
@@ -26,33 +29,36 @@ def pack_rows(lengths: np.ndarray, features: np.ndarray, values: np.ndarray) ->
 
 @dataclass(frozen=True)
 class SparseRows:
-    """A matrix as the row, the column and the value of each entry."""
+    """A matrix as the number of entries in each row, and the column and the value of each entry."""
 
-    rows: np.ndarray
+    lengths: np.ndarray
     columns: np.ndarray
     values: np.ndarray
-    shape: tuple[int, int]
+    width: int = WIDTH
 
     @classmethod
     def unpack(cls, packed: pa.Array | pa.ChunkedArray) -> "SparseRows":
         """The inverse of ``pack_rows``."""
         entries = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), _ENTRY)
-        rows = np.repeat(np.arange(len(packed)), pc.binary_length(packed).to_numpy() // _ENTRY.itemsize)
-        return cls(rows, entries["feature"].astype(np.intp), entries["value"].astype(float), (len(packed), WIDTH))
+        lengths = pc.binary_length(packed).to_numpy() // _ENTRY.itemsize
+        return cls(lengths, entries["feature"].astype(np.intp), entries["value"].astype(float))
 
     @classmethod
     def of_columns(cls, *columns: np.ndarray) -> "SparseRows":
         """A few dense columns."""
-        dense = np.column_stack(columns)
-        return cls(*(index.ravel() for index in np.indices(dense.shape)), dense.ravel(), dense.shape)
+        height, width = len(columns[0]), len(columns)
+        return cls(np.full(height, width), np.tile(np.arange(width), height), np.column_stack(columns).ravel(), width)
 
     def log_odds(self, weights: np.ndarray) -> np.ndarray:
         """Each row times the weights, of which the last is the intercept."""
-        return np.bincount(self.rows, weights[self.columns] * self.values, self.shape[0]) + weights[-1]
+        sums, filled = np.full(len(self.lengths), weights[-1]), self.lengths > 0
+        sums[filled] += np.add.reduceat(weights[self.columns] * self.values, offsets_of(self.lengths[filled])[:-1])
+        return sums
 
     def weighted_sum(self, factors: np.ndarray) -> np.ndarray:
         """The rows, each with a one for the intercept, times their factors and added up."""
-        return np.append(np.bincount(self.columns, factors[self.rows] * self.values, self.shape[1]), factors.sum())
+        sums = np.bincount(self.columns, np.repeat(factors, self.lengths) * self.values, self.width)
+        return np.append(sums, factors.sum())
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:
@@ -62,11 +68,14 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
 
 def fit_logistic(examples: SparseRows, targets: np.ndarray, penalty: float) -> np.ndarray:
     """The weights with the least log loss plus ``penalty`` times half their squared length; zeros without examples."""
-    weights = np.zeros(examples.shape[1] + 1)
+    weights = np.zeros(examples.width + 1)
     for _ in range(_NEWTON_STEPS):
         predicted = probability(examples.log_odds(weights))
         slope = examples.weighted_sum(predicted - targets) + penalty * weights
-        weights -= _newton_step(examples, predicted * (1 - predicted), penalty, slope)
+        step = _newton_step(examples, predicted * (1 - predicted), penalty, slope)
+        weights -= step
+        if step @ slope < 2 * _LEAST_GAIN:
+            break
     return weights
 
 

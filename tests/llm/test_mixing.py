@@ -1,7 +1,6 @@
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from filmstrata.llm.mixing import cycled_weights, mix_sources, named_weights
 from filmstrata.llm.queries import standard_mix
