@@ -33,8 +33,7 @@ _DIVIDED = (
 
 def join_cells(sets: DataFrame, join: RegionJoin, task_load: int) -> DataFrame:
     """The links (``one``, ``other``) within each ``cell`` of sets. A task holds about ``task_load`` shingles."""
-    start = {"home": F.lit(True), "guest": F.lit(True), "parent_pairs": F.lit(float("inf"))}
-    members, links = materialize(sets.withColumns(start)), []
+    members, links = materialize(sets.withColumn("parent_pairs", F.lit(float("inf")))), []
     while True:
         plans = measure(_plans(members, task_load))
         planned = plans.join_onto(members, ["cell"], "inner")
@@ -75,8 +74,13 @@ def _join_tiles(members: DataFrame, join: RegionJoin) -> DataFrame:
     home, guest, no, first = F.col("home"), F.col("guest"), F.lit(False), F.lit(0).cast("bigint")
     as_home = F.transform(_every("guest_parts"), lambda column: tile(_part_of("home_parts"), column, home, no))
     as_guest = F.transform(_every("home_parts"), lambda row: tile(row, _part_of("guest_parts"), no, guest))
-    tiles = F.when(F.col("parts") == 1, F.array(tile(first, first, home, guest))).otherwise(F.concat(as_home, as_guest))
-    placed = members.select("cell", "doc_id", "shingles", "typicality", F.inline(tiles)).where(home | guest)
+    tiles = (
+        F.when(F.col("parts") == 1, F.array(tile(first, first, home, guest)))
+        .when(home & guest, F.concat(as_home, as_guest))
+        .when(home, as_home)
+        .otherwise(as_guest)
+    )
+    placed = members.select("cell", "doc_id", "shingles", "typicality", F.inline(tiles))
     return placed.groupBy("cell", "row", "column").applyInArrow(links_of, _LINKS)
 
 

@@ -9,7 +9,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from filmstrata.llm.jaccard.shingles import shingle_sets
@@ -60,27 +60,35 @@ def own_shingles(texts: DataFrame, width: int, threshold: Fraction, total_shingl
 
 
 def into_neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sets that may have a partner, with the ``cell`` that holds all of those, and their ``typicality``.
+    """The sets that may have a partner, with the ``cell`` that holds all of those, their ``typicality`` and roles.
 
     With shingles ordered by rarity, two linked sets share one that has at least t of either set at or after it.
     Sets are tied to the first holder of each such shingle, and the components of these ties are the cells.
     A set's typicality is the mean number of holders of its shingles: highest at the centre of its near copies.
+    Every set is a ``guest``. The smaller of two linked sets shares 2t / (1 + t) of itself, so only such a set is
+    also a ``home``; many variations on one text, each too far from the others, are thus never compared.
     """
-    postings = sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    sized = sets.withColumn("size", F.size("shingles"))
+    postings = sized.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     holders = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("first_holder"))
     shared = lookup_join(postings, holders.where(F.col("holders") > 1), ["shingle"], "inner")
     runs = shared.groupBy("doc_id", "size", "holders", "first_holder").count()
 
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("first_holder"))
     whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    at_or_after = F.sum("count").over(commonest_first)
+
+    def share_reaches(frame: WindowSpec, least: Fraction) -> Column:
+        return F.sum("count").over(frame) * least.denominator >= F.col("size").cast("bigint") * least.numerator
+
     ranked = runs.select(
         "doc_id",
         "first_holder",
         (F.sum(F.col("count") * F.col("holders")).over(whole_set) / F.col("size")).alias("typicality"),
-        (at_or_after * threshold.denominator >= F.col("size").cast("bigint") * threshold.numerator).alias("ties"),
+        share_reaches(whole_set, 2 * threshold / (1 + threshold)).alias("home"),
+        share_reaches(commonest_first, threshold).alias("ties"),
     )
     ties = materialize(ranked.where("ties").drop("ties"))
     cells = connected_components(ties.select("doc_id", "first_holder")).toDF("doc_id", "cell")
-    members = ties.select("doc_id", "typicality").distinct().join(cells, "doc_id", "left")
-    return sets.join(members.withColumn("cell", F.coalesce("cell", "doc_id")).hint("merge"), "doc_id")
+    members = ties.drop("first_holder").distinct().join(cells, "doc_id", "left")
+    placed = members.withColumns({"cell": F.coalesce("cell", "doc_id"), "guest": F.lit(True)})
+    return sets.join(placed.hint("merge"), "doc_id")

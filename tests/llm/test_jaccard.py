@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.llm.jaccard import drop_near_duplicates, regions, similar_pairs, similarity_components
 from filmstrata.llm.jaccard.cells import join_cells
+from filmstrata.llm.jaccard.neighbourhoods import into_neighbourhoods
 from filmstrata.llm.jaccard.regions import PIVOTS, RegionJoin
 from filmstrata.llm.tasks import ship_library
 from tests.compare import rows_of
@@ -65,6 +66,7 @@ def corpus():
         prose(3, 100),
         prose(3, 100).upper().replace(" ", "\n "),
         *(prose(4, length) for length in (14, 12, 9)),
+        *(f"{prose(6, 44)} {prose(seed, 5)}" for seed in (7, 8)),
         "a b c d",
         "a b d c",
         "la " * 7,
@@ -103,7 +105,7 @@ def test_the_recursion_across_tasks_loses_no_link(spark, spanning):
     ship_library(spark)
     sets = drifting_sets(5)
     expected = pairs_by_hand(sets)
-    cell = spark.createDataFrame(as_cell(sets)).drop("home", "guest").withColumn("cell", F.lit(0).cast("bigint"))
+    cell = spark.createDataFrame(as_cell(sets)).withColumn("cell", F.lit(0).cast("bigint"))
 
     links = rows_of(join_cells(cell, RegionJoin(THRESHOLD, spanning), task_load=12_000).distinct())
 
@@ -111,6 +113,15 @@ def test_the_recursion_across_tasks_loses_no_link(spark, spanning):
     assert components_by_hand(len(sets), links) == components_by_hand(len(sets), expected)
 
 
+def test_variations_too_far_from_each_other_meet_only_their_original(spark):
+    original = set(range(40))
+    sets = [original, *({*original, *range(100 * number, 100 * number + 8)} for number in range(1, 30)), {1, 2, -1}]
+
+    members = into_neighbourhoods(spark.createDataFrame(as_cell(sets)).select("doc_id", "shingles"), THRESHOLD)
+
+    assert rows_of(members.select("doc_id", "cell", "home")) == [(number, 0, number == 0) for number in range(30)]
+
+
 def test_components_equal_those_of_all_pairs(spark, either_join):
     sets = list(map(shingles_by_hand, corpus()))
     labels = components_by_hand(len(sets), pairs_by_hand(sets))
