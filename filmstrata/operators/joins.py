@@ -93,7 +93,7 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that cuts each hot key of ``rows`` into pieces and gives every piece its lookup rows."""
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-    hot_keys = _pieces_per_hot_key(rows, key_hash)
+    hot_keys = pieces_per_hot_key(rows, key_hash)
     if not hot_keys:
         return equi_join(rows, lookup.hint("merge"), on, how, null_safe)
     hot = rows.sparkSession.createDataFrame(pa.table({"_hash": list(hot_keys), "_pieces": list(hot_keys.values())}))
@@ -147,7 +147,7 @@ def as_constant_map(lookup: DataFrame) -> Column | None:
     return F.map_from_entries(F.from_json(F.lit(text), ArrayType(struct_of(key=key_type, value=value_type))))
 
 
-def _pieces_per_hot_key(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+def pieces_per_hot_key(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """Into how many pieces to cut each hot key, by its hash.
 
     Fewer than ``shares`` keys can each hold more than one share, however many rows there are. The
