@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from filmstrata.llm.jaccard.shingles import shingle_sets
 from filmstrata.llm.tasks import bounded
 from filmstrata.operators.components import connected_components
-from filmstrata.operators.joins import lookup_join
+from filmstrata.operators.joins import pieces_per_hot_key
 from filmstrata.operators.sizing import shuffle_partitions
 from filmstrata.session import materialize
 
@@ -70,8 +70,7 @@ def into_neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     sized = sets.withColumn("size", F.size("shingles"))
     postings = sized.select("doc_id", "size", F.explode("shingles").alias("shingle"))
-    holders = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("first_holder"))
-    shared = lookup_join(postings, holders.where(F.col("holders") > 1), ["shingle"], "inner")
+    shared = _with_holders(postings).where(F.col("holders") > 1)
     runs = shared.groupBy("doc_id", "size", "holders", "first_holder").count()
 
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("first_holder"))
@@ -92,3 +91,20 @@ def into_neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
     members = ties.drop("first_holder").distinct().join(cells, "doc_id", "left")
     placed = members.withColumns({"cell": F.coalesce("cell", "doc_id"), "guest": F.lit(True)})
     return sets.join(placed.hint("merge"), "doc_id")
+
+
+def _with_holders(postings: DataFrame) -> DataFrame:
+    """Add the exact number of ``holders`` of each shingle and its ``first_holder``, with one shuffle.
+
+    The few shingles frequent enough to flood a task, at most four for each partition, are not shuffled at all:
+    they are counted in every task, and the sums are broadcast.
+    """
+    figures = {"holders": F.count("*"), "first_holder": F.min("doc_id")}
+    per_shingle = {name: figure.over(Window.partitionBy("shingle")) for name, figure in figures.items()}
+    frequent = list(pieces_per_hot_key(postings, F.col("shingle")))
+    if not frequent:
+        return postings.withColumns(per_shingle)
+    hot = F.broadcast(postings.sparkSession.createDataFrame(pa.table({"shingle": frequent})))
+    flood, others = (postings.join(hot, "shingle", how) for how in ("left_semi", "left_anti"))
+    sums = flood.groupBy("shingle").agg(*(figure.alias(name) for name, figure in figures.items()))
+    return others.withColumns(per_shingle).unionByName(postings.join(F.broadcast(sums), "shingle"))
