@@ -122,6 +122,14 @@ def test_variations_too_far_from_each_other_meet_only_their_original(spark):
     assert rows_of(members.select("doc_id", "cell", "home")) == [(number, 0, number == 0) for number in range(30)]
 
 
+def test_a_shingle_that_every_set_has_joins_no_neighbourhoods(spark):
+    sets = spark.range(4_000).selectExpr("id AS doc_id", "array(-1L, id div 2) AS shingles")
+
+    members = into_neighbourhoods(sets, THRESHOLD).select("doc_id", "cell", "typicality")
+
+    assert rows_of(members) == [(number, number // 2 * 2, (4_000 + 2) / 2) for number in range(4_000)]
+
+
 def test_components_equal_those_of_all_pairs(spark, either_join):
     sets = list(map(shingles_by_hand, corpus()))
     labels = components_by_hand(len(sets), pairs_by_hand(sets))
