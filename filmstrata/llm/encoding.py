@@ -19,11 +19,14 @@ from tokenizers import AddedToken, Tokenizer
 
 from filmstrata.llm.words import BatchWords, offsets_of, split_batch
 
-# About 70 MB in each Python worker. Frequent words turn up early, so the first ones seen are the ones kept.
-_REMEMBERED_WORDS = 500_000
+# About 50 MB in each Python worker. Frequent words turn up early, so the first ones seen are the ones kept.
+_REMEMBERED_WORDS = 340_000
 _LONGEST_REMEMBERED = 40
 
-_WORDS_PER_CALL = 16
+_WORDS_PER_TEXT = 16
+
+# The tokenizer's own result takes about a hundred bytes for each token.
+_TEXTS_PER_CALL = 64
 
 # At the end of a word these are encoded apart from it, so that it is remembered once and not with each of them.
 _PUNCTUATION = "!#$%&*,.:;?"
@@ -76,8 +79,11 @@ class Encoder:
         return self._run(texts.fill_null("").cast(pa.binary()).to_pylist())
 
     def _run(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+        encoded = [
+            encoding.ids
+            for some in batched((text.decode(errors="replace") for text in texts), _TEXTS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+        ]
         return np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
 
 
@@ -105,7 +111,7 @@ class WordEncoder(Encoder):
         """For each word, the bytes of its ids."""
         packed = np.fromiter(map(self._known.get, words), object, len(words))
         is_new = np.equal(packed, None)
-        ids, _ = self._run([b" ".join(some) + b" " for some in batched(words[is_new], _WORDS_PER_CALL)])
+        ids, _ = self._run([b" ".join(some) + b" " for some in batched(words[is_new], _WORDS_PER_TEXT)])
         ends = (np.flatnonzero(ids == self._space) * ids.itemsize).tolist()
         content = ids.tobytes()
         new = [content[space + ids.itemsize : end] for space, end in zip([-ids.itemsize, *ends], ends)]

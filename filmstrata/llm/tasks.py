@@ -21,7 +21,7 @@ from filmstrata.session import scratch_folder
 from filmstrata.sources.filesystem import FileSystem
 
 # Arrays with an entry per word take about twenty times the memory of the text.
-_BATCH_BYTES = 4 * 1024 * 1024
+_BATCH_BYTES = 2 * 1024 * 1024
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -49,6 +49,8 @@ def bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         firsts = np.flatnonzero(np.diff(filled, prepend=-1))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch[first:end]
+    # A worker outlives its task, and Arrow would hold on to the most memory that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
