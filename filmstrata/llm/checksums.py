@@ -1,5 +1,7 @@
 """Validators that tell real identifiers from numbers of the same shape."""
 
+import ipaddress
+
 
 def is_card_number(number: str) -> bool:
     """Whether there are 12 to 19 digits and they pass the Luhn check."""
@@ -21,6 +23,15 @@ def is_ip_address(address: str) -> bool:
     return all(len(part) <= 3 and int(part or "0") <= 255 for part in parts)
 
 
+def is_ipv6_address(address: str) -> bool:
+    """Whether there are eight groups, or fewer and one double colon."""
+    try:
+        ipaddress.IPv6Address(address)
+    except ValueError:
+        return False
+    return True
+
+
 def is_phone_number(number: str) -> bool:
     """Whether there are 9 to 15 digits."""
     return 9 <= sum(map(str.isdigit, number)) <= 15

@@ -12,7 +12,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.llm.checksums import is_card_number, is_iban, is_ip_address, is_phone_number, is_social_security_number
+from filmstrata.llm.checksums import (
+    is_card_number,
+    is_iban,
+    is_ip_address,
+    is_ipv6_address,
+    is_phone_number,
+    is_social_security_number,
+)
 from filmstrata.llm.tasks import ship_library
 
 CONTEXT_CHARACTERS = 48
@@ -53,12 +60,21 @@ class Recognizer:
     confirm: Callable[[str], bool] = bool
     base: bool = False
 
+    runs_on: bool = False
+    """The pattern may take in the words after a span, so a failed match is tried again without its last word."""
+
     def spans_in(self, text: str) -> Iterator[Span]:
-        """The leftmost matches that do not overlap, without those that fail. A failed one is not tried shorter."""
+        """The leftmost matches that do not overlap, as far as they are confirmed."""
         if any(character in text for character in self.needs):
             for match in re.finditer(self.pattern, text):
-                if match[1] and self.confirm(match[1]):
-                    yield Span(self.kind, *match.span(1), self._score_at(text, *match.span(1)), self.base)
+                if match[1] and (confirmed := self._confirmed(match[1])):
+                    start, end = match.start(1), match.start(1) + len(confirmed)
+                    yield Span(self.kind, start, end, self._score_at(text, start, end), self.base)
+
+    def _confirmed(self, proposal: str) -> str:
+        while proposal and not self.confirm(proposal):
+            proposal = proposal.rpartition(" ")[0] if self.runs_on else ""
+        return proposal
 
     def _score_at(self, text: str, start: int, end: int) -> float:
         around = f"{text[max(start - CONTEXT_CHARACTERS, 0) : start]} {text[end : end + CONTEXT_CHARACTERS]}"
@@ -68,6 +84,8 @@ class Recognizer:
 
 
 _DIGITS = "0123456789"
+_CARD_CONTEXT = "card carte credit debit karte tarjeta visa"
+_IP_CONTEXT = "address client host ip server"
 _PHONE_CONTEXT = "call fax mobile phone tel telefon telephone teléfono téléphone"
 
 # The second branch of these two skips a run at whose start the first failed, as it would fail all along the run.
@@ -79,15 +97,21 @@ _INTERNATIONAL_PHONE = r"(\+[0-9][ ().0-9-]+[0-9])"
 _NATIONAL_PHONE = r"(?<![\w+.-])((?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})(?![\w-])"
 _IBAN = r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"
 _SOCIAL_SECURITY = r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])"
+_IPV6_ADDRESS = r"(?i)(?<!\w)(?<![0-9a-f]{2}:)([0-9a-f]{1,4}(?:::?[0-9a-f]{1,4}){2,7})(?!:?\w)"
+
+# A card in its printed groups. Beside further digits, such as its expiry date, the whole run fails the Luhn check.
+_EMBEDDED_CARD = r"(?<![0-9])([2-6][0-9]{3}([ -]?)(?:[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{6}\2[0-9]{5}))(?![0-9])"
 
 RECOGNIZERS = (
     Recognizer("email", _EMAIL, "@", 0.8, "contact correo courriel email kontakt mail", base=True),
-    Recognizer("ip", _IP_ADDRESS, _DIGITS, 0.6, "address client host ip server", is_ip_address, base=True),
-    Recognizer("card", _CARD, _DIGITS, 0.7, "card carte credit debit karte tarjeta visa", is_card_number, base=True),
+    Recognizer("ip", _IP_ADDRESS, _DIGITS, 0.6, _IP_CONTEXT, is_ip_address, base=True),
+    Recognizer("card", _CARD, _DIGITS, 0.7, _CARD_CONTEXT, is_card_number, base=True),
     Recognizer("phone", _INTERNATIONAL_PHONE, "+", 0.6, _PHONE_CONTEXT, is_phone_number, base=True),
-    Recognizer("iban", _IBAN, _DIGITS, 0.8, "account bank compte cuenta iban konto", is_iban),
+    Recognizer("iban", _IBAN, _DIGITS, 0.8, "account bank compte cuenta iban konto", is_iban, runs_on=True),
     Recognizer("ssn", _SOCIAL_SECURITY, _DIGITS, 0.3, "security social ssn taxpayer", is_social_security_number),
     Recognizer("national_phone", _NATIONAL_PHONE, _DIGITS, 0.3, _PHONE_CONTEXT),
+    Recognizer("ipv6", _IPV6_ADDRESS, ":", 0.6, _IP_CONTEXT, is_ipv6_address),
+    Recognizer("embedded_card", _EMBEDDED_CARD, _DIGITS, 0.3, _CARD_CONTEXT, is_card_number),
 )
 
 

@@ -66,6 +66,25 @@ def test_checksums_confirm_and_context_decides(spark):
     assert [redacted for _, redacted in findings(spark, list(expected))] == list(expected.values())
 
 
+def test_what_stands_beside_a_number_does_not_hide_it(spark):
+    expected = {
+        "IBAN BE68 5390 0754 7034 BIC GEBABEBB": "IBAN <IBAN> BIC GEBABEBB",
+        "ES9121000418450200051332 EUR 20": "<IBAN> EUR 20",
+        "card 4111 1111 1111 1111 12/29": "card <EMBEDDED_CARD> 12/29",
+        "card 1 3782-822463-10005": "card 1 <EMBEDDED_CARD>",
+        "card 4111 1111 1111 1111": "card <CARD>",
+        "addr:2001:DB8::8a2e:370:7334: refused": "addr:<IPV6>: refused",
+    }
+
+    assert [redacted for _, redacted in findings(spark, list(expected))] == list(expected.values())
+
+
+def test_look_alikes_are_left_alone(spark):
+    texts = ["sums 4111 1111 1111 1111 12", "at 12:30:45", "std::add::face", "key " + ":".join(["ab"] * 16)]
+
+    assert findings(spark, texts) == [((), text) for text in texts]
+
+
 def test_context_moves_the_score_of_a_base_span_but_never_removes_it(spark):
     texts = ["server 1.2.3.4", "behold 1.2.3.4", "build: 1.2.3.4", "call +1 (212) 555-0142"]
 
