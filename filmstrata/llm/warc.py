@@ -62,7 +62,7 @@ def read_archives(spark: SparkSession, folder: str, strict: bool = True) -> Data
 
     Returns ``file``, the ``offset`` of the record's gzip member, ``headers`` and ``http_headers`` by their
     names in lower case, the ``payload``, and ``fault``. A record whose framing or digest is wrong raises an
-    error. Without ``strict`` it comes with its ``fault`` instead; broken compression ends its file there.
+    error. Without ``strict`` it comes with its ``fault`` instead, and reading goes on at the next sound member.
     """
     ship_library(spark)
     source = TaskFolder.existing(spark, folder)
@@ -100,6 +100,18 @@ def archived_pages(records: DataFrame) -> DataFrame:
     )
 
 
+def restore_revisits(pages: DataFrame) -> DataFrame:
+    """Give each revisit among ``archived_pages`` the ``html`` of its response, or null if that is not there.
+
+    Only responses that are referred to are moved, and one that many revisits share is spread over several tasks.
+    """
+    is_revisit = F.col("refers_to").isNotNull()
+    responses, revisits = pages.where(~is_revisit), materialize(pages.where(is_revisit).drop("html"))
+    offered = responses.select(F.col("page_id").alias("refers_to"), "html").dropna()
+    originals = attach(offered, revisits.select("refers_to").distinct(), "refers_to", "inner")
+    return responses.unionByName(lookup_join(revisits, originals, ["refers_to"]))
+
+
 def _revisits(payloads: DataFrame, min_bytes: int) -> DataFrame:
     """The ``page_id`` of every revisit and the page it ``refers_to``. Only digests are shuffled."""
     large = payloads.where(F.length("payload") >= min_bytes)

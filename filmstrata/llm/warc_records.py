@@ -4,6 +4,7 @@ import base64
 import hashlib
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ RECORD_SCHEMA = pa.schema(
 _READ_BYTES = 64 * 1024
 _BATCH_BYTES = 8 * 1024 * 1024
 _BLANK_LINE = b"\r\n\r\n"
+_GZIP_SIGNATURE = b"\x1f\x8b\x08"
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 
 
@@ -49,22 +51,38 @@ def record_batches(stream: BinaryIO, name: str, strict: bool = True) -> Iterator
 
 
 def _members(stream: BinaryIO) -> Iterator[tuple[int, bytes | None]]:
-    """The offset and content of each gzip member. One that is broken or cut off has no content and is the last."""
-    offset, unread = 0, b""
+    """The offset and content of each gzip member. A broken stretch, up to the next sound member, has no content."""
+    offset, unread, was_sound = 0, b"", True
     while unread := unread or stream.read(_READ_BYTES):
-        inflater, parts, fed = zlib.decompressobj(zlib.MAX_WBITS | 16), [], 0
-        while unread and not inflater.eof:
-            try:
-                parts.append(inflater.decompress(unread))
-            except zlib.error:
-                break
-            fed += len(unread)
-            unread = inflater.unused_data if inflater.eof else stream.read(_READ_BYTES)
-        if not inflater.eof:
-            yield offset, None
-            return
-        yield offset, b"".join(parts)
-        offset += fed - len(unread)
+        content, used, unread = _inflate(unread, stream)
+        if was_sound or content is not None:
+            yield offset, content
+        offset, was_sound = offset + used, content is not None
+
+
+def _inflate(unread: bytes, stream: BinaryIO) -> tuple[bytes | None, int, bytes]:
+    """The content of the member that ``unread`` begins, how many bytes that used up, and those read beyond them."""
+    inflater, fed, parts = zlib.decompressobj(zlib.MAX_WBITS | 16), [], []
+    with suppress(zlib.error):
+        while unread:
+            fed.append(unread)
+            parts.append(inflater.decompress(unread))
+            if inflater.eof:
+                return b"".join(parts), sum(map(len, fed)) - len(inflater.unused_data), inflater.unused_data
+            unread = stream.read(_READ_BYTES)
+    # The inflater may have run on through sound members before it noticed, so all that it was fed is searched.
+    return None, *_skip_to_signature(b"".join(fed), stream)
+
+
+def _skip_to_signature(broken: bytes, stream: BinaryIO) -> tuple[int, bytes]:
+    """How many bytes lie before the next place where a member may begin, and those read from there on."""
+    skipped, unread = 1, broken[1:]
+    while (place := unread.find(_GZIP_SIGNATURE)) < 0:
+        if not (more := stream.read(_READ_BYTES)):
+            return skipped + len(unread), b""
+        tail = unread[1 - len(_GZIP_SIGNATURE) :]
+        skipped, unread = skipped + len(unread) - len(tail), tail + more
+    return skipped + place, unread[place:]
 
 
 def _parse(member: bytes | None) -> dict:

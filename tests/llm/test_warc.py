@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from filmstrata.llm import warc_records
-from filmstrata.llm.warc import archived_pages, read_archives, write_archives
+from filmstrata.llm.warc import archived_pages, read_archives, restore_revisits, write_archives
 from filmstrata.llm.warc_records import record_batches
 from tests.compare import rows_of
 from tests.llm.samples import with_clashing_columns
@@ -50,6 +50,15 @@ def test_pages_come_back_and_large_repeats_are_revisits(spark, tmp_path, either_
     assert rows_of(archived_pages(read_archives(spark, str(tmp_path)))) == [expected(*row) for row in rows]
 
 
+def test_revisits_get_their_html_back_where_the_response_is_there(spark, tmp_path, either_join):
+    rows = [(page_id, "u", html) for page_id, html in enumerate(["a" * 100, "b" * 200, "c"] * 3 + ["a" * 100] * 300)]
+    write_archives(frame(spark, rows, PAGES), str(tmp_path))
+    pages = archived_pages(read_archives(spark, str(tmp_path)))
+
+    assert rows_of(restore_revisits(pages).select("page_id", "url", "html")) == rows
+    assert rows_of(restore_revisits(pages.where("page_id = 4")).select("page_id", "html")) == [(4, None)]
+
+
 def test_a_record_is_written_as_the_standard_says(spark, tmp_path):
     write_archives(frame(spark, [(7, "http://site.example/", "é")], PAGES), str(tmp_path), at(1))
 
@@ -96,6 +105,27 @@ def test_an_archive_cut_at_any_place_gives_its_whole_records_and_then_a_fault():
         assert [bool(row["fault"]) for row in records_in(whole + whole[:cut])] == [False, True]
 
 
+@pytest.mark.parametrize("read_bytes", [1, 7, 65_536])
+def test_damage_at_any_place_costs_only_the_record_that_it_hits(monkeypatch, read_bytes):
+    monkeypatch.setattr(warc_records, "_READ_BYTES", read_bytes)
+    whole, gzip_header_bytes = foreign_record(), 10
+    cut = [whole[:place] for place in range(1, len(whole))]
+    flipped = [
+        whole[:place] + bytes([whole[place] ^ 0xFF]) + whole[place + 1 :]
+        for place in range(gzip_header_bytes, len(whole))
+    ]
+
+    for damaged in [*cut, *flipped, b"\x1f\x8b\x08 junk" * 9]:
+        records = records_in(whole + damaged + whole + whole)
+
+        assert [(row["offset"], bool(row["fault"])) for row in records] == [
+            (0, False),
+            (len(whole), True),
+            (len(whole + damaged), False),
+            (len(whole + damaged + whole), False),
+        ]
+
+
 def test_wrong_digests_and_lengths_are_refused_or_reported(spark, tmp_path):
     members = [foreign_record(b"<p>jello</p>"), foreign_record(length_error=1), gzip.compress(b"?"), foreign_record()]
     (tmp_path / "a crawl.warc.gz").write_bytes(b"".join(members) + b"not gzip")
