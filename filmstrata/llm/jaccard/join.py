@@ -25,6 +25,8 @@ from filmstrata.session import materialize
 # About how many shingles a task joins in memory at a time. No result depends on it.
 TASK_LOAD = 500_000
 
+_BOTH_WAYS = [("one", "other"), ("other", "one")]
+
 
 class SimilarPairs(NamedTuple):
     """All links of a corpus, without listing the pairs among equal sets."""
@@ -35,6 +37,17 @@ class SimilarPairs(NamedTuple):
     members: DataFrame
     """Per document: ``doc_id``, ``n_shingles`` and the ``representative`` of its class."""
 
+    def link_counts(self) -> DataFrame:
+        """``members`` with ``n_links``, the number of other documents that each links with, its copies included."""
+        classes = materialize(self.members.groupBy("representative").agg(F.count("*").alias("n_links")))
+        ends = [F.struct(F.col(a).alias("representative"), F.col(b).alias("partner")) for a, b in _BOTH_WAYS]
+        linked = materialize(self.pairs).select(F.inline(F.array(*ends)))
+        to_others = lookup_join(linked, classes.toDF("partner", "n_links"), ["partner"], "inner").drop("partner")
+        to_copies = classes.withColumn("n_links", F.col("n_links") - 1)
+        totals = to_others.unionByName(to_copies).groupBy("representative").agg(F.sum("n_links").alias("n_links"))
+        counted = lookup_join(self.members, totals.where(F.col("n_links") > 0), ["representative"])
+        return counted.select(*self.members.columns, "n_links").fillna(0, "n_links")
+
 
 def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8, task_load: int = TASK_LOAD) -> SimilarPairs:
     """Every pair of different sets with a Jaccard similarity of ``threshold`` or more."""

@@ -1,6 +1,7 @@
 """The metric-space join against comparing every pair."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -149,6 +150,9 @@ def test_pairs_and_members_tell_every_link(spark, width, threshold):
     assert rows_of(found.members.drop("n_shingles")) == list(enumerate(firsts))
     linked = pairs_by_hand(sets, Fraction(str(threshold)))
     assert rows_of(found.pairs) == [pair for pair in linked if {*pair} <= {*firsts}]
+    links = Counter(number for pair in linked for number in pair)
+    counted = found.link_counts().select("doc_id", "n_links")
+    assert rows_of(counted) == [(number, links[number]) for number in range(len(sets))]
 
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
