@@ -6,11 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SECONDS_PER_DAY = 86_400
+_MICROSECONDS_PER_DAY = _SECONDS_PER_DAY * 1_000_000
 
-# An ISO 8601 calendar date and time: as exports write it, and in any form, basic or extended, to any precision.
+# An ISO 8601 date and time: as exports write it, and in any form, basic or extended, to any precision.
 _USUAL_FORM = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?\z"
+_ANY_DAY = r"(\d{4})(-?)(\d\d\2\d\d|W\d\d\2[1-7]|\d{3})"
 _ANY_TIME = r"(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(?:Z|([+-]\d\d(?::?\d\d)?))?"
-_ANY_FORM = rf"^(\d{{4}})(-?)(\d\d)\2(\d\d)(?:[T ]{_ANY_TIME})?\z"
+_ANY_FORM = rf"^{_ANY_DAY}(?:[T ]{_ANY_TIME})?\z"
 
 
 def days_between(first_day: date, last_day: date) -> list[date]:
@@ -31,8 +33,32 @@ def utc_year(instant: Column) -> Column:
 
 
 def iso_timestamp(text: Column) -> Column:
-    """Read an ISO 8601 calendar date and time, cut to microseconds. No zone means UTC; other text gives null."""
-    separated = F.regexp_replace(text, _ANY_FORM, "$1-$3-$4 $5:$6:$7.$80 UTC$9")
-    filled = F.regexp_replace(separated, "(?<=[ :])(?=[:.])", "00")
-    spelt_out = F.when(text.rlike(_USUAL_FORM), F.concat(text, F.lit("Z"))).when(text.rlike(_ANY_FORM), filled)
-    return spelt_out.try_cast("timestamp_ltz")
+    """Read an ISO 8601 date and time, cut to microseconds. No zone means UTC; other text gives null."""
+    usual = F.concat(text, F.lit("Z")).try_cast("timestamp_ltz")
+    # Going through a list of one gives the text a name, so that the plan does not repeat it for every part.
+    other = F.get(F.transform(F.array(text), _any_timestamp), 0)
+    return F.when(text.rlike(_USUAL_FORM), usual).when(text.rlike(_ANY_FORM), other)
+
+
+def _any_timestamp(text: Column) -> Column:
+    on_day_zero = F.regexp_replace(text, _ANY_FORM, "1970-01-01 $4:$5:$6.$70 UTC$8")
+    time_of_day = F.regexp_replace(on_day_zero, "(?<=[ :])(?=[:.])", "00").try_cast("timestamp_ltz")
+    day = _any_day(F.left(text, F.lit(4)), F.replace(F.regexp_extract(text, _ANY_FORM, 3), F.lit("-")))
+    return F.timestamp_micros(F.unix_date(day) * _MICROSECONDS_PER_DAY + F.unix_micros(time_of_day))
+
+
+def _any_day(year: Column, within: Column) -> Column:
+    """The day of a year given by month (0403), by week (W136) or by its number (093); null if there is none."""
+
+    def part(first: int, length: int) -> Column:
+        return F.substring(within, first, length)
+
+    week, weekday, number = (part(*place).try_cast("int") for place in [(2, 2), (4, 1), (1, 3)])
+    in_first_week = F.concat(year, F.lit("-01-04")).try_cast("date")
+    by_week = F.date_add(in_first_week, 7 * (week - 1) + weekday - 1 - F.weekday(in_first_week))
+    by_number = F.date_add(in_first_week, number - 4)
+    return (
+        F.when(within.startswith("W"), F.when(F.weekofyear(by_week) == week, by_week))
+        .when(F.length(within) == 3, F.when(F.dayofyear(by_number) == number, by_number))
+        .otherwise(F.concat_ws("-", year, part(1, 2), part(3, 2)).try_cast("date"))
+    )

@@ -129,6 +129,11 @@ def test_dates_are_utc_unless_they_say_otherwise(spark, setting):
         "2021-04-03T16": datetime(2021, 4, 3, 16),
         "2021-04-03T16:51:30,5": datetime(2021, 4, 3, 16, 51, 30, 500_000),
         "2021-04-03 16:51:30.25Z": datetime(2021, 4, 3, 16, 51, 30, 250_000),
+        **dict.fromkeys(["2021-W13-6T16:51", "2021W136T1851+02", "2021-093T16:51Z"], datetime(2021, 4, 3, 16, 51)),
+        "2020-W53-7": datetime(2021, 1, 3),
+        "2020-W01-1": datetime(2019, 12, 30),
+        "1916366": datetime(1916, 12, 31),
+        **dict.fromkeys(["2021-W53-1", "2021-W00-1", "2021-W13-8", "2021-W136", "2021-366", "2021-000", "20211301"]),
         **dict.fromkeys(["soon", "now", "", "2024", "1700000000", "2024-02-30T00:00:00", "10:30:00", None]),
     }
 
