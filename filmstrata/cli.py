@@ -1,21 +1,17 @@
 """The command line: ``python -m filmstrata --root LAKE COMMAND ...``."""
 
 import argparse
-import inspect
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from filmstrata import commands
+from filmstrata.arguments import add_commands, commands_of
 from filmstrata.lake import Lake
 from filmstrata.session import build_session
 
-COMMANDS = {
-    name.replace("_", "-"): command
-    for name, command in vars(commands).items()
-    if inspect.isfunction(command) and command.__module__ == commands.__name__ and not name.startswith("_")
-}
+COMMANDS = commands_of(commands)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -33,14 +29,5 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="filmstrata", description="Run a job or a report on a lake.")
     parser.add_argument("--root", required=True, help="the folder that holds the raw files and the tables")
     parser.add_argument("--database", help="where to register the tables (default: the current database)")
-    subparsers = parser.add_subparsers(required=True, dest="command", metavar="command")
-    for name, command in COMMANDS.items():
-        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
-        _, *parameters = inspect.signature(command).parameters.values()
-        for parameter in parameters:
-            [details] = parameter.annotation.__metadata__
-            if parameter.default is parameter.empty:
-                subparser.add_argument(parameter.name, **details)
-            else:
-                subparser.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, **details)
+    add_commands(parser, COMMANDS)
     return parser
