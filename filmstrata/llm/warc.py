@@ -20,7 +20,7 @@ from filmstrata.llm.warc_records import RECORD_SCHEMA, record_batches
 from filmstrata.operators.joins import lookup_join
 from filmstrata.operators.sizing import shuffle_partitions
 from filmstrata.session import materialize
-from filmstrata.sources.landing import file_name_of
+from filmstrata.sources.filesystem import FileSystem
 
 _ID_PREFIX = "urn:page:"
 _COMPRESSION_LEVEL = 3
@@ -58,11 +58,12 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, folder: str, strict: bool = True) -> DataFrame:
-    """Every record of the ``*.warc.gz`` files in a folder, whoever wrote them.
+    """Every record of the ``*.warc.gz`` files in or below a folder, whoever wrote them.
 
-    Returns ``file``, the ``offset`` of the record's gzip member, ``headers`` and ``http_headers`` by their
-    names in lower case, the ``payload``, and ``fault``. A record whose framing or digest is wrong raises an
-    error. Without ``strict`` it comes with its ``fault`` instead, and reading goes on at the next sound member.
+    Returns the ``file`` within the folder, the ``offset`` of the record's gzip member, ``headers`` and
+    ``http_headers`` by their names in lower case, the ``payload``, joined up if it was sent in chunks, and
+    ``fault``. A record whose framing or digest is wrong raises an error. Without ``strict`` it comes with its
+    ``fault`` instead, and reading goes on at the next sound member.
     """
     ship_library(spark)
     source = TaskFolder.existing(spark, folder)
@@ -72,9 +73,10 @@ def read_archives(spark: SparkSession, folder: str, strict: bool = True) -> Data
             with source.open(name) as stream:
                 yield from record_batches(stream, name, strict)
 
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
+    archives = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    root = f"{FileSystem(spark, folder).qualified(folder).rstrip('/')}/"
     tasks = max(min(len(archives.inputFiles()), shuffle_partitions(spark)), 1)
-    names = archives.select(file_name_of(F.col("path")).alias("name")).repartitionByRange(tasks, "name")
+    names = archives.select(F.substr("path", F.lit(len(root) + 1)).alias("name")).repartitionByRange(tasks, "name")
     return names.mapInArrow(read, from_arrow_schema(RECORD_SCHEMA))
 
 

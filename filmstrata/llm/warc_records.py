@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 from contextlib import suppress
@@ -25,6 +26,8 @@ _BATCH_BYTES = 8 * 1024 * 1024
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_SIGNATURE = b"\x1f\x8b\x08"
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
+_LENGTH = re.compile("[0-9]{1,20}")
+_CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 class DamagedRecord(ValueError):
@@ -90,17 +93,19 @@ def _parse(member: bytes | None) -> dict:
         raise DamagedRecord("the gzip member is broken or cut off")
     headers, rest = _split_head(member)
     length = headers.get("content-length", "")
-    if not member.startswith(b"WARC/1.") or not length.isdecimal():
+    if not member.startswith(b"WARC/1.") or not _LENGTH.fullmatch(length):
         raise DamagedRecord("there is no WARC header with a length")
     block, trailer = rest[: int(length)], rest[int(length) :]
     if trailer != _BLANK_LINE:
         raise DamagedRecord("the record does not end where its length says")
     _verify(headers, "warc-block-digest", block)
     is_http = headers.get("content-type", "").startswith("application/http")
-    http_headers, payload = _split_head(block) if is_http else ({}, block)
+    http_headers, body = _split_head(block) if is_http else ({}, block)
+    payload = _unchunked(body) if http_headers.get("transfer-encoding", "").lower() == "chunked" else body
     # These carry the digest of a payload that they do not hold in full.
     if headers.get("warc-type") != "revisit" and not headers.keys() & {"warc-truncated", "warc-segment-number"}:
-        _verify(headers, "warc-payload-digest", payload)
+        # The standard digests the joined chunks, but many crawlers digest them as they were sent.
+        _verify(headers, "warc-payload-digest", payload, body)
     return {"headers": headers, "http_headers": http_headers, "payload": payload}
 
 
@@ -112,13 +117,29 @@ def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
     return {name.lower(): value.strip(" \t") for name, _, value in fields}, body
 
 
-def _verify(headers: dict[str, str], field: str, content: bytes) -> None:
-    """Check a digest given in hexadecimal or base 32. A record need not have one."""
+def _unchunked(body: bytes) -> bytes:
+    """The chunks of an HTTP body joined up. One that is cut off, or that the crawler has joined, stays as it is."""
+    chunks, place = [], 0
+    while head := _CHUNK_HEAD.match(body, place):
+        if not (size := int(head[1], 16)):
+            return b"".join(chunks)
+        end = head.end() + size
+        if body[end : end + 2] != b"\r\n":
+            break
+        chunks.append(body[head.end() : end])
+        place = end + 2
+    return body
+
+
+def _verify(headers: dict[str, str], field: str, *forms: bytes) -> None:
+    """Check that a digest, in hexadecimal or base 32, is that of one form of the content. It may be missing."""
     if field not in headers:
         return
     algorithm, _, stated = headers[field].lower().replace("sha-", "sha").partition(":")
     if algorithm not in _DIGESTS:
         raise DamagedRecord(f"{field} uses the unknown algorithm {algorithm}")
-    digest = hashlib.new(algorithm, content).digest()
-    if stated != digest.hex() and stated.rstrip("=") != base64.b32encode(digest).decode().lower().rstrip("="):
-        raise DamagedRecord(f"{field} does not match")
+    for content in forms:
+        digest = hashlib.new(algorithm, content).digest()
+        if stated == digest.hex() or stated.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("="):
+            return
+    raise DamagedRecord(f"{field} does not match")

@@ -17,12 +17,13 @@ from tests.llm.samples import with_clashing_columns
 from tests.rows import at, frame
 
 PAGES = "page_id bigint, url string, html string"
+IN_CHUNKS = b"2;note=x\r\n<p\r\nA\r\n>hello</p>\r\n0\r\nExpires: never\r\n\r\n"
 
 
-def foreign_record(payload=b"<p>hello</p>", length_error=0):
+def foreign_record(payload=b"<p>hello</p>", length_error=0, http_field=b"Server: test", digested=b"<p>hello</p>"):
     """A record as crawlers write them: version 1.0, a folded field and a SHA-1 digest in base 32."""
-    block = b"HTTP/1.1 200 OK\r\nServer: test\r\n\r\n" + payload
-    digest = base64.b32encode(hashlib.sha1(b"<p>hello</p>").digest()).decode()
+    block = b"HTTP/1.1 200 OK\r\n" + http_field + b"\r\n\r\n" + payload
+    digest = base64.b32encode(hashlib.sha1(digested).digest()).decode()
     head = (
         "WARC/1.0\r\nwarc-type: response\r\nContent-Type: application/http;\r\n msgtype=response\r\n"
         f"WARC-Payload-Digest: sha1:{digest}\r\nContent-Length: {len(block) + length_error}\r\n\r\n"
@@ -139,3 +140,36 @@ def test_wrong_digests_and_lengths_are_refused_or_reported(spark, tmp_path):
     ]
     with pytest.raises(PythonException, match="a crawl.warc.gz at byte 0"):
         read_archives(spark, str(tmp_path)).collect()
+
+
+def test_archives_in_folders_below_are_read_even_if_they_share_a_name(spark, tmp_path):
+    names = ["a.warc.gz", "day=1/a.warc.gz", "segments/é 100%/a.warc.gz"]
+    for name in [*names, "segments/notes.txt"]:
+        path = tmp_path / "the crawl" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(foreign_record())
+
+    records = read_archives(spark, f"{tmp_path}/the crawl/")
+
+    assert rows_of(records.select("file", "payload")) == [(name, b"<p>hello</p>") for name in names]
+
+
+@pytest.mark.parametrize(
+    ("body", "digested", "payload"),
+    [
+        (IN_CHUNKS, b"<p>hello</p>", b"<p>hello</p>"),
+        (IN_CHUNKS, IN_CHUNKS, b"<p>hello</p>"),
+        (IN_CHUNKS, b"<p>jello</p>", None),
+        *([body] * 3 for body in (b"<p>hello</p>", IN_CHUNKS[:20], b"FFFFFFFFFFFFFFFF\r\nx", b"")),
+    ],
+)
+def test_a_body_sent_in_chunks_is_joined_and_verified_in_either_form(body, digested, payload):
+    [record] = records_in(foreign_record(body, http_field=b"Transfer-Encoding: Chunked", digested=digested))
+
+    assert (record["payload"], bool(record["fault"])) == (payload, payload is None)
+
+
+def test_an_absurd_length_is_a_fault_like_any_other():
+    absurd = gzip.compress(b"WARC/1.1\r\nContent-Length: " + b"9" * 5_000 + b"\r\n\r\n")
+
+    assert [bool(row["fault"]) for row in records_in(absurd + foreign_record())] == [True, False]
