@@ -94,20 +94,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return one_each.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
-class MappedSequences:
-    """The sequences of one local file by number, mapped into memory and not copied."""
-
-    def __init__(self, path: str):
-        self._table = pa.ipc.open_stream(pa.memory_map(path)).read_all()
-
-    def __len__(self) -> int:
-        return len(self._table)
-
-    def __getitem__(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
-        """The ids and the mask of one sequence."""
-        return self._table["input_ids"][number].values.to_numpy(), self._table["attention_mask"][number].values
-
-
 def _sequences(
     batches: Iterable[pa.RecordBatch], tokenizer: TokenizerFile, end_id: int, length: int
 ) -> Iterator[pa.RecordBatch]:

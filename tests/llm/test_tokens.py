@@ -1,6 +1,7 @@
 """Encoding, token files and token counts, against the tokenizer called on one text at a time."""
 
 import math
+import pickle
 import random
 import struct
 from itertools import accumulate
@@ -15,8 +16,9 @@ from tokenizers import Tokenizer
 
 from filmstrata.llm import encoding
 from filmstrata.llm.encoding import TokenizerFile, WordEncoder
+from filmstrata.llm.mapped import MappedCorpus, MappedSequences
 from filmstrata.llm.token_counts import encoded_lengths, length_histogram, quantiles, totals, truncated_totals
-from filmstrata.llm.token_files import MappedSequences, read_token_files, write_token_files
+from filmstrata.llm.token_files import read_token_files, write_token_files
 from tests.compare import rows_of
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -98,12 +100,26 @@ def test_sequences_are_equally_long_and_read_without_a_copy(spark, tmp_path, tok
     assert (len(last), pa.array(last).filter(last_mask).to_pylist()) == (64, ids[64 * (len(sequences) - 1) :])
 
 
+def test_sequences_are_numbered_through_all_files_of_a_folder(spark, setting, tmp_path, tokenizer, ids_of):
+    with setting("spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        manifest = write_token_files(documents(spark, TEXTS), str(tmp_path), tokenizer, 1, 64)
+
+    corpus = MappedCorpus(str(tmp_path))
+    unpadded = [ids[mask.to_pylist()] for ids, mask in corpus]
+
+    assert manifest.count() > 1
+    assert np.concatenate(unpadded).tolist() == [token for text in TEXTS for token in [*ids_of(text), 1]]
+    assert len(corpus) == len(unpadded) and len(pickle.dumps(corpus)) < 1_000
+    assert pickle.loads(pickle.dumps(corpus))[-1][0].tolist() == corpus[len(corpus) - 1][0].tolist()
+
+
 def test_every_row_is_written_even_with_a_null_or_repeated_id(spark, tmp_path, tokenizer):
     write_token_files(documents(spark, [(5, "a"), (None, None), (5, "a")]), str(tmp_path / "some"), tokenizer, 1)
     write_token_files(documents(spark, []), str(tmp_path / "none"), tokenizer, 1)
 
     assert rows_of(read_token_files(spark, str(tmp_path / "some")).drop("ids")) == [(None, 0, 1), (5, 1, 2), (5, 3, 2)]
     assert read_token_files(spark, str(tmp_path / "none")).isEmpty()
+    assert list(MappedCorpus(str(tmp_path / "none"))) == []
 
 
 def test_a_file_that_lost_its_end_is_noticed(spark, tmp_path, tokenizer):
@@ -114,6 +130,8 @@ def test_a_file_that_lost_its_end_is_noticed(spark, tmp_path, tokenizer):
 
     with pytest.raises(PythonException, match="lacks"):
         read_token_files(spark, str(tmp_path)).collect()
+    with pytest.raises(OSError, match="lacks"):
+        list(MappedCorpus(str(tmp_path)))
 
 
 def test_the_histogram_answers_as_the_lengths_themselves_would(spark, tokenizer, ids_of):
