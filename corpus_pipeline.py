@@ -6,16 +6,19 @@ of nulls, repeated ids and empty tables; further columns, whatever their names,
 """
 
 import argparse
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmstrata.llm.corpus import read_table
+from filmstrata.llm.corpus import read_table, write_once
 from filmstrata.llm.decontamination import decontaminate
 from filmstrata.llm.jaccard import drop_near_duplicates
 from filmstrata.llm.quality_rules import keep_good_documents
-from filmstrata.llm.queries import standard_mix, write_and_check_tokens
+from filmstrata.llm.queries import standard_mix, token_checksums, write_standard_tokens
 from filmstrata.session import build_session, scratch_folder
+from filmstrata.sources.filesystem import FileSystem
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +42,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write every row, repeats included, to token files in ``folder``, and return where it lies in them."""
-    return write_and_check_tokens(docs, folder or scratch_folder(spark, "tokens"))
+    """Write every row, repeats included, to token files, and return where it lies in them.
+
+    A ``folder`` that exists is taken to hold the files of an earlier run and is only read.
+    """
+    folder = folder or scratch_folder(spark, "tokens")
+    write_once(spark, folder, partial(write_standard_tokens, docs))
+    return token_checksums(spark, folder)
 
 
 STAGES = [
@@ -52,19 +60,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Take ``documents`` through all stages and return the result of the last.
 
     Each result is stored as Parquet in ``out_dir`` under the stage's name, and the token files under
-    ``tokens``. By default that is a new folder in the shared one.
+    ``tokens``. By default that is a new folder in the shared one. A result gets its name only once it is
+    whole, so a run on the same tables can ``resume`` after the stages that a stopped one has finished.
     """
     out_dir = out_dir or scratch_folder(spark, "corpus")
+    if not resume and FileSystem(spark, out_dir).names_in(out_dir):
+        raise FileExistsError(f"{out_dir} is not empty; choose a new folder or resume the run in it")
+
+    def store(stage: Callable[..., DataFrame], given: DataFrame, folder: str) -> None:
+        settings = {"folder": f"{out_dir}/tokens"} if stage is encode_tokens else {}
+        stage(spark, given, sf_dir, **settings).write.parquet(folder)
+
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        settings = {"folder": f"{out_dir}/tokens"} if stage is encode_tokens else {}
-        result = stage(spark, docs, sf_dir, **settings)
-        result.write.parquet(f"{out_dir}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{out_dir}/{name}")
+        write_once(spark, f"{out_dir}/{name}", partial(store, stage, docs))
+        docs = spark.read.parquet(f"{out_dir}/{name}")
     return docs
 
 
@@ -73,8 +87,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("out_dir", help="a new folder for the result of each stage and the token files")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that a stopped run left in out_dir")
     options = parser.parse_args()
-    written = run(build_session(), options.data_dir, options.out_dir)
+    written = run(build_session(), options.data_dir, options.out_dir, options.resume)
     written.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
 
 

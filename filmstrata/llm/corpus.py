@@ -1,11 +1,15 @@
 """The tables of a corpus, and bringing decisions back to their rows without moving more text than needed."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.operators.bitmaps import bitmap_join, fits_as_bitmaps
 from filmstrata.operators.joins import measure
 from filmstrata.operators.sizing import estimated_bytes
+from filmstrata.sources.filesystem import FileSystem
 
 # A Parquet file up to the usual size of a row group is read by one task.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -27,6 +31,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows
 
 
+def write_once(spark: SparkSession, folder: str, write: Callable[[str], object]) -> None:
+    """Unless ``folder`` exists, let ``write`` fill a hidden one beside it, which gets the name once it is whole."""
+    storage = FileSystem(spark, folder)
+    if not storage.exists(folder):
+        parent, name = storage.qualified(folder).rsplit("/", 1)
+        draft = f"{parent}/.{name}.{uuid.uuid4().hex}"
+        write(draft)
+        storage.rename(draft, folder)
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Make ``key`` a key: rows without one are left out, and of those that share one the greatest ``content`` stays.
 

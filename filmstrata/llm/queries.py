@@ -124,16 +124,22 @@ FROM parts LEFT JOIN repeats USING (doc_id)
 """
 
 
-def write_and_check_tokens(docs: DataFrame, folder: str) -> DataFrame:
-    """Write the token files, and return from them each document's ``start``, ``n_tokens`` and ``ids_crc32``."""
+def write_standard_tokens(docs: DataFrame, folder: str) -> None:
+    """Write token files with the standard tokenizer and end id into a new folder."""
     write_token_files(docs, folder, TokenizerFile.load(TOKENIZER), END_ID)
-    stored = read_token_files(docs.sparkSession, folder)
+
+
+def token_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """From the token files in a folder, each document's ``start``, ``n_tokens`` and ``ids_crc32``."""
+    stored = read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies in freshly written token files, and a checksum of its ids."""
-    return write_and_check_tokens(read_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens"))
+    folder = scratch_folder(spark, "tokens")
+    write_standard_tokens(read_table(spark, data_dir, "documents"), folder)
+    return token_checksums(spark, folder)
 
 
 def token_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,11 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from filmstrata.llm import queries
 from filmstrata.llm.encoding import TokenizerFile
+from filmstrata.sources.filesystem import FileSystem
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import BENCHMARK, ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.rows import frame
+from tests.stops import Stopped, stop_before_call
 
 DEFINED_BY_SQL = ["benchmark_contamination", "quality_verdicts", "warc_round_trip", "jaccard_components"]
 
@@ -111,3 +113,16 @@ def test_the_pipeline_runs_on_when_nothing_is_left(spark, tmp_path):
     data_dir = write_snapshot(spark, tmp_path, [(1, None), (1, None), (None, prose(1))])
 
     assert corpus_pipeline.run(spark, data_dir).isEmpty()
+
+
+def test_a_pipeline_stopped_after_every_result_resumes_and_ends_as_an_unbroken_one(spark, awkward_corpus, tmp_path):
+    for _ in corpus_pipeline.STAGES:
+        with stop_before_call(FileSystem, "rename", 1), pytest.raises(Stopped):
+            corpus_pipeline.run(spark, awkward_corpus, str(tmp_path), resume=True)
+
+    with stop_before_call(FileSystem, "rename", 1):
+        resumed = corpus_pipeline.run(spark, awkward_corpus, str(tmp_path), resume=True)
+
+    assert_same_rows(resumed, corpus_pipeline.run(spark, awkward_corpus))
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, awkward_corpus, str(tmp_path))
