@@ -67,19 +67,39 @@ def drop_recurring_lines(
     settled by ``one_row_per_id``, and an empty table gives no rows.
     """
     texts = one_row_per_id(docs.select("doc_id", "text"))
+    noted = attach(texts, _dropped_lines(texts, min_docs, keep_first, tree))
+    return noted.withColumn("lines", F.split("text", "\n")).select(
+        "doc_id",
+        _remainder(F.col("text")).alias("text"),
+        F.coalesce(F.array_size("lines"), F.lit(0)).cast("bigint").alias("n_lines"),
+        F.coalesce(F.array_size("dropped"), F.lit(0)).cast("bigint").alias("n_dropped"),
+    )
+
+
+def strip_boilerplate(
+    docs: DataFrame, min_docs: int = 3, keep_first: bool = False, tree: TemplateTree = TemplateTree()
+) -> DataFrame:
+    """The documents with the ``text`` that ``drop_recurring_lines`` leaves, and their other columns as they are."""
+    docs = one_row_per_id(docs)
+    packed = docs.select("doc_id", F.struct("*").alias("row"))
+    noted = attach(packed, _dropped_lines(docs.select("doc_id", "text"), min_docs, keep_first, tree))
+    stripped = F.col("row").withField("text", _remainder(F.col("row.text")))
+    return noted.withColumn("lines", F.split("row.text", "\n")).select(F.inline(F.array(stripped)))
+
+
+def _dropped_lines(texts: DataFrame, min_docs: int, keep_first: bool, tree: TemplateTree) -> DataFrame:
+    """For each ``doc_id`` that loses any, the numbers of its ``dropped`` lines."""
     recurring = _recurring_lines(texts, min_docs, tree)
     if keep_first:
         recurring = recurring.where(F.col("doc_id") != F.col("first_doc"))
-    noted = attach(texts, recurring.groupBy("doc_id").agg(F.collect_list("line_no").alias("dropped")))
-    split = noted.withColumn("lines", F.split("text", "\n"))
+    return recurring.groupBy("doc_id").agg(F.collect_list("line_no").alias("dropped"))
+
+
+def _remainder(text: Column) -> Column:
+    """The text without those of its ``lines`` that are ``dropped``."""
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     rest = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
-    return split.select(
-        "doc_id",
-        F.when(F.col("dropped").isNull(), F.col("text")).otherwise(rest).alias("text"),
-        F.coalesce(F.array_size("lines"), F.lit(0)).cast("bigint").alias("n_lines"),
-        F.coalesce(F.array_size("dropped"), F.lit(0)).cast("bigint").alias("n_dropped"),
-    )
+    return F.when(F.col("dropped").isNull(), text).otherwise(rest)
 
 
 def _recurring_lines(texts: DataFrame, min_docs: int, tree: TemplateTree) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.llm.checksums import (
@@ -127,6 +127,20 @@ def find_personal_data(
     empty texts have no spans and stay as they are. The work on a text is proportional to its length.
     """
     ship_library(docs.sparkSession)
+    searched = docs.select("doc_id", "text", _findings(recognizers, min_score).alias("found"))
+    return searched.select("doc_id", "found.spans", F.coalesce("found.redacted", "text").alias("redacted"))
+
+
+def redact_documents(
+    docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5
+) -> DataFrame:
+    """Every row with its ``text`` as ``find_personal_data`` redacts it, and its other columns as they are."""
+    ship_library(docs.sparkSession)
+    return docs.withColumn("text", F.coalesce(_findings(recognizers, min_score)["redacted"], "text"))
+
+
+def _findings(recognizers: Sequence[Recognizer], min_score: float) -> Column:
+    """The ``spans`` of the column ``text``, and where it has any, the ``redacted`` text."""
 
     @F.udf(returnType=_FINDINGS, useArrow=True)
     def search(text: str | None) -> tuple[list[Span], str | None]:
@@ -134,9 +148,7 @@ def find_personal_data(
         return spans, _redact(text, spans) if spans else None
 
     needed = "".join(sorted({f"\\x{{{ord(character):x}}}" for each in recognizers for character in each.needs}))
-    found = search(F.when(F.col("text").rlike(f"[{needed}]"), F.col("text")))
-    searched = docs.select("doc_id", "text", found.alias("found"))
-    return searched.select("doc_id", "found.spans", F.coalesce("found.redacted", "text").alias("redacted"))
+    return search(F.when(F.col("text").rlike(f"[{needed}]"), F.col("text")))
 
 
 def _spans_in(text: str, recognizers: Sequence[Recognizer], min_score: float) -> list[Span]:

@@ -1,7 +1,9 @@
 import re
 
-from filmstrata.llm.line_templates import drop_recurring_lines, recurring_lines
-from tests.compare import physical_plan, rows_of
+from pyspark.sql import functions as F
+
+from filmstrata.llm.line_templates import drop_recurring_lines, recurring_lines, strip_boilerplate
+from tests.compare import assert_same_rows, physical_plan, rows_of
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
 
 # Made up for the tests.
@@ -76,3 +78,11 @@ def test_awkward_rows_stay_as_they_are_and_no_python_runs(spark):
     ]
     assert not re.search("Python|Pandas|InArrow", physical_plan(cleaned))
     assert drop_recurring_lines(documents(spark, [])).isEmpty()
+
+
+def test_stripping_changes_the_text_and_no_other_column(spark, either_join):
+    pages = [f"{prose(number, 9)}\nPage {number} of 9" for number in range(3)]
+    rows = list(enumerate([*pages, *ODD_TEXTS]))
+    given, settled = (with_clashing_columns(documents(spark, each)) for each in ([*rows, rows[0], (None, "a")], rows))
+
+    assert_same_rows(strip_boilerplate(given), settled.withColumn("text", F.substring_index("text", "\nPage", 1)))

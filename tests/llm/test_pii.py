@@ -3,8 +3,10 @@
 import random
 import re
 
-from filmstrata.llm.pii import find_personal_data
-from tests.compare import rows_of
+from pyspark.sql import functions as F
+
+from filmstrata.llm.pii import find_personal_data, redact_documents
+from tests.compare import assert_same_rows, rows_of, shuffle_count
 from tests.llm.samples import ODD_TEXTS, documents, with_clashing_columns
 
 
@@ -107,3 +109,12 @@ def test_awkward_rows_pass_through(spark):
 
     assert rows_of(find_personal_data(documents(spark, rows))) == [(None, (), None), (1, (), ""), (1, (), "")]
     assert find_personal_data(documents(spark, [])).isEmpty()
+
+
+def test_redacting_changes_the_text_of_every_row_in_place(spark):
+    text = "mail a@b.example"
+    given = with_clashing_columns(documents(spark, [*enumerate(ODD_TEXTS), (None, text), (3, text), (3, text)]))
+    expected = given.withColumn("text", F.replace("text", F.lit(text), F.lit("mail <EMAIL>")))
+
+    assert_same_rows(redact_documents(given), expected)
+    assert shuffle_count(redact_documents(given)) == 0
