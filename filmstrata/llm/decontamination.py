@@ -12,15 +12,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmstrata.llm.corpus import one_row_per_id, without_ids
+from filmstrata.llm.corpus import one_row_per_id, only_ids, without_ids
 from filmstrata.llm.words import bare_words_of
+from filmstrata.operators.bitmaps import sieve
 from filmstrata.operators.joins import JoinSide
 from filmstrata.operators.sizing import measured_bytes
 from filmstrata.session import materialize
 
 SHINGLE_WORDS = 3
 
-# Worth more than the session's broadcast limit, as the other way is to shuffle a row per word of the corpus.
+# Worth more than the session's broadcast limit, as the other way reads the corpus more often.
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 
@@ -42,7 +43,7 @@ def benchmark_overlap(
     whole. An item shorter than ``window_words`` is one window. Items that share an id count once, and one with
     a null id hits words but is not listed. Null and repeated document ids are settled by ``one_row_per_id``.
     Without items nothing is hit. Tables made from the benchmark are broadcast if they measure at most
-    ``broadcast_bytes``, and joined by a salted shuffle otherwise.
+    ``broadcast_bytes``. Otherwise a sieve of bounded size thins the corpus out, and only what passes is shuffled.
     """
     if not 0 < containment <= 1 or window_words < 1:
         raise ValueError("containment must be above 0 and at most 1, and window_words at least 1")
@@ -52,9 +53,8 @@ def benchmark_overlap(
     positions = _positions(texts, widths)
 
     known = _join_side(shingles.select("shingle").distinct(), broadcast_bytes)
-    frequencies = known.join_onto(positions.select("shingle"), ["shingle"], "left_semi").groupBy("shingle").count()
-    prefixes = _join_side(_prefixes(shingles, frequencies), broadcast_bytes)
-    return _per_document(_verified(_candidates(texts, positions, prefixes)), Fraction(str(contaminated_share)))
+    prefixes = _join_side(_prefixes(shingles, _frequencies(positions.select("shingle"), known)), broadcast_bytes)
+    return _per_document(_occurrences(texts, positions, prefixes), Fraction(str(contaminated_share)))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -90,6 +90,12 @@ def _shingle_at(words: str, place: Column) -> Column:
     return F.xxhash64(*(F.when(F.col("width") > step, F.get(words, place + step)) for step in range(SHINGLE_WORDS)))
 
 
+def _frequencies(shingles: DataFrame, known: JoinSide) -> DataFrame:
+    """The exact ``count`` in the corpus of every known ``shingle`` that it has, and perhaps of a few others."""
+    likely = known.join_onto(shingles, ["shingle"], "left_semi") if known.small else sieve(shingles, known.rows)
+    return likely.groupBy("shingle").count()
+
+
 def _prefixes(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
     """The rarest shingles of each window. Those that the corpus lacks take their place but need no join."""
     rarest_first = Window.partitionBy("window").orderBy(F.col("count").asc_nulls_first(), "offset")
@@ -99,12 +105,18 @@ def _prefixes(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
     return prefixes.select("shingle", "offset", "window", "width", "needed", "item_ids")
 
 
-def _candidates(texts: DataFrame, positions: DataFrame, prefixes: JoinSide) -> DataFrame:
-    """The positions that hold a prefix shingle, and position 0 of every document, beside the document's words."""
-    wanted = F.col("offset").isNotNull() | (F.col("position") == 0)
+def _occurrences(texts: DataFrame, positions: DataFrame, prefixes: JoinSide) -> DataFrame:
+    """What is ``_verified`` at the positions that hold a prefix shingle. Every document has at least one row."""
     if prefixes.small:
-        return prefixes.join_onto(positions, ["shingle"]).where(wanted)
-    return texts.join(prefixes.join_onto(positions.drop("words"), ["shingle"]).where(wanted).hint("merge"), "doc_id")
+        wanted = F.col("offset").isNotNull() | (F.col("position") == 0)
+        return _verified(prefixes.join_onto(positions, ["shingle"]).where(wanted))
+    likely = materialize(sieve(positions.drop("words"), prefixes.rows.select("shingle")))
+    candidates = materialize(prefixes.join_onto(likely, ["shingle"], "inner"))
+    holders = candidates.select("doc_id").distinct()
+    # Verifying must follow the join directly, or every candidate gets its own copy of the document's words.
+    found = _verified(only_ids(texts, holders).join(candidates.hint("merge"), "doc_id"))
+    others = without_ids(texts, holders).select("doc_id", F.size("words").cast("bigint").alias("n_words"))
+    return found.unionByName(others, allowMissingColumns=True)
 
 
 def _verified(candidates: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 import pytest
 
 from filmstrata.llm.decontamination import BROADCAST_BYTES, benchmark_overlap, decontaminate
+from filmstrata.operators import joins
 from tests.compare import physical_plan, rows_of, shuffle_count
 from tests.llm.samples import BENCHMARK, ODD_TEXTS, documents, edited, lower_ascii, prose, with_clashing_columns
 from tests.rows import frame
@@ -83,11 +84,12 @@ def test_only_contaminated_documents_are_dropped(spark):
     assert rows_of(clean.select("doc_id")) == [(2,), (3,)]
 
 
-def test_empty_tables_hit_nothing(spark):
-    without_items = benchmark_overlap(documents(spark, ["a b"]), frame(spark, [], BENCHMARK))
+@pytest.mark.parametrize("settings", [{}, {"broadcast_bytes": -1}], ids=["broadcast", "shuffle"])
+def test_empty_tables_hit_nothing(spark, settings):
+    without_items = benchmark_overlap(documents(spark, ["a b"]), frame(spark, [], BENCHMARK), **settings)
 
     assert rows_of(without_items) == [(0, 2, 0, (), (), False)]
-    assert benchmark_overlap(documents(spark, []), frame(spark, ITEMS, BENCHMARK)).isEmpty()
+    assert benchmark_overlap(documents(spark, []), frame(spark, ITEMS, BENCHMARK), **settings).isEmpty()
 
 
 def test_the_search_uses_no_python_and_shuffles_only_its_findings(spark):
@@ -95,3 +97,19 @@ def test_the_search_uses_no_python_and_shuffles_only_its_findings(spark):
 
     assert not re.search("Python|Pandas|InArrow", physical_plan(overlap))
     assert shuffle_count(overlap) == 1
+
+
+def test_a_benchmark_too_large_to_broadcast_meets_few_words_of_the_corpus(spark, monkeypatch):
+    salted_join, shuffled = joins.salted_join, []
+
+    def counting(rows, *arguments):
+        shuffled.append(rows.count())
+        return salted_join(rows, *arguments)
+
+    monkeypatch.setattr(joins, "salted_join", counting)
+    docs = documents(spark, [PASSAGE, prose(6, 10_000)])
+
+    overlap = benchmark_overlap(docs, frame(spark, ITEMS, BENCHMARK), broadcast_bytes=0)
+
+    assert rows_of(overlap.select("doc_id", "n_hit")) == [(0, 20), (1, 0)]
+    assert 0 < sum(shuffled) < 500
