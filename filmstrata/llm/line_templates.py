@@ -10,6 +10,9 @@ independent of the order in which lines arrive:
    line joins the largest of its groups.
 4. A group's pattern has the token that most of its lines have at each position. Where a line departs
    from it is a variable field.
+
+A line that is too short or too variable to tell fields from fixed text is taken verbatim: its one group
+holds the lines with the very same tokens, and these are its template. Only blank lines have no template.
 """
 
 from dataclasses import dataclass
@@ -29,16 +32,16 @@ _VARIABLE_CHARACTER = "[0123456789@/]"
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """The shape of the tree, and how much of a line must be fixed for it to have a template."""
+    """The shape of the tree, and how much of a line must be fixed for its template to have variable fields."""
 
     leading_tokens: int = 2
     bands: int = 4
 
     min_tokens: int = 3
-    """Shorter lines recur in any prose and are left alone."""
+    """Shorter lines are taken verbatim."""
 
     min_fixed: int = 2
-    """A line with fewer tokens that are not variable from the start is data, not boilerplate."""
+    """So is a line with fewer tokens that are not variable from the start, or all rows of figures would look alike."""
 
     similarity: float = 0.6
     min_shared: int = 4
@@ -116,10 +119,8 @@ def _recurring_lines(texts: DataFrame, min_docs: int, tree: TemplateTree) -> Dat
 
 
 def _paths(texts: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line as hashes alone: of its tokens (``variant``), and of its leaf with each band (``groups``)."""
+    """Each non-blank line as hashes alone: of its tokens (``variant``), and of the ``groups`` that it may join."""
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    # As the output of a generator, the tokens are not computed a second time for the filter.
-    tokenised = lines.select("doc_id", "line_no", F.explode(F.array(_tokens(F.col("line")))).alias("tokens"))
     count = F.size("tokens")
     leaf = F.xxhash64(count, F.slice("tokens", 1, tree.leading_tokens))
     others = F.greatest(count - tree.leading_tokens, F.lit(0))
@@ -128,9 +129,9 @@ def _paths(texts: DataFrame, tree: TemplateTree) -> DataFrame:
         first, end = (F.floor(others / tree.bands * edge).cast("int") for edge in (band, band + 1))
         return F.xxhash64(leaf, F.lit(band), F.slice("tokens", tree.leading_tokens + first + 1, end - first))
 
-    eligible = tokenised.where((count >= tree.min_tokens) & (_fixed(F.col("tokens")) >= tree.min_fixed))
-    groups = F.array(*map(group, range(tree.bands)))
-    return eligible.select("doc_id", "line_no", F.xxhash64("tokens").alias("variant"), groups.alias("groups"))
+    variant = F.xxhash64("tokens")
+    groups = F.when(F.col("verbatim"), F.array(variant)).otherwise(F.array(*map(group, range(tree.bands))))
+    return _tokenised(lines, tree).select("doc_id", "line_no", variant.alias("variant"), groups.alias("groups"))
 
 
 def _in_largest_group(paths: DataFrame, min_lines: int) -> DataFrame:
@@ -143,7 +144,7 @@ def _in_largest_group(paths: DataFrame, min_lines: int) -> DataFrame:
 
 def _templates(texts: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` of every ``variant`` of a ``group``, and its ``digest``."""
-    variants = materialize(_variants(texts, lines)).withColumn("tokens", F.split("masked", " "))
+    variants = materialize(_variants(texts, lines, tree)).withColumn("tokens", F.split("wording", " "))
     compared = lookup_join(variants, _patterns(variants), ["group"], "inner")
     same = F.zip_with("tokens", "pattern", lambda token, usual: F.when(token == usual, token))
     general = F.transform(same, lambda token: F.coalesce(token, F.lit(WILDCARD)))
@@ -152,16 +153,16 @@ def _templates(texts: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFr
     return compared.select("group", "variant", template).withColumn("digest", F.unhex(F.md5("template")))
 
 
-def _variants(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each variant with its ``n_lines`` and its ``masked`` wording, which is read from just one of them."""
+def _variants(texts: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each variant with its ``n_lines`` and its ``wording``, which is read from just one of them."""
     examples = lines.groupBy("group", "variant").agg(
         F.count("*").alias("n_lines"), F.min(F.struct("doc_id", "line_no")).alias("example")
     )
     wanted = F.collect_list(F.struct("example.line_no", "group", "variant", "n_lines")).alias("wanted")
     holders = attach(texts, examples.groupBy(F.col("example.doc_id").alias("doc_id")).agg(wanted), how="inner")
     found = holders.select(F.split("text", "\n").alias("lines"), "wanted").select("lines", F.inline("wanted"))
-    masked = F.array_join(_tokens(F.get("lines", "line_no")), " ")
-    return found.select("group", "variant", "n_lines", masked.alias("masked"))
+    read = _tokenised(found.select("group", "variant", "n_lines", F.get("lines", "line_no").alias("line")), tree)
+    return read.select("group", "variant", "n_lines", F.array_join("tokens", " ").alias("wording"))
 
 
 def _patterns(variants: DataFrame) -> DataFrame:
@@ -174,7 +175,17 @@ def _patterns(variants: DataFrame) -> DataFrame:
     return positions.groupBy("group").agg(in_order["token"].alias("pattern"))
 
 
-def _tokens(line: Column) -> Column:
+def _tokenised(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The rows whose ``line`` is not blank, with its ``tokens``, which are masked unless it is taken ``verbatim``."""
+    line, masked = F.col("line"), F.col("masked")
+    # As the output of a generator, the tokens are not computed a second time for the filter.
+    filled = lines.withColumn("masked", F.explode(F.array(_masked_tokens(line)))).where(F.size(masked) > 0)
+    verbatim = (F.size(masked) < tree.min_tokens) | (_fixed(masked) < tree.min_fixed)
+    tokens = F.when(F.col("verbatim"), words_of(line)).otherwise(masked)
+    return filled.withColumn("verbatim", verbatim).withColumn("tokens", tokens)
+
+
+def _masked_tokens(line: Column) -> Column:
     masked = F.regexp_replace(line, rf"(?<!\S)\S*?{_VARIABLE_CHARACTER}\S*", WILDCARD)
     return words_of(F.when(line.rlike(_VARIABLE_CHARACTER), masked).otherwise(line))
 

@@ -30,10 +30,27 @@ def test_variable_fields_are_generalised_and_prose_is_left_alone(spark, either_j
     assert rows_of(recurring_lines(docs).select("line_no", "template", "n_docs", "first_doc").distinct()) == [
         (0, "Page <*> of <*>", 6, 0),
         (2, "Posted by <*> who lives in <*> and likes this site", 6, 0),
+        (5, "Yes indeed", 6, 0),
         (7, "All rights reserved.", 6, 0),
     ]
     assert rows_of(drop_recurring_lines(docs)) == [
-        (number, "\n".join([lines[1], *lines[3:7]]), 8, 3) for number, lines in enumerate(pages)
+        (number, "\n".join([lines[1], *lines[3:5], lines[6]]), 8, 4) for number, lines in enumerate(pages)
+    ]
+
+
+def test_short_and_mostly_variable_lines_recur_by_their_exact_wording(spark, either_join):
+    # Made up for the test.
+    footers = ["Read more", "Advertisement", "Copyright 2024", "https://a.example/b", "版权所有", "Tel 555 0100"]
+    own = [f"Read {NAMES[n]}\nCopyright 199{n}\nhttps://a.example/{n}\nTel 555 019{n}\n\n \t" for n in range(3)]
+    bodies = [f"{own[0]}\nOnly twice\nOnly twice", f"{own[1]}\nOnly twice", own[2]]
+    endings = [footers, footers, [" Read  more\r", *footers[1:]]]
+    docs = documents(spark, ["\n".join([body, *ending]) for body, ending in zip(bodies, endings)])
+
+    found = recurring_lines(docs).select("template", "n_docs").distinct()
+
+    assert dict(found.collect()) == dict.fromkeys(footers, 3)
+    assert rows_of(drop_recurring_lines(docs).select("doc_id", "text", "n_dropped")) == [
+        (number, body, len(footers)) for number, body in enumerate(bodies)
     ]
 
 
