@@ -7,7 +7,8 @@ independent of the order in which lines arrive:
 2. The number of tokens and then the leading tokens lead a line to its leaf.
 3. The other tokens are cut into bands, and the lines of a leaf that agree in a band form a group. Lines
    that differ in fewer places than there are bands thus meet without being compared in pairs. Each
-   line joins the largest of its groups.
+   line joins the largest of its groups. Empty bands are skipped. Lines so short that their leading
+   tokens alone make them similar have the whole leaf as their group.
 4. A group's pattern has the token that most of its lines have at each position. Where a line departs
    from it is a variable field.
 
@@ -45,7 +46,10 @@ class TemplateTree:
 
     similarity: float = 0.6
     min_shared: int = 4
-    """To be generalised, a line has that share of its tokens, and this many fixed ones, in common with the pattern."""
+    """To be generalised, a line has that share of its tokens, and this many fixed ones, in common with the pattern.
+
+    For a short line that share of its fixed tokens is enough, if they are at least ``min_fixed``.
+    """
 
 
 def recurring_lines(docs: DataFrame, min_docs: int = 3, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -127,10 +131,15 @@ def _paths(texts: DataFrame, tree: TemplateTree) -> DataFrame:
 
     def group(band: int) -> Column:
         first, end = (F.floor(others / tree.bands * edge).cast("int") for edge in (band, band + 1))
-        return F.xxhash64(leaf, F.lit(band), F.slice("tokens", tree.leading_tokens + first + 1, end - first))
+        key = F.xxhash64(leaf, F.lit(band), F.slice("tokens", tree.leading_tokens + first + 1, end - first))
+        return F.when(end > first, key)
 
     variant = F.xxhash64("tokens")
-    groups = F.when(F.col("verbatim"), F.array(variant)).otherwise(F.array(*map(group, range(tree.bands))))
+    groups = (
+        F.when(F.col("verbatim"), F.array(variant))
+        .when(tree.leading_tokens / count >= tree.similarity, F.array(leaf))
+        .otherwise(F.array_compact(F.array(*map(group, range(tree.bands)))))
+    )
     return _tokenised(lines, tree).select("doc_id", "line_no", variant.alias("variant"), groups.alias("groups"))
 
 
@@ -148,7 +157,9 @@ def _templates(texts: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFr
     compared = lookup_join(variants, _patterns(variants), ["group"], "inner")
     same = F.zip_with("tokens", "pattern", lambda token, usual: F.when(token == usual, token))
     general = F.transform(same, lambda token: F.coalesce(token, F.lit(WILDCARD)))
-    fits = (F.size(F.array_compact(same)) / F.size("tokens") >= tree.similarity) & (_fixed(general) >= tree.min_shared)
+    scaled = F.least(F.lit(tree.min_shared), _fixed(F.col("tokens")) * tree.similarity)
+    needed = F.greatest(scaled, F.lit(tree.min_fixed))
+    fits = (F.size(F.array_compact(same)) / F.size("tokens") >= tree.similarity) & (_fixed(general) >= needed)
     template = F.array_join(F.when(fits, general).otherwise(F.col("tokens")), " ").alias("template")
     return compared.select("group", "variant", template).withColumn("digest", F.unhex(F.md5("template")))
 

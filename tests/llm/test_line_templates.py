@@ -68,6 +68,37 @@ def test_templates_that_share_a_leaf_are_told_apart(spark):
     ]
 
 
+def test_short_templates_may_have_a_word_as_their_field(spark):
+    # Made up for the test.
+    forms = ["Posted by {}", "Photo by {} Studio", "Many thanks to {}", "Edited by {} on 1/2/2024"]
+    unlike = [f"Posted by {name} {town}\nDear {name}\nCall 555 {name}" for name, town in zip(NAMES, TOWNS)]
+    texts = [form.format(name) for form in forms for name in NAMES]
+
+    found = recurring_lines(documents(spark, texts + unlike))
+
+    assert rows_of(found.select("template", "n_docs").distinct()) == [
+        ("Edited by <*> on <*>", 6),
+        ("Many thanks to <*>", 6),
+        ("Photo by <*> Studio", 6),
+        ("Posted by <*>", 6),
+    ]
+
+
+def test_a_rare_short_template_is_not_outvoted_by_the_rest_of_its_leaf(spark):
+    # Made up for the test.
+    common = [f"Posted by {name} in News\nPosted by {name} today" for name in NAMES]
+    rare = [f"Posted by readers from {town}\nPosted by editor {town}" for town in TOWNS[:3]]
+
+    found = recurring_lines(documents(spark, common + rare))
+
+    assert rows_of(found.select("template", "n_docs").distinct()) == [
+        ("Posted by <*> in News", 6),
+        ("Posted by <*> today", 6),
+        ("Posted by editor <*>", 3),
+        ("Posted by readers from <*>", 3),
+    ]
+
+
 def test_documents_are_counted_and_not_lines(spark):
     twice, thrice = prose(1, 6), prose(2, 20_000)
     texts = ["\n".join([twice] * 5 + [thrice]), f"{twice}\n{thrice}\n{thrice}", thrice]
