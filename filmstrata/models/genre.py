@@ -4,16 +4,26 @@ The model is a sparse table with a weight for each genre and word bucket that oc
 may be any number of genres. A genre's word frequencies are mixed with those of all movies (Jelinek-Mercer
 smoothing). Adding a constant to every count instead, as Spark ML does, would drown the small genres in
 unused buckets.
+
+Common words give nearly every movie a score for every genre. These scores never become rows: a task
+takes one tile, a batch of movies by a block of genres, and keeps only the best score of each movie.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from filmstrata.functions.records import main_genre
 from filmstrata.models.holdout import TRAIN, split_by_id
 from filmstrata.operators.joins import lookup_join
 from filmstrata.operators.ranking import current_movies
 from filmstrata.operators.slicing import slice_count
+from filmstrata.schema import struct_of
 from filmstrata.session import materialize
 
 TEXT_FIELDS = ("title", "tagline", "overview")
@@ -23,6 +33,10 @@ WORD_BUCKETS = 2**15
 # The share of a text that is taken to be typical of its genre, the rest being common to all movies.
 _TYPICAL_SHARE = 0.3
 
+# About how much one tile holds. More movies or genres make more tiles, not larger ones.
+_TILE_WORDS = 2**21
+_TILE_GENRES = 64
+
 
 def predict_genres(bronze: DataFrame) -> DataFrame:
     """Per movie: its ``split``, its ``main_genre_id`` if it has one, and a ``predicted_genre_id``.
@@ -40,11 +54,9 @@ def predict_genres(bronze: DataFrame) -> DataFrame:
         )
     )
     train = movies.where(F.col("split") == TRAIN).select(F.col("main_genre_id").alias("genre"), "words")
-    priors = train.groupBy("genre").agg(F.log(F.count("*")).alias("prior"))
+    priors = materialize(train.groupBy("genre").agg(F.log(F.count("*")).alias("prior")))
 
-    words = movies.select("id", F.explode("words").alias("bucket"))
-    evidence = lookup_join(words, word_weights(train).join(priors, "genre"), ["bucket"], "inner")
-    scores = evidence.groupBy("id", "genre").agg((F.max("prior") + F.sum("weight")).alias("score"))
+    scores = _leading_scores(movies, word_weights(train).join(priors, "genre"), priors.count())
     by_words = scores.groupBy("id").agg(_best(F.col("score")).alias("by_words"))
     # A genre that shares no word with a movie scores its prior alone, so of those only the commonest can win.
     best = F.least("by_words", priors.agg(_best(F.col("prior"))).scalar())
@@ -69,6 +81,48 @@ def word_weights(train: DataFrame) -> DataFrame:
     return cells.join(overall, "bucket").select("genre", "bucket", weight.alias("weight"))
 
 
+def _leading_scores(movies: DataFrame, model: DataFrame, genre_count: int) -> DataFrame:
+    """Per movie ``id`` and block of genres, the leading ``genre`` with its ``score``. Ties go to the smaller.
+
+    A genre that shares no word with any movie of a batch does not compete in that batch.
+    """
+
+    def score_tile(texts: pa.Table, cells: pa.Table) -> pa.Table:
+        words = pc.list_flatten(texts["words"]).to_numpy().astype(np.intp)
+        owners = pc.list_parent_indices(texts["words"]).to_numpy().astype(np.intp)
+        genres, priors, buckets, weights = (cells[name].to_numpy() for name in ("genre", "prior", "bucket", "weight"))
+        leader, best = np.zeros(len(texts), genres.dtype), np.full(len(texts), -np.inf)
+        for genre in np.unique(genres):
+            own = np.flatnonzero(genres == genre)
+            by_bucket = np.bincount(buckets[own], weights[own], WORD_BUCKETS)
+            score = priors[own[0]] + np.bincount(owners, by_bucket[words], len(texts))
+            leader[score > best] = genre
+            best = np.maximum(best, score)
+        return pa.table({"id": texts["id"], "genre": leader, "score": best}).filter(best > -np.inf)
+
+    # A movie takes room even if it has no words.
+    word_count = movies.agg(F.sum(F.size("words") + 1)).first()[0]
+    batches = math.ceil((word_count or 1) / _TILE_WORDS)
+    blocks = math.ceil((genre_count or 1) / _TILE_GENRES)
+
+    def by_tile(rows: DataFrame, block: Column) -> GroupedData:
+        tiled = rows.withColumn("tile", F.col("batch") * blocks + block).drop("batch", "block")
+        return tiled.repartitionById(batches * blocks, F.col("tile")).groupBy("tile")
+
+    batched = movies.select("id", "words", _share("id", batches).alias("batch"))
+    used = batched.repartitionById(batches, F.col("batch")).select("batch", F.explode("words").alias("bucket"))
+    cells = lookup_join(materialize(used.distinct()), model, ["bucket"], "inner")
+    texts = batched.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    tiles = by_tile(texts, F.col("block")).cogroup(by_tile(cells, _share("genre", blocks)))
+    id_type, genre_type = movies.schema["id"].dataType, model.schema["genre"].dataType
+    return tiles.applyInArrow(score_tile, struct_of(id=id_type, genre=genre_type, score=DoubleType()))
+
+
+def _share(key: str, shares: int) -> Column:
+    """Into which of so many about equal shares a key falls."""
+    return F.pmod(F.xxhash64(key), F.lit(shares)).cast("int")
+
+
 def _best(score: Column) -> Column:
     """An aggregate: the ``genre`` with the highest score, in a struct that is least for it. Ties go to the smaller."""
     return F.min(F.struct((-score).alias("loss"), "genre"))

@@ -57,6 +57,22 @@ def shuffled_columns(rows: DataFrame) -> set[str]:
     return set(re.findall(r"(\w+)#\d+", "".join(inputs)))
 
 
+def most_rows_of_a_step(rows: DataFrame) -> int:
+    """Run the plan and return the greatest number of rows that one of its steps put out."""
+
+    def most(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return most(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return most(step.plan())
+        metric, children = step.metrics().get("numOutputRows"), step.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return max([own, *(most(children.apply(n)) for n in range(children.size()))])
+
+    rows.collect()
+    return most(rows._jdf.queryExecution().executedPlan())
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))

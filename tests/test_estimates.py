@@ -1,6 +1,7 @@
 """Sketches against exact counts, and models against held-out movies."""
 
 import math
+import random
 import statistics
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -9,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmstrata.models.budget import estimate_budgets
-from filmstrata.models.genre import predict_genres
+from filmstrata.models.genre import predict_genres, word_buckets
 from filmstrata.plans import estimates
 from filmstrata.plans.snapshot import read_table
 from filmstrata.reports.sketches import frequent_ids
 from filmstrata.schema import BRONZE
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, most_rows_of_a_step, rows_of, run_sql
 from tests.rows import bronze_row, frame, genres, movie
 
 
@@ -154,6 +155,42 @@ def test_hundreds_of_genres_are_told_apart_by_the_same_words_as_three(spark, eit
     assert rows_of(tested.select("id", "predicted_genre_id")) == [(5 * genre, genre) for genre in range(genre_count)]
 
 
+def test_words_common_to_all_genres_make_no_row_per_movie_and_genre(spark, either_join):
+    records = [movie(n, title=f"the tale of word{n % 41}", genres=genres((n % 41, "x"))) for n in range(1_000)]
+    predicted = predict_genres(frame(spark, [bronze_row(key, record) for key, record in enumerate(records)], BRONZE))
+
+    assert most_rows_of_a_step(predicted) == len(records)
+    assert [row[3] for row in rows_of(predicted)] == [n % 41 for n in range(1_000)]
+
+
+@pytest.mark.parametrize(("tile_words", "tile_genres"), [(10**6, 100), (150, 2)])
+def test_genres_are_those_of_plain_naive_bayes_in_any_tiles(spark, either_join, monkeypatch, tile_words, tile_genres):
+    monkeypatch.setattr("filmstrata.models.genre._TILE_WORDS", tile_words)
+    monkeypatch.setattr("filmstrata.models.genre._TILE_GENRES", tile_genres)
+    pick = random.Random(0)
+    films = [(" ".join(pick.sample("abcdefghijklmnop", n % 7)), pick.choice([-3, 0, 7, 2**62 + 1])) for n in range(150)]
+    # Two genres that tie, a word that no train movie has, and a movie without texts.
+    films += [("twin", None), ("twin", 21), ("twin", 20), ("unheard", None), (None, None)]
+    rows = [bronze_row(n, movie(n, title=title, genres=genres((main, "x")))) for n, (title, main) in enumerate(films)]
+    bronze = frame(spark, rows, BRONZE)
+    texts = rows_of(bronze.select("movie.id", word_buckets(F.concat_ws(" ", "movie.title"))))
+    sizes, counts = Counter(), defaultdict(Counter)
+    for (movie_id, words), (_, main) in zip(texts, films, strict=True):
+        if main is not None and movie_id % 5:
+            sizes[main] += 1
+            counts[main].update(words)
+    overall = sum(counts.values(), Counter())
+
+    def score(genre, words):
+        odds = (0.3 * counts[genre][w] / counts[genre].total() / (0.7 * overall[w] / overall.total()) for w in words)
+        return math.log(sizes[genre]) + sum(map(math.log1p, odds))
+
+    predicted = [row[3] for row in rows_of(predict_genres(bronze))]
+
+    assert predicted == [max(sorted(sizes), key=lambda g: score(g, overall.keys() & words)) for _, words in texts]
+    assert predicted[150:153] == [20, 20, 20]
+
+
 @pytest.mark.parametrize("train_movies", [0, 1, 2])
 def test_models_cope_with_next_to_nothing_to_learn_from(spark, train_movies):
     records = [movie(5, budget=None), *(movie(1 + n, genres=genres((7, "Drama"))) for n in range(train_movies))]
